@@ -1,0 +1,56 @@
+"""Keeping collections current from streams of files and of writes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from docshelf.operators.loading import load, load_uploads
+from docshelf.operators.writes import merge
+from docshelf.sources.collection import Collection, Database
+from docshelf.streaming.batches import for_each_batch
+
+
+class View(Protocol):
+    """A stored table that follows a collection."""
+
+    # The columns of a replaced version that the view needs, in the struct ``previous``.
+    remembers: Sequence[str]
+
+    def update(self, applied: DataFrame, tag: str | None = None) -> None:
+        """Take in the changes that a merge applied. A repeated ``tag`` must change nothing."""
+
+
+def keep_loading(files: DataFrame, collection: Collection) -> DataStreamWriter:
+    """Load JSON files into one collection as they land.
+
+    The collection itself is the record of what has been seen, so a document is turned away as a
+    repeat however long ago the first one came, and the stream holds no state.
+    """
+    return for_each_batch(files, lambda batch, _tag: load(collection, batch))
+
+
+def keep_loading_uploads(uploads: DataFrame, database: Database) -> DataStreamWriter:
+    """Like :func:`keep_loading`, for files that each name their collection."""
+    return for_each_batch(uploads, lambda batch, _tag: load_uploads(database, batch))
+
+
+def keep_merging(
+    changes: DataFrame, collection: Collection, views: Sequence[View] = ()
+) -> DataStreamWriter:
+    """Merge writes into a collection under last-writer-wins, and pass the winners on to views.
+
+    There is no watermark: a late write is simply compared with the stored version. If the job
+    stops between the collection and a view, the replayed merge hands out the same winners again.
+    """
+    remember = sorted({name for view in views for name in view.remembers})
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        applied = merge(collection, batch, remember, tag).applied
+        for view in views:
+            view.update(applied, tag)
+
+    return for_each_batch(changes, handle)
