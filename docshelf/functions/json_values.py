@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docshelf.functions.scalars import text_literal
 from docshelf.naming import PLAIN_NAME, path_names, property_name
 from docshelf.schemas import VECTOR
 from docshelf.session import prepare
@@ -54,8 +55,7 @@ def member(value: str, name: str) -> str:
     """One property of an object. Absent gives SQL null; a JSON null stays a variant."""
     if PLAIN_NAME.fullmatch(name):
         return f"try_variant_get({value}, '$.{name}')"
-    literal = f"CAST(X'{name.encode().hex()}' AS STRING)"
-    return f"try_element_at({members(value)}, {literal})"
+    return f"try_element_at({members(value)}, {text_literal(name)})"
 
 
 def at(value: str, path: str) -> str:

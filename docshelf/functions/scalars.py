@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """SQL for a string constant, in a form that no character of the text can break out of."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities (Spark sorts NaN above infinity); null for null."""
     return F.abs(number) < float("inf")
@@ -34,3 +39,8 @@ def epoch_seconds(timestamp: str) -> Column:
 def hash_bucket(buckets: int | Column, *values: str | Column) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the values alone."""
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
+
+
+def uniform_draw(*values: str | Column) -> Column:
+    """A number from 0 to 1 that looks random, yet is the same in every run and every retry."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5

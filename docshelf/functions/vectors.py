@@ -1,7 +1,7 @@
 """Embeddings as columns: validity, length and cosine.
 
-Validity needs only minima and maxima, which Spark compiles to tight loops. Sums of products would
-need interpreted lambdas, several times slower than handing Arrow batches to NumPy.
+Validity needs only a maximum and a search, which Spark compiles to tight loops. Sums of products
+would need interpreted lambdas, several times slower than handing Arrow batches to NumPy.
 """
 
 from __future__ import annotations
@@ -16,21 +16,18 @@ from docshelf.functions.scalars import quoted
 from docshelf.policies import DIMENSIONS
 
 
-def has_null_entry(vector: str) -> str:
-    """SQL for whether an array of floats without NaN holds a null: a failed search is then null."""
-    return f"array_contains({vector}, float('NaN')) IS NULL"
-
-
 def vector_status(column: str = "vectors", dimensions: int = DIMENSIONS) -> Column:
     """'ok', or the first fault: 'missing', 'wrong_dimension', 'non_finite' or 'zero_norm'."""
     vector = quoted(column)
+    # NaN sorts above infinity. A search that fails in an array with a null entry gives null.
+    unbounded = f"""array_max({vector}) >= float('Infinity')
+        OR array_contains({vector}, float('-Infinity'))"""
     return F.expr(f"""CASE
         WHEN {vector} IS NULL THEN 'missing'
         WHEN size({vector}) != {dimensions:d} THEN 'wrong_dimension'
-        WHEN {has_null_entry(vector)} THEN 'non_finite'
-        ELSE coalesce(try_element_at(
-            map(0F, 'zero_norm', float('Infinity'), 'non_finite', float('NaN'), 'non_finite'),
-            greatest(abs(array_min({vector})), abs(array_max({vector})))), 'ok') END""")
+        WHEN coalesce({unbounded}, true) THEN 'non_finite'
+        WHEN forall({vector}, entry -> entry = 0) THEN 'zero_norm'
+        ELSE 'ok' END""")
 
 
 def is_valid_vector(column: str = "vectors", dimensions: int = DIMENSIONS) -> Column:

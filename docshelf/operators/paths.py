@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshelf.functions.matrices import chunks
-from docshelf.functions.scalars import quoted
+from docshelf.functions.scalars import quoted, text_literal
 from docshelf.naming import ANY_ELEMENT, path_step
 from docshelf.operators.schemaless import extract_properties
 from docshelf.policies import SCALAR, SUBTREE, PathPolicy
@@ -56,29 +56,30 @@ def flatten_columns(
 
     Finite numbers go to ``number_value``; text, dates and the rest go to ``string_value``.
     """
-    leaves = [_leaves(F.col(quoted(f.name)), f.dataType, path_step(f.name)) for f in documents.schema]
     return (
-        documents.select(*key, F.inline(F.concat(*leaves)))
+        documents.selectExpr(*key, f"inline({_field_leaves('', documents.schema, '')})")
         .where("string_value IS NOT NULL OR abs(number_value) < double('Infinity')")
         .where(is_indexed(F.col("property_path"), policy))
     )
 
 
-def _leaves(value: Column, data_type: T.DataType, path: str) -> Column:
-    """An array, never null, of the scalars in a value."""
+def _field_leaves(prefix: str, fields: T.StructType, path: str) -> str:
+    parts = (_leaves(prefix + quoted(f.name), f.dataType, path + path_step(f.name)) for f in fields)
+    return f"concat({', '.join(parts)})"
+
+
+def _leaves(value: str, data_type: T.DataType, path: str) -> str:
+    """SQL for an array, never null, of the scalars in a value."""
     if isinstance(data_type, T.StructType):
-        fields = (_leaves(value[f.name], f.dataType, path + path_step(f.name)) for f in data_type)
-        return F.concat(*fields)
+        return _field_leaves(f"{value}.", data_type, path)
     if isinstance(data_type, T.ArrayType):
-        items = F.coalesce(value, F.array())
-        inner = data_type.elementType
-        return F.flatten(F.transform(items, lambda item: _leaves(item, inner, path + ANY_ELEMENT)))
+        each = _leaves("_item", data_type.elementType, path + ANY_ELEMENT)
+        return f"flatten(transform(coalesce({value}, array()), _item -> {each}))"
     if isinstance(data_type, T.MapType | T.VariantType | T.BinaryType):
         raise TypeError(f"{path} has no fixed JSON shape; flatten the documents' JSON text instead")
-    nothing = F.lit(None)
-    text, number = (nothing, value) if isinstance(data_type, T.NumericType) else (value, nothing)
-    leaf = "STRUCT<property_path: STRING, string_value: STRING, number_value: DOUBLE>"
-    return F.array(F.struct(F.lit(path), text, number).cast(leaf))
+    text, number = ("NULL", value) if isinstance(data_type, T.NumericType) else (value, "NULL")
+    return f"""array(struct({text_literal(path)} AS property_path,
+        CAST({text} AS STRING) AS string_value, CAST({number} AS DOUBLE) AS number_value))"""
 
 
 def flatten_bodies(

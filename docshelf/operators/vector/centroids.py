@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from docshelf.operators.vector.sums import group_means, group_totals
+from docshelf.functions.matrices import CHUNK_ROWS, lengths
 
 
 class Centroids:
@@ -20,23 +20,18 @@ class Centroids:
             firsts.setdefault(centroid.tobytes(), number)
         self._numbers = np.fromiter(firsts.values(), np.intp)
         self._exact = centroids[self._numbers].astype(np.float64)
-        squares = np.einsum("ij,ij->i", self._exact, self._exact)
-        with np.errstate(over="ignore"):
-            self._directions = np.ascontiguousarray(self._exact.T, np.float32)
-            self._offsets = (squares / 2).astype(np.float32)
-        reach = np.sqrt(squares.max()) + squares.max()
-        self._error = (centroids.shape[1] + 4) * float(np.finfo(np.float32).eps) * reach
+        longest = lengths(self._exact).max()
+        self._error = (centroids.shape[1] + 4) * np.finfo(np.float32).eps * (longest + longest**2)
 
     def nearest(self, points: np.ndarray) -> np.ndarray:
         """Centroid numbers for points that are no longer than 1."""
         rows = np.arange(len(points))
         with np.errstate(invalid="ignore", over="ignore"):
-            closeness = points.astype(np.float32) @ self._directions
-            closeness -= self._offsets
-            best = closeness.argmax(axis=1)
-            floor = closeness[rows, best] - self._error
-            closeness[rows, best] = -np.inf
-            second = closeness[rows, closeness.argmax(axis=1)]
+            scores = closeness(points.astype(np.float32), self._exact.astype(np.float32))
+            best = scores.argmax(axis=1)
+            floor = scores[rows, best] - self._error
+            scores[rows, best] = -np.inf
+            second = scores[rows, scores.argmax(axis=1)]
         for row in np.flatnonzero(~(second < floor)):
             best[row] = np.square(self._exact - points[row]).sum(axis=1).argmin()
         return self._numbers[best]
@@ -58,12 +53,23 @@ def spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> n
     return points[chosen]
 
 
+def closeness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Larger for nearer centroids: minus half the squared distance, up to a constant per point."""
+    products = points @ centroids.T
+    products -= np.einsum("ij,ij->i", centroids, centroids) / 2
+    return products
+
+
 def k_means(points: np.ndarray, centroids: np.ndarray, iterations: int) -> np.ndarray:
-    """Move each centroid to the mean of its points, until none moves or ``iterations`` are done."""
+    """Move each centroid to the mean of its points, ``iterations`` times, in single precision."""
+    points, centroids = points.astype(np.float32, copy=False), centroids.astype(np.float32)
     for _ in range(iterations):
-        labels = Centroids(centroids).nearest(points)
-        moved = group_means(group_totals(labels, points, len(centroids)), centroids)
-        if np.array_equal(moved, centroids):
-            break
-        centroids = moved
+        sums, counts = np.zeros_like(centroids), np.zeros(len(centroids), np.intp)
+        for part in np.split(points, range(CHUNK_ROWS, len(points), CHUNK_ROWS)):
+            labels = closeness(part, centroids).argmax(axis=1)
+            membership = np.zeros((len(centroids), len(part)), np.float32)
+            membership[labels, np.arange(len(part))] = 1
+            sums += membership @ part
+            counts += np.bincount(labels, minlength=len(centroids))
+        centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
     return centroids

@@ -18,7 +18,7 @@ from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
 
 SEED_VECTORS = 8192
-SEED_ITERATIONS = 12
+SEED_ITERATIONS = 20
 MAX_PASSES = 100
 # Below this squared distance a vector lies on a centre, up to the precision of the sums.
 SAME_PLACE = 1e-10
@@ -78,8 +78,6 @@ def cluster(
         if anchors is not None and moved <= unsettled_share * sizes.sum():
             return Clustering(anchors, centres)
         anchors, centres = centres[sizes > 0], group_means(totals, centres)[sizes > 0]
-        if sizes.all() and np.array_equal(anchors, centres):
-            return Clustering(anchors, centres)
     raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
@@ -87,7 +85,7 @@ def _seeded(documents: DataFrame, count: int, seed: int, dimensions: int, size:
     def place(sample: pa.Table) -> pa.Table:
         _, points = unit_rows(sample.sort_by("draw")["vectors"], dimensions)
         start = spread_out(points, count, np.random.default_rng(seed))
-        return pa.table({"centre": to_lists(k_means(points, start, SEED_ITERATIONS))})
+        return pa.table({"centre": to_lists(k_means(points, start, SEED_ITERATIONS).astype(float))})
 
     sample = seed_sample(documents, size, seed, dimensions)
     placed = sample.groupBy().applyInArrow(place, "centre ARRAY<DOUBLE>").toArrow()

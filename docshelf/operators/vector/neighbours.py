@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from docshelf.functions import matrices as M
+from docshelf.functions.scalars import uniform_draw
 from docshelf.operators.joins import broadcast_if_small, join_lookup, union_all
 from docshelf.operators.ranking import top_per_group
 from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_SCOPES, across_tiles
-from docshelf.operators.vector.centroids import k_means
+from docshelf.operators.vector.centroids import closeness, k_means
 from docshelf.operators.vector.search import Search
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
@@ -36,6 +37,9 @@ MAX_CHILDREN = 256
 # Members from which a split is learned, and how many of them are held back to measure it.
 SPLIT_SAMPLE = 8192
 HELD_BACK = 512
+SPLIT_ITERATIONS = 6
+# A lead over the next centroid that single precision doesn't overturn.
+CLEAR_LEAD = 1e-5
 
 
 @dataclass(frozen=True)
@@ -113,8 +117,8 @@ class NeighbourSearch:
 
     def _split(self, rows: DataFrame, loss: float) -> DataFrame:
         """Move the rows of crowded cells into child cells, losing ``loss`` of the neighbours."""
-        draw = F.xxhash64(F.lit(self.seed), "cell", *IDENTITY)
-        sampled = F.col("member") & (draw / 2.0**64 + 0.5 <= SPLIT_SAMPLE / F.col("members"))
+        draw = uniform_draw(F.lit(self.seed), "cell", *IDENTITY)
+        sampled = F.col("member") & (draw <= SPLIT_SAMPLE / F.col("members"))
         children = stage(
             rows.where(sampled)
             .select("cell", "members", draw.alias("draw"), "vectors")
@@ -136,15 +140,16 @@ class NeighbourSearch:
         _, points = M.float_rows(sample.sort_by("draw")["vectors"], self.dimensions)
         tested = min(HELD_BACK, max(len(points) // 4, 1))
         children = min(math.ceil(sample["members"][0].as_py() / self.cell_rows), MAX_CHILDREN)
-        centroids = k_means(points[tested:], points[tested:][:children], 6).astype(np.float32)
-        closeness = _closeness(points, centroids)
+        centroids = k_means(points[tested:], points[tested:][:children], SPLIT_ITERATIONS)
+        centroids = self._well_filled(centroids, points)
+        scores = closeness(points, centroids)
         similarity = points[:tested] @ points.T
         np.fill_diagonal(similarity, -np.inf)
         wanted = min(self.limit, len(points) - 1)
         neighbours = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:]
-        their_cells = closeness.argmax(axis=1)[neighbours]
-        nearest = closeness[:tested].max(axis=1, keepdims=True)
-        needed = nearest - np.take_along_axis(closeness[:tested], their_cells, axis=1)
+        their_cells = scores.argmax(axis=1)[neighbours]
+        nearest = scores[:tested].max(axis=1, keepdims=True)
+        needed = nearest - np.take_along_axis(scores[:tested], their_cells, axis=1)
         return pa.table(
             {
                 "cell": pa.repeat(sample["cell"][0], len(centroids)),
@@ -154,17 +159,19 @@ class NeighbourSearch:
             }
         )
 
+    def _well_filled(self, centroids: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """The centroids that are sure to get enough members to give each its full list."""
+        scores = closeness(members, centroids)
+        decided = (scores >= scores.max(axis=1, keepdims=True) - CLEAR_LEAD).sum(axis=1) == 1
+        filled = np.bincount(scores[decided].argmax(axis=1), minlength=len(centroids)) > self.limit
+        return centroids[filled] if filled.any() else centroids[:1]
+
     def _route(self, rows: pa.Table, children: pa.Table) -> pa.Table:
         _, centroids = M.float_rows(children.sort_by("child")["vectors"], self.dimensions)
-        closeness = _closeness(M.float_rows(rows["vectors"], self.dimensions)[1], centroids)
+        scores = closeness(M.float_rows(rows["vectors"], self.dimensions)[1], centroids)
         margin = pc.max(children["margin"]).as_py()
-        probed = closeness >= closeness.max(axis=1, keepdims=True) - margin
+        probed = scores >= scores.max(axis=1, keepdims=True) - margin
         offsets = np.concatenate([[0], probed.sum(axis=1).cumsum()]).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.nonzero(probed)[1].astype(np.int32))
-        home = pa.array(closeness.argmax(axis=1), pa.int32())
+        home = pa.array(scores.argmax(axis=1), pa.int32())
         return rows.append_column("home", home).append_column("probed", lists)
-
-
-def _closeness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Larger for nearer centroids: half the squared distance, negated, up to a constant."""
-    return points @ centroids.T - np.einsum("ij,ij->i", centroids, centroids) / 2

@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType
 from docshelf.functions import matrices as M
 from docshelf.functions.vectors import is_valid_vector
 from docshelf.operators.joins import broadcast_if_small, collect_if_small
-from docshelf.operators.vector.centroids import Centroids, k_means, spread_out
+from docshelf.operators.vector.centroids import Centroids, k_means
 from docshelf.operators.vector.search import Search
 from docshelf.operators.vector.sums import group_means, group_totals, seed_sample, sum_over_rows
 from docshelf.policies import CODE_BYTES, DIMENSIONS
@@ -28,8 +28,8 @@ from docshelf.schemas import IDENTITY, struct_of
 
 CODES_PER_BYTE = 256
 # Vectors on which the centroids are first placed, before passes over all vectors refine them.
-SEED_VECTORS = 16_384
-SEED_ITERATIONS = 8
+SEED_VECTORS = 8192
+SEED_ITERATIONS = 6
 # The most shortlisted identities that are broadcast to pick their vectors out of a scan.
 BROADCAST_IDENTITIES = 500_000
 
@@ -128,14 +128,14 @@ def train_codebook(
         subspace = key[0].as_py()
         # Sorted, so that the outcome doesn't depend on the order in which the parts arrived.
         slices = np.sort(np.frombuffer(b"".join(parts["slices"].to_pylist()), f"V{4 * width}"))
-        points = slices.view(np.float32).reshape(-1, width).astype(np.float64)
-        start = spread_out(points, CODES_PER_BYTE, np.random.default_rng([seed, subspace]))
-        centroids = np.resize(k_means(points, start, SEED_ITERATIONS), (CODES_PER_BYTE, width))
+        distinct = np.random.default_rng([seed, subspace]).permutation(np.unique(slices))
+        points, start = (part.view(np.float32).reshape(-1, width) for part in (slices, distinct))
+        centroids = k_means(points, start[:CODES_PER_BYTE], SEED_ITERATIONS)
         return pa.table(
             {
                 "subspace": np.full(CODES_PER_BYTE, subspace, np.int32),
                 "code": np.arange(CODES_PER_BYTE, dtype=np.int32),
-                "centroid": M.to_lists(centroids.astype(np.float32)),
+                "centroid": M.to_lists(np.resize(centroids, (CODES_PER_BYTE, width))),
             }
         )
 

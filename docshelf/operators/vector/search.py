@@ -1,7 +1,8 @@
 """Exact cosine search.
 
-Similarities are computed in double precision and kept to 6 decimals. Equal similarities are
-ordered by the document columns in ``ties``, so a result never depends on the partitioning.
+A single-precision matrix product rules out nearly all pairs. For the rest, similarities are
+computed in double precision and kept to 6 decimals. Equal similarities are ordered by the document
+columns in ``ties``, so a result never depends on the partitioning.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from docshelf.functions.matrices import ArrowColumn, millionths, unit_rows
+from docshelf.functions.matrices import ArrowColumn, lengths, millionths, unit_rows
 from docshelf.operators.ranking import top_per_group
 from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_ROWS, across_tiles, against_small
 from docshelf.policies import DIMENSIONS
@@ -24,6 +25,8 @@ from docshelf.schemas import struct_of
 
 # Queries that are scored against a block at a time, which bounds the matrix of scores.
 QUERY_CHUNK_ROWS = 256
+# About how many times cheaper a dot product is inside a matrix product than on its own.
+DENSE_SPEEDUP = 32
 
 # Tells, as a boolean matrix, which documents (columns) each query (rows) may match.
 Filter = Callable[[pa.Table, pa.Table], np.ndarray]
@@ -86,33 +89,46 @@ class Search:
     def hits(self, queries: pa.Table, documents: pa.Table) -> pa.Table:
         """The hits of one block of queries in one block of documents."""
         document_rows, candidates = self.decode_documents(documents["vectors"], self.dimensions)
+        rough = candidates.astype(np.float32, copy=False)
         own = [name for name in documents.column_names if name not in queries.column_names]
         documents = documents.select(own).take(document_rows)
         tie_order = pc.sort_indices(documents, [(name, "ascending") for name in self.ties])
         tie_rank = np.argsort(tie_order.to_numpy())
+        # More than single precision can be off by for two scores, plus what the last decimal hides.
+        longest = lengths(candidates).max(initial=0)
+        slack = (self.dimensions + 4) * np.finfo(np.float32).eps * longest + 1e-6
         found = []
         for start in range(0, max(queries.num_rows, 1), QUERY_CHUNK_ROWS):
             chunk = queries.slice(start, QUERY_CHUNK_ROWS)
             query_rows, asked = unit_rows(chunk["vectors"], self.dimensions)
             chunk = chunk.drop_columns("vectors").take(query_rows)
-            scores = millionths(asked.astype(candidates.dtype, copy=False) @ candidates.T)
-            allowed = np.ones(scores.shape, bool)
+            open_pairs = np.ones((len(asked), len(rough)), bool)
             for admits in self.filters:
-                allowed &= admits(chunk, documents)
-            if self.min_similarity is not None:
-                allowed &= scores / 1e6 >= self.min_similarity
-            rows, columns = np.nonzero(self._best(scores, tie_rank, allowed))
-            values = [*chunk.take(rows).columns, *documents.take(columns).columns]
-            names = [*chunk.column_names, *own, "similarity"]
-            found.append(pa.table([*values, scores[rows, columns] / 1e6], names))
+                open_pairs &= admits(chunk, documents)
+            rows, columns = self._screen(asked.astype(np.float32) @ rough.T, open_pairs, slack)
+            scores = millionths(_dot_products(asked, candidates, rows, columns)) / 1e6
+            kept = self._best(rows, scores, tie_rank[columns])
+            values = [*chunk.take(rows[kept]).columns, *documents.take(columns[kept]).columns]
+            found.append(pa.table([*values, scores[kept]], [*chunk.column_names, *own, "similarity"]))
         return pa.concat_tables(found)
 
-    def _best(self, scores: np.ndarray, tie_rank: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """``allowed``, cut down to the best ``limit`` of each row."""
-        if self.limit is None or self.limit >= len(tie_rank):
-            return allowed
-        merit = np.where(allowed, scores * len(tie_rank) - tie_rank, np.iinfo(np.int64).min)
-        return allowed & (merit >= np.partition(merit, -self.limit, axis=1)[:, -self.limit, None])
+    def _screen(
+        self, rough_scores: np.ndarray, open_pairs: np.ndarray, slack: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The open pairs that may still be hits, going by scores that are off by under ``slack``."""
+        floor = -np.inf if self.min_similarity is None else self.min_similarity
+        if self.limit is not None and self.limit < rough_scores.shape[1]:
+            contenders = np.where(open_pairs, rough_scores, -np.inf)
+            contenders.partition(-self.limit, axis=1)
+            floor = np.maximum(floor, contenders[:, -self.limit, None])
+        return np.nonzero(open_pairs & ~(rough_scores < floor - slack))
+
+    def _best(self, rows: np.ndarray, scores: np.ndarray, tie_rank: np.ndarray) -> np.ndarray:
+        """Which of the scored pairs are hits. ``rows``, the query of each pair, is ascending."""
+        kept = np.lexsort((tie_rank, -scores, rows))
+        if self.limit is not None:
+            kept = kept[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.limit]
+        return kept if self.min_similarity is None else kept[scores[kept] >= self.min_similarity]
 
     def _ranked(self, hits: DataFrame, query_key: Sequence[str]) -> DataFrame:
         """With a limit: the best hits of all blocks, numbered by ``hit_rank``."""
@@ -122,6 +138,14 @@ class Search:
         return top_per_group(hits, query_key, order, self.limit, "hit_rank")
 
 
+def _dot_products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``a[rows]`` times ``b[columns]``, pair by pair, in double precision."""
+    if len(rows) * DENSE_SPEEDUP > len(a) * len(b):
+        return (a @ b.T)[rows, columns]
+    partners = np.split(columns, np.searchsorted(rows, np.arange(1, len(a))))
+    return np.concatenate([np.empty(0), *(b[some] @ row for row, some in zip(a, partners))])
+
+
 def _hit_schema(queries: DataFrame, documents: DataFrame, scope: Sequence[str] = ()) -> StructType:
     if clashes := set(queries.columns) & set(documents.columns) - {"vectors", *scope}:
         raise ValueError(f"queries and documents both have the columns {sorted(clashes)}")

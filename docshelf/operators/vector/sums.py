@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshelf.functions.matrices import chunks, to_lists
+from docshelf.functions.scalars import uniform_draw
 from docshelf.functions.vectors import is_valid_vector
 from docshelf.schemas import IDENTITY
 
@@ -35,9 +36,9 @@ def group_totals(labels: np.ndarray, points: np.ndarray, groups: int) -> np.ndar
     """Per label from 0 to ``groups - 1``: the fixed-point sum of its points, then their count."""
     totals = np.zeros((groups, points.shape[1] + 1), np.int64)
     totals[:, -1] = counts = np.bincount(labels, minlength=groups)
-    if len(labels):
-        starts = (np.cumsum(counts) - counts)[counts > 0]
-        totals[counts > 0, :-1] = np.add.reduceat(fixed_point(points[np.argsort(labels)]), starts)
+    by_label = np.split(fixed_point(points[np.argsort(labels)]), np.cumsum(counts))
+    for label in np.flatnonzero(counts):
+        by_label[label].sum(axis=0, out=totals[label, :-1])
     return totals
 
 
@@ -80,11 +81,9 @@ def sum_over_rows(
 
 
 def seed_sample(documents: DataFrame, size: int, seed: int, dimensions: int) -> DataFrame:
-    """About ``size`` valid vectors, or all if there are fewer, with a ``draw`` to order them by.
-
-    Rows are drawn by a hash of their identity, so every run and every retry draws the same ones.
-    """
-    draw = F.xxhash64(F.lit(seed), *IDENTITY)
+    """About ``size`` valid vectors, or all if there are fewer, with a ``draw`` to order them by."""
     valid = documents.where(is_valid_vector(dimensions=dimensions))
-    share = size / max(valid.count(), 1)
-    return valid.where(draw / 2.0**64 + 0.5 <= share).select(draw.alias("draw"), "vectors")
+    drawn = documents.withColumn("draw", uniform_draw(F.lit(seed), *IDENTITY))
+    # The draw is tested first, because it is far cheaper than validity.
+    chosen = drawn.where(F.col("draw") <= size / max(valid.count(), 1))
+    return chosen.where(is_valid_vector(dimensions=dimensions)).select("draw", "vectors")

@@ -7,7 +7,9 @@ that no change wrote (its ``change_id`` is null or absent) beats any change, and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,9 +115,12 @@ def version_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def as_of(history: DataFrame, moment: int) -> DataFrame:
-    """The versions in a :func:`version_history` that were current at an epoch second."""
-    return history.where(f"valid_from <= {moment:d} AND coalesce(valid_to > {moment:d}, true)")
+def as_of(stored: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """Each document in the version that :func:`version_history` shows as current at ``moment``."""
+    if moment.tzinfo is None:
+        raise ValueError("the moment needs a time zone")
+    rows = union_all([stored, changes.select(*stored.columns, "change_id")])
+    return latest_versions(rows.where(F.col("_ts") <= math.floor(moment.timestamp())))
 
 
 def audit_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,13 @@ def document_history(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
 
+def catalog_as_of(
+    spark: SparkSession, data_dir: str, moment: str = "2025-07-07T00:00:00Z"
+) -> DataFrame:
+    """The catalog as it stood at one moment, given in ISO 8601 with a zone."""
+    return versions.as_of(*_stored_and_changes(spark, data_dir), datetime.fromisoformat(moment))
+
+
 def changed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which properties the changes really alter in each stored document."""
     content = [name for name in CATALOG_DOCUMENT.names if name not in IDENTITY + versions.VERSION]

@@ -80,6 +80,13 @@ DOCUMENT_HISTORY = f"""
     WINDOW timeline AS (PARTITION BY category_name, id ORDER BY _ts)
 """
 
+CATALOG_AT_A_MOMENT = f"""
+    WITH stored AS (FROM catalog_docs WHERE _ts <= epoch(TIMESTAMP '2025-07-07')),
+    written AS (FROM catalog_changes WHERE _ts <= epoch(TIMESTAMP '2025-07-07'))
+    SELECT category_name, id, {CONTENT_COLUMNS}, _ts, _etag, change_id
+    FROM {winners('stored', 'written')}
+"""
+
 _DIFFERING_NAMES = ", ".join(
     f"CASE WHEN w.{name} IS DISTINCT FROM d.{name} THEN '{name}' END"
     for name in CONTENT_COLUMNS.replace(",", " ").split()

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
-from docshelf.operators import lookups, paths, schemaless
+from docshelf.operators import catalog, lookups, paths, schemaless
+from docshelf.operators.documents import find
+from docshelf.plans.catalog import FEATURED_CATEGORY
 from docshelf.policies import VECTOR_CATALOG, PathPolicy
+from docshelf.schemas import PRODUCT
 from docshelf.session import work_folder
 from docshelf.sources.parquet import read_input, report, save
 
 # Any of these documents may carry an embedding, so they are indexed like the vector collection.
 INDEXING = VECTOR_CATALOG.paths
 
+SEARCHED_PROPERTIES = {
+    "doc_type": ("/docType", StringType()),
+    "product_id": ("/productId", StringType()),
+    "current_price": ("/currentPrice", DoubleType()),
+}
 TYPED_PROPERTIES = {
     "name": ("/name", StringType()),
     "current_price": ("/currentPrice", DoubleType()),
@@ -23,6 +31,26 @@ TYPED_PROPERTIES = {
 }
 
 
+def search_open_products(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = FEATURED_CATEGORY,
+    limit: int = catalog.DEFAULT_LIMIT,
+) -> DataFrame:
+    """One category's most expensive products and all their reviews, as whole JSON documents."""
+    documents = find(read_input(spark, data_dir, "open_docs"), {"category_name": category})
+    documents = schemaless.extract_properties(documents, SEARCHED_PROPERTIES)
+    best = catalog.top_products(documents, category, limit)
+    fetched = schemaless.without_system_properties(catalog.documents_of_products(documents, best))
+    return fetched.selectExpr("price_rank", "id", *SEARCHED_PROPERTIES, "body AS document")
+
+
+def find_open_documents(spark: SparkSession, data_dir: str, inventory: int = 0) -> DataFrame:
+    """The products with one stock level, by default the sold-out ones, as they are stored."""
+    documents = read_input(spark, data_dir, "open_docs")
+    return schemaless.find_by_paths(documents, {"/docType": PRODUCT, "/inventory": inventory})
+
+
 def strip_system_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its system properties, ready to be handed out."""
     documents = read_input(spark, data_dir, "open_docs")

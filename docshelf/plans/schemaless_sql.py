@@ -2,7 +2,12 @@
 
 from docshelf.plans.json_sql import boolean_at, number_at, string_at, type_name, whole_number_at
 
-_PARSED = "(SELECT category_name, id, try_cast(body AS JSON) AS doc FROM open_docs)"
+_PARSED = "(SELECT *, try_cast(body AS JSON) AS doc FROM open_docs)"
+
+SOLD_OUT_DOCUMENTS = f"""
+    SELECT category_name, id, body FROM {_PARSED}
+    WHERE {string_at('doc', '$.docType')} = 'product' AND {number_at('doc', '$.inventory')} = 0
+"""
 
 TYPED_PROPERTIES = f"""
     SELECT category_name, id, {string_at('doc', '$.name')} AS name,

@@ -22,7 +22,7 @@ from docshelf.session import work_folder
 from docshelf.sources.collection import Collection, Database
 from docshelf.sources.parquet import read_input
 from docshelf.streaming.batches import Job, replay
-from docshelf.streaming.collections import keep_loading_uploads, keep_merging
+from docshelf.streaming.ingest import keep_loading_uploads, keep_merging
 from docshelf.streaming.vectors import code_table, keep_encoding, keep_matching, match_table
 from docshelf.streaming.views import ProductRatings, TopProducts
 from docshelf.streaming.write_rates import keep_counting, rate_table

@@ -20,8 +20,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key compresses well, so its partition can stay under Spark's five times the median.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keep small shuffles parallel: opening files and scoring vectors cost far more than the bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Hand vectors to Python in pieces, so that the scan and NumPy work at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Streaming state that is never dropped belongs on disk, not in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -42,10 +42,12 @@ class Collection(Table):
             raise ValueError(f"give a partition key, or cross_partition=True: {self.spec.name!r}")
         return self.read()
 
-    def quarantine(self, kind: str, rows: DataFrame, key: Sequence[str]) -> int:
+    def quarantine(
+        self, kind: str, rows: DataFrame, key: Sequence[str], among: DataFrame | None = None
+    ) -> int:
         """Keep rows that were turned away, once per ``key``, and return how many are new."""
         table = Table.create(self.spark, self._quarantine_path(kind), rows.schema, key)
-        return table.insert_new(rows).rows
+        return table.insert_new(rows, among).rows
 
     def quarantined(self, kind: str) -> DataFrame:
         """Everything of one kind that has been turned away so far."""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from docshelf.sources.task_files import TaskFolder
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
@@ -16,6 +18,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
+    def for_tasks(self) -> TaskFolder:
+        """The same folder as an object that can be sent to the executors."""
+        return TaskFolder(self._files.makeQualified(self._hadoop_path(self.path)).toString())
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

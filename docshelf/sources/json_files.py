@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docshelf.functions import json_values as J
 from docshelf.functions.scalars import quoted
 from docshelf.sources.folder import Folder
-from docshelf.sources.task_files import TaskFolder
 
 # The most input that a stream takes into one micro-batch.
 BATCH_BYTES = 16 * 2**30
@@ -35,6 +35,19 @@ def stream_json_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH
     return _as_uploads(reader.option("maxBytesPerTrigger", batch_bytes).load(folder))
 
 
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON Lines files in the shape of :func:`read_json_files`, each line as an array of its own.
+
+    An array has to be parsed by one task; these files are split over as many as their size needs.
+    A line's id is a hash of its text, so it doesn't depend on where the splits fall.
+    """
+    return spark.read.text(folder).selectExpr(
+        "xxhash64(value) AS file_id",
+        "_metadata.file_path AS file_name",
+        "concat('[', value, ']') AS payload",
+    )
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
     number = "try_cast(regexp_extract(path, '/(-?[0-9]+)[.]json$', 1) AS BIGINT)"
     return files.selectExpr(
@@ -49,15 +62,16 @@ def write_json_files(uploads: DataFrame, folder: str) -> None:
 
     Each ends in a line break, so that Spark, which skips files of no bytes, sees empty ones too.
     """
+    destination = Folder(uploads.sparkSession, folder)
+    destination.make(".")
+    target = destination.for_tasks()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = TaskFolder(folder)
         for batch in batches:
             for file_id, payload in zip(batch["file_id"], batch["payload"], strict=True):
                 target.put(f"{file_id}.json", (payload.as_py() or b"") + b"\n")
             yield batch.select(["file_id"])
 
-    Folder(uploads.sparkSession, folder).make("")
     files = uploads.selectExpr("file_id", "CAST(payload AS BINARY) AS payload")
     files.mapInArrow(write_files, "file_id BIGINT").write.format("noop").mode("append").save()
 
@@ -79,9 +93,12 @@ def array_elements(files: DataFrame) -> DataFrame:
     return parsed.select("*", elements).drop("_items")
 
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line of the folder's files as ``body``. Unlike an array, a large file is split."""
-    return spark.read.text(folder).withColumnRenamed("value", "body")
+def documents_in(files: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """The objects in the files' arrays: in the columns of ``schema``, or as JSON text in ``body``."""
+    objects = array_elements(files).where(J.is_object("element"))
+    if schema is None:
+        return objects.selectExpr("to_json(element) AS body")
+    return objects.selectExpr(*(f"{J.as_field('element', f)} AS {quoted(f.name)}" for f in schema))
 
 
 def write_json_lines(documents: DataFrame, folder: str) -> DataFrame:
@@ -90,5 +107,9 @@ def write_json_lines(documents: DataFrame, folder: str) -> DataFrame:
     Any other columns become subfolders.
     """
     folders = [name for name in documents.columns if name != "body"]
-    documents.write.partitionBy(*folders).text(folder)
+    seen = Observation()
+    documents.observe(seen, F.expr("count(*) AS lines")).write.partitionBy(*folders).text(folder)
+    if not seen.get["lines"]:
+        # There is no subfolder from which Spark could read the other columns.
+        return documents.limit(0)
     return documents.sparkSession.read.schema(documents.schema).text(folder)

@@ -9,8 +9,8 @@ that lists the segments to read::
     data/segment=<version>-<id>/key_bucket=7/   Parquet files
 
 An upsert writes only the rows that change, as a *patch* that hides older rows with the same key.
-Nothing is overwritten or deleted, so running queries keep their version. A table has one writer
-at a time.
+Patches are small, so they aren't cut into bucket folders. Nothing is overwritten or deleted, and
+running queries keep their version. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
-from docshelf.functions.scalars import hash_bucket
+from docshelf.functions.scalars import hash_bucket, quoted
 from docshelf.operators.joins import with_keys_of
 from docshelf.schemas import struct_of
 from docshelf.session import prepare
@@ -152,15 +152,20 @@ class Table:
         has_value = F.col(self.partition_key) == literal
         return self.read_with_buckets().where(in_bucket & has_value).drop(BUCKET)
 
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``batch`` in all of its columns."""
+        return with_keys_of(self.read(), batch, batch.columns)
+
     def read_with_buckets(self) -> DataFrame:
-        """All current rows, each with the number of the bucket folder it was found in."""
+        """All current rows, each with its bucket. That is null without a partition key."""
         head = self._head()
         rows = self._scan(head.base, self.schema)
         if head.patches:
-            patched_keys = self._scan(head.patches, self.schema).select(*self.key)
-            patched_rows = self._newest(head.patches).where(f"{CLEARED} IS NULL")
-            rows = rows.join(patched_keys, self.key, "left_anti").unionByName(patched_rows)
-        return rows.select(*self.schema.names, BUCKET)
+            patches = self._scan(head.patches, self.schema)
+            current = self._newest(patches) if len(head.patches) > 1 else patches
+            rows = rows.join(patches, self.key, "left_anti")
+            rows = rows.unionByName(current.where(f"{CLEARED} IS NULL"))
+        return rows.selectExpr(*map(quoted, self.schema.names), BUCKET)
 
     def read_segment(self, segment: Segment, schema: StructType) -> DataFrame:
         """The rows of one write, which may have columns beyond the table's own."""
@@ -176,10 +181,15 @@ class Table:
         self._commit(head, (*head.segments, segment))
         return segment
 
-    def insert_new(self, rows: DataFrame) -> Segment:
-        """Add those of ``rows`` whose keys the table doesn't hold. Safe to repeat."""
+    def insert_new(self, rows: DataFrame, among: DataFrame | None = None) -> Segment:
+        """Add those of ``rows`` whose keys the table doesn't hold. Safe to repeat.
+
+        If ``rows`` is costly to compute twice, pass ``among``: any cheaper frame that covers the
+        same values in some or all of the key columns.
+        """
         if not self.is_empty:
-            held = with_keys_of(self.read().select(*self.key), rows, self.key)
+            among = rows if among is None else among
+            held = self.read_matching(among.select(*(c for c in self.key if c in among.columns)))
             rows = rows.join(held, self.key, "left_anti")
         return self.append(rows)
 
@@ -220,16 +230,13 @@ class Table:
         if patched >= REWRITE_SHARE * sum(segment.rows for segment in head.base):
             self.compact()
         else:
-            folded = self._write(head, self._newest(head.patches).drop(SEGMENT, BUCKET), patch=True)
-            self._commit(head, (*head.base, folded))
+            newest = self._newest(self._scan(head.patches, self.schema))
+            self._commit(head, (*head.base, self._write(head, newest.drop(SEGMENT), patch=True)))
 
-    def _newest(self, patches: Sequence[Segment]) -> DataFrame:
+    def _newest(self, patches: DataFrame) -> DataFrame:
         """For each key, the rows of the last patch that names it."""
-        rows = self._scan(patches, self.schema)
-        if len(patches) == 1:
-            return rows
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(SEGMENT)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return patches.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _scan(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         layout = {CLEARED: BooleanType(), SEGMENT: StringType(), BUCKET: IntegerType()}
@@ -247,17 +254,14 @@ class Table:
         seen = Observation()
         measures = [F.expr("count(*) AS rows")]
         measures += [F.count_if(test).alias(label) for label, test in (counts or {}).items()]
-        if self.partition_key is None:
+        if self.partition_key is not None:
+            rows = rows.withColumn(BUCKET, hash_bucket(self.buckets, self.partition_key))
+        if self.partition_key is None or patch:
             writer = rows.observe(seen, *measures).write
         else:
             # Unlike a repartition, a rebalance lets Spark split a hot bucket over many tasks.
-            writer = (
-                rows.withColumn(BUCKET, hash_bucket(self.buckets, self.partition_key))
-                .hint("rebalance", BUCKET)
-                .observe(seen, *measures)
-                .sortWithinPartitions(BUCKET, *self.key)
-                .write.partitionBy(BUCKET)
-            )
+            balanced = rows.hint("rebalance", BUCKET).observe(seen, *measures)
+            writer = balanced.sortWithinPartitions(BUCKET, *self.key).write.partitionBy(BUCKET)
         writer.parquet(self._segment_path(name))
         return Segment(name, patch, seen.get)
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from docshelf.functions.matrices import chunks
 from docshelf.schemas import IDENTITY, struct_of
+from docshelf.sources.folder import Folder
 from docshelf.sources.table import Table
 from docshelf.sources.task_files import TaskFolder
 
@@ -121,7 +122,8 @@ def send(
     pending = documents.join(table.read().where(status != FAILED), key, "left_anti")
     if connections is not None:
         pending = pending.repartition(connections, *key)
-    task = _send_task(open_writer, retry, key, f"{table.path}/stops")
+    stops = Folder(table.spark, f"{table.path}/stops").for_tasks()
+    task = _send_task(open_writer, retry, key, stops)
     sent = pending.mapInArrow(task, columns).withColumn("run_no", F.lit(table.version + 1))
     run = table.append(sent, counts={name: status == name for name in (LOADED, SKIPPED, FAILED)})
     log.info("sent documents, with outcomes in %s: %s", table.path, dict(run.counts))
@@ -131,12 +133,11 @@ def send(
     return SendReport(run.counts[LOADED], run.counts[SKIPPED], table.read().where(status != FAILED))
 
 
-def _send_task(open_writer: WriterFactory, retry: RetryPolicy, key: list[str], stops_path: str):
+def _send_task(open_writer: WriterFactory, retry: RetryPolicy, key: list[str], stops: TaskFolder):
     outcome_type = pa.struct(to_arrow_schema(_OUTCOME_FIELDS))
     stop_sign = uuid.uuid4().hex
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stops = TaskFolder(stops_path)
         with open_writer() as write:
             for batch in chunks(batches):
                 if stops.exists(stop_sign):

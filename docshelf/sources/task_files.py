@@ -4,27 +4,33 @@ from __future__ import annotations
 
 import re
 import uuid
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyarrow import fs
 
 
+@dataclass(frozen=True)
 class TaskFolder:
     """A folder reached through PyArrow, since a task has no access to Hadoop's file systems."""
 
-    def __init__(self, uri: str) -> None:
-        local_path = re.sub(r"^file:(//)?", "", uri)
-        if "://" in local_path:
-            self._files, self._path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-        else:
-            self._files, self._path = fs.LocalFileSystem(), local_path
+    uri: str
 
     def exists(self, name: str) -> bool:
-        return self._files.get_file_info(f"{self._path}/{name}").type != fs.FileType.NotFound
+        files, path = self._opened
+        return files.get_file_info(f"{path}/{name}").type != fs.FileType.NotFound
 
     def put(self, name: str, content: bytes) -> None:
         """Write a file that appears whole or not at all, so that a retried task does no harm."""
-        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-        self._files.create_dir(self._path)
-        with self._files.open_output_stream(draft) as stream:
+        files, path = self._opened
+        draft = f"{path}/_draft-{uuid.uuid4().hex}"
+        files.create_dir(path)
+        with files.open_output_stream(draft) as stream:
             stream.write(content)
-        self._files.move(draft, f"{self._path}/{name}")
+        files.move(draft, f"{path}/{name}")
+
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))

@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import OddTables, write_tables
+
 pytest.register_assert_rewrite("tests.helpers")
 
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Far from UTC and with daylight saving, to expose any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -37,3 +40,19 @@ def data_dir():
 @pytest.fixture(scope="session")
 def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def tables(request):
+    """In turn: the catalog's tables, small dirty ones, and ones without rows."""
+    return request.getfixturevalue(request.param)
