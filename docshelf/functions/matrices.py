@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 CHUNK_ROWS = 1024
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+# Turns a column of vectors of some dimension into the positions of the usable ones and a matrix.
+Decoder = Callable[[ArrowColumn, int], tuple[np.ndarray, np.ndarray]]
 
 
 def chunks(batches: Iterable[pa.RecordBatch], rows: int = CHUNK_ROWS) -> Iterator[pa.RecordBatch]:
@@ -26,8 +28,7 @@ def float_rows(column: ArrowColumn, dimensions: int) -> tuple[np.ndarray, np.nda
 
     The column holds arrays of floats, or 32-bit floats packed by :func:`to_binary`.
     """
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+    column = _in_one_piece(column)
     packed = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
     sizes = pc.divide(pc.binary_length(column), 4) if packed else pc.list_value_length(column)
     rows = np.flatnonzero(sizes.fill_null(-1).to_numpy() == dimensions)
@@ -55,11 +56,9 @@ def unit_rows(column: ArrowColumn, dimensions: int) -> tuple[np.ndarray, np.ndar
     return rows, matrix
 
 
-def millionths(scores: np.ndarray) -> np.ndarray:
-    """Scores as whole millionths, with halves away from zero as in SQL."""
-    scaled = scores * 1e6
-    scaled += np.copysign(0.5, scaled)
-    return scaled.astype(np.int64)
+def six_decimals(scores: np.ndarray) -> np.ndarray:
+    """Scores to 6 decimals, with halves away from zero as in SQL, and without a negative zero."""
+    return np.trunc(scores * 1e6 + np.copysign(0.5, scores)) / 1e6 + 0.0
 
 
 def scatter(values: pa.Array, rows: np.ndarray, size: int) -> pa.Array:
@@ -82,6 +81,17 @@ def to_binary(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
 
 
-def from_binary(column: ArrowColumn, dtype: type, width: int) -> np.ndarray:
-    """The inverse of :func:`to_binary`, for a column without nulls."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
+def from_binary(column: ArrowColumn, dtype: type | str, width: int) -> np.ndarray:
+    """The inverse of :func:`to_binary`, for a column without nulls. The bytes aren't copied."""
+    values = _in_one_piece(column).cast(pa.large_binary())
+    if not len(values):
+        return np.empty((0, width), dtype)
+    _, offsets, data = values.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data[start:end], dtype).reshape(-1, width)
+
+
+def _in_one_piece(column: ArrowColumn) -> pa.Array:
+    if isinstance(column, pa.Array):
+        return column
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()

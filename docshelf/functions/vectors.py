@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docshelf.functions.matrices import float_rows, lengths, millionths, scatter
+from docshelf.functions.matrices import float_rows, lengths, scatter, six_decimals
 from docshelf.functions.scalars import quoted
 from docshelf.policies import DIMENSIONS
 
@@ -58,7 +58,7 @@ def cosine(left: str | Column, right: str | Column, dimensions: int = DIMENSIONS
         with np.errstate(invalid="ignore", divide="ignore"):
             scores = np.einsum("ij,ij->i", a, b, dtype=np.float64) / (lengths(a) * lengths(b))
         valid = np.isfinite(scores)
-        return scatter(pa.array(millionths(scores[valid]) / 1e6), rows[valid], len(lefts))
+        return scatter(pa.array(six_decimals(scores[valid])), rows[valid], len(lefts))
 
     return cosine_similarity(left, right)
 

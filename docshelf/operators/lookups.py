@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshelf.operators.joins import join_lookup
+from docshelf.operators.joins import join_lookup, union_all
 from docshelf.operators.paths import is_indexed
 from docshelf.policies import PathPolicy
 from docshelf.schemas import IDENTITY
@@ -37,23 +37,20 @@ def match_any(paths: DataFrame, probes: DataFrame, broad_above: int = BROAD_ABOV
     lookups that the document's broad conditions haven't reached.
     """
     conditions = _conditions(probes).where("term IS NOT NULL")
-    postings = _postings(paths, probes)
-    broad = _frequent_terms(postings, broad_above).intersect(_frequent_terms(conditions, broad_above))
-    broad = checkpoint(broad)
+    postings = checkpoint(_matches(paths, probes).distinct())
+    much_asked, much_met = (_frequent_terms(rows, broad_above) for rows in (conditions, postings))
+    broad = checkpoint(much_asked.join(much_met, "term"))
     narrow = join_lookup(postings, broad, ["term"], "left_anti")
     pairs = narrow.join(conditions, "term").select(*IDENTITY, "lookup_id").distinct()
     if broad.isEmpty():
         return pairs.groupBy(*IDENTITY).agg(F.count("*").alias("lookups"))
 
-    met = _term_sets(join_lookup(postings, broad, ["term"], "left_semi"), IDENTITY, "met")
-    asked = _term_sets(join_lookup(conditions, broad, ["term"], "left_semi"), ["lookup_id"], "asked")
-    by_broad = join_lookup(met, _lookups_reached(met, asked), ["met"]).drop("met")
-    by_narrow = (
-        join_lookup(join_lookup(pairs, asked, ["lookup_id"], "left"), met, IDENTITY, "left")
-        .where("NOT coalesce(arrays_overlap(met, asked), false)")
-        .selectExpr(*IDENTITY, "1L AS lookups")
-    )
-    return by_broad.unionByName(by_narrow).groupBy(*IDENTITY).agg(F.sum("lookups").alias("lookups"))
+    met = join_lookup(postings, broad, ["term"], "left_semi")
+    asked = checkpoint(join_lookup(conditions, broad, ["term"], "left_semi"))
+    reached = join_lookup(pairs.join(met, list(IDENTITY)), asked, asked.columns, "left_semi")
+    by_narrow = pairs.join(reached, pairs.columns, "left_anti").withColumn("lookups", F.lit(1))
+    counts = union_all([_count_by_profile(met, asked), by_narrow])
+    return counts.groupBy(*IDENTITY).agg(F.sum("lookups").alias("lookups"))
 
 
 def match_all(paths: DataFrame, probes: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def match_all(paths: DataFrame, probes: DataFrame) -> DataFrame:
     are one question. A question is checked only against the profiles with its rarest condition.
     """
     profiles = checkpoint(
-        _term_sets(_matches(paths, probes), IDENTITY, "met")
+        _with_profiles(_matches(paths, probes))
         .groupBy("met")
         .agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
     )
@@ -125,27 +122,37 @@ def _matches(paths: DataFrame, probes: DataFrame) -> DataFrame:
     return join_lookup(paths.selectExpr(*IDENTITY, term), wanted, ["term"], "left_semi")
 
 
-def _postings(paths: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each document's matched terms once, saved so that the path table is scanned only once."""
-    return checkpoint(_matches(paths, probes).distinct())
-
-
 def _frequent_terms(rows: DataFrame, above: int) -> DataFrame:
     return rows.groupBy("term").count().where(f"count > {above:d}").select("term")
 
 
-def _term_sets(rows: DataFrame, key: tuple[str, ...] | list[str], name: str) -> DataFrame:
-    return rows.groupBy(*key).agg(F.sort_array(F.collect_set("term")).alias(name))
+def _with_profiles(matches: DataFrame) -> DataFrame:
+    """One row per document, with the terms that it ``met``. A document's size bounds them."""
+    return matches.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("term")).alias("met"))
+
 
+def _count_by_profile(matches: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per document, the ``lookups`` that ask for one of its terms, worked out once per profile.
 
-def _lookups_reached(met: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each set of broad terms that documents meet: how many lookups ask for one of them."""
-    questions = asked.groupBy("asked").agg(F.count("*").alias("lookups"))
-    profiles = met.select("met").distinct()
-    return (
-        profiles.withColumn("term", F.explode("met"))
-        .join(questions.withColumn("term", F.explode("asked")), "term")
-        .where("term = array_min(array_intersect(met, asked))")
+    Lookups with the same terms are stood for by one of them. They are recognized by a 128-bit
+    fingerprint, which needs no task to hold all terms of a lookup.
+    """
+    fingerprint = F.expr("array(bit_xor(xxhash64(1, term)), bit_xor(xxhash64(2, term))) AS terms")
+    questions = (
+        conditions.groupBy("lookup_id")
+        .agg(fingerprint)
+        .groupBy("terms")
+        .agg(F.min("lookup_id").alias("lookup_id"), F.count("*").alias("lookups"))
+    )
+    documents = _with_profiles(matches)
+    per_profile = (
+        documents.select("met")
+        .distinct()
+        .withColumn("term", F.explode("met"))
+        .join(join_lookup(conditions, questions, ["lookup_id"]), "term")
+        .select("met", "lookup_id", "lookups")
+        .distinct()
         .groupBy("met")
         .agg(F.sum("lookups").alias("lookups"))
     )
+    return join_lookup(documents, per_profile, ["met"]).drop("met")

@@ -52,7 +52,7 @@ class NeighbourSearch:
     limit: int = 5
     recall: float = 0.86
     crowded_above: int = BLOCK_ROWS
-    cell_rows: int = 1024
+    cell_rows: int = 2048
     dimensions: int = DIMENSIONS
     seed: int = 0
 
@@ -87,7 +87,9 @@ class NeighbourSearch:
             if crowded.isEmpty():
                 break
             settled.append(join_lookup(rows, crowded, ["cell"], "left_anti"))
-            rows = self._split(join_lookup(rows, crowded, ["cell"]), (1 - self.recall) / 2**level)
+            # The levels' shares of what may be lost, 2/3, 2/9 and so on, add up to less than 1.
+            loss = (1 - self.recall) * 2 / 3**level
+            rows = self._split(join_lookup(rows, crowded, ["cell"]), loss)
         return union_all([*settled, rows])
 
     def _in_one_cell(self, documents: DataFrame) -> DataFrame:
@@ -139,13 +141,15 @@ class NeighbourSearch:
         """A cell's child centroids, and how much farther than its nearest a document must probe."""
         _, points = M.float_rows(sample.sort_by("draw")["vectors"], self.dimensions)
         tested = min(HELD_BACK, max(len(points) // 4, 1))
-        children = min(math.ceil(sample["members"][0].as_py() / self.cell_rows), MAX_CHILDREN)
+        members = sample["members"][0].as_py()
+        children = min(math.ceil(members / self.cell_rows), MAX_CHILDREN)
         centroids = k_means(points[tested:], points[tested:][:children], SPLIT_ITERATIONS)
         centroids = self._well_filled(centroids, points)
         scores = closeness(points, centroids)
         similarity = points[:tested] @ points.T
         np.fill_diagonal(similarity, -np.inf)
-        wanted = min(self.limit, len(points) - 1)
+        # The sample holds only its share of a document's true neighbours.
+        wanted = min(math.ceil(self.limit * len(points) / members), len(points) - 1)
         neighbours = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:]
         their_cells = scores.argmax(axis=1)[neighbours]
         nearest = scores[:tested].max(axis=1, keepdims=True)

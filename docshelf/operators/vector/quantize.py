@@ -7,8 +7,9 @@ by the one-byte number of its nearest centroid.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from docshelf.functions import matrices as M
+from docshelf.functions.scalars import hash_bucket
 from docshelf.functions.vectors import is_valid_vector
 from docshelf.operators.joins import broadcast_if_small, collect_if_small
 from docshelf.operators.vector.centroids import Centroids, k_means
@@ -30,6 +32,8 @@ CODES_PER_BYTE = 256
 # Vectors on which the centroids are first placed, before passes over all vectors refine them.
 SEED_VECTORS = 8192
 SEED_ITERATIONS = 6
+# Up to this many documents, the shortest shortlist is long enough.
+SMALL_COLLECTION = 1500
 # The most shortlisted identities that are broadcast to pick their vectors out of a scan.
 BROADCAST_IDENTITIES = 500_000
 
@@ -127,7 +131,7 @@ def train_codebook(
     def place(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
         subspace = key[0].as_py()
         # Sorted, so that the outcome doesn't depend on the order in which the parts arrived.
-        slices = np.sort(np.frombuffer(b"".join(parts["slices"].to_pylist()), f"V{4 * width}"))
+        slices = np.sort(M.from_binary(parts["slices"], f"V{4 * width}", 1).ravel())
         distinct = np.random.default_rng([seed, subspace]).permutation(np.unique(slices))
         points, start = (part.view(np.float32).reshape(-1, width) for part in (slices, distinct))
         centroids = k_means(points, start[:CODES_PER_BYTE], SEED_ITERATIONS)
@@ -178,17 +182,21 @@ def encode(documents: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def search_codes(
-    queries: DataFrame, codes: DataFrame, codebook: Codebook, search: Search
+    queries: DataFrame, codes: DataFrame, codebook: Codebook, limit: int, shards: int = 1
 ) -> DataFrame:
-    """Rank documents by the dot product of each query with their centroids, reading only codes."""
+    """Rank documents by the dot product of each query with their centroids, reading only codes.
+
+    With ``shards``, the documents are dealt into so many groups, and each has its own ranking.
+    """
 
     def decode(column: M.ArrowColumn, _dimensions: int) -> tuple[np.ndarray, np.ndarray]:
         numbers = M.from_binary(column, np.uint8, codebook.code_bytes)
         return np.arange(len(numbers)), codebook.vectors_of(numbers)
 
-    coded = codes.where("code IS NOT NULL").select(*IDENTITY, F.col("code").alias("vectors"))
-    search = replace(search, dimensions=codebook.dimensions, decode_documents=decode)
-    return search.run(queries, coded)
+    shard = hash_bucket(shards, *IDENTITY).alias("shard")
+    coded = codes.where("code IS NOT NULL").select(*IDENTITY, shard, F.col("code").alias("vectors"))
+    search = Search(limit, dimensions=codebook.dimensions, decode_documents=decode)
+    return search.run(queries, coded, ["query_id", "shard"]).drop("shard")
 
 
 def search_with_reranking(
@@ -197,13 +205,16 @@ def search_with_reranking(
     documents: DataFrame,
     codebook: Codebook,
     limit: int = 10,
-    shortlist: int = 200,
+    shortlist_factor: int = 10,
 ) -> DataFrame:
-    """Shortlist documents by their codes, then rank the shortlisted ones by their full vectors.
+    """Shortlist documents by their stored codes, then rank those by their full vectors.
 
-    The queries' shortlists are pooled, so that a vector is fetched once however many want it.
+    The more documents there are, the more of them overtake a true hit through quantization error.
+    A query's shortlist therefore starts at ``shortlist_factor`` times the limit and grows with the
+    square root of the collection. Shortlists are pooled, so each vector is fetched only once.
     """
-    shortlisted = search_codes(queries, codes, codebook, Search(max(shortlist, limit)))
+    shards = math.ceil(math.sqrt(max(codes.count(), 1) / SMALL_COLLECTION))
+    shortlisted = search_codes(queries, codes, codebook, shortlist_factor * limit, shards)
     pool = broadcast_if_small(shortlisted.select(*IDENTITY), BROADCAST_IDENTITIES)
     fetched = documents.join(pool, list(IDENTITY), "left_semi")
     return Search(limit, dimensions=codebook.dimensions).run(queries, fetched)

@@ -1,37 +1,26 @@
 """Exact cosine search.
 
-A single-precision matrix product rules out nearly all pairs. For the rest, similarities are
-computed in double precision and kept to 6 decimals. Equal similarities are ordered by the document
-columns in ``ties``, so a result never depends on the partitioning.
+Each block of documents gives its best hits per query, and Spark ranks those. Equal similarities
+are ordered by the document columns in ``ties``, so a result never depends on the partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from docshelf.functions.matrices import ArrowColumn, lengths, millionths, unit_rows
+from docshelf.functions.matrices import Decoder, unit_rows
+from docshelf.functions.vectors import is_valid_vector
 from docshelf.operators.ranking import top_per_group
 from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_ROWS, across_tiles, against_small
+from docshelf.operators.vector.scoring import BlockScorer, Filter
 from docshelf.policies import DIMENSIONS
-from docshelf.schemas import struct_of
-
-# Queries that are scored against a block at a time, which bounds the matrix of scores.
-QUERY_CHUNK_ROWS = 256
-# About how many times cheaper a dot product is inside a matrix product than on its own.
-DENSE_SPEEDUP = 32
-
-# Tells, as a boolean matrix, which documents (columns) each query (rows) may match.
-Filter = Callable[[pa.Table, pa.Table], np.ndarray]
-# Turns a column into the positions of its usable rows and a matrix with one row for each.
-Decoder = Callable[[ArrowColumn, int], tuple[np.ndarray, np.ndarray]]
+from docshelf.schemas import IDENTITY, struct_of
 
 
 @dataclass(frozen=True)
@@ -39,11 +28,11 @@ class Search:
     """What to keep for each query: its best ``limit`` documents, those above a floor, or both.
 
     Queries and documents must not share column names other than ``vectors`` and a scope. A hit
-    has all other columns of both, and its ``similarity``.
+    has all other columns of both, its ``similarity`` and, under a limit, its ``hit_rank``.
     """
 
     limit: int | None = 10
-    min_similarity: float | None = None
+    min_similarity: float = -math.inf
     filters: Sequence[Filter] = ()
     ties: Sequence[str] = ("id", "category_name")
     dimensions: int = DIMENSIONS
@@ -52,7 +41,7 @@ class Search:
     block_rows: int = BLOCK_ROWS
 
     def __post_init__(self) -> None:
-        if self.limit is None and self.min_similarity is None:
+        if self.limit is None and self.min_similarity == -math.inf:
             raise ValueError("a search needs a limit or a lowest similarity")
         if self.limit is not None and self.limit < 1:
             raise ValueError("a search's limit is at least 1")
@@ -61,17 +50,17 @@ class Search:
         self, queries: DataFrame, documents: DataFrame, query_key: Sequence[str] = ("query_id",)
     ) -> DataFrame:
         """Search all documents for each query, in one scan if the queries are few."""
-        schema = _hit_schema(queries, documents)
-        sizes = self.broadcast_rows, self.block_rows
-        return self._ranked(against_small(queries, documents, self.hits, schema, *sizes), query_key)
+        schema, sizes = _hit_schema(queries, documents), (self.broadcast_rows, self.block_rows)
+        hits = against_small(queries, documents, self._scorer(), schema, *sizes)
+        return self._ranked(hits, query_key)
 
     def run_on_few(
         self, queries: DataFrame, documents: DataFrame, query_key: Sequence[str]
     ) -> DataFrame:
         """Like :meth:`run`, for many queries against what are probably few documents."""
-        schema = _hit_schema(queries, documents)
-        sizes = self.broadcast_rows, self.block_rows
-        hits = against_small(documents, queries, lambda d, q: self.hits(q, d), schema, *sizes)
+        schema, sizes = _hit_schema(queries, documents), (self.broadcast_rows, self.block_rows)
+        score = self._scorer()
+        hits = against_small(documents, queries, lambda few, many: score(many, few), schema, *sizes)
         return self._ranked(hits, query_key)
 
     def run_within(
@@ -83,67 +72,34 @@ class Search:
     ) -> DataFrame:
         """Search, for each query, only the documents that agree with it on ``scope``."""
         schema = _hit_schema(queries, documents, scope)
-        hits = across_tiles(queries, documents, scope, self.hits, schema, self.block_rows)
+        hits = across_tiles(queries, documents, scope, self._scorer(), schema, self.block_rows)
         return self._ranked(hits, query_key)
 
-    def hits(self, queries: pa.Table, documents: pa.Table) -> pa.Table:
-        """The hits of one block of queries in one block of documents."""
-        document_rows, candidates = self.decode_documents(documents["vectors"], self.dimensions)
-        rough = candidates.astype(np.float32, copy=False)
-        own = [name for name in documents.column_names if name not in queries.column_names]
-        documents = documents.select(own).take(document_rows)
-        tie_order = pc.sort_indices(documents, [(name, "ascending") for name in self.ties])
-        tie_rank = np.argsort(tie_order.to_numpy())
-        # More than single precision can be off by for two scores, plus what the last decimal hides.
-        longest = lengths(candidates).max(initial=0)
-        slack = (self.dimensions + 4) * np.finfo(np.float32).eps * longest + 1e-6
-        found = []
-        for start in range(0, max(queries.num_rows, 1), QUERY_CHUNK_ROWS):
-            chunk = queries.slice(start, QUERY_CHUNK_ROWS)
-            query_rows, asked = unit_rows(chunk["vectors"], self.dimensions)
-            chunk = chunk.drop_columns("vectors").take(query_rows)
-            open_pairs = np.ones((len(asked), len(rough)), bool)
-            for admits in self.filters:
-                open_pairs &= admits(chunk, documents)
-            rows, columns = self._screen(asked.astype(np.float32) @ rough.T, open_pairs, slack)
-            scores = millionths(_dot_products(asked, candidates, rows, columns)) / 1e6
-            kept = self._best(rows, scores, tie_rank[columns])
-            values = [*chunk.take(rows[kept]).columns, *documents.take(columns[kept]).columns]
-            found.append(pa.table([*values, scores[kept]], [*chunk.column_names, *own, "similarity"]))
-        return pa.concat_tables(found)
-
-    def _screen(
-        self, rough_scores: np.ndarray, open_pairs: np.ndarray, slack: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The open pairs that may still be hits, going by scores that are off by under ``slack``."""
-        floor = -np.inf if self.min_similarity is None else self.min_similarity
-        if self.limit is not None and self.limit < rough_scores.shape[1]:
-            contenders = np.where(open_pairs, rough_scores, -np.inf)
-            contenders.partition(-self.limit, axis=1)
-            floor = np.maximum(floor, contenders[:, -self.limit, None])
-        return np.nonzero(open_pairs & ~(rough_scores < floor - slack))
-
-    def _best(self, rows: np.ndarray, scores: np.ndarray, tie_rank: np.ndarray) -> np.ndarray:
-        """Which of the scored pairs are hits. ``rows``, the query of each pair, is ascending."""
-        kept = np.lexsort((tie_rank, -scores, rows))
-        if self.limit is not None:
-            kept = kept[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.limit]
-        return kept if self.min_similarity is None else kept[scores[kept] >= self.min_similarity]
+    def _scorer(self) -> BlockScorer:
+        return BlockScorer(
+            limit=self.limit,
+            min_similarity=self.min_similarity,
+            filters=self.filters,
+            ties=self.ties,
+            dimensions=self.dimensions,
+            decode_documents=self.decode_documents,
+        )
 
     def _ranked(self, hits: DataFrame, query_key: Sequence[str]) -> DataFrame:
-        """With a limit: the best hits of all blocks, numbered by ``hit_rank``."""
         if self.limit is None:
             return hits
         order = [F.desc("similarity"), *self.ties]
         return top_per_group(hits, query_key, order, self.limit, "hit_rank")
 
 
-def _dot_products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """``a[rows]`` times ``b[columns]``, pair by pair, in double precision."""
-    if len(rows) * DENSE_SPEEDUP > len(a) * len(b):
-        return (a @ b.T)[rows, columns]
-    partners = np.split(columns, np.searchsorted(rows, np.arange(1, len(a))))
-    return np.concatenate([np.empty(0), *(b[some] @ row for row, some in zip(a, partners))])
+def substitutes(wanted: DataFrame, available: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """For each wanted document, the most similar available one of its category, or nulls."""
+    wanted = wanted.select(*IDENTITY, "vectors")
+    available = available.selectExpr("category_name", "id AS substitute_id", "vectors")
+    search = Search(1, ties=["substitute_id"], dimensions=dimensions)
+    best = search.run_within(["category_name"], wanted, available, IDENTITY)
+    valid = wanted.where(is_valid_vector(dimensions=dimensions))
+    return valid.join(best, list(IDENTITY), "left").select(*IDENTITY, "substitute_id", "similarity")
 
 
 def _hit_schema(queries: DataFrame, documents: DataFrame, scope: Sequence[str] = ()) -> StructType:
@@ -151,27 +107,3 @@ def _hit_schema(queries: DataFrame, documents: DataFrame, scope: Sequence[str] =
         raise ValueError(f"queries and documents both have the columns {sorted(clashes)}")
     sides = queries.drop("vectors").schema, documents.drop("vectors").schema
     return struct_of(*sides, similarity=DoubleType())
-
-
-def equal_if_given(query_column: str, document_column: str) -> Filter:
-    """Admit documents with exactly the query's value; all of them if the query has none."""
-
-    def admits(queries: pa.Table, documents: pa.Table) -> np.ndarray:
-        wanted = queries[query_column]
-        values = wanted.drop_null().unique()
-        asked = pc.index_in(wanted, values).fill_null(-1).to_numpy()[:, None]
-        held = pc.index_in(documents[document_column], values).fill_null(-1).to_numpy()
-        return (asked < 0) | (asked == held)
-
-    return admits
-
-
-def at_most_if_given(query_column: str, document_column: str) -> Filter:
-    """Admit documents up to the query's cap; all if it has none. Null and NaN never fit a cap."""
-
-    def admits(queries: pa.Table, documents: pa.Table) -> np.ndarray:
-        caps = queries[query_column]
-        within = documents[document_column].to_numpy() <= caps.to_numpy()[:, None]
-        return caps.is_null().to_numpy()[:, None] | within
-
-    return admits

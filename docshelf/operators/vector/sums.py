@@ -18,6 +18,7 @@ from docshelf.functions.matrices import chunks, to_lists
 from docshelf.functions.scalars import uniform_draw
 from docshelf.functions.vectors import is_valid_vector
 from docshelf.schemas import IDENTITY
+from docshelf.session import checkpoint
 
 # An entry of a unit vector becomes a multiple of 1 / FIXED_POINT. 2 ** 39 of them fit 64 bits.
 FIXED_POINT = 2**24
@@ -81,9 +82,18 @@ def sum_over_rows(
 
 
 def seed_sample(documents: DataFrame, size: int, seed: int, dimensions: int) -> DataFrame:
-    """About ``size`` valid vectors, or all if there are fewer, with a ``draw`` to order them by."""
-    valid = documents.where(is_valid_vector(dimensions=dimensions))
-    drawn = documents.withColumn("draw", uniform_draw(F.lit(seed), *IDENTITY))
-    # The draw is tested first, because it is far cheaper than validity.
-    chosen = drawn.where(F.col("draw") <= size / max(valid.count(), 1))
-    return chosen.where(is_valid_vector(dimensions=dimensions)).select("draw", "vectors")
+    """About ``size`` valid vectors, or all if there are fewer, with a ``draw`` to order them by.
+
+    Rows are cheap to count and valid vectors are not, so the share to draw is corrected only if
+    the sample turns out small.
+    """
+    drawn = documents.select(uniform_draw(F.lit(seed), *IDENTITY).alias("draw"), "vectors")
+    valid = is_valid_vector(dimensions=dimensions)
+    share = size / max(documents.count(), 1)
+    while share < 1:
+        sample = checkpoint(drawn.where((F.col("draw") <= share) & valid).hint("rebalance", "draw"))
+        found = sample.count()
+        if found >= size / 2:
+            return sample
+        share *= size / max(found, 1)
+    return drawn.where(valid)

@@ -27,7 +27,6 @@ from docshelf.operators.components import connected_components
 from docshelf.operators.joins import broadcast_if_small, join_lookup
 from docshelf.operators.ranking import first_per_group
 from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_SCOPES, within_tiles
-from docshelf.operators.vector.search import Decoder
 from docshelf.operators.vector.sums import seed_sample
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
@@ -142,14 +141,14 @@ def _sketches(rows: DataFrame, basis: np.ndarray) -> DataFrame:
 
 
 def _groups_in_tile(
-    left: pa.Table, right: pa.Table, min_similarity: float, dimensions: int, decode: Decoder
+    left: pa.Table, right: pa.Table, min_similarity: float, dimensions: int, decode: M.Decoder
 ) -> pa.Table:
     """Each valid document of two blocks, with the smallest id that links between them reach."""
     left_rows, a = decode(left["vectors"], dimensions)
     nodes, b, first_right = left.select(IDENTITY).take(left_rows), a, 0
     if right is not left:
         right_rows, b = decode(right["vectors"], dimensions)
-        nodes = pa.concat_tables([nodes, right.select(IDENTITY).take(right_rows).cast(nodes.schema)])
+        nodes = pa.concat_tables([nodes, right.select(IDENTITY).take(right_rows)])
         first_right = len(a)
     # A group's label is the place, among the sorted ids, of its smallest.
     by_id = pc.sort_indices(nodes["id"]).to_numpy()

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshelf.functions.vectors import code_numbers, is_valid_vector
+from docshelf.functions.vectors import code_numbers
 from docshelf.operators.catalog import product_ratings
 from docshelf.operators.joins import join_lookup
 from docshelf.operators.vector import quantize
 from docshelf.operators.vector.quantize import Codebook
-from docshelf.operators.vector.search import Search, at_most_if_given, equal_if_given
+from docshelf.operators.vector.scoring import at_most_if_given, equal_if_given
+from docshelf.operators.vector.search import Search, substitutes
 from docshelf.operators.versions import effective_changes
 from docshelf.operators.writes import refresh_derived
 from docshelf.schemas import IDENTITY, PRODUCT_LINK
@@ -73,13 +74,7 @@ def semantic_search_with_ratings(spark: SparkSession, data_dir: str, limit: int
 def in_stock_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sold-out product, the most similar one in stock in the same category."""
     products = read_input(spark, data_dir, "vector_docs")
-    sold_out = products.where("inventory <= 0").select(*IDENTITY, "vectors")
-    in_stock = products.where("inventory > 0")
-    in_stock = in_stock.selectExpr("category_name", "id AS substitute_id", "vectors")
-    search = Search(1, ties=["substitute_id"])
-    best = search.run_within(["category_name"], sold_out, in_stock, IDENTITY)
-    answered = sold_out.where(is_valid_vector()).join(best, list(IDENTITY), "left")
-    return answered.select(*IDENTITY, "substitute_id", "similarity")
+    return substitutes(products.where("inventory <= 0"), products.where("inventory > 0"))
 
 
 def train_codebooks(
@@ -120,7 +115,7 @@ def quantized_shortlist(
     codebook = _starter_codebook(spark, data_dir)
     encoded = quantize.encode(_embeddings(spark, data_dir), codebook)
     codes = save(encoded, out or work_folder(spark, "codes"))
-    hits = quantize.search_codes(_questions(spark, data_dir), codes, codebook, Search(limit))
+    hits = quantize.search_codes(_questions(spark, data_dir), codes, codebook, limit)
     return hits.select(*HIT, F.col("similarity").alias("score"))
 
 
@@ -128,18 +123,18 @@ def quantized_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each search's exact top ten the codes find, at several shortlist sizes."""
     codebook = _starter_codebook(spark, data_dir)
     codes = quantize.encode(_embeddings(spark, data_dir), codebook)
-    longest = Search(max(SHORTLIST_SIZES))
+    longest = max(SHORTLIST_SIZES)
     approximate = quantize.search_codes(_questions(spark, data_dir), codes, codebook, longest)
     return quantize.shortlist_recall(nearest_exact(spark, data_dir), approximate, SHORTLIST_SIZES)
 
 
 def nearest_quantized(
-    spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 10, shortlist: int = 200
+    spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 10
 ) -> DataFrame:
     """Build and store the quantized index, search it, and re-rank each shortlist exactly."""
     out = out or work_folder(spark, "vector-index")
     documents, queries = _embeddings(spark, data_dir), _questions(spark, data_dir)
     codebook = Codebook.from_table(train_codebooks(spark, data_dir, f"{out}/codebook"))
     codes = save(quantize.encode(documents, codebook), f"{out}/codes")
-    hits = quantize.search_with_reranking(queries, codes, documents, codebook, limit, shortlist)
+    hits = quantize.search_with_reranking(queries, codes, documents, codebook, limit)
     return hits.select(*HIT, "similarity")

@@ -58,11 +58,13 @@ def _as_uploads(files: DataFrame) -> DataFrame:
 
 
 def write_json_files(uploads: DataFrame, folder: str) -> None:
-    """Unpack a table of uploads into files named ``<file_id>.json``, from the executors.
+    """Unpack a table of uploads into a new folder, as files named ``<file_id>.json``.
 
     Each ends in a line break, so that Spark, which skips files of no bytes, sees empty ones too.
     """
     destination = Folder(uploads.sparkSession, folder)
+    if destination.exists("."):
+        raise FileExistsError(folder)
     destination.make(".")
     target = destination.for_tasks()
 

@@ -29,7 +29,11 @@ from docshelf.sources.task_files import TaskFolder
 
 log = logging.getLogger(__name__)
 
+# The status that means "throttled", how often it is retried, and the wait if it names none.
 TOO_MANY_REQUESTS = 429
+MAX_RETRIES = 5
+DEFAULT_WAIT_MS = 1000
+
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
 _OUTCOME_FIELDS = struct_of(
@@ -61,8 +65,8 @@ WriterFactory = Callable[[], AbstractContextManager[Writer]]
 class RetryPolicy:
     """Wait as long as a throttling target asks, without growth or jitter, and try again."""
 
-    max_retries: int = 5
-    default_wait_ms: int = 1000
+    max_retries: int = MAX_RETRIES
+    default_wait_ms: int = DEFAULT_WAIT_MS
     sleep: Callable[[float], None] = time.sleep
 
     def deliver(self, write: Writer, document: dict[str, Any]) -> Outcome:

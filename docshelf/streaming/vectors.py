@@ -8,7 +8,8 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType
 
 from docshelf.functions.scalars import all_present
 from docshelf.operators.vector.quantize import Codebook, encode
-from docshelf.operators.vector.search import Search, equal_if_given
+from docshelf.operators.vector.scoring import equal_if_given
+from docshelf.operators.vector.search import Search
 from docshelf.operators.versions import VERSION, effective_changes
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, SYSTEM_FIELDS, struct_of

@@ -52,7 +52,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
 def tables(request):
     """In turn: the catalog's tables, small dirty ones, and ones without rows."""
     return request.getfixturevalue(request.param)

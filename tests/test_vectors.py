@@ -179,7 +179,7 @@ def test_a_shortlist_of_everything_gives_the_exact_result(spark):
     queries = table(spark, normal(5, 8, seed=1)).selectExpr("id AS query_id", "vectors")
     codebook = quantize.Codebook.from_vectors(table(spark, normal(2, 8)), "id", 8, code_bytes=2)
     codes = quantize.encode(documents, codebook)
-    found = quantize.search_with_reranking(queries, codes, documents, codebook, 4, shortlist=80)
+    found = quantize.search_with_reranking(queries, codes, documents, codebook, 4, 20)
     exact = Search(4, dimensions=8).run(queries, documents)
     assert rows_of(found, *exact.columns) == rows_of(exact)
 
