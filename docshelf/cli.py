@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from docshelf import plans
-from docshelf.operators.catalog import DEFAULT_LIMIT
 from docshelf.operators.loading import load
 from docshelf.plans.loading import export_top_products
 from docshelf.sources.collection import Database

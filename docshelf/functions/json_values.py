@@ -127,8 +127,9 @@ def as_date(value: str) -> str:
 
 def as_vector(value: str) -> str:
     """An array of numbers, and perhaps nulls, as 32-bit floats; null for anything else."""
+    # Printing and parsing is twice as fast as a cast, which is interpreted for each entry.
     return f"""CASE WHEN schema_of_variant({value}) RLIKE '^ARRAY<(VOID|{_NUMBER_TYPES})'
-        THEN try_cast({value} AS ARRAY<FLOAT>) END"""
+        THEN from_json(to_json({value}), 'ARRAY<FLOAT>') END"""
 
 
 _CONVERSIONS = {

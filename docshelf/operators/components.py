@@ -51,7 +51,8 @@ def _large_star(edges: DataFrame, scope: str) -> DataFrame:
 def _small_star(edges: DataFrame, scope: str) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     known = _with_lowest(edges, scope, "high")
-    return known.selectExpr(scope, "if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    moved = known.selectExpr(scope, "if(low = lowest, high, low) AS high", "lowest AS low")
+    return moved.distinct()
 
 
 def _only_stars(edges: DataFrame, scope: str) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshelf.functions.matrices import chunks
-from docshelf.functions.scalars import quoted, text_literal
+from docshelf.functions.scalars import is_finite, quoted, text_literal
 from docshelf.naming import ANY_ELEMENT, path_step
+from docshelf.operators.joins import union_all
 from docshelf.operators.schemaless import extract_properties
 from docshelf.policies import SCALAR, SUBTREE, PathPolicy
 from docshelf.schemas import IDENTITY, struct_of
 
+# A value inside a typed document: the SQL that reads it, its type, and its path.
+_Value = tuple[str, T.DataType, str]
+
 _VALUE_FIELDS = struct_of(
     property_path=T.StringType(),
     value_type=T.StringType(),
@@ -40,7 +44,7 @@ _JSON_TYPES = {
 
 
 def is_indexed(path: Column, policy: PathPolicy) -> Column:
-    """Whether the policy indexes a scalar at this path."""
+    """:meth:`PathPolicy.covers` for a column of paths."""
     verdict = F.lit(False)
     for root, indexed in sorted(policy.rules(SUBTREE).items(), key=lambda rule: len(rule[0])):
         verdict = F.when((path == root) | path.startswith(root + "/"), indexed).otherwise(verdict)
@@ -54,32 +58,43 @@ def flatten_columns(
 ) -> DataFrame:
     """One row per indexed, non-null scalar of typed documents, with paths made of column names.
 
-    Finite numbers go to ``number_value``; text, dates and the rest go to ``string_value``.
+    Finite numbers go to ``number_value``; text, dates and the rest go to ``string_value``. A column
+    that the policy excludes, such as an embedding, is not even read.
     """
-    return (
-        documents.selectExpr(*key, f"inline({_field_leaves('', documents.schema, '')})")
-        .where("string_value IS NOT NULL OR abs(number_value) < double('Infinity')")
-        .where(is_indexed(F.col("property_path"), policy))
-    )
-
-
-def _field_leaves(prefix: str, fields: T.StructType, path: str) -> str:
-    parts = (_leaves(prefix + quoted(f.name), f.dataType, path + path_step(f.name)) for f in fields)
-    return f"concat({', '.join(parts)})"
-
-
-def _leaves(value: str, data_type: T.DataType, path: str) -> str:
-    """SQL for an array, never null, of the scalars in a value."""
-    if isinstance(data_type, T.StructType):
-        return _field_leaves(f"{value}.", data_type, path)
-    if isinstance(data_type, T.ArrayType):
-        each = _leaves("_item", data_type.elementType, path + ANY_ELEMENT)
-        return f"flatten(transform(coalesce({value}, array()), _item -> {each}))"
-    if isinstance(data_type, T.MapType | T.VariantType | T.BinaryType):
-        raise TypeError(f"{path} has no fixed JSON shape; flatten the documents' JSON text instead")
-    text, number = ("NULL", value) if isinstance(data_type, T.NumericType) else (value, "NULL")
-    return f"""array(struct({text_literal(path)} AS property_path,
-        CAST({text} AS STRING) AS string_value, CAST({number} AS DOUBLE) AS number_value))"""
+    names = "property_path, string_value, number_value"
+
+    def unpivoted(rows: DataFrame, values: Iterable[_Value]) -> Iterator[DataFrame]:
+        cells = []
+        for value, kind, path in values:
+            if isinstance(kind, T.ArrayType):
+                items = rows.selectExpr(*key, f"explode({value}) AS _item")
+                yield from unpivoted(items, _values("_item", kind.elementType, path + ANY_ELEMENT))
+            elif policy.covers(path):
+                cells.append(f"{text_literal(path)}, {_string_and_number(value, kind)}")
+        if cells:
+            yield rows.selectExpr(*key, f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
+
+    nothing = documents.limit(0).selectExpr(*key, f"stack(1, '', '', 0D) AS ({names})")
+    leaves = union_all([nothing, *unpivoted(documents, _values("", documents.schema, ""))])
+    return leaves.where(F.col("string_value").isNotNull() | is_finite(F.col("number_value")))
+
+
+def _values(value: str, kind: T.DataType, path: str) -> Iterator[_Value]:
+    """The value itself or, for a struct, everything in it that isn't a struct."""
+    if not isinstance(kind, T.StructType):
+        yield value, kind, path
+        return
+    for field in kind:
+        inner = f"{value}.{quoted(field.name)}".removeprefix(".")
+        yield from _values(inner, field.dataType, path + path_step(field.name))
+
+
+def _string_and_number(value: str, kind: T.DataType) -> str:
+    if isinstance(kind, T.MapType | T.VariantType | T.BinaryType):
+        raise TypeError(f"{value} has no fixed JSON shape; flatten the JSON text instead")
+    if isinstance(kind, T.NumericType):
+        return f"string(NULL), double({value})"
+    return f"string({value}), double(NULL)"
 
 
 def flatten_bodies(

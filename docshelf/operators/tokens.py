@@ -15,8 +15,9 @@ def with_token_expiry(rows: DataFrame, token: str = "bearer_token") -> DataFrame
     The status is 'bad_format' without a second piece, 'bad_payload' if that piece is not URL-safe
     base64 of a JSON object in UTF-8, 'missing_exp' if the claim is absent or null, else 'ok'.
     """
-    decoded = r"""CASE WHEN _piece RLIKE r'^[A-Za-z0-9_-]*+=*+\z' THEN try_validate_utf8(CAST(
-        try_to_binary(translate(_piece, '-_=', '+/'), 'base64') AS STRING)) END"""
+    standard = "replace(replace(trim(TRAILING '=' FROM _piece), '-', '+'), '_', '/')"
+    decoded = rf"""CASE WHEN _piece RLIKE r'^[\w-]*+=*+\z'
+        THEN try_validate_utf8(CAST(try_to_binary({standard}, 'base64') AS STRING)) END"""
     rows = rows.withColumn("_piece", F.expr(f"get(split({quoted(token)}, '[.]', 3), 1)"))
     rows = J.with_parsed(rows.withColumn("_text", F.expr(decoded)), "_text", "_claims")
     status = f"""CASE

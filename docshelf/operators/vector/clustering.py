@@ -32,7 +32,7 @@ class Clustering:
     centres: np.ndarray
 
     def assign(self, documents: DataFrame) -> DataFrame:
-        """Replace each valid vector by its ``cluster_no`` and ``squared_distance`` to the centre."""
+        """Replace each valid vector by its ``cluster_no`` and ``squared_distance`` to its mean."""
 
         def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches):

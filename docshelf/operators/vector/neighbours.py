@@ -134,7 +134,10 @@ class NeighbourSearch:
         schema = struct_of(rows.schema, home=IntegerType(), probed=ArrayType(IntegerType()))
         routed = stage(across_tiles(rows, children, ["cell"], self._route, schema))
         return routed.withColumn("child", F.explode("probed")).selectExpr(
-            *IDENTITY, "concat(cell, '/', child) AS cell", "member AND child = home AS member", "vectors"
+            *IDENTITY,
+            "concat(cell, '/', child) AS cell",
+            "member AND child = home AS member",
+            "vectors",
         )
 
     def _learn_split(self, sample: pa.Table, loss: float) -> pa.Table:

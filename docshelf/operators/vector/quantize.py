@@ -76,7 +76,8 @@ class Codebook:
         """One row per ``subspace`` and ``code``, with its ``centroid``."""
         subspace, code = np.indices(self.centroids.shape[:2], np.int32).reshape(2, -1)
         values = M.to_lists(self.centroids.reshape(-1, self.centroids.shape[2]))
-        return spark.createDataFrame(pa.table({"subspace": subspace, "code": code, "centroid": values}))
+        table = pa.table({"subspace": subspace, "code": code, "centroid": values})
+        return spark.createDataFrame(table)
 
     @property
     def code_bytes(self) -> int:
@@ -156,13 +157,15 @@ def train_codebook(
 
 
 def _refined(codebook: Codebook, documents: DataFrame) -> Codebook:
+    code_bytes, _, width = codebook.centroids.shape
+
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         _, vectors = M.unit_rows(batch["vectors"], codebook.dimensions)
-        pairs = zip(codebook.codes_of(vectors).T, _slices(vectors, codebook.code_bytes), strict=True)
+        pairs = zip(codebook.codes_of(vectors).T, _slices(vectors, code_bytes), strict=True)
         return np.stack([group_totals(codes, part, CODES_PER_BYTE) for codes, part in pairs])
 
-    code_bytes, codes, width = codebook.centroids.shape
-    total = sum_over_rows(documents.select("vectors"), totals, (code_bytes, codes, width + 1))
+    shape = (code_bytes, CODES_PER_BYTE, width + 1)
+    total = sum_over_rows(documents.select("vectors"), totals, shape)
     return Codebook(group_means(total, codebook.centroids).astype(np.float32))
 
 

@@ -55,7 +55,14 @@ class BlockScorer:
             for admits in self.filters:
                 allowed &= admits(chunk, documents)
             rows, columns = self._screen(asked.astype(np.float32) @ rough.T, allowed, slack)
-            scores = six_decimals(_dot_products(asked, candidates, rows, columns))
+            if len(rows) * DENSE_SPEEDUP < allowed.size:
+                scores = six_decimals(_dot_products(asked, candidates, rows, columns))
+            else:
+                # Many pairs are too close to call, as among copies. Ties are broken by a nudge.
+                exact = six_decimals(asked @ candidates.T)
+                nudge = 1e-7 * (1 - tie_rank / max(len(tie_rank), 1))
+                rows, columns = self._screen(exact + nudge, allowed, slack=0)
+                scores = exact[rows, columns]
             kept = self._best(rows, scores, tie_rank[columns])
             values = [*chunk.take(rows[kept]).columns, *documents.take(columns[kept]).columns]
             names = [*chunk.column_names, *own, "similarity"]
@@ -65,7 +72,7 @@ class BlockScorer:
     def _screen(
         self, rough_scores: np.ndarray, allowed: np.ndarray, slack: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The allowed pairs that may be hits, going by scores that are off by under ``slack``."""
+        """The allowed pairs that may be hits, going by scores that are within ``slack``."""
         floor, width = self.min_similarity, rough_scores.shape[1]
         if self.limit is not None and self.limit < width:
             contenders = np.where(allowed, rough_scores, -np.inf)
@@ -85,8 +92,6 @@ def _dot_products(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
     """``left[rows]`` times ``right[columns]``, pair by pair, in double precision."""
-    if len(rows) * DENSE_SPEEDUP >= len(left) * len(right):
-        return (left @ right.T)[rows, columns]
     partners = np.split(columns, np.searchsorted(rows, np.arange(1, len(left))))
     return np.concatenate([right[some] @ row for row, some in zip(left, partners, strict=True)])
 

@@ -18,8 +18,7 @@ NEEDS_EMBEDDING = ("not_embedded", "invalid_vector", "text_differs")
 
 def check_embeddings(documents: DataFrame, policy: VectorPolicy) -> DataFrame:
     """Add the embedding's ``status`` and ``dimensions``, and its ``vector_norm`` if it is 'ok'."""
-    if (policy.data_type, policy.distance_function) != ("float32", "cosine"):
-        raise ValueError(f"only float32 embeddings compared by cosine are supported: {policy}")
+    policy.require_supported()
     documents = documents.withColumn(policy.column, F.col(policy.column).cast(VECTOR))
     norm = vector_norm(policy.column, policy.dimensions)
     return documents.withColumn("status", vector_status(policy.column, policy.dimensions)).select(
@@ -44,6 +43,7 @@ def reconcile(catalog: DataFrame, embedded: DataFrame, dimensions: int = DIMENSI
 
     products = of_type(catalog, PRODUCT).selectExpr(*IDENTITY, *facts("catalog"))
     embedded = embedded.withColumn("valid", is_valid_vector(dimensions=dimensions))
+    embedded = embedded.selectExpr(*IDENTITY, "valid", *facts("vector"))
     finding = """CASE
         WHEN vector_text IS NULL THEN 'not_embedded'
         WHEN catalog_text IS NULL THEN 'not_in_catalog'
@@ -51,7 +51,7 @@ def reconcile(catalog: DataFrame, embedded: DataFrame, dimensions: int = DIMENSI
         WHEN catalog_text != vector_text THEN 'text_differs'
         WHEN catalog_offer != vector_offer THEN 'offer_differs' END AS finding"""
     return (
-        products.join(embedded.selectExpr(*IDENTITY, "valid", *facts("vector")), [*IDENTITY], "full")
+        products.join(embedded, list(IDENTITY), "full")
         .selectExpr(*IDENTITY, finding, "catalog_ts", "vector_ts")
         .where("finding IS NOT NULL")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docshelf.functions.scalars import all_present, epoch_seconds
 from docshelf.operators.joins import union_all, with_keys_of
 from docshelf.operators.ranking import first_per_group
-from docshelf.schemas import IDENTITY
+from docshelf.schemas import DELIVERY, IDENTITY
 
 VERSION = ("_ts", "_etag")
 
@@ -84,13 +84,12 @@ def version_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     Of versions written in the same second only the winner is kept, which also bounds a slice.
     """
-    rows = union_all([stored, changes.select(*stored.columns, "change_id")])
-    rows = rows.where(all_present([*IDENTITY, "_ts"]))
-    rows = rows.withColumn("_slice", F.expr(f"_ts DIV {HISTORY_SLICE_SECONDS}"))
+    untouched, rivals = _dated_versions(stored, changes)
+    rivals = rivals.withColumn("_slice", F.expr(f"_ts DIV {HISTORY_SLICE_SECONDS}"))
     in_slice = Window.partitionBy(*IDENTITY, "_slice").orderBy("_ts")
     across_slices = Window.partitionBy(*IDENTITY).orderBy("_slice")
     surroundings = (
-        rows.groupBy(*IDENTITY, "_slice")
+        rivals.groupBy(*IDENTITY, "_slice")
         .agg(F.count_distinct("_ts").alias("versions"), F.min("_ts").alias("start"))
         .select(
             *IDENTITY,
@@ -100,27 +99,38 @@ def version_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where("_earlier > 0 OR _next_start IS NOT NULL")
     )
-    return (
-        latest_versions(rows, key=[*IDENTITY, "_ts"], version=["_etag"])
+    interval = {
+        "valid_to": F.coalesce(F.lead("_ts").over(in_slice), "_next_start"),
+        "version_no": (F.row_number().over(in_slice) + F.zeroifnull("_earlier")).cast("int"),
+    }
+    timelines = (
+        latest_versions(rivals, key=[*IDENTITY, "_ts"], version=["_etag"])
         .join(surroundings, [*IDENTITY, "_slice"], "left")
-        .select(
-            *IDENTITY,
-            F.col("_ts").alias("valid_from"),
-            F.coalesce(F.lead("_ts").over(in_slice), "_next_start").alias("valid_to"),
-            (F.row_number().over(in_slice) + F.zeroifnull("_earlier"))
-            .cast("int")
-            .alias("version_no"),
-            *(name for name in stored.columns if name not in (*IDENTITY, "_ts")),
-        )
+        .withColumns(interval)
     )
+    content = [name for name in stored.columns if name not in (*IDENTITY, "_ts")]
+    history = union_all([timelines, untouched.withColumn("version_no", F.lit(1))])
+    return history.selectExpr(*IDENTITY, "_ts AS valid_from", *interval, *content)
 
 
 def as_of(stored: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """Each document in the version that :func:`version_history` shows as current at ``moment``."""
     if moment.tzinfo is None:
         raise ValueError("the moment needs a time zone")
-    rows = union_all([stored, changes.select(*stored.columns, "change_id")])
-    return latest_versions(rows.where(F.col("_ts") <= math.floor(moment.timestamp())))
+    written = F.col("_ts") <= math.floor(moment.timestamp())
+    untouched, rivals = _dated_versions(stored.where(written), changes.where(written))
+    return union_all([latest_versions(rivals), untouched])
+
+
+def _dated_versions(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored documents that no change names, and all versions of the others.
+
+    The first part is usually nearly everything, and needs neither a sort nor a window.
+    """
+    dated = all_present([*IDENTITY, "_ts"])
+    stored, changes = stored.where(dated), changes.where(dated).select(*stored.columns, "change_id")
+    untouched = stored.join(changes.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")
+    return untouched, union_all([with_keys_of(stored, changes, IDENTITY), changes])
 
 
 def audit_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -131,9 +141,8 @@ def audit_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """
     version = F.struct(*VERSION).alias("version")
     arrival_slice = F.floor(epoch_seconds("received_at") / ARRIVAL_SLICE_SECONDS).cast("bigint")
-    writes = changes.where(all_present(IDENTITY)).select(
-        *IDENTITY, "change_id", "writer_region", "received_at", version, arrival_slice.alias("slice")
-    )
+    keyed = changes.where(all_present(IDENTITY))
+    writes = keyed.select(*IDENTITY, *DELIVERY.names, version, arrival_slice.alias("slice"))
 
     def highest_before(window):
         return F.max("version").over(window.rowsBetween(Window.unboundedPreceding, -1))

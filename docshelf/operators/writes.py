@@ -65,7 +65,9 @@ def insert_conflicts(
     return judged.where("reason IS NOT NULL")
 
 
-def insert_all_or_nothing(collection: Collection, changes: DataFrame, report_path: str) -> DataFrame:
+def insert_all_or_nothing(
+    collection: Collection, changes: DataFrame, report_path: str
+) -> DataFrame:
     """Insert the whole batch in one commit if nothing blocks it, and otherwise write nothing.
 
     Returns the :func:`insert_conflicts`, saved at ``report_path``. No rows means success.
@@ -122,13 +124,16 @@ def merge(
 
 
 def refresh_derived(
-    table: Table, changed: DataFrame, derive: Callable[[DataFrame], DataFrame]
+    table: Table,
+    changed: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    tag: str | None = None,
 ) -> None:
     """Replace the rows that were derived from the ``changed`` documents, and touch no others.
 
     A document from which nothing is derived any more loses its old rows, as in a full rebuild.
     """
-    table.upsert(derive(changed), clear=changed)
+    table.upsert(derive(changed), clear=changed, tag=tag)
 
 
 def _quarantine_keyless(collection: Collection, changes: DataFrame) -> int:

@@ -112,7 +112,8 @@ CURRENT_CATALOG_PATHS = f"""
     leaves (category_name, id, property_path, string_value, number_value) AS (
         SELECT category_name, id, '/price_history/[]/since', entry.since::VARCHAR, NULL::DOUBLE
         FROM entries
-        UNION ALL SELECT category_name, id, '/price_history/[]/price', NULL, entry.price FROM entries
+        UNION ALL
+        SELECT category_name, id, '/price_history/[]/price', NULL, entry.price FROM entries
         UNION ALL {_TOP_LEVEL_VALUES})
     SELECT * FROM leaves WHERE string_value IS NOT NULL OR isfinite(number_value)
 """

@@ -42,7 +42,8 @@ CATALOG_THROUGH_JSON = """
     SELECT category_name, id, doc_type, product_id, name, description,
         CASE WHEN isfinite(current_price) THEN current_price END AS current_price, inventory,
         list_transform(price_history, lambda e: CASE WHEN e IS NOT NULL THEN
-            {since: e.since, price: CASE WHEN isfinite(e.price) THEN e.price END} END) price_history,
+            {since: e.since, price: CASE WHEN isfinite(e.price) THEN e.price END}
+            END) AS price_history,
         stars, review_date, review_text
     FROM catalog_docs
 """

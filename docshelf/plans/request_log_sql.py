@@ -25,8 +25,9 @@ REQUESTED_DOCUMENTS = """
 _TOKENS = """
     pieces AS (SELECT DISTINCT *, string_split(bearer_token, '.')[2] AS piece FROM query_requests),
     decoded AS (
-        SELECT *, CASE WHEN regexp_full_match(piece, '[A-Za-z0-9_-]*=*') THEN try(decode(from_base64(
-            translate(piece, '-_', '+/') || repeat('=', (4 - length(piece) % 4) % 4)))) END AS text
+        SELECT *, translate(piece, '-_', '+/') || repeat('=', (4 - length(piece) % 4) % 4) padded,
+            CASE WHEN regexp_full_match(piece, '[A-Za-z0-9_-]*=*')
+                THEN try(decode(from_base64(padded))) END AS text
         FROM pieces),
     parsed AS (SELECT *, try_cast(text AS JSON) AS claims FROM decoded),
     tokens AS (

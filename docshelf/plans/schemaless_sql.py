@@ -75,7 +75,8 @@ LOOKUPS_WITH_ALL_CONDITIONS_MET = f"""
     WITH {_MATCHES}
     SELECT lookup_id, count(id) AS documents, min(id) AS first_id
     FROM (SELECT lookup_id, count(*) AS conditions FROM probes GROUP BY ALL)
-    LEFT JOIN (SELECT lookup_id, category_name, id, count(*) AS conditions FROM matches GROUP BY ALL)
-        USING (lookup_id, conditions)
+    LEFT JOIN (
+        SELECT lookup_id, category_name, id, count(*) AS conditions FROM matches GROUP BY ALL
+    ) USING (lookup_id, conditions)
     GROUP BY lookup_id
 """

@@ -26,7 +26,7 @@ _CODEBOOK = f"""(
 
 
 def encoded(rows: str, columns: str) -> str:
-    """``columns`` of the valid rows, their ``codes``, and those codes' centroids joined as ``v``."""
+    """``columns`` of the valid rows, their ``codes``, and those centroids joined as ``v``."""
     return f"""(
         WITH sliced AS (
             SELECT {columns}, unnest(range(96)) AS subspace, unnest(list_transform(range(96),
@@ -80,7 +80,8 @@ SUBSTITUTES = f"""
     SELECT q.category_name, q.id, d.id AS substitute_id, {_COSINE} AS similarity
     FROM (SELECT * FROM {_DOCUMENTS} WHERE inventory <= 0) q
     LEFT JOIN (SELECT * FROM {_DOCUMENTS} WHERE inventory > 0) d USING (category_name)
-    QUALIFY 1 = row_number() OVER (PARTITION BY q.category_name, q.id ORDER BY similarity DESC, d.id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY q.category_name, q.id ORDER BY similarity DESC, d.id)
 """
 
 VECTOR_CODES = f"SELECT category_name, id, codes FROM {_CODES}"

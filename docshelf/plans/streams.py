@@ -24,7 +24,7 @@ from docshelf.sources.parquet import read_input
 from docshelf.streaming.batches import Job, replay
 from docshelf.streaming.ingest import keep_loading_uploads, keep_merging
 from docshelf.streaming.vectors import code_table, keep_encoding, keep_matching, match_table
-from docshelf.streaming.views import ProductRatings, TopProducts
+from docshelf.streaming.views import PathIndex, ProductRatings, TopProducts
 from docshelf.streaming.write_rates import keep_counting, rate_table
 
 
@@ -44,11 +44,13 @@ def stream_load_files(spark: SparkSession, data_dir: str, out: str | None = None
     """Load files as they land, and count what each category stored and turned away as repeats."""
     database = Database(spark, out or work_folder(spark, "stream-load"))
     job = partial(keep_loading_uploads, database=database)
-    replay(read_input(spark, data_dir, "load_files"), "landed_at", job, work_folder(spark, "replay"))
-    stored = loaded_documents(database).selectExpr("collection_name", "category_name", "true AS kept")
+    uploads = read_input(spark, data_dir, "load_files")
+    replay(uploads, "landed_at", job, work_folder(spark, "replay"))
     repeats = rejected_elements(database).where("reason = 'duplicate'")
     return (
-        stored.union(repeats.selectExpr("collection_name", "partition_key", "false"))
+        loaded_documents(database)
+        .selectExpr("collection_name", "category_name", "true AS kept")
+        .union(repeats.selectExpr("collection_name", "partition_key", "false"))
         .groupBy("collection_name", "category_name")
         .agg(F.expr("count_if(kept) AS documents"), F.expr("count_if(NOT kept) AS duplicates"))
     )
@@ -62,6 +64,16 @@ def stream_merge_changes(spark: SparkSession, data_dir: str, out: str | None = N
     return collection.read().select(*IDENTITY, *shown, *VERSION, "change_id")
 
 
+def stream_path_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Index every write by its property paths as it is merged into the catalog."""
+    out = out or work_folder(spark, "stream-path-index")
+    collection = _stored_catalog(spark, data_dir, out)
+    index = PathIndex(collection, f"{out}/path_index")
+    job = partial(keep_merging, collection=collection, views=[index])
+    _replay_writes(spark, data_dir, "catalog_changes", job)
+    return index.read()
+
+
 def stream_top_products(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every category's five most expensive products current while prices change."""
     out = out or work_folder(spark, "stream-top-products")

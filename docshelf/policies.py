@@ -33,6 +33,12 @@ class PathPolicy:
                     rules[canonical_path(pattern.removesuffix(ending))] = indexed
         return rules
 
+    def covers(self, path: str) -> bool:
+        """Whether a scalar at this path is indexed."""
+        subtrees = self.rules(SUBTREE)
+        roots = [root for root in subtrees if f"{path}/".startswith(f"{root}/")]
+        return self.rules(SCALAR).get(path, bool(roots) and subtrees[max(roots, key=len)])
+
 
 @dataclass(frozen=True)
 class VectorPolicy:
@@ -47,6 +53,12 @@ class VectorPolicy:
     def column(self) -> str:
         return column_name(self.path)
 
+    def require_supported(self) -> None:
+        """A manifest may declare any policy, but only complete ones of one kind can be applied."""
+        usable = self.path and self.dimensions
+        if not usable or (self.data_type, self.distance_function) != ("float32", "cosine"):
+            raise ValueError(f"embeddings need a path, a dimension, float32 and cosine: {self}")
+
 
 @dataclass(frozen=True)
 class VectorIndexPolicy:

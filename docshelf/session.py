@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keep small shuffles parallel: opening files and scoring vectors cost far more than the bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Uploads are many small files. By default Spark would give a task only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Hand vectors to Python in pieces, so that the scan and NumPy work at the same time.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streaming state that is never dropped belongs on disk, not in the executors' heaps.

@@ -105,7 +105,8 @@ class Database:
 
     def _path_of(self, name: str) -> str:
         readable = re.sub(r"[^a-z0-9]+", "-", name.lower())[:40]
-        return f"{self.path}/collections/{readable}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(name.encode()).hexdigest()[:16]
+        return f"{self.path}/collections/{readable}-{digest}"
 
 
 def partition_column(spec: CollectionSpec) -> str:

@@ -29,7 +29,9 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_uploads(spark.read.format("binaryFile").load(folder))
 
 
-def stream_json_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_json_files(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Like :func:`read_json_files`, for files that keep landing in the folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     return _as_uploads(reader.option("maxBytesPerTrigger", batch_bytes).load(folder))
@@ -96,7 +98,7 @@ def array_elements(files: DataFrame) -> DataFrame:
 
 
 def documents_in(files: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """The objects in the files' arrays: in the columns of ``schema``, or as JSON text in ``body``."""
+    """The objects in the files' arrays: in the columns of ``schema``, or as text in ``body``."""
     objects = array_elements(files).where(J.is_object("element"))
     if schema is None:
         return objects.selectExpr("to_json(element) AS body")

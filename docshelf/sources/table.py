@@ -136,6 +136,11 @@ class Table:
         """The number of writes committed so far."""
         return self._folder.count_entries("commits")
 
+    @property
+    def tag(self) -> str | None:
+        """The tag of the latest write that had one."""
+        return self._head().tag
+
     @property
     def is_empty(self) -> bool:
         """Whether the table has no data files. Answered without a job."""

@@ -19,7 +19,9 @@ QUERY_ID_PROPERTY = "sql.streaming.queryId"
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, str], object]
+) -> DataStreamWriter:
     """Call ``handle`` with each micro-batch, cached, and a tag that a replayed batch gets again."""
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -20,14 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from docshelf.plans.catalog import FEATURED_CATEGORY, FEATURED_PRODUCT
 from docshelf.schemas import TABLES
 
-CATEGORIES = [FEATURED_CATEGORY, "workshop, drills", "Workshop, Drills ", "Workshop", "", "007", "7"]
-CATEGORIES += ["Outlet/Returns, 50%=off", "Café", "Café"]
+CATEGORIES = [FEATURED_CATEGORY, "workshop, drills", "Workshop, Drills ", "Workshop", ""]
+CATEGORIES += ["007", "7", "Outlet/Returns, 50%=off", "Café", "Cafe\u0301"]
 # The last two sort one way by code point and the other way in UTF-16.
-IDS = ["", "a", "A", "a ", "b", "c", "d", "e", "f", "10", "9", "null", "～", "\U0001f600"]
+IDS = ["", "a", "A", "a ", "b", "c", "d", "e", "f", "10", "9", "null", "\uff5e", "\U0001f600"]
 PRODUCT_IDS = [FEATURED_PRODUCT, FEATURED_PRODUCT, "p", "P", "", None]
 DOC_TYPES = ["product"] * 4 + ["review"] * 6 + ["Product", "review ", None]
 PRICES = [None, nan, inf, -inf, 0.0, -0.0, -2.5, 5.0, 5.0, 19.99, 300.0]
-TEXTS = [None, "", "saw", "saw", 'a "fine"\ncut\\  ü\U0001f600']
+TEXTS = [None, "", "saw", "saw", 'a "fine"\ncut\\ \u2028ü\U0001f600']
 DAYS = [None, date(1500, 3, 1), date(2024, 2, 29), date(2024, 3, 1), date(2025, 1, 1)]
 # This hour doesn't exist in the tests' session time zone.
 START = datetime(2025, 3, 9, 2, 0)
@@ -35,7 +35,8 @@ START_SECOND = 1741485600
 SECONDS = [START_SECOND + gap for gap in (-90_000, -3601, -3600, 0, 0, 1, 200_000)] + [-1]
 ARRIVALS = [START + timedelta(seconds=gap) for gap in (0, 0, 0.000001, 1, 59, 60, 3600, 90_000)]
 NAMES = ["name", "Name", "", "in/out", "a.b", "größe", "_etag", "_note", "vectors", "colour"]
-SCALARS = [None, True, False, 0, -0.0, 5, 5.0, 2.5, 1e300, 2**63, "5", "true", "", "red", "\U0001f600"]
+SCALARS = [None, True, False, 0, -0.0, 5, 5.0, 2.5, 1e300, 2**63]
+SCALARS += ["5", "true", "", "red", "\U0001f600"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -224,10 +225,11 @@ class OddTables:
     def spec(self) -> str:
         embedding = {"path": "/v", "dimensions": self.pick([8, "8"]), "distanceFunction": "dot"}
         keys = [["/categoryName"], ["/id"], ["/body"], [""], ["/a", "/b"], [5], []]
+        indexing = {"excludedPaths": [{"path": "/z/*"}, {"path": "?"}]}
         declared = {
             "id": self.pick([None, 5, "", "a", "A", "..", "_a/b*", "ü" * 300]),
             "partitionKey": {"paths": self.pick(keys)},
-            "indexingPolicy": self.pick([None, {"excludedPaths": [{"path": "/z/*"}, {"path": "?"}]}]),
+            "indexingPolicy": self.pick([None, indexing]),
             "vectorEmbeddingPolicy": {"vectorEmbeddings": self.pick([[], [embedding, {}]])},
         }
         return self.json_text(declared)

@@ -57,7 +57,9 @@ def test_top_products_refuses_bad_arguments(collection, category, limit):
         top_products(collection.read(), category, limit)
 
 
-@pytest.mark.parametrize(("product", "ids"), [("1", ["p1", "r1", "r2"]), ("2", ["p2"]), ("9", ["r3"])])
+@pytest.mark.parametrize(
+    ("product", "ids"), [("1", ["p1", "r1", "r2"]), ("2", ["p2"]), ("9", ["r3"])]
+)
 def test_product_and_reviews(collection, product, ids):
     found = product_and_reviews(collection.scan(TOOLS), TOOLS, product)
     assert sorted(row.id for row in found.collect()) == ids

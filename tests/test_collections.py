@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from docshelf.policies import CATALOG, VECTOR_CATALOG, CollectionSpec
+from docshelf.schemas import IDENTITY
 from docshelf.sources import table as table_module
 from docshelf.sources.collection import Database
 from docshelf.sources.folder import Folder
@@ -121,7 +122,7 @@ def test_random_writes_behave_like_a_dict(
     monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
     monkeypatch.setattr(table_module, "REWRITE_SHARE", rewrite_share)
     keys = [(category, id_) for category in "ab" for id_ in "1234"]
-    table = Table.create(spark, str(tmp_path), rows().schema, ["category_name", "id"], partition_key)
+    table = Table.create(spark, str(tmp_path), rows().schema, IDENTITY, partition_key)
     draw, model = random.Random(3), {}
     for step in range(9):
         chosen, cleared = draw.sample(keys, 3), draw.sample(keys, 2)
@@ -135,10 +136,12 @@ def test_random_writes_behave_like_a_dict(
             model = {key: held for key, held in model.items() if key not in cleared} | written
         assert rows_of(table.read()) == sorted(sum(model.values(), []))
     if partition_key:
-        assert rows_of(table.read_partition("a")) == rows_of(table.read().where("category_name = 'a'"))
+        filtered = table.read().where("category_name = 'a'")
+        assert rows_of(table.read_partition("a")) == rows_of(filtered)
 
 
 def test_a_manifest_file_is_provisioned(spark, database, tmp_path):
+    shape = {"dataType": "float32", "dimensions": 1536, "distanceFunction": "cosine"}
     declared = {
         "id": "vector_catalog",
         "partitionKey": {"paths": ["/categoryName"]},
@@ -147,11 +150,7 @@ def test_a_manifest_file_is_provisioned(spark, database, tmp_path):
             "excludedPaths": [{"path": "/vectors/*"}, {"path": '/"_etag"/?'}],
             "vectorIndexes": [{"type": "quantizedFlat", "quantizationByteSize": 96}],
         },
-        "vectorEmbeddingPolicy": {
-            "vectorEmbeddings": [
-                dict(path="/vectors", dataType="float32", dimensions=1536, distanceFunction="cosine")
-            ]
-        },
+        "vectorEmbeddingPolicy": {"vectorEmbeddings": [{"path": "/vectors"} | shape]},
     }
     manifest = tmp_path / "manifest.json"
     manifest.write_text(json.dumps({"containers": [{"id": "keyless"}, 7, {}, declared]}))

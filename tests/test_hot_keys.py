@@ -58,7 +58,8 @@ def test_a_long_top_list_is_complete(skewed, limit):
 
 def test_ranks_are_right_across_many_ranges(spark, skewed):
     with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        ranked = rows_of(rank_within_groups(skewed, ["key"], [F.desc("id")], "place"), "id", "place")
+        places = rank_within_groups(skewed, ["key"], [F.desc("id")], "place")
+        ranked = rows_of(places, "id", "place")
     in_one_task = "row_number() OVER (PARTITION BY key ORDER BY id DESC)"
     assert ranked == rows_of(skewed.selectExpr("id", in_one_task))
 

@@ -234,7 +234,8 @@ def quantization_error(vectors, centroids):
 @pytest.mark.parametrize("name", ["large_data_dir", "odd_dir"])
 def test_trained_codebook_beats_the_starter_centroids(spark, request, name):
     tables = request.getfixturevalue(name)
-    rows = keyed(result(search.train_codebooks, spark, tables), lambda r: (r["subspace"], r["code"]))
+    centroids = result(search.train_codebooks, spark, tables)
+    rows = keyed(centroids, lambda row: (row["subspace"], row["code"]))
     assert sorted(rows) == [(subspace, code) for subspace in range(96) for code in range(256)]
     trained = np.array([rows[key]["centroid"] for key in sorted(rows)]).reshape(96, 256, 16)
     starters = np.array([row["vectors"] for row in read_rows(tables, "starter_centroids")])

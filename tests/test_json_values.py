@@ -9,7 +9,11 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from docshelf.functions import json_values as J
 from docshelf.naming import canonical_path, column_name, path_names, path_step, property_name
-from docshelf.operators.schemaless import extract_properties, find_by_paths, without_system_properties
+from docshelf.operators.schemaless import (
+    extract_properties,
+    find_by_paths,
+    without_system_properties,
+)
 from docshelf.operators.tokens import with_token_expiry
 from tests.helpers import frame, rows_of
 from tests.odd_tables import token
@@ -22,7 +26,7 @@ def bodies(spark, texts):
 def test_only_one_complete_standard_value_parses(spark):
     sound = ["{}", " [1]\n", "5", "null", '"x"']
     broken = [None, "", " ", "[1", "[1]]", "[1] x", "[1][2]", "1,2", "[1],[2]", "[1,]", "[NaN]"]
-    broken += ["{'a':1}", "{a:1}", "[01]", '["a\nb"]', "﻿[]", "[1] // note", '"open']
+    broken += ["{'a':1}", "{a:1}", "[01]", '["a\nb"]', "\ufeff[]", "[1] // note", '"open']
     parsed = J.with_parsed(bodies(spark, sound + broken), "body", "value")
     assert sorted(row.body for row in parsed.where("value IS NOT NULL").collect()) == sorted(sound)
 
@@ -41,7 +45,7 @@ def test_only_a_complete_array_gives_elements(spark):
         ("DOUBLE", {"5": 5.0, "0.1": 0.1, "-1e-3": -0.001}, ['"5"', "true", "[5]"]),
         (
             "BIGINT",
-            {"5.0": 5, "100.00": 100, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)},
+            {"5.0": 5, "100.00": 100, "1e2": 100} | {str(n): n for n in (2**63 - 1, -(2**63))},
             ["2.5", "25e-1", str(2**63), "9.223372036854775808e18", "1e400", '"5"', "true"],
         ),
         (
@@ -49,7 +53,11 @@ def test_only_a_complete_array_gives_elements(spark):
             {'"2024-02-29"': date(2024, 2, 29)},
             ['"2023-02-29"', '"2024-2-9"', '"2024-02-09T00:00"', '"2024-02-09\\n"', "20240209"],
         ),
-        ("ARRAY<FLOAT>", {"[1, 0.5, null]": [1.0, 0.5, None]}, ['[1, "2"]', "[true]", "[[1]]", "1"]),
+        (
+            "ARRAY<FLOAT>",
+            {"[1, 0.5, null]": [1.0, 0.5, None]},
+            ['[1, "2"]', '[1, "NaN"]', "[true]", "[[1]]", "1"],
+        ),
         (
             "ARRAY<STRUCT<unit_price: DOUBLE>>",
             {'[{"unitPrice": 2}, null, 7, {"unitPrice": "2"}]': [(2.0,), None, None, (None,)]},
@@ -75,14 +83,16 @@ def test_absent_null_and_wrongly_typed_values_are_told_apart(spark):
         '{"a.b": 1}': "missing",
         "[1]": "missing",
     }
-    typed = extract_properties(bodies(spark, expected), {"b": ("/a/b", DoubleType())}, {"state": "b"})
+    properties = {"b": ("/a/b", DoubleType())}
+    typed = extract_properties(bodies(spark, expected), properties, {"state": "b"})
     assert dict(typed.select("body", "state").collect()) == expected
 
 
 def test_any_property_name_can_be_read(spark):
     body = """{"": {"in/out": {"it's ${x} \\\\": "found"}}}"""
     path = '''/""/"in/out"/"it's ${x} \\"'''
-    assert extract_properties(bodies(spark, [body]), {"v": (path, StringType())}).first().v == "found"
+    typed = extract_properties(bodies(spark, [body]), {"v": (path, StringType())})
+    assert typed.first().v == "found"
 
 
 def test_finding_by_path_compares_within_one_json_type(spark):

@@ -23,8 +23,9 @@ def document(id_, **properties):
 
 @pytest.fixture
 def folder(tmp_path):
+    faulty = [document("a", vectors=[1]), 7, document(5), {"id": "x"}]
     files = {
-        "2.json": [document("a", vectors=[1]), 7, document(5), {"id": "x"}, document("a", name="saw")],
+        "2.json": [*faulty, document("a", name="saw")],
         "10.json": [document("a", name="late"), document("b", vectors=[3, 4], tags=[None], _ts=7)],
         "11.json": [],
         "12.json": document("lone"),
@@ -77,15 +78,25 @@ def test_a_stop_before_the_quarantine_loses_nothing(spark, database, folder, mon
     assert loading.load(collection, read_json_files(spark, folder)) == LoadReport(0, 8)
 
 
-@pytest.mark.parametrize(("path", "key"), [("/specs/material", "oak"), ("/id", "a"), ("/body", "v")])
+@pytest.mark.parametrize(
+    ("path", "key"), [("/specs/material", "oak"), ("/id", "a"), ("/body", "v")]
+)
 def test_any_property_can_be_the_partition_key(spark, database, path, key):
     payload = json.dumps([{"id": "a", "specs": {"material": "oak"}, "body": "v"}])
     collection = database.create(CollectionSpec("parts", path))
     for file_id in (1, 2):
-        loading.load(collection, frame(spark, "file_id BIGINT, payload STRING", [(file_id, payload)]))
+        files = frame(spark, "file_id BIGINT, payload STRING", [(file_id, payload)])
+        loading.load(collection, files)
     assert [json.loads(row.body) for row in collection.scan(key).collect()] == json.loads(payload)
 
 
+def test_a_reused_file_id_hides_no_element(spark, database):
+    collection = database.create(CATALOG)
+    for elements in ([document("a"), 1, 2], [3, document("b"), 4]):
+        files = frame(spark, "file_id BIGINT, payload STRING", [(1, json.dumps(elements))])
+        assert loading.load(collection, files) == LoadReport(1, 2)
+
+
 def test_json_lines_load_line_by_line(spark, database, tmp_path):
     lines = [json.dumps(document("a")), "", "{broken", json.dumps(document("b"))]
     (tmp_path / "lines.jsonl").write_text("\n".join(lines))
@@ -96,7 +107,8 @@ def test_json_lines_load_line_by_line(spark, database, tmp_path):
 def test_documents_can_be_read_without_loading(spark, folder):
     files = read_json_files(spark, folder)
     assert documents_in(files).count() == 6
-    assert rows_of(documents_in(files, OFFER).dropna(subset="name"), "name") == [("late",), ("saw",)]
+    named = documents_in(files, OFFER).dropna(subset="name")
+    assert rows_of(named, "name") == [("late",), ("saw",)]
 
 
 def test_unreadable_files_are_listed(spark, odd_dir, tmp_path):

@@ -52,9 +52,10 @@ def test_a_pattern_needs_an_ending(spark):
 
 
 def test_odd_bodies(spark):
-    # Made up: very deep nesting, a repeated name, half a surrogate pair, and two non-objects.
+    # Made up: very deep nesting, a repeated name, half a surrogate pair, and non-objects.
     deep = '{"a":' + "[" * 300 + '"x"' + "]" * 300 + "}"
-    bodies = documents(spark, deep, '{"a":"x","a":"y"}', '{"a":"\\ud800"}', '{"a":NaN}', "[1]", None)
+    texts = [deep, '{"a":"x","a":"y"}', '{"a":"\\ud800"}', '{"a":NaN}', "[1]", None]
+    bodies = documents(spark, *texts)
     found = rows_of(flatten_bodies(bodies, PathPolicy()), "id", "property_path", "string_value")
     assert found == [("0", "/a" + "/[]" * 300, "x"), ("1", "/a", "y"), ("2", "/a", "?")]
 

@@ -33,11 +33,12 @@ def write(change_id, id_, ts, **columns):
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Lands some changes, then starts the job from its checkpoint and lets it catch up."""
+    inbox = str(tmp_path / "inbox")
 
     def run(job, *changes):
         if changes:
-            frame(spark, CHANGE, list(changes)).write.mode("append").parquet(str(tmp_path / "inbox"))
-        stream = spark.readStream.schema(CHANGE).parquet(str(tmp_path / "inbox"))
+            frame(spark, CHANGE, list(changes)).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(CHANGE).parquet(inbox)
         catch_up(job(stream), str(tmp_path / "checkpoint"))
 
     return run
@@ -82,6 +83,19 @@ def test_views_survive_a_stop_around_their_update(spark, tmp_path, deliver, monk
     assert rows_of(collection.quarantined(KEYLESS_CHANGES), "change_id") == [(3,)]
 
 
+def test_a_view_added_during_a_stop_does_not_count_the_replayed_batch_twice(
+    spark, tmp_path, deliver, monkeypatch
+):
+    nothing = tracking_changes(frame(spark, CATALOG_DOCUMENT, []))
+    collection = Database(spark, str(tmp_path)).store(CATALOG, nothing)
+    review = write(1, "r", 1, doc_type="review", product_id="a", stars=4)
+    with failing_once(monkeypatch, collection, "upsert", after=True):
+        deliver(lambda stream: keep_merging(stream, collection), review)
+    ratings = ProductRatings(collection, str(tmp_path / "ratings"))
+    deliver(lambda stream: keep_merging(stream, collection, [ratings]))
+    assert rows_of(ratings.read()) == [("c", "a", 1, 1, 4.0)]
+
+
 def test_a_group_that_empties_leaves_the_views(spark, tmp_path, deliver):
     stored = [write(None, "a", 1, doc_type="product")]
     stored += [write(None, "r", 1, doc_type="review", product_id="a")]
@@ -93,7 +107,8 @@ def test_a_group_that_empties_leaves_the_views(spark, tmp_path, deliver):
         return [kind(collection, str(tmp_path / kind.__name__)) for kind in kinds]
 
     assert [view.read().count() for view in views()] == [1, 1]
-    deliver(lambda rows: keep_merging(rows, collection, views()), write(1, "a", 2), write(2, "r", 2))
+    untyped = write(1, "a", 2), write(2, "r", 2)
+    deliver(lambda rows: keep_merging(rows, collection, views()), *untyped)
     assert [view.read().count() for view in views()] == [0, 0]
 
 
@@ -111,7 +126,8 @@ def test_an_old_vector_cannot_revive_a_spoiled_one(spark, tmp_path, deliver, mon
 
 def test_each_match_is_emitted_once(spark, tmp_path, deliver, monkeypatch):
     matches = match_table(spark, str(tmp_path / "matches"))
-    searches = frame(spark, TABLES["vector_queries"], [(1, None, None, [1, 0]), (2, "x", None, [1, 0])])
+    saved = [(1, None, None, [1, 0]), (2, "x", None, [1, 0])]
+    searches = frame(spark, TABLES["vector_queries"], saved)
 
     def job(stream):
         return keep_matching(stream, searches, matches, 0.6, dimensions=2)
@@ -147,11 +163,13 @@ def test_files_are_loaded_as_they_land(spark, tmp_path):
         files = stream_json_files(spark, str(tmp_path / "in"))
         catch_up(keep_loading(files, collection), str(tmp_path / "checkpoint"))
     assert rows_of(collection.read(), "id") == [("a",), ("b",), ("c",)]
-    assert rows_of(collection.quarantined(REJECTED_ELEMENTS), "id", "reason") == [("b", "duplicate")]
+    rejected = collection.quarantined(REJECTED_ELEMENTS)
+    assert rows_of(rejected, "id", "reason") == [("b", "duplicate")]
 
 
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, tmp_path):
-    log = frame(spark, "day INT, at TIMESTAMP_NTZ", [(d, datetime(2025, 1, d)) for d in (1, 2, 5, 9)])
+    days = [(day, datetime(2025, 1, day)) for day in (1, 2, 5, 9)]
+    log = frame(spark, "day INT, at TIMESTAMP_NTZ", days)
     batches = {}
 
     def remember(batch, tag):

@@ -48,7 +48,8 @@ def logging_target(log: Path, refusals: dict):
 
 
 def documents(spark, count):
-    return spark.range(count, numPartitions=1).selectExpr("'c' AS category_name", "string(id) AS id")
+    numbers = spark.range(count, numPartitions=1)
+    return numbers.selectExpr("'c' AS category_name", "string(id) AS id")
 
 
 def test_reading_outcomes_and_running_again_send_nothing(spark, tmp_path):

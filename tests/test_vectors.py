@@ -165,7 +165,8 @@ def test_training_sees_all_vectors_and_ignores_partitioning(spark):
         return quantize.train_codebook(rows, 8, code_bytes=2, passes=passes, seed_vectors=400)
 
     def error(codebook):
-        return np.square(codebook.vectors_of(codebook.codes_of(unit(vectors))) - unit(vectors)).sum()
+        restored = codebook.vectors_of(codebook.codes_of(unit(vectors)))
+        return np.square(restored - unit(vectors)).sum()
 
     refined = trained(documents, 1)
     assert error(refined) < 0.9 * error(trained(documents, 0))
@@ -225,14 +226,16 @@ def test_fitted_embeddings_of_unseen_products_land_in_their_category(spark, larg
     assert np.mean([a["category_name"] == b["category_name"] for a, b in zip(new, nearest)]) >= 0.85
 
 
-def test_embedding_leaves_nothing_to_embed(spark, odd_dir, tmp_path):
-    def embedder(texts):
-        return np.array([[len(text) + 1] + [1] * 1535 for text in texts])
-
-    catalog, before = (read_input(spark, odd_dir, name) for name in ("catalog_docs", "vector_docs"))
+@pytest.mark.parametrize(
+    ("source", "embedder"),
+    [("data_dir", None), ("odd_dir", lambda texts: [[len(text)] + [1] * 1535 for text in texts])],
+)
+def test_embedding_leaves_nothing_to_embed(spark, request, tmp_path, source, embedder):
+    tables = request.getfixturevalue(source)
+    catalog, before = (read_input(spark, tables, name) for name in ("catalog_docs", "vector_docs"))
     due = f"finding IN {upkeep.NEEDS_EMBEDDING}"
-    written = embed_products(spark, odd_dir, str(tmp_path), embedder)
+    written = embed_products(spark, tables, str(tmp_path), embedder)
     after = Database(spark, str(tmp_path)).open(VECTOR_CATALOG.name).read()
     assert written.count() == upkeep.reconcile(catalog, before).where(due).count() > 0
     assert upkeep.reconcile(catalog, after).where(due).isEmpty()
-    assert embed_products(spark, odd_dir, str(tmp_path), embedder).isEmpty()
+    assert embed_products(spark, tables, str(tmp_path), embedder).isEmpty()

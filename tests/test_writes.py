@@ -18,7 +18,8 @@ DOCUMENT = "category_name STRING, id STRING, _ts BIGINT, _etag STRING, stars INT
 
 @pytest.fixture
 def collection(spark, tmp_path):
-    return Database(spark, str(tmp_path)).store(CATALOG, frame(spark, DOCUMENT, [("c", "a", 2, "m", 1)]))
+    stored = frame(spark, DOCUMENT, [("c", "a", 2, "m", 1)])
+    return Database(spark, str(tmp_path)).store(CATALOG, stored)
 
 
 @pytest.fixture
@@ -84,7 +85,8 @@ def test_a_merge_follows_the_declared_conflict_path(spark, changes, tmp_path):
 
 def test_a_migration_accounts_for_every_document(spark, odd_dir, tmp_path):
     documents = read_input(spark, odd_dir, "catalog_docs")
-    target = Database(spark, str(tmp_path)).create(CollectionSpec("new", "/productId"), documents.schema)
+    by_product = CollectionSpec("new", "/productId")
+    target = Database(spark, str(tmp_path)).create(by_product, documents.schema)
     for _ in range(2):
         migrate(documents, target)
     left_behind = target.quarantined(NOT_MIGRATED)
