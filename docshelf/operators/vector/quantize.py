@@ -117,8 +117,8 @@ def train_codebook(
 ) -> Codebook:
     """Learn 256 centroids per subspace by k-means. Without a valid vector the codebook is empty.
 
-    All subspaces are seeded in one job, each by its own task. Each of the ``passes`` then moves
-    every centroid to the mean of its slices in the whole collection, in one scan.
+    All subspaces are seeded in one job, each by its own task. If the collection is larger than the
+    seed, each of the ``passes`` then scans it and moves every centroid to the mean of its slices.
     """
     width = _slices(np.empty((0, dimensions)), code_bytes).shape[2]
 
@@ -151,8 +151,9 @@ def train_codebook(
         .applyInArrow(place, "subspace INT, code INT, centroid ARRAY<FLOAT>")
     )
     codebook = Codebook.from_table(seeded, dimensions, code_bytes)
-    for _ in range(passes if codebook.centroids.size else 0):
-        codebook = _refined(codebook, documents)
+    if codebook.centroids.size and documents.count() > seed_vectors:
+        for _ in range(passes):
+            codebook = _refined(codebook, documents)
     return codebook
 
 

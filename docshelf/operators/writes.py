@@ -72,7 +72,7 @@ def insert_all_or_nothing(
 
     Returns the :func:`insert_conflicts`, saved at ``report_path``. No rows means success.
     """
-    conflicts = insert_conflicts(collection.read(), changes, collection.key)
+    conflicts = insert_conflicts(collection.read_buckets_of(changes), changes, collection.key)
     conflicts, blocking = save_counted(conflicts, report_path)
     if blocking:
         log.info("%d changes block the batch; %s is unchanged", blocking, collection.spec.name)
@@ -107,7 +107,8 @@ def merge(
     merge, nothing is written and that merge's changes are reported again.
     """
     version = [column_name(collection.spec.conflict_path or "/_ts"), "_etag"]
-    winners = effective_changes(collection.read(), changes, collection.key, version, remember)
+    stored = collection.read_buckets_of(changes)
+    winners = effective_changes(stored, changes, collection.key, version, remember)
     extras = ["merge_action", "previous"] if remember else ["merge_action"]
     winners = winners.select(*collection.schema.names, *extras)
     counts = {"inserted": F.expr("merge_action = 'inserted'")}

@@ -42,6 +42,8 @@ RESERVED_COLUMNS = frozenset({BUCKET, SEGMENT, CLEARED})
 # hold this share of its rows. A full rewrite is thereby spread over many small writes.
 MAX_PATCHES = 16
 REWRITE_SHARE = 0.1
+# Finding the buckets of a batch takes a job of its own, which a smaller table doesn't repay.
+PRUNE_FROM_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -157,9 +159,18 @@ class Table:
         has_value = F.col(self.partition_key) == literal
         return self.read_with_buckets().where(in_bucket & has_value).drop(BUCKET)
 
+    def read_buckets_of(self, batch: DataFrame) -> DataFrame:
+        """At least the rows of the buckets that ``batch`` has keys in."""
+        small = sum(segment.rows for segment in self._head().segments) < PRUNE_FROM_ROWS
+        if small or self.partition_key not in batch.columns:
+            return self.read()
+        value = F.col(self.partition_key).cast(self.schema[self.partition_key].dataType)
+        touched = batch.agg(F.collect_set(hash_bucket(self.buckets, value))).scalar()
+        return self.read_with_buckets().where(F.array_contains(touched, F.col(BUCKET))).drop(BUCKET)
+
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """The rows that equal a row of ``batch`` in all of its columns."""
-        return with_keys_of(self.read(), batch, batch.columns)
+        return with_keys_of(self.read_buckets_of(batch), batch, batch.columns)
 
     def read_with_buckets(self) -> DataFrame:
         """All current rows, each with its bucket. That is null without a partition key."""

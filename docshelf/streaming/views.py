@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshelf.functions.products import rating, sort_price
 from docshelf.operators.catalog import DEFAULT_LIMIT, linked_reviews, top_products_by_category
-from docshelf.operators.joins import union_all, with_keys_of
+from docshelf.operators.joins import broadcast_if_small, union_all
 from docshelf.operators.paths import flatten_columns
 from docshelf.operators.writes import refresh_derived
 from docshelf.schemas import IDENTITY, PRODUCT, PRODUCT_LINK, SOURCE
@@ -15,6 +15,7 @@ from docshelf.sources.collection import Collection
 from docshelf.sources.table import Table
 
 CATEGORY = ["category_name"]
+BROADCAST_CATEGORIES = 100_000
 # Columns that say where a stored document came from. They are not properties of it.
 LINEAGE = ("change_id", *SOURCE.names)
 
@@ -71,16 +72,16 @@ class TopProducts:
     def update(self, applied: DataFrame, tag: str | None = None) -> None:
         standing = F.struct(F.col("doc_type").eqNullSafe(PRODUCT), sort_price())
         touched = applied.select(*CATEGORY).distinct()
-        leaders = self._table.read().join(touched, CATEGORY, "left_semi")
-        fallen = (
-            leaders.withColumn("before", standing)
+        setbacks = (
+            self._table.read()
+            .withColumn("before", standing)
             .join(applied.select(*IDENTITY, standing.alias("after")), list(IDENTITY))
             .where("after < before")
-            .select(*CATEGORY)
         )
-        contenders = union_all([leaders.join(applied, list(IDENTITY), "left_anti"), applied])
-        everyone = self._collection.read().join(fallen, CATEGORY, "left_semi")
-        candidates = union_all([contenders.join(fallen, CATEGORY, "left_anti"), everyone])
+        reopened = broadcast_if_small(setbacks.select(*CATEGORY), BROADCAST_CATEGORIES)
+        leaders = self._table.read_matching(touched).join(applied, list(IDENTITY), "left_anti")
+        contenders = union_all([leaders, applied]).join(reopened, CATEGORY, "left_anti")
+        candidates = union_all([contenders, self._collection.read_matching(reopened)])
         self._table.upsert(self._ranked(candidates), clear=touched, tag=tag)
 
     def _ranked(self, documents: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ class ProductRatings:
     def update(self, applied: DataFrame, tag: str | None = None) -> None:
         replaced = applied.select(*CATEGORY, "previous.*")
         steps = union_all([self._contributions(applied, 1), self._contributions(replaced, -1)])
-        before = with_keys_of(self._table.read(), steps, PRODUCT_LINK)
+        before = self._table.read_matching(steps.select(*PRODUCT_LINK))
         self._table.upsert(self._summed([before, steps]), tag=tag)
 
     def _contributions(self, documents: DataFrame, sign: int) -> DataFrame:

@@ -51,13 +51,16 @@ def test_names_compare_exactly_and_stay_inside_the_database(database, tmp_path):
         database.open("b")
 
 
-def test_a_keyed_scan_opens_only_its_bucket(database, rows, tmp_path):
+def test_keyed_reads_and_inserts_open_only_their_bucket(database, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "PRUNE_FROM_ROWS", 0)
     collection = database.store(CATALOG, rows(*((str(no), "1", no) for no in range(40))))
     own = collection.read_with_buckets().where("category_name = '7'").first().key_bucket
     for file in tmp_path.rglob("*.parquet"):
         if file.parent.name != f"key_bucket={own}":
             file.write_bytes(b"spoiled on purpose, so that opening this file would fail")
-    assert rows_of(collection.scan("7")) == [("7", "1", 7)]
+    collection.upsert(rows(("7", "2", 0)))
+    assert collection.insert_new(rows(("7", "1", 0), ("7", "2", 1), ("7", "3", 0))).rows == 1
+    assert rows_of(collection.scan("7")) == [("7", "1", 7), ("7", "2", 0), ("7", "3", 0)]
 
 
 def test_a_scan_without_a_key_must_be_asked_for(database, rows):

@@ -61,6 +61,7 @@ def failing_once(monkeypatch, owner, method, after):
 
 @pytest.mark.parametrize("after", [False, True])
 def test_views_survive_a_stop_around_their_update(spark, tmp_path, deliver, monkeypatch, after):
+    monkeypatch.setattr("docshelf.sources.table.PRUNE_FROM_ROWS", 0)
     stored = [write(None, id_, 1, doc_type="product", current_price=ord(id_)) for id_ in "abcd"]
     stored += [write(None, id_, 1, doc_type="review", product_id="a", stars=1) for id_ in "rs"]
     documents = tracking_changes(frame(spark, CATALOG_DOCUMENT, stored))
