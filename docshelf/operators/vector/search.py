@@ -51,7 +51,9 @@ class Search:
     ) -> DataFrame:
         """Search all documents for each query, in one scan if the queries are few."""
         schema, sizes = _hit_schema(queries, documents), (self.broadcast_rows, self.block_rows)
-        hits = against_small(queries, documents, self._scorer(), schema, *sizes)
+        # With every vector of one size, a count of rows bounds the bytes that are broadcast.
+        shaped = queries.where(F.array_size("vectors") == self.dimensions)
+        hits = against_small(shaped, documents, self._scorer(), schema, *sizes)
         return self._ranked(hits, query_key)
 
     def run_on_few(

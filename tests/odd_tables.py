@@ -78,6 +78,7 @@ class OddTables:
             "starter_centroids": [
                 {"centroid_id": -no, "vectors": row.tolist()} for no, row in enumerate(centroids)
             ],
+            "write_refusals": [row for document in catalog for row in self.refusals(document)],
         }
 
     def identities(self, count: int) -> list[dict]:
@@ -209,6 +210,21 @@ class OddTables:
             "bearer_token": self.pick([token(claims.encode())] * 14 + unreadable),
         }
 
+    def refusals(self, document: dict) -> list[dict]:
+        return [
+            {
+                "category_name": document["category_name"],
+                "id": document["id"],
+                "target_name": target,
+                "attempt_no": attempt,
+                "status_code": self.pick(statuses),
+                "retry_after_ms": self.pick([None, -5, 0, 250, 2**31 - 1]),
+            }
+            for target, statuses in (("mirror", [429]), ("archive", [429] * 19 + [503]))
+            for attempt in range(1, self.random.randrange(10))
+            if self.random.random() < 0.9
+        ]
+
     def probe(self) -> dict:
         paths = [None, "/_etag", "/vectors/[]", '/"in/out"', "/inventory", *["/tags/[]"] * 9]
         values = [("string", "5"), ("string", ""), ("string", None), ("number", "5.0")]
