@@ -32,3 +32,12 @@ def dated_prices(history: str = "price_history") -> Column:
         transform({history}, (entry, place) ->
             named_struct('since', entry.since, 'place', place, 'price', entry.price)),
         entry -> entry.since IS NOT NULL AND abs(entry.price) < double('Infinity')))""")
+
+
+def price_on(prices: str, day: str) -> Column:
+    """The price of the last of :func:`dated_prices` that began by ``day``, by binary search."""
+    step = "begun + shiftleft(1, bit)"
+    return F.expr(f"""aggregate(
+        sequence(length(bin(array_size({prices}))) - 1, 0), 0,
+        (begun, bit) -> if(get({prices}, {step} - 1).since <= {day}, {step}, begun),
+        begun -> get({prices}, begun - 1).price)""")

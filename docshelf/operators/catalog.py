@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docshelf.functions.products import dated_prices, dearest_first, department, rating
+from docshelf.functions.products import dated_prices, dearest_first, department, price_on, rating
 from docshelf.functions.scalars import is_finite
 from docshelf.operators.documents import check_limit, find, of_type, without_system_columns
 from docshelf.operators.joins import join_lookup
@@ -196,9 +196,8 @@ def reviews_with_price(documents: DataFrame) -> DataFrame:
         *PRODUCT_LINK, F.col("id").alias("product_doc_id"), dated_prices().alias("_prices")
     )
     reviews = of_type(documents, REVIEW).select(*IDENTITY, "product_id", "stars", "review_date")
-    in_force = "try_element_at(filter(_prices, entry -> entry.since <= review_date), -1).price"
     return (
         join_lookup(reviews, histories, PRODUCT_LINK, "left")
-        .withColumn("price_then", F.expr(in_force))
+        .withColumn("price_then", price_on("_prices", "review_date"))
         .drop("product_id", "_prices")
     )

@@ -36,7 +36,7 @@ def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     An outer or anti join from a small batch to a large table has to shuffle the table. Put first,
     this lets Spark broadcast the batch's keys when they are small, and filter during the scan.
     """
-    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+    return join_lookup(stored, batch.select(*key).distinct(), key, "left_semi")
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -3,16 +3,20 @@
 A probe is one condition, (``property_path``, ``value_type``, ``value_text``), of the lookup
 ``lookup_id``. Joining probes to matching documents directly would pair every lookup that shares a
 broad condition, such as a large category, with every document that meets it. Neither function
-here forms those pairs.
+here forms those pairs: documents that meet the same conditions are one *profile*, and lookups with
+the same conditions are one *question*.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshelf.operators.joins import join_lookup, union_all
+from docshelf.operators.joins import join_lookup, union_all, with_keys_of
 from docshelf.operators.paths import is_indexed
+from docshelf.operators.ranking import first_per_group
 from docshelf.policies import PathPolicy
 from docshelf.schemas import IDENTITY
 from docshelf.session import checkpoint
@@ -37,7 +41,7 @@ def match_any(paths: DataFrame, probes: DataFrame, broad_above: int = BROAD_ABOV
     lookups that the document's broad conditions haven't reached.
     """
     conditions = _conditions(probes).where("term IS NOT NULL")
-    postings = checkpoint(_matches(paths, probes).distinct())
+    postings = _postings(paths, probes)
     much_asked, much_met = (_frequent_terms(rows, broad_above) for rows in (conditions, postings))
     broad = checkpoint(much_asked.join(much_met, "term"))
     narrow = join_lookup(postings, broad, ["term"], "left_anti")
@@ -56,42 +60,29 @@ def match_any(paths: DataFrame, probes: DataFrame, broad_above: int = BROAD_ABOV
 def match_all(paths: DataFrame, probes: DataFrame) -> DataFrame:
     """Per lookup: how many ``documents`` meet all its probes, and the smallest id among them.
 
-    Documents that meet the same conditions are one profile, and lookups with the same conditions
-    are one question. A question is checked only against the profiles with its rarest condition.
+    A question is checked only against the profiles that meet its rarest condition.
     """
     profiles = checkpoint(
-        _with_profiles(_matches(paths, probes))
-        .groupBy("met")
+        _with_fingerprint(_postings(paths, probes), IDENTITY, "profile")
+        .groupBy("profile", "term")
         .agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
     )
-    by_term = profiles.withColumn("term", F.explode("met"))
-    spread = by_term.groupBy("term").agg(F.count("*").alias("profiles"))
-    conditions = _conditions(probes)
-    lookups = conditions.groupBy("lookup_id").agg(F.count("*").alias("conditions"))
-    # No document meets more conditions than the widest profile, so a longer lookup has no match.
-    # Leaving those out bounds the conditions that are gathered per lookup.
-    widest = profiles.agg(F.max(F.size("met"))).scalar()
-    feasible = lookups.where(F.col("conditions") <= widest)
-    conditions = join_lookup(conditions, feasible, ["lookup_id"], "left_semi")
-    asked = checkpoint(
-        join_lookup(conditions, spread, ["term"], "left")
-        .groupBy("lookup_id")
-        .agg(
-            F.expr("sort_array(collect_set(term)) AS asked"),
-            F.expr("min(struct(profiles, term)).term AS term"),
-            F.expr("every(profiles IS NOT NULL) AS all_occur"),
-        )
-        .where("all_occur")
-    )
+    asked = checkpoint(_with_fingerprint(_conditions(probes), ["lookup_id"], "question"))
+    questions = asked.select("question", "term").distinct()
+    counted = join_lookup(questions, profiles.groupBy("term").count(), ["term"], "left")
+    rarest = first_per_group(counted, ["question"], [F.asc_nulls_first("count"), "term"])
+    candidates = rarest.join(profiles, "term").where("question.terms <= profile.terms")
+    checks = join_lookup(candidates.select("question", "profile"), questions, ["question"])
     answers = (
-        asked.select("asked", "term")
-        .distinct()
-        .join(by_term, "term")
-        .where("size(array_except(asked, met)) = 0")
-        .groupBy("asked")
+        join_lookup(checks, profiles, ["profile", "term"])
+        .groupBy("question", "profile", "documents", "first_id")
+        .agg(F.count("*").alias("terms_met"))
+        .where("terms_met = question.terms")
+        .groupBy("question")
         .agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
     )
-    answered = lookups.join(join_lookup(asked, answers, ["asked"]), "lookup_id", "left")
+    lookups = asked.select("lookup_id", "question").distinct()
+    answered = join_lookup(lookups, answers, ["question"], "left")
     return answered.selectExpr("lookup_id", "coalesce(documents, 0) AS documents", "first_id")
 
 
@@ -115,44 +106,39 @@ def _conditions(probes: DataFrame) -> DataFrame:
     return _probe_terms(probes).distinct()
 
 
-def _matches(paths: DataFrame, probes: DataFrame) -> DataFrame:
-    """The documents' terms that some probe asks for."""
+def _postings(paths: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each document's distinct terms that some probe asks for, from one scan of the paths."""
     term = _term("string_value", "number_value", "CAST(boolean_value AS STRING)")
-    wanted = _probe_terms(probes).select("term").distinct()
-    return join_lookup(paths.selectExpr(*IDENTITY, term), wanted, ["term"], "left_semi")
+    wanted = with_keys_of(paths.selectExpr(*IDENTITY, term), _probe_terms(probes), ["term"])
+    return checkpoint(wanted.distinct())
 
 
 def _frequent_terms(rows: DataFrame, above: int) -> DataFrame:
     return rows.groupBy("term").count().where(f"count > {above:d}").select("term")
 
 
-def _with_profiles(matches: DataFrame) -> DataFrame:
-    """One row per document, with the terms that it ``met``. A document's size bounds them."""
-    return matches.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("term")).alias("met"))
+def _with_fingerprint(terms: DataFrame, owner: Sequence[str], name: str) -> DataFrame:
+    """Add a value that owners share if they have the same distinct terms.
 
+    It is their number and 128 bits of hash, which are aggregated without gathering the terms.
+    """
+    fingerprint = """struct(
+        count(*) AS terms, bit_xor(xxhash64(1, term)) AS high, bit_xor(xxhash64(2, term)) AS low)"""
+    return join_lookup(terms, terms.groupBy(*owner).agg(F.expr(fingerprint).alias(name)), owner)
 
-def _count_by_profile(matches: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Per document, the ``lookups`` that ask for one of its terms, worked out once per profile.
 
-    Lookups with the same terms are stood for by one of them. They are recognized by a 128-bit
-    fingerprint, which needs no task to hold all terms of a lookup.
-    """
-    fingerprint = F.expr("array(bit_xor(xxhash64(1, term)), bit_xor(xxhash64(2, term))) AS terms")
-    questions = (
-        conditions.groupBy("lookup_id")
-        .agg(fingerprint)
-        .groupBy("terms")
-        .agg(F.min("lookup_id").alias("lookup_id"), F.count("*").alias("lookups"))
-    )
-    documents = _with_profiles(matches)
+def _count_by_profile(postings: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per document, the ``lookups`` that ask for one of its terms, worked out once per profile."""
+    met = _with_fingerprint(postings, IDENTITY, "profile")
+    asked = _with_fingerprint(conditions, ["lookup_id"], "question")
     per_profile = (
-        documents.select("met")
+        met.select("profile", "term")
         .distinct()
-        .withColumn("term", F.explode("met"))
-        .join(join_lookup(conditions, questions, ["lookup_id"]), "term")
-        .select("met", "lookup_id", "lookups")
+        .join(asked.groupBy("question", "term").count(), "term")
+        .select("profile", "question", "count")
         .distinct()
-        .groupBy("met")
-        .agg(F.sum("lookups").alias("lookups"))
+        .groupBy("profile")
+        .agg(F.sum("count").alias("lookups"))
     )
-    return join_lookup(documents, per_profile, ["met"]).drop("met")
+    documents = met.select(*IDENTITY, "profile").distinct()
+    return join_lookup(documents, per_profile, ["profile"]).drop("profile")

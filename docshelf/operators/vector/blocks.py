@@ -22,6 +22,8 @@ from docshelf.operators.joins import broadcast_if_small, collect_if_small, join_
 BLOCK_ROWS = 8192
 # The most vectors that are broadcast: 25 MB.
 BROADCAST_ROWS = 4096
+# Rows that meet the broadcast ones at a time.
+SCAN_ROWS = 2048
 # The most scopes whose block counts are broadcast. Only scopes larger than a block need one.
 BROADCAST_SCOPES = 100_000
 
@@ -47,7 +49,7 @@ def against_small(
     shared = large.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, block_rows // 4 or 1):
+        for batch in chunks(batches, min(block_rows, SCAN_ROWS)):
             yield from kernel(shared.value, pa.table(batch)).to_batches()
 
     return large.mapInArrow(scan, schema)

@@ -38,13 +38,20 @@ def latest_versions(
 
 
 def effective_changes(
-    stored: DataFrame,
+    stored: DataFrame, changes: DataFrame, remember: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`winning_changes` against a table of documents that may be far larger."""
+    return winning_changes(with_keys_of(stored, changes, IDENTITY), changes, remember=remember)
+
+
+def winning_changes(
+    rivals: DataFrame,
     changes: DataFrame,
     key: Sequence[str] = IDENTITY,
     version: Sequence[str] = VERSION,
     remember: Sequence[str] = (),
 ) -> DataFrame:
-    """The changes that take effect: per document the winner, if it beats the stored version.
+    """Per document the winning change, if it beats the stored version among ``rivals``.
 
     Adds ``merge_action``, 'inserted' or 'updated'. The stored columns named in ``remember`` come
     along in the struct ``previous``; no other stored column is read.
@@ -54,13 +61,12 @@ def effective_changes(
         change = "change_id" if "change_id" in rows.columns else "CAST(NULL AS BIGINT)"
         return f"struct({', '.join(version)}, {change} IS NULL AS original, {change} AS change_id)"
 
-    facts = [f"{precedence(stored)} AS _held"]
+    facts = [f"{precedence(rivals)} AS _held"]
     if remember:
         facts.append(f"struct({', '.join(remember)}) AS previous")
-    rivals = with_keys_of(stored.selectExpr(*key, *facts), changes, key)
     return (
         latest_versions(changes, key, version)
-        .join(rivals, list(key), "left")
+        .join(rivals.selectExpr(*key, *facts), list(key), "left")
         .where(f"_held IS NULL OR {precedence(changes)} > _held")
         .withColumn("merge_action", F.expr("if(_held IS NULL, 'inserted', 'updated')"))
         .drop("_held")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from docshelf.functions.scalars import all_present
 from docshelf.naming import column_name
-from docshelf.operators.joins import join_lookup, with_keys_of
+from docshelf.operators.joins import join_lookup
 from docshelf.operators.ranking import first_per_group
-from docshelf.operators.versions import effective_changes
+from docshelf.operators.versions import winning_changes
 from docshelf.schemas import IDENTITY
 from docshelf.session import together
 from docshelf.sources.collection import Collection
@@ -52,7 +52,7 @@ def insert_conflicts(
 ) -> DataFrame:
     """The changes that a create-only write refuses: 'missing_key', 'exists' or 'repeated'."""
     offered = changes.select("change_id", *key).distinct()
-    held = with_keys_of(stored.select(*key), changes, key).withColumn("held", F.lit(True))
+    held = stored.selectExpr(*key, "true AS held")
     blocked = (
         offered.groupBy(*key)
         .agg(F.count("*").alias("offers"))
@@ -72,7 +72,8 @@ def insert_all_or_nothing(
 
     Returns the :func:`insert_conflicts`, saved at ``report_path``. No rows means success.
     """
-    conflicts = insert_conflicts(collection.read_buckets_of(changes), changes, collection.key)
+    stored = collection.read_matching(changes.select(*collection.key))
+    conflicts = insert_conflicts(stored, changes, collection.key)
     conflicts, blocking = save_counted(conflicts, report_path)
     if blocking:
         log.info("%d changes block the batch; %s is unchanged", blocking, collection.spec.name)
@@ -107,8 +108,8 @@ def merge(
     merge, nothing is written and that merge's changes are reported again.
     """
     version = [column_name(collection.spec.conflict_path or "/_ts"), "_etag"]
-    stored = collection.read_buckets_of(changes)
-    winners = effective_changes(stored, changes, collection.key, version, remember)
+    stored = collection.read_matching(changes.select(*collection.key))
+    winners = winning_changes(stored, changes, collection.key, version, remember)
     extras = ["merge_action", "previous"] if remember else ["merge_action"]
     winners = winners.select(*collection.schema.names, *extras)
     counts = {"inserted": F.expr("merge_action = 'inserted'")}

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
@@ -154,34 +154,29 @@ class Table:
 
     def read_partition(self, value: Any) -> DataFrame:
         """The rows with one value of the partition key. Only that value's bucket is opened."""
-        literal = F.lit(value).cast(self.schema[self.partition_key].dataType)
-        in_bucket = F.col(BUCKET) == hash_bucket(self.buckets, literal)
-        has_value = F.col(self.partition_key) == literal
+        in_bucket = F.col(BUCKET) == self._bucket_of(F.lit(value))
+        has_value = F.col(self.partition_key) == value
         return self.read_with_buckets().where(in_bucket & has_value).drop(BUCKET)
 
-    def read_buckets_of(self, batch: DataFrame) -> DataFrame:
-        """At least the rows of the buckets that ``batch`` has keys in."""
-        small = sum(segment.rows for segment in self._head().segments) < PRUNE_FROM_ROWS
-        if small or self.partition_key not in batch.columns:
-            return self.read()
-        value = F.col(self.partition_key).cast(self.schema[self.partition_key].dataType)
-        touched = batch.agg(F.collect_set(hash_bucket(self.buckets, value))).scalar()
-        return self.read_with_buckets().where(F.array_contains(touched, F.col(BUCKET))).drop(BUCKET)
-
     def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The rows that equal a row of ``batch`` in all of its columns."""
-        return with_keys_of(self.read_buckets_of(batch), batch, batch.columns)
+        """The rows that equal a row of ``batch`` in all of its columns.
+
+        If those include the partition key, only the buckets that the batch touches are opened.
+        """
+        head, in_buckets = self._head(), F.lit(True)
+        large = sum(segment.rows for segment in head.segments) >= PRUNE_FROM_ROWS
+        if large and self.partition_key in batch.columns:
+            touched = batch.agg(F.collect_set(self._bucket_of(F.col(self.partition_key))))
+            in_buckets = F.array_contains(touched.scalar(), F.col(BUCKET))
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return with_keys_of(rows.where(in_buckets), batch, batch.columns)
+
+        return self._current(head, narrowed).drop(BUCKET)
 
     def read_with_buckets(self) -> DataFrame:
         """All current rows, each with its bucket. That is null without a partition key."""
-        head = self._head()
-        rows = self._scan(head.base, self.schema)
-        if head.patches:
-            patches = self._scan(head.patches, self.schema)
-            current = self._newest(patches) if len(head.patches) > 1 else patches
-            rows = rows.join(patches, self.key, "left_anti")
-            rows = rows.unionByName(current.where(f"{CLEARED} IS NULL"))
-        return rows.selectExpr(*map(quoted, self.schema.names), BUCKET)
+        return self._current(self._head(), lambda rows: rows)
 
     def read_segment(self, segment: Segment, schema: StructType) -> DataFrame:
         """The rows of one write, which may have columns beyond the table's own."""
@@ -241,6 +236,19 @@ class Table:
         head = self._head()
         self._commit(head, [self._write(head, self.read(), patch=False)])
 
+    def _bucket_of(self, value: Column) -> Column:
+        return hash_bucket(self.buckets, value.cast(self.schema[self.partition_key].dataType))
+
+    def _current(self, head: Commit, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that no patch hides. Narrowing them first keeps the rest out of the join."""
+        rows = narrowed(self._scan(head.base, self.schema))
+        if head.patches:
+            patches = self._scan(head.patches, self.schema)
+            newest = self._newest(patches) if len(head.patches) > 1 else patches
+            rows = rows.join(patches, self.key, "left_anti")
+            rows = rows.unionByName(narrowed(newest.where(f"{CLEARED} IS NULL")))
+        return rows.selectExpr(*map(quoted, self.schema.names), BUCKET)
+
     def _fold_patches(self, head: Commit) -> None:
         patched = sum(segment.rows for segment in head.patches)
         if patched >= REWRITE_SHARE * sum(segment.rows for segment in head.base):
@@ -271,7 +279,7 @@ class Table:
         measures = [F.expr("count(*) AS rows")]
         measures += [F.count_if(test).alias(label) for label, test in (counts or {}).items()]
         if self.partition_key is not None:
-            rows = rows.withColumn(BUCKET, hash_bucket(self.buckets, self.partition_key))
+            rows = rows.withColumn(BUCKET, self._bucket_of(F.col(self.partition_key)))
         if self.partition_key is None or patch:
             writer = rows.observe(seen, *measures).write
         else:

@@ -10,7 +10,7 @@ from docshelf.functions.scalars import all_present
 from docshelf.operators.vector.quantize import Codebook, encode
 from docshelf.operators.vector.scoring import equal_if_given
 from docshelf.operators.vector.search import Search
-from docshelf.operators.versions import VERSION, effective_changes
+from docshelf.operators.versions import VERSION, winning_changes
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, SYSTEM_FIELDS, struct_of
 from docshelf.session import cached
@@ -33,7 +33,8 @@ def keep_encoding(changes: DataFrame, codes: Table, codebook: Codebook) -> DataS
     """
 
     def handle(batch: DataFrame, _tag: str) -> None:
-        codes.upsert(encode(effective_changes(codes.read(), batch).drop("merge_action"), codebook))
+        winners = winning_changes(codes.read_matching(batch.select(*IDENTITY)), batch)
+        codes.upsert(encode(winners.drop("merge_action"), codebook))
 
     return for_each_batch(changes.select(*_WRITE.names, *VERSION, "vectors"), handle)
 

@@ -64,6 +64,17 @@ def test_ranks_are_right_across_many_ranges(spark, skewed):
     assert ranked == rows_of(skewed.selectExpr("id", in_one_task))
 
 
+def test_a_small_batch_does_not_shuffle_a_table_with_large_patches(spark, skewed, tmp_path):
+    table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], "key")
+    table.append(skewed)
+    table.upsert(skewed)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        found = table.read_matching(frame(spark, "key STRING, id BIGINT", [("hot", 3)]))
+        above_the_base = plan_of(found).split("FileScan")[0]
+        assert found.collect() == [(3, "hot")]
+    assert above_the_base.rindex("BroadcastHashJoin") > above_the_base.rindex("Exchange")
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, skewed, tmp_path):
     table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], "key")
     with settings(spark, AS_IF_LARGE):
