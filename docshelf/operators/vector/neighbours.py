@@ -143,29 +143,38 @@ class NeighbourSearch:
     def _learn_split(self, sample: pa.Table, loss: float) -> pa.Table:
         """A cell's child centroids, and how much farther than its nearest a document must probe."""
         _, points = M.float_rows(sample.sort_by("draw")["vectors"], self.dimensions)
-        tested = min(HELD_BACK, max(len(points) // 4, 1))
-        members = sample["members"][0].as_py()
+        members, held = sample["members"][0].as_py(), min(HELD_BACK, max(len(points) // 4, 1))
         children = min(math.ceil(members / self.cell_rows), MAX_CHILDREN)
-        centroids = k_means(points[tested:], points[tested:][:children], SPLIT_ITERATIONS)
+        centroids = k_means(points[held:], points[held:][:children], SPLIT_ITERATIONS)
         centroids = self._well_filled(centroids, points)
-        scores = closeness(points, centroids)
-        similarity = points[:tested] @ points.T
-        np.fill_diagonal(similarity, -np.inf)
-        # The sample holds only its share of a document's true neighbours.
-        wanted = min(math.ceil(self.limit * len(points) / members), len(points) - 1)
-        neighbours = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:]
-        their_cells = scores.argmax(axis=1)[neighbours]
-        nearest = scores[:tested].max(axis=1, keepdims=True)
-        needed = nearest - np.take_along_axis(scores[:tested], their_cells, axis=1)
+        # A point that shaped a centroid lies unusually close to it. Points of both kinds are
+        # tested, and weighted by how many of the members are of that kind.
+        needed = self._margins_needed(points, 2 * held, centroids, members)
+        shaping = len(points) - held
+        weights = np.repeat([members - shaping, shaping], needed.size // 2)
+        margin = np.quantile(needed.ravel(), 1 - loss, weights=weights, method="inverted_cdf")
         return pa.table(
             {
                 "cell": pa.repeat(sample["cell"][0], len(centroids)),
                 "child": np.arange(len(centroids), dtype=np.int32),
-                "margin": np.full(len(centroids), np.quantile(needed, 1 - loss), np.float64),
+                "margin": np.full(len(centroids), margin, np.float64),
                 "vectors": M.to_binary(centroids),
             }
         )
 
+    def _margins_needed(
+        self, points: np.ndarray, tested: int, centroids: np.ndarray, members: int
+    ) -> np.ndarray:
+        """For the first ``tested`` points: the margin that would reach each of their neighbours."""
+        similarity = points[:tested] @ points.T
+        np.fill_diagonal(similarity, -np.inf)
+        # The sample holds only its share of a document's true neighbours.
+        wanted = min(math.ceil(self.limit * len(points) / members), len(points) - 1)
+        neighbours = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:]
+        scores = closeness(points, centroids)
+        to_their_cells = np.take_along_axis(scores[:tested], scores.argmax(axis=1)[neighbours], 1)
+        return scores[:tested].max(axis=1, keepdims=True) - to_their_cells
+
     def _well_filled(self, centroids: np.ndarray, members: np.ndarray) -> np.ndarray:
         """The centroids that are sure to get enough members to give each its full list."""
         scores = closeness(members, centroids)

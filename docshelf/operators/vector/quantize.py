@@ -27,6 +27,7 @@ from docshelf.operators.vector.search import Search
 from docshelf.operators.vector.sums import group_means, group_totals, seed_sample, sum_over_rows
 from docshelf.policies import CODE_BYTES, DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
+from docshelf.session import checkpoint
 
 CODES_PER_BYTE = 256
 # Vectors on which the centroids are first placed, before passes over all vectors refine them.
@@ -34,6 +35,8 @@ SEED_VECTORS = 8192
 SEED_ITERATIONS = 6
 # Up to this many documents, the shortest shortlist is long enough.
 SMALL_COLLECTION = 1500
+# A shortlist is long enough if this share of the final hits was in its front half.
+ENOUGH_IN_FRONT = 0.93
 # The most shortlisted identities that are broadcast to pick their vectors out of a scan.
 BROADCAST_IDENTITIES = 500_000
 
@@ -215,13 +218,21 @@ def search_with_reranking(
 
     The more documents there are, the more of them overtake a true hit through quantization error.
     A query's shortlist therefore starts at ``shortlist_factor`` times the limit and grows with the
-    square root of the collection. Shortlists are pooled, so each vector is fetched only once.
+    square root of the collection. If many hits then come from its back half, more are likely to
+    lie beyond it, and the search is repeated with a longer one.
+
+    Shortlists are pooled, so a vector is fetched once however many queries want it.
     """
     shards = math.ceil(math.sqrt(max(codes.count(), 1) / SMALL_COLLECTION))
-    shortlisted = search_codes(queries, codes, codebook, shortlist_factor * limit, shards)
-    pool = broadcast_if_small(shortlisted.select(*IDENTITY), BROADCAST_IDENTITIES)
-    fetched = documents.join(pool, list(IDENTITY), "left_semi")
-    return Search(limit, dimensions=codebook.dimensions).run(queries, fetched)
+    exact, depth = Search(limit, dimensions=codebook.dimensions), shortlist_factor * limit
+    while True:
+        shortlisted = checkpoint(search_codes(queries, codes, codebook, depth, shards))
+        pool = broadcast_if_small(shortlisted.select(*IDENTITY), BROADCAST_IDENTITIES)
+        hits = checkpoint(exact.run(queries, documents.join(pool, list(IDENTITY), "left_semi")))
+        in_front = shortlist_recall(hits, shortlisted, [depth // 2]).agg(F.avg("recall")).first()[0]
+        if in_front is None or in_front >= ENOUGH_IN_FRONT:
+            return hits
+        depth *= 3
 
 
 def shortlist_recall(exact: DataFrame, approximate: DataFrame, sizes: Sequence[int]) -> DataFrame:

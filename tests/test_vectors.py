@@ -140,6 +140,14 @@ def test_neighbours_keep_their_recall_through_splits_and_copies(spark):
     assert true[own < 3000].mean() >= 0.86 and true[own >= 3000].all()
 
 
+def test_neighbours_keep_their_recall_without_any_structure(spark):
+    vectors = normal(1500, 512)
+    search = NeighbourSearch(crowded_above=1000, cell_rows=200, dimensions=512)
+    hits = search.run(table(spark, vectors)).toPandas()
+    fifth_best = np.sort(unit(vectors) @ unit(vectors).T)[:, -6]
+    assert (hits["similarity"] >= fifth_best[hits["id"].astype(int)] - 1e-6).mean() >= 0.86
+
+
 def test_an_isolated_document_still_gets_all_its_neighbours(spark):
     tight = np.repeat(normal(6, 24), 50, axis=0) + 0.01 * normal(300, 24, seed=1)
     vectors = np.vstack([tight, normal(8, 24, seed=2)])
@@ -185,6 +193,18 @@ def test_a_shortlist_of_everything_gives_the_exact_result(spark):
     assert rows_of(found, *exact.columns) == rows_of(exact)
 
 
+def test_a_shortlist_grows_until_poor_codes_find_the_true_hits(spark):
+    documents = table(spark, normal(400, 8))
+    queries = table(spark, normal(3, 8, seed=1)).selectExpr("id AS query_id", "vectors")
+    codebook = quantize.Codebook.from_vectors(table(spark, normal(2, 8)), "id", 8, code_bytes=2)
+    codes = quantize.encode(documents, codebook)
+    found = quantize.search_with_reranking(queries, codes, documents, codebook, 10, 3)
+    exact = set(rows_of(Search(10, dimensions=8).run(queries, documents), "query_id", "id"))
+    first_try = rows_of(quantize.search_codes(queries, codes, codebook, 30), "query_id", "id")
+    assert len(exact.intersection(first_try)) < 15
+    assert len(exact.intersection(rows_of(found, "query_id", "id"))) >= 29
+
+
 def test_one_byte_limits_the_codebook(spark):
     with pytest.raises(ValueError, match="256"):
         quantize.Codebook.from_vectors(table(spark, normal(257, 8)), "id", 8, code_bytes=2)
