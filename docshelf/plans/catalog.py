@@ -30,7 +30,11 @@ def search_top_products(
     category: str = FEATURED_CATEGORY,
     limit: int = catalog.DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The most expensive products of one category."""
+    """The most expensive products of one category.
+
+    Ranked from 1. Products without a usable price come last, and the id settles ties. A negative
+    limit or a missing category raises ``ValueError``.
+    """
     best = catalog.top_products(read_input(spark, data_dir, "catalog_docs"), category, limit)
     return best.select("price_rank", "category_name", *PRODUCT_FIELDS.names)
 
@@ -41,13 +45,20 @@ def product_with_reviews(
     category: str = FEATURED_CATEGORY,
     product_id: str = FEATURED_PRODUCT,
 ) -> DataFrame:
-    """One product and all its reviews as whole documents, without system properties."""
+    """One product and all its reviews as whole documents, without system properties.
+
+    Everything under that category and product id is returned, whatever its type, so reviews come
+    even when the product itself is gone.
+    """
     documents = read_input(spark, data_dir, "catalog_docs")
     return catalog.product_and_reviews(documents, category, product_id)
 
 
 def find_across_partitions(spark: SparkSession, data_dir: str, inventory: int = 0) -> DataFrame:
-    """Products of any category with one stock level, by default the sold-out ones."""
+    """Products of any category with one stock level, by default the sold-out ones.
+
+    The values are bound as named parameters and never pasted into the query text.
+    """
     documents = read_input(spark, data_dir, "catalog_docs")
     return query(documents, STOCK_LEVEL_QUERY, {"doc_type": PRODUCT, "inventory": inventory})
 
@@ -55,51 +66,86 @@ def find_across_partitions(spark: SparkSession, data_dir: str, inventory: int =
 def top_products_per_category(
     spark: SparkSession, data_dir: str, limit: int = catalog.DEFAULT_LIMIT
 ) -> DataFrame:
-    """The most expensive products of every category."""
+    """The most expensive products of every category.
+
+    Ranked within the category as in :func:`search_top_products`, so a storefront can serve that
+    query from this result.
+    """
     best = catalog.top_products_by_category(read_input(spark, data_dir, "catalog_docs"), limit)
     return best.select("category_name", "price_rank", "id", *PRODUCT_FIELDS.names)
 
 
 def sorted_price_listing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish all products as one numbered price list, in files that follow its order."""
+    """Publish all products as one numbered price list, in files that follow its order.
+
+    ``price_rank`` runs from 1 without gaps over all categories; id and then category settle ties.
+    """
     listing = catalog.price_list(read_input(spark, data_dir, "catalog_docs"))
     return save(listing, out or work_folder(spark, "price-list"))
 
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's price range and estimated quantiles, for price bands and filters."""
+    """Each category's price range and estimated quantiles, for price bands and filters.
+
+    Only finite prices count. The count, minimum and maximum are exact; each quantile is a real
+    price within 0.1% of its true place.
+    """
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
     return catalog.price_quantiles(read_input(spark, data_dir, "catalog_docs"), fractions)
 
 
 def category_inventory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, stock and stock value by category, by department and overall."""
+    """Products, stock and stock value by category, by department and overall.
+
+    ``rollup_level`` tells the rows apart. Only positive stock counts, and it has a value only at a
+    finite, positive price.
+    """
     return catalog.inventory_rollup(read_input(spark, data_dir, "catalog_docs"))
 
 
 def product_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store one nested page per product, with its rating and newest reviews."""
+    """Store one nested page per product, with its rating and newest reviews.
+
+    A page can then be shown with one read. Stars outside 1 to 5 are left out of the mean, but the
+    review still counts.
+    """
     pages = catalog.build_pages(read_input(spark, data_dir, "catalog_docs"))
     database = Database(spark, out or work_folder(spark, "product-pages"))
     return database.store(CollectionSpec("product_pages", conflict_path=None), pages).read()
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews that aren't stored beside their product, and where that product is."""
+    """Reviews that aren't stored beside their product, and where that product is.
+
+    No product query can reach them together with the product. ``reason`` says whether the product
+    id is missing, unknown, or found in the other category ``product_category``.
+    """
     return catalog.find_orphan_reviews(read_input(spark, data_dir, "catalog_docs"))
 
 
 def price_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested price histories as a table of price periods."""
+    """The nested price histories as a table of price periods.
+
+    One row per product and day on which a price began, with the next such day and the ratio to the
+    price before. Entries without a day or a finite price are ignored.
+    """
     return catalog.price_periods(read_input(spark, data_dir, "catalog_docs"))
 
 
 def price_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review with the price that its product had on that day."""
+    """Every review with the price that its product had on that day.
+
+    ``price_then`` is null if the product, the review's day or an earlier price is unknown. Where a
+    product is stored twice, the copy with the smaller id is used.
+    """
     return catalog.reviews_with_price(read_input(spark, data_dir, "catalog_docs"))
 
 
 def partition_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the partition key spreads the catalog, and what dominates each partition."""
+    """How evenly the partition key spreads the catalog, and what dominates each partition.
+
+    One row per category. A large ``share`` marks a hot key; a large ``largest_product_docs`` means
+    that partitioning by product would have one too.
+    """
     documents = read_input(spark, data_dir, "catalog_docs")
     return partition_sizes(documents, ["name", "description", "review_text"])

@@ -23,14 +23,21 @@ def _stored_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def last_writer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version of each document that was written last among the changes."""
+    """The version of each document that was written last among the changes.
+
+    The winner is taken whole, nulls included. See :mod:`docshelf.operators.versions` for ties.
+    """
     winners = versions.latest_versions(read_input(spark, data_dir, "catalog_changes"))
     content = (name for name in CATALOG_DOCUMENT.names if name not in IDENTITY)
     return winners.select(*IDENTITY, "change_id", *content)
 
 
 def insert_conflict_check(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Offer the changes as an all-or-nothing insert, and list every one that blocks it."""
+    """Offer the changes as an all-or-nothing insert, and list every one that blocks it.
+
+    A change blocks it by lacking a key, naming a stored document, or naming the same one as
+    another change. An empty result means that the batch went in.
+    """
     stored, changes = _stored_and_changes(spark, data_dir)
     collection = Database(spark, out or work_folder(spark, "strict-insert")).store(CATALOG, stored)
     conflicts = writes.insert_all_or_nothing(collection, changes, work_folder(spark, "conflicts"))
@@ -38,7 +45,11 @@ def insert_conflict_check(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def insert_new_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Append the changes that bring new documents, and never overwrite a stored one."""
+    """Append the changes that bring new documents, and never overwrite a stored one.
+
+    The first to arrive creates a document. Returns the collection afterwards, where ``change_id``
+    is null for what was there before.
+    """
     stored, changes = _stored_and_changes(spark, data_dir)
     database = Database(spark, out or work_folder(spark, "insert"))
     collection = database.store(CATALOG, writes.tracking_changes(stored))
@@ -47,7 +58,11 @@ def insert_new_documents(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def merge_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the changes under last-writer-wins, and show what happened to each document."""
+    """Upsert the changes under last-writer-wins, and show what happened to each document.
+
+    Returns the whole merged collection, with ``merge_action`` as 'inserted', 'updated' or
+    'unchanged'. A stale write never replaces a newer document.
+    """
     stored, changes = _stored_and_changes(spark, data_dir)
     collection = Database(spark, out or work_folder(spark, "merge")).store(CATALOG, stored)
     actions = writes.merge(collection, changes).applied.select(*IDENTITY, "merge_action")
@@ -56,12 +71,18 @@ def merge_changes(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def write_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each write took effect or lost a conflict, in the order the writes arrived."""
+    """Whether each write took effect or lost a conflict, in the order the writes arrived.
+
+    Losses by ``writer_region``, and their ``seconds_behind``, show which writers lag.
+    """
     return versions.audit_writes(*_stored_and_changes(spark, data_dir))
 
 
 def document_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write every version of every document with the interval in which it was current."""
+    """Write every version of every document with the interval in which it was current.
+
+    An interval runs from the version's ``_ts`` up to the next one's, and the last is open.
+    """
     history = versions.version_history(*_stored_and_changes(spark, data_dir))
     return save(history, out or work_folder(spark, "history")).select(
         *IDENTITY,
@@ -73,18 +94,28 @@ def document_history(spark: SparkSession, data_dir: str, out: str | None = None)
 def catalog_as_of(
     spark: SparkSession, data_dir: str, moment: str = "2025-07-07T00:00:00Z"
 ) -> DataFrame:
-    """The catalog as it stood at one moment, given in ISO 8601 with a zone."""
+    """The catalog as it stood at one moment, given in ISO 8601 with a zone.
+
+    Documents that were first written later are absent. Writes count from their ``_ts``, however
+    late they arrived.
+    """
     return versions.as_of(*_stored_and_changes(spark, data_dir), datetime.fromisoformat(moment))
 
 
 def changed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which properties the changes really alter in each stored document."""
+    """Which properties the changes really alter in each stored document.
+
+    One row per document that a change replaces. An empty ``changed_columns`` is a mere rewrite.
+    """
     content = [name for name in CATALOG_DOCUMENT.names if name not in IDENTITY + versions.VERSION]
     return versions.changed_columns(*_stored_and_changes(spark, data_dir), content)
 
 
 def path_index_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build the catalog's path table, then bring it up to date by redoing changed documents."""
+    """Build the catalog's path table, then bring it up to date by redoing changed documents.
+
+    One row per indexed value of each document's winning version, exactly as a rebuild would give.
+    """
     stored, changes = _stored_and_changes(spark, data_dir)
     derive = partial(flatten_columns, policy=CATALOG.paths)
     paths = derive(stored)

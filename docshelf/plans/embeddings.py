@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def validate_embeddings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Check every embedding against the collection's policy, and quarantine the faulty ones."""
+    """Check every embedding against the collection's policy, and quarantine the faulty ones.
+
+    One row per document, with a ``status`` that is 'ok' or names the first fault.
+    """
     documents = read_input(spark, data_dir, "vector_docs")
     checked = upkeep.check_embeddings(documents, VECTOR_CATALOG.vectors)
     faulty = checked.where("status != 'ok'").select(*documents.columns, "status")
@@ -31,13 +34,21 @@ def validate_embeddings(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def reconcile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that need embedding, updating or removal in the vector collection."""
+    """The products that need embedding, updating or removal in the vector collection.
+
+    One row per product on which the two collections disagree, with the most serious ``finding``
+    and when each side was last written.
+    """
     catalog = read_input(spark, data_dir, "catalog_docs")
     return upkeep.reconcile(catalog, read_input(spark, data_dir, "vector_docs"))
 
 
 def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each newly written embedding has moved from the stored one."""
+    """How far each newly written embedding has moved from the stored one.
+
+    One row per change to a stored document. A low ``similarity`` with unchanged text points to a
+    different model or a faulty write.
+    """
     stored = read_input(spark, data_dir, "vector_docs")
     return upkeep.drift(stored, read_input(spark, data_dir, "vector_changes"))
 
@@ -65,7 +76,11 @@ def embed_products(
 def similar_products(
     spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 5
 ) -> DataFrame:
-    """Write every product's most similar products in the whole collection, found approximately."""
+    """Write every product's most similar products in the whole collection, found approximately.
+
+    Nearly nine in ten neighbours are true ones, and all are in a small collection. Similarities
+    are true cosines.
+    """
     neighbours = NeighbourSearch(limit).run(read_input(spark, data_dir, "vector_docs"))
     return save(neighbours, out or work_folder(spark, "neighbours"))
 
@@ -73,14 +88,21 @@ def similar_products(
 def product_variant_groups(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.95
 ) -> DataFrame:
-    """Group the variants of a product within its category, so that a listing can show one."""
+    """Group the variants of a product within its category, so that a listing can show one.
+
+    Products belong together if a chain of similar enough pairs joins them. Each gets its group's
+    smallest id and size.
+    """
     return variant_groups(read_input(spark, data_dir, "vector_docs"), min_similarity)
 
 
 def cluster_products(
     spark: SparkSession, data_dir: str, out: str | None = None, themes: int = 16, seed: int = 0
 ) -> DataFrame:
-    """Cluster the products into themes regardless of category, and write the themes' centres."""
+    """Cluster the products into themes regardless of category, and write the themes' centres.
+
+    One row per product, with its ``cluster_no`` and how far it is from that theme's mean.
+    """
     documents = read_input(spark, data_dir, "vector_docs").select(*IDENTITY, "vectors")
     clustering = cluster(documents, themes, seed)
     save(clustering.centre_table(spark), out or work_folder(spark, "cluster-centres"))
@@ -88,7 +110,11 @@ def cluster_products(
 
 
 def suggest_category(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Learn the categories from the embeddings, and flag products that seem to be misfiled."""
+    """Learn the categories from the embeddings, and flag products that seem to be misfiled.
+
+    Each product is scored as if the model had never seen it. Look first at those that don't agree
+    and have a high ``confidence``. The model is saved under ``model``.
+    """
     out = out or work_folder(spark, "categories")
     documents = read_input(spark, data_dir, "vector_docs")
     model = save(classify.train_category_model(documents), f"{out}/model")

@@ -14,7 +14,11 @@ from docshelf.sources.parquet import read_input, report
 def answer_top_product_requests(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Answer every logged top-products call at once, and report the ones that are refused."""
+    """Answer every logged top-products call at once, and report the ones that are refused.
+
+    One row per call and ranked product. A call without a limit gets five; one without a category
+    or with a negative limit is listed under ``refused`` instead.
+    """
     calls = request_log.top_product_calls(read_input(spark, data_dir, "query_requests"))
     out = out or work_folder(spark, "top-product-calls")
     report(calls.where("refusal IS NOT NULL"), f"{out}/refused", "calls were refused")
@@ -26,23 +30,36 @@ def answer_top_product_requests(
 
 
 def answer_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that the logged product calls ask for, once, with how often and by whom."""
+    """Every document that the logged product calls ask for, once, with how often and by whom.
+
+    A call that was logged twice counts once. The result shows which documents are worth caching.
+    """
     documents = read_input(spark, data_dir, "catalog_docs")
     shown = documents.select(*HEAD.names, "name", "stars", "review_text")
     return request_log.requested_documents(read_input(spark, data_dir, "query_requests"), shown)
 
 
 def hot_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that draw a large share of all calls, and so are likely to be throttled."""
+    """The products that draw a large share of all calls, and so are likely to be throttled.
+
+    Every product with 0.5% of the product calls is reported, and none with under 0.4%.
+    """
     return request_log.hot_products(read_input(spark, data_dir, "query_requests"))
 
 
 def token_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each request's access token expires, or why that can't be told."""
+    """When each request's access token expires, or why that can't be told.
+
+    One row per request, with a ``status`` and ``expires_on`` in epoch seconds.
+    """
     requests = with_token_expiry(read_input(spark, data_dir, "query_requests"))
     return requests.select("request_id", "status", "expires_on").distinct()
 
 
 def expired_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which callers keep using expired or unreadable access tokens."""
+    """Which callers keep using expired or unreadable access tokens.
+
+    One row per caller, with anonymous calls together under null. A token has expired from the
+    second that it names.
+    """
     return token_usage_by_caller(read_input(spark, data_dir, "query_requests"))

@@ -37,7 +37,10 @@ def search_open_products(
     category: str = FEATURED_CATEGORY,
     limit: int = catalog.DEFAULT_LIMIT,
 ) -> DataFrame:
-    """One category's most expensive products and all their reviews, as whole JSON documents."""
+    """One category's most expensive products and all their reviews, as whole JSON documents.
+
+    Each document comes under the ``price_rank`` of its product, without system properties.
+    """
     documents = find(read_input(spark, data_dir, "open_docs"), {"category_name": category})
     documents = schemaless.extract_properties(documents, SEARCHED_PROPERTIES)
     best = catalog.top_products(documents, category, limit)
@@ -46,49 +49,76 @@ def search_open_products(
 
 
 def find_open_documents(spark: SparkSession, data_dir: str, inventory: int = 0) -> DataFrame:
-    """The products with one stock level, by default the sold-out ones, as they are stored."""
+    """The products with one stock level, by default the sold-out ones, as they are stored.
+
+    The stock must be a JSON number: the text "0" doesn't match.
+    """
     documents = read_input(spark, data_dir, "open_docs")
     return schemaless.find_by_paths(documents, {"/docType": PRODUCT, "/inventory": inventory})
 
 
 def strip_system_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its system properties, ready to be handed out."""
+    """Every document without its system properties, ready to be handed out.
+
+    Only top-level names that start with an underscore go. All else keeps its value and type.
+    """
     documents = read_input(spark, data_dir, "open_docs")
     return schemaless.without_system_properties(documents).withColumnRenamed("body", "document")
 
 
 def extract_typed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed columns read by property path, with why a price is missing where it is."""
+    """Typed columns read by property path, with why a price is missing where it is.
+
+    ``price_state`` tells an absent price from a null one and from one of another JSON type.
+    """
     documents = read_input(spark, data_dir, "open_docs")
     states = {"price_state": "current_price"}
     return schemaless.extract_properties(documents, TYPED_PROPERTIES, states).drop("body")
 
 
 def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The properties and JSON types that each entity type really has."""
+    """The properties and JSON types that each entity type really has.
+
+    One row per entity type, path and JSON type, at any depth. A path with several rows is one that
+    a typed schema would have to reconcile.
+    """
     return paths.observed_schema(read_input(spark, data_dir, "open_docs"))
 
 
 def partition_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values each top-level property has, to choose a partition key."""
+    """How many values each top-level property has, to choose a partition key.
+
+    ``documents`` is exact and ``distinct_values`` an estimate, usually within 2%.
+    """
     return schemaless.property_cardinalities(read_input(spark, data_dir, "open_docs"))
 
 
 def path_index_build(
     spark: SparkSession, data_dir: str, out: str | None = None, policy: PathPolicy = INDEXING
 ) -> DataFrame:
-    """Write the table of paths and values that the indexing policy asks for."""
+    """Write the table of paths and values that the indexing policy asks for.
+
+    One row per scalar, with its value in the column for its type. Array elements share a path.
+    """
     index = paths.flatten_bodies(read_input(spark, data_dir, "open_docs"), policy)
     return save(index, out or work_folder(spark, "path-index"))
 
 
 def lookup_any_probe(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The documents that meet any probe, each with the number of lookups that found it."""
+    """The documents that meet any probe, each with the number of lookups that found it.
+
+    Numbers compare by value, so 5 equals 5.0. Probes on unindexed paths are listed under
+    ``refused``.
+    """
     return lookups.match_any(*_paths_and_probes(spark, data_dir, out))
 
 
 def lookup_all_conditions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """For each lookup, how many documents meet all of its probes."""
+    """For each lookup, how many documents meet all of its probes.
+
+    ``first_id`` is the smallest id among them. One incomplete or refused probe leaves a lookup
+    with no documents.
+    """
     return lookups.match_all(*_paths_and_probes(spark, data_dir, out))
 
 

@@ -41,13 +41,19 @@ def _starter_codebook(spark: SparkSession, data_dir: str) -> Codebook:
 
 
 def nearest_exact(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The most similar products for each saved search, over the whole collection."""
+    """The most similar products for each saved search, over the whole collection.
+
+    The searches' filters are ignored. A search or a product without a valid vector takes no part.
+    """
     hits = Search(limit).run(_questions(spark, data_dir), _embeddings(spark, data_dir))
     return hits.select(*HIT, "similarity")
 
 
 def nearest_filtered(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The most similar products in stock, within each search's own category and price cap."""
+    """The most similar products in stock, within each search's own category and price cap.
+
+    Filters apply before the ranking, so a search gets its full list whenever enough products pass.
+    """
     queries = read_input(spark, data_dir, "vector_queries")
     in_stock = read_input(spark, data_dir, "vector_docs").where("inventory > 0")
     filters = [
@@ -62,7 +68,10 @@ def nearest_filtered(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
 
 
 def semantic_search_with_ratings(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The most similar products for each saved search among the well reviewed ones."""
+    """The most similar products for each saved search among the well reviewed ones.
+
+    Ratings come from the catalog's reviews, and are returned with each hit.
+    """
     ratings = product_ratings(read_input(spark, data_dir, "catalog_docs"))
     liked = ratings.where(f"rating_count >= {MIN_RATINGS} AND mean_stars >= {MIN_MEAN_STARS}")
     candidates = join_lookup(read_input(spark, data_dir, "vector_docs"), liked, PRODUCT_LINK)
@@ -72,7 +81,10 @@ def semantic_search_with_ratings(spark: SparkSession, data_dir: str, limit: int
 
 
 def in_stock_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every sold-out product, the most similar one in stock in the same category."""
+    """For every sold-out product, the most similar one in stock in the same category.
+
+    Stock of zero or less is sold out. The substitute is null if the category has nothing in stock.
+    """
     products = read_input(spark, data_dir, "vector_docs")
     return substitutes(products.where("inventory <= 0"), products.where("inventory > 0"))
 
@@ -80,13 +92,20 @@ def in_stock_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_codebooks(
     spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Learn the product quantizer that shrinks an embedding to 96 bytes, and store it."""
+    """Learn the product quantizer that shrinks an embedding to 96 bytes, and store it.
+
+    One row per subspace and code, which ``Codebook.from_table`` loads. The same input and seed
+    give the same centroids.
+    """
     codebook = quantize.train_codebook(_embeddings(spark, data_dir), seed=seed)
     return save(codebook.to_table(spark), out or work_folder(spark, "codebook"))
 
 
 def encode_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write every embedding's code under the starter codebook, and report those without one."""
+    """Write every embedding's code under the starter codebook, and report those without one.
+
+    A code is stored as 96 bytes, and returned as 96 numbers.
+    """
     out = out or work_folder(spark, "codes")
     encoded = quantize.encode(_embeddings(spark, data_dir), _starter_codebook(spark, data_dir))
     codes = save(encoded, f"{out}/codes")
@@ -95,7 +114,10 @@ def encode_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def vector_codes_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build the code table, then bring it up to date by encoding only the changed documents."""
+    """Build the code table, then bring it up to date by encoding only the changed documents.
+
+    A document whose new version has no valid vector loses its code.
+    """
     stored = read_input(spark, data_dir, "vector_docs")
     changed = effective_changes(stored, read_input(spark, data_dir, "vector_changes"))
     columns = [*IDENTITY, "_etag", "vectors"]
@@ -111,7 +133,10 @@ def vector_codes_refresh(spark: SparkSession, data_dir: str, out: str | None = N
 def quantized_shortlist(
     spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 100
 ) -> DataFrame:
-    """Each search's best documents by their codes alone, under the starter codebook."""
+    """Each search's best documents by their codes alone, under the starter codebook.
+
+    ``score`` is the query's dot product with the document's centroids, not the true cosine.
+    """
     codebook = _starter_codebook(spark, data_dir)
     encoded = quantize.encode(_embeddings(spark, data_dir), codebook)
     codes = save(encoded, out or work_folder(spark, "codes"))
@@ -120,7 +145,10 @@ def quantized_shortlist(
 
 
 def quantized_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each search's exact top ten the codes find, at several shortlist sizes."""
+    """How much of each search's exact top ten the codes find, at several shortlist sizes.
+
+    The smallest size with enough ``recall`` is the cheapest to re-rank.
+    """
     codebook = _starter_codebook(spark, data_dir)
     codes = quantize.encode(_embeddings(spark, data_dir), codebook)
     longest = max(SHORTLIST_SIZES)
@@ -131,7 +159,10 @@ def quantized_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_quantized(
     spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 10
 ) -> DataFrame:
-    """Build and store the quantized index, search it, and re-rank each shortlist exactly."""
+    """Build and store the quantized index, search it, and re-rank each shortlist exactly.
+
+    Similarities are true cosines, but a few of the truly nearest products can be missed.
+    """
     out = out or work_folder(spark, "vector-index")
     documents, queries = _embeddings(spark, data_dir), _questions(spark, data_dir)
     codebook = Codebook.from_table(train_codebooks(spark, data_dir, f"{out}/codebook"))

@@ -25,7 +25,11 @@ SPOT_CHECK_KEYS = (FEATURED_CATEGORY, "007", "Outlet/Returns, 50%=off", "")
 
 
 def provision_collections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Create the collections that the manifest declares, and report the unusable declarations."""
+    """Create the collections that the manifest declares, and report the unusable declarations.
+
+    A name's first usable declaration counts, and existing collections stay as they are. Returns
+    the policies of each collection as storage holds them.
+    """
     database = Database(spark, out or work_folder(spark, "provision"))
     with cached(check_declarations(read_input(spark, data_dir, "collection_specs"))) as checked:
         unusable = checked.where("problem IS NOT NULL").drop("spec")
@@ -45,7 +49,10 @@ def provision_collections(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def partition_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the catalog, open it by name, and read a few partition keys from their buckets."""
+    """Store the catalog, open it by name, and read a few partition keys from their buckets.
+
+    The keys are ones that folder names would distort, so the result shows that they survive.
+    """
     database = Database(spark, out or work_folder(spark, "partition-scan"))
     database.store(CATALOG, read_input(spark, data_dir, "catalog_docs"))
     collection = database.open(CATALOG.name)
@@ -55,7 +62,10 @@ def partition_scan(spark: SparkSession, data_dir: str, out: str | None = None) -
 def hash_partition_layout(
     spark: SparkSession, data_dir: str, out: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Store the catalog in hash buckets, and show in which bucket each category lies."""
+    """Store the catalog in hash buckets, and show in which bucket each category lies.
+
+    One row per category, read back from the bucket folders, with its size and newest write.
+    """
     database = Database(spark, out or work_folder(spark, "layout"))
     collection = database.store(CATALOG, read_input(spark, data_dir, "catalog_docs"), buckets)
     return (
@@ -66,7 +76,11 @@ def hash_partition_layout(
 
 
 def change_partition_key(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Copy the catalog into a collection that is partitioned by product."""
+    """Copy the catalog into a collection that is partitioned by product.
+
+    ``source_count`` says how many documents fell on the same new identity. All but the last
+    written of them are quarantined, as are documents without a product id.
+    """
     documents = read_input(spark, data_dir, "catalog_docs")
     spec = CollectionSpec("catalog_by_product", "/productId", paths=CATALOG.paths)
     target = Database(spark, out or work_folder(spark, "migration")).create(spec, documents.schema)
@@ -76,7 +90,10 @@ def change_partition_key(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def split_by_entity_type(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the catalog as three tables: products, reviews and all other documents."""
+    """Write the catalog as three tables: products, reviews and all other documents.
+
+    Each table has only its own columns. Returns every document with the table that it went to.
+    """
     out = out or work_folder(spark, "entities")
     own_columns = {PRODUCT: PRODUCT_FIELDS.names, REVIEW: REVIEW_FIELDS.names}
     tables = typed.split_by_type(read_input(spark, data_dir, "catalog_docs"), own_columns)
@@ -91,7 +108,11 @@ def split_by_entity_type(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def colocate_entities(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the embedded products and the catalog's reviews side by side in one collection."""
+    """Store the embedded products and the catalog's reviews side by side in one collection.
+
+    One keyed read then brings a product with its reviews. If a review has a product's identity,
+    the product stays.
+    """
     reviews = typed.of_type(read_input(spark, data_dir, "catalog_docs"), REVIEW)
     entities = {
         PRODUCT: read_input(spark, data_dir, "vector_docs"),
@@ -104,7 +125,11 @@ def colocate_entities(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def export_json_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export the catalog as JSON Lines that can be loaded elsewhere, without system properties."""
+    """Export the catalog as JSON Lines that can be loaded elsewhere, without system properties.
+
+    Property names are in camel case and null columns are left out. Returns each line as
+    ``document``, with the names that it holds.
+    """
     documents = typed.without_system_columns(read_input(spark, data_dir, "catalog_docs"))
     lines = documents.select(typed.json_document(documents.schema).alias("body"))
     exported = write_json_lines(lines, out or work_folder(spark, "export"))

@@ -41,7 +41,10 @@ def _stored_catalog(spark: SparkSession, data_dir: str, out: str, *columns: str)
 
 
 def stream_load_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load files as they land, and count what each category stored and turned away as repeats."""
+    """Load files as they land, and count what each category stored and turned away as repeats.
+
+    Each file goes to the schemaless collection that it names, and each identity is stored once.
+    """
     database = Database(spark, out or work_folder(spark, "stream-load"))
     job = partial(keep_loading_uploads, database=database)
     uploads = read_input(spark, data_dir, "load_files")
@@ -57,7 +60,10 @@ def stream_load_files(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the catalog current from the stream of writes, however late or often they come."""
+    """Keep the catalog current from the stream of writes, however late or often they come.
+
+    Returns the collection at the end, with the ``change_id`` that wrote each document, if any did.
+    """
     collection = _stored_catalog(spark, data_dir, out or work_folder(spark, "stream-merge"))
     _replay_writes(spark, data_dir, "catalog_changes", partial(keep_merging, collection=collection))
     shown = ["doc_type", "current_price", "inventory", "stars"]
@@ -65,7 +71,10 @@ def stream_merge_changes(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def stream_path_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Index every write by its property paths as it is merged into the catalog."""
+    """Index every write by its property paths as it is merged into the catalog.
+
+    The index follows the policy that is stored with the collection. Returns it at the end.
+    """
     out = out or work_folder(spark, "stream-path-index")
     collection = _stored_catalog(spark, data_dir, out)
     index = PathIndex(collection, f"{out}/path_index")
@@ -75,7 +84,10 @@ def stream_path_index(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep every category's five most expensive products current while prices change."""
+    """Keep every category's five most expensive products current while prices change.
+
+    When a leader falls back, the next product moves up even if it was never written to.
+    """
     out = out or work_folder(spark, "stream-top-products")
     collection = _stored_catalog(spark, data_dir, out, "doc_type", "name", "current_price")
     ranking = TopProducts(collection, f"{out}/top_products")
@@ -85,7 +97,10 @@ def stream_top_products(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def stream_product_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each product's review count and mean rating current as reviews come and are edited."""
+    """Keep each product's review count and mean rating current as reviews come and are edited.
+
+    A review that moves to another product, or stops being a review, is taken off the old count.
+    """
     out = out or work_folder(spark, "stream-ratings")
     collection = _stored_catalog(spark, data_dir, out, *ProductRatings.remembers)
     ratings = ProductRatings(collection, f"{out}/ratings")
@@ -97,14 +112,20 @@ def stream_product_ratings(spark: SparkSession, data_dir: str, out: str | None =
 def stream_partition_write_rate(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Count writes per category and hour, to spot hot partitions and lagging writers."""
+    """Count writes per category and hour, to spot hot partitions and lagging writers.
+
+    The hour is that of writing, in UTC. A write is late if it took over an hour to arrive.
+    """
     rates = rate_table(spark, out or work_folder(spark, "stream-write-rates"))
     _replay_writes(spark, data_dir, "catalog_changes", partial(keep_counting, rates=rates))
     return rates.read()
 
 
 def stream_vector_codes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Index embeddings as they are written, keeping one current code per document."""
+    """Index embeddings as they are written, keeping one current code per document.
+
+    The table starts empty. A document whose latest version has no valid vector has no code.
+    """
     codes = code_table(spark, out or work_folder(spark, "stream-codes"))
     codebook = Codebook.from_vectors(read_input(spark, data_dir, "starter_centroids"))
     job = partial(keep_encoding, codes=codes, codebook=codebook)
@@ -116,7 +137,10 @@ def stream_vector_codes(spark: SparkSession, data_dir: str, out: str | None = No
 def stream_saved_search_matches(
     spark: SparkSession, data_dir: str, out: str | None = None, min_similarity: float = 0.45
 ) -> DataFrame:
-    """Match newly written embeddings against the saved searches, emitting each match once."""
+    """Match newly written embeddings against the saved searches, emitting each match once.
+
+    Every write with a key and a valid vector is matched, even a stale one. Price caps are ignored.
+    """
     matches = match_table(spark, out or work_folder(spark, "stream-matches"))
     searches = read_input(spark, data_dir, "vector_queries")
     job = partial(keep_matching, searches=searches, matches=matches, min_similarity=min_similarity)

@@ -58,6 +58,12 @@ CATALOG_DOCUMENT = struct_of(HEAD, PRODUCT_FIELDS, REVIEW_FIELDS, SYSTEM_FIELDS)
 VECTOR_DOCUMENT = struct_of(HEAD, OFFER, struct_of(vectors=VECTOR), SYSTEM_FIELDS)
 OPEN_DOCUMENT = struct_of(struct_of(category_name=StringType(), id=StringType()), BODY)
 
+# Collections that are loaded from files.
+LOADED_CATALOG = struct_of(CATALOG_DOCUMENT, SOURCE)
+LOADED_VECTOR_CATALOG = struct_of(VECTOR_DOCUMENT, BODY, SOURCE)
+# Whole documents, with typed copies of the properties that the two queries filter and sort on.
+SEARCHABLE_CATALOG = struct_of(HEAD, OFFER, BODY, SOURCE)
+
 TABLES = {
     "catalog_docs": CATALOG_DOCUMENT,
     "vector_docs": VECTOR_DOCUMENT,

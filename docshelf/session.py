@@ -94,7 +94,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action has ended by the time the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Wrapped one by one, so that each thread has its own copy of the caller's local properties.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(action) for action in inheriting]
     return [future.result() for future in futures]

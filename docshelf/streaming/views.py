@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshelf.functions.products import rating, sort_price
 from docshelf.operators.catalog import DEFAULT_LIMIT, linked_reviews, top_products_by_category
-from docshelf.operators.joins import broadcast_if_small, union_all
+from docshelf.operators.joins import broadcast_if_small, join_lookup, union_all
 from docshelf.operators.paths import flatten_columns
 from docshelf.operators.writes import refresh_derived
 from docshelf.schemas import IDENTITY, PRODUCT, PRODUCT_LINK, SOURCE
@@ -15,7 +15,8 @@ from docshelf.sources.collection import Collection
 from docshelf.sources.table import Table
 
 CATEGORY = ["category_name"]
-BROADCAST_CATEGORIES = 100_000
+# The most fallen leaders whose categories are broadcast.
+BROADCAST_SETBACKS = 100_000
 # Columns that say where a stored document came from. They are not properties of it.
 LINEAGE = ("change_id", *SOURCE.names)
 
@@ -78,9 +79,9 @@ class TopProducts:
             .join(applied.select(*IDENTITY, standing.alias("after")), list(IDENTITY))
             .where("after < before")
         )
-        reopened = broadcast_if_small(setbacks.select(*CATEGORY), BROADCAST_CATEGORIES)
+        reopened = broadcast_if_small(setbacks.select(*CATEGORY), BROADCAST_SETBACKS)
         leaders = self._table.read_matching(touched).join(applied, list(IDENTITY), "left_anti")
-        contenders = union_all([leaders, applied]).join(reopened, CATEGORY, "left_anti")
+        contenders = join_lookup(union_all([leaders, applied]), reopened, CATEGORY, "left_anti")
         candidates = union_all([contenders, self._collection.read_matching(reopened)])
         self._table.upsert(self._ranked(candidates), clear=touched, tag=tag)
 

@@ -3,6 +3,7 @@
 import json
 import os
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -70,3 +71,14 @@ def test_concurrent_actions_stay_in_the_callers_job_group(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert found == [1, "nightly"]
+
+
+def test_concurrent_actions_do_not_share_their_local_properties(spark):
+    context, both_set = spark.sparkContext, Barrier(2, timeout=60)
+
+    def named(name):
+        context.setLocalProperty("name", name)
+        both_set.wait()
+        return context.getLocalProperty("name")
+
+    assert together(spark, lambda: named("a"), lambda: named("b")) == ["a", "b"]

@@ -6,9 +6,9 @@ import pytest
 
 from docshelf.operators import loading
 from docshelf.operators.loading import REJECTED_ELEMENTS, LoadReport, ResumableLoad
-from docshelf.plans.loading import LOADED_VECTOR_CATALOG, export_top_products, read_open_documents
+from docshelf.plans.loading import export_top_products, read_open_documents
 from docshelf.policies import CATALOG, CollectionSpec, VectorPolicy
-from docshelf.schemas import OFFER
+from docshelf.schemas import LOADED_VECTOR_CATALOG, OFFER
 from docshelf.sources.collection import Collection, Database
 from docshelf.sources.json_files import documents_in, read_json_files, read_json_lines
 from docshelf.sources.parquet import read_input
