@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docshelf.functions.scalars import all_present, epoch_seconds
@@ -150,7 +150,7 @@ def audit_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     keyed = changes.where(all_present(IDENTITY))
     writes = keyed.select(*IDENTITY, *DELIVERY.names, version, arrival_slice.alias("slice"))
 
-    def highest_before(window):
+    def highest_before(window: WindowSpec) -> Column:
         return F.max("version").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     # The stored version has no slice, which sorts it before every write.

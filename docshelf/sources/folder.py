@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
+from pyarrow import ArrowException
 from pyspark.sql import SparkSession
 
 from docshelf.sources.task_files import TaskFolder
@@ -18,9 +20,14 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
-    def for_tasks(self) -> TaskFolder:
-        """The same folder as an object that can be sent to the executors."""
-        return TaskFolder(self._files.makeQualified(self._hadoop_path(self.path)).toString())
+    def for_tasks(self) -> TaskFolder | None:
+        """The same folder for use on the executors, or None if PyArrow can't reach its storage."""
+        folder = TaskFolder(self._files.makeQualified(self._hadoop_path(self.path)).toString())
+        try:
+            folder.exists("anything")
+        except (OSError, ArrowException):
+            return None
+        return folder
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -57,5 +64,5 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(target)):
             raise OSError(f"could not move {name} to {target} in {self.path}")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

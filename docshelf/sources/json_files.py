@@ -17,16 +17,17 @@ from docshelf.sources.folder import Folder
 BATCH_BYTES = 16 * 2**30
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FILE_NUMBER = "(?<=/)-?[0-9]+(?=[.]json$)|(?<=/file_id=)-?[0-9]+(?=/[^/]+$)"
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file: ``file_id``, ``file_name`` and its text as ``payload``.
+    """One row per non-empty file at any depth: ``file_id``, ``file_name`` and ``payload``.
 
     A file named ``<number>.json`` has that number as its id, which decides who is first when
     files repeat a document. Any other file gets a hash of its path. The payload is null if the
     file isn't UTF-8.
     """
-    return _as_uploads(spark.read.format("binaryFile").load(folder))
+    return _as_uploads(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
 def stream_json_files(
@@ -34,7 +35,8 @@ def stream_json_files(
 ) -> DataFrame:
     """Like :func:`read_json_files`, for files that keep landing in the folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_uploads(reader.option("maxBytesPerTrigger", batch_bytes).load(folder))
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return _as_uploads(reader.load(folder))
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +53,7 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    number = "try_cast(regexp_extract(path, '/(-?[0-9]+)[.]json$', 1) AS BIGINT)"
+    number = f"try_cast(regexp_substr(path, '{_FILE_NUMBER}') AS BIGINT)"
     return files.selectExpr(
         f"coalesce({number}, xxhash64(path)) AS file_id",
         "path AS file_name",
@@ -63,12 +65,18 @@ def write_json_files(uploads: DataFrame, folder: str) -> None:
     """Unpack a table of uploads into a new folder, as files named ``<file_id>.json``.
 
     Each ends in a line break, so that Spark, which skips files of no bytes, sees empty ones too.
+    On storage that only Spark can write to, each gets a subfolder ``file_id=<file_id>`` instead,
+    which is several times slower.
     """
     destination = Folder(uploads.sparkSession, folder)
     if destination.exists("."):
         raise FileExistsError(folder)
-    destination.make(".")
     target = destination.for_tasks()
+    if target is None:
+        texts = uploads.selectExpr("file_id", "coalesce(payload, '') AS payload")
+        texts.write.partitionBy("file_id").text(folder)
+        return
+    destination.make(".")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

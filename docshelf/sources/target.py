@@ -137,21 +137,27 @@ def send(
     return SendReport(run.counts[LOADED], run.counts[SKIPPED], table.read().where(status != FAILED))
 
 
-def _send_task(open_writer: WriterFactory, retry: RetryPolicy, key: list[str], stops: TaskFolder):
+def _send_task(
+    open_writer: WriterFactory, retry: RetryPolicy, key: list[str], stops: TaskFolder | None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What each task runs. One that meets a hard error tells the others through ``stops``."""
     outcome_type = pa.struct(to_arrow_schema(_OUTCOME_FIELDS))
     stop_sign = uuid.uuid4().hex
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stopped = False
         with open_writer() as write:
             for batch in chunks(batches):
-                if stops.exists(stop_sign):
+                stopped = stopped or (stops is not None and stops.exists(stop_sign))
+                if stopped:
                     continue
                 outcomes = []
                 for document in batch.to_pylist():
                     outcomes.append(retry.deliver(write, document))
-                    if outcomes[-1].status == FAILED:
-                        stops.put(stop_sign, b"")
+                    if stopped := outcomes[-1].status == FAILED:
                         break
+                if stopped and stops is not None:
+                    stops.put(stop_sign, b"")
                 keys = batch.select(key).slice(0, len(outcomes)).columns
                 results = pa.array(outcomes, outcome_type).flatten()
                 yield pa.record_batch([*keys, *results], [*key, *_OUTCOME_FIELDS.names])

@@ -10,9 +10,14 @@ from docshelf.plans.loading import export_top_products, read_open_documents
 from docshelf.policies import CATALOG, CollectionSpec, VectorPolicy
 from docshelf.schemas import LOADED_VECTOR_CATALOG, OFFER
 from docshelf.sources.collection import Collection, Database
-from docshelf.sources.json_files import documents_in, read_json_files, read_json_lines
+from docshelf.sources.json_files import (
+    documents_in,
+    read_json_files,
+    read_json_lines,
+    write_json_files,
+)
 from docshelf.sources.parquet import read_input
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, settings
 
 SPEC = CollectionSpec("small", vectors=VectorPolicy(dimensions=2))
 
@@ -97,6 +102,17 @@ def test_a_reused_file_id_hides_no_element(spark, database):
         assert loading.load(collection, files) == LoadReport(1, 2)
 
 
+@pytest.mark.parametrize("only_spark_can_reach", [False, True])
+def test_uploads_are_unpacked_and_loaded_on_any_storage(spark, tmp_path, only_spark_can_reach):
+    root = "viewfs://mounted/shop" if only_spark_can_reach else tmp_path.as_uri()
+    payloads = [(-1, None), (2, json.dumps([document("a")], indent=1)), (3, "")]
+    with settings(spark, {"fs.viewfs.mounttable.mounted.link./shop": tmp_path.as_uri()}):
+        write_json_files(frame(spark, "file_id BIGINT, payload STRING", payloads), f"{root}/in")
+        files = read_json_files(spark, f"{root}/in")
+        assert rows_of(files, "file_id", "payload") == [(no, f"{t or ''}\n") for no, t in payloads]
+        assert loading.load(Database(spark, root).create(CATALOG), files) == LoadReport(1, 2)
+
+
 def test_json_lines_load_line_by_line(spark, database, tmp_path):
     lines = [json.dumps(document("a")), "", "{broken", json.dumps(document("b"))]
     (tmp_path / "lines.jsonl").write_text("\n".join(lines))

@@ -1,11 +1,13 @@
 """Sending documents to a throttling target. The target and its replies are made up."""
 
-from contextlib import contextmanager
+import time
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
 
 from docshelf.functions.matrices import CHUNK_ROWS
+from docshelf.sources.table import Table
 from docshelf.sources.target import Refusal, RetryPolicy, WriteAborted, send
 from tests.helpers import rows_of
 
@@ -47,8 +49,8 @@ def logging_target(log: Path, refusals: dict):
     return open_writer
 
 
-def documents(spark, count):
-    numbers = spark.range(count, numPartitions=1)
+def documents(spark, count, tasks=1):
+    numbers = spark.range(count, numPartitions=tasks)
     return numbers.selectExpr("'c' AS category_name", "string(id) AS id")
 
 
@@ -72,3 +74,21 @@ def test_a_hard_error_stops_the_run_and_the_next_one_finishes(spark, tmp_path):
     report = send(documents(spark, count), logging_target(log, {}), outcomes)
     assert sorted(map(int, log.read_text().split())) == list(range(count))
     assert rows_of(report.outcomes.groupBy("run_no").count()) == [(1, 4), (2, count - 4)]
+
+
+def test_a_hard_error_stops_the_other_tasks_too(spark, tmp_path):
+    stops = tmp_path / "stops"
+
+    def write(row):
+        """Fails the first document, and holds the other task back until that is known."""
+        if row["id"] == "0":
+            return Refusal(500)
+        deadline = time.monotonic() + 60
+        while not any(stops.glob("[!_]*")):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        return None
+
+    with pytest.raises(WriteAborted, match="status 500"):
+        send(documents(spark, 8 * CHUNK_ROWS, tasks=2), lambda: nullcontext(write), str(tmp_path))
+    assert Table(spark, str(tmp_path)).read().where("status = 'loaded'").count() <= CHUNK_ROWS
