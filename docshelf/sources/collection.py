@@ -14,6 +14,7 @@ from docshelf.naming import column_name
 from docshelf.policies import CollectionSpec
 from docshelf.schemas import BODY, SOURCE, struct_of
 from docshelf.sources.folder import Folder
+from docshelf.sources.parquet import no_rows
 from docshelf.sources.table import DEFAULT_BUCKETS, DEFINITION_FILE, RESERVED_COLUMNS, Table
 
 # The fields of CollectionSpec, as they are stored with a collection.
@@ -88,20 +89,29 @@ class Database:
         return collection
 
     def open(self, name: str) -> Collection:
+        """The collection of that name, with the layout and policies that it was created with."""
         try:
             return Collection(self.spark, self._path_of(name))
         except FileNotFoundError:
             raise LookupError(f"{self.path} has no collection named {name!r}") from None
 
     def names(self) -> list[str]:
-        return sorted(row.name for row in self.describe().select("name").collect())
+        return sorted(Collection(self.spark, path).spec.name for path in self._collection_paths())
 
     def describe(self) -> DataFrame:
         """One row per collection, with the stored fields of its :class:`CollectionSpec`."""
-        any_collection = Folder(self.spark, self.path).exists("collections")
-        paths = [f"{self.path}/collections/*/{DEFINITION_FILE}"] if any_collection else []
-        reader = self.spark.read.schema(f"properties {SPEC_SCHEMA}")
-        return reader.json(paths).select("properties.*")
+        schema = f"properties {SPEC_SCHEMA}"
+        paths = [f"{path}/{DEFINITION_FILE}" for path in self._collection_paths()]
+        stored = self.spark.read.json(paths, schema) if paths else no_rows(self.spark, schema)
+        return stored.select("properties.*")
+
+    def _collection_paths(self) -> list[str]:
+        root = Folder(self.spark, self.path)
+        return [
+            f"{self.path}/{entry}"
+            for entry in root.entries("collections")
+            if root.exists(f"{entry}/{DEFINITION_FILE}")
+        ]
 
     def _path_of(self, name: str) -> str:
         readable = re.sub(r"[^a-z0-9]+", "-", name.lower())[:40]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyarrow import ArrowException
@@ -32,9 +33,13 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def entries(self, name: str) -> list[str]:
+        """What a subfolder holds, as names relative to this folder. Empty if it is absent."""
+        return [f"{name}/{entry.getPath().getName()}" for entry in self._listing(name)]
+
     def count_entries(self, name: str) -> int:
-        """How many entries a subfolder has, 0 if it is absent."""
-        return len(self._files.listStatus(self._child(name))) if self.exists(name) else 0
+        """The number of :meth:`entries`, without fetching each from the JVM."""
+        return len(self._listing(name))
 
     def make(self, name: str) -> None:
         """Create a subfolder if it is absent."""
@@ -64,5 +69,8 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(target)):
             raise OSError(f"could not move {name} to {target} in {self.path}")
 
+    def _listing(self, name: str) -> Sequence[JavaObject]:
+        return self._files.listStatus(self._child(name)) if self.exists(name) else []
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docshelf.schemas import TABLES
 from docshelf.session import prepare, work_folder
@@ -18,6 +19,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and read them back from there."""
     rows.write.parquet(path)

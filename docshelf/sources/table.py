@@ -30,6 +30,7 @@ from docshelf.operators.joins import with_keys_of
 from docshelf.schemas import struct_of
 from docshelf.session import prepare
 from docshelf.sources.folder import Folder
+from docshelf.sources.parquet import no_rows
 
 DEFINITION_FILE = "table.json"
 DEFAULT_BUCKETS = 16
@@ -264,10 +265,11 @@ class Table:
 
     def _scan(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         layout = {CLEARED: BooleanType(), SEGMENT: StringType(), BUCKET: IntegerType()}
-        reader = self.spark.read.schema(struct_of(schema, **layout))
+        schema = struct_of(schema, **layout)
         paths = [self._segment_path(segment.name) for segment in segments if segment.rows]
-        if paths:
-            reader = reader.option("basePath", f"{self.path}/data")
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths)
 
     def _write(
