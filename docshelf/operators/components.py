@@ -1,81 +1,53 @@
 """Connected components of a graph that is given as a table of links.
 
-Large graphs use the alternating large-star and small-star steps of Kiveris and others, "Connected
+The steps are the alternating large-star and small-star of Kiveris and others, "Connected
 Components in MapReduce and Beyond", SoCC 2014. Even a long chain needs only about as many
 iterations as the logarithm of its length.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshelf.operators.joins import join_lookup
 from docshelf.session import checkpoint
 
-# A graph that is counted to have no more links than this is solved without iterating.
-SMALL_GRAPH_LINKS = 500_000
 
-
-def connected_components(
-    links: DataFrame, scope: str, small_graph_links: int = SMALL_GRAPH_LINKS
-) -> DataFrame:
+def connected_components(links: DataFrame, *scope: str) -> DataFrame:
     """For each ``id`` that has a link: the smallest id connected to it, as ``group_id``.
 
-    A link (``scope``, ``id``, ``group_id``) joins two ids of one scope.
+    A link (``id``, ``group_id``) joins two ids that agree in the ``scope`` columns, if any.
     """
-    pairs = links.selectExpr(scope, "greatest(id, group_id) AS high", "least(id, group_id) AS low")
+    pairs = links.selectExpr(*scope, "greatest(id, group_id) AS high", "least(id, group_id) AS low")
     edges = checkpoint(pairs.where("high != low").distinct())
-    if edges.count() <= small_graph_links:
-        edges = checkpoint(edges.groupBy(scope).applyInArrow(_stars_of, edges.schema))
-    else:
-        while not _only_stars(edges, scope):
-            edges = checkpoint(_small_star(_large_star(edges, scope), scope))
-    roots = edges.selectExpr(scope, "low AS id", "low AS group_id").distinct()
-    return edges.selectExpr(scope, "high AS id", "low AS group_id").unionByName(roots)
+    while not _only_stars(edges, scope):
+        edges = checkpoint(_small_star(_large_star(edges, scope), scope))
+    roots = edges.selectExpr(*scope, "low AS id", "low AS group_id").distinct()
+    return edges.selectExpr(*scope, "high AS id", "low AS group_id").unionByName(roots)
 
 
-def _with_lowest(edges: DataFrame, scope: str, end: str) -> DataFrame:
+def _with_lowest(edges: DataFrame, scope: tuple[str, ...], end: str) -> DataFrame:
     """Add the smallest of the lower neighbours of one ``end`` of each edge."""
-    lowest = edges.groupBy(scope, F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return join_lookup(edges, lowest, [scope, end], "left")
+    lowest = edges.groupBy(*scope, F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_lookup(edges, lowest, [*scope, end], "left")
 
 
-def _large_star(edges: DataFrame, scope: str) -> DataFrame:
+def _large_star(edges: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     """Attach each node's higher neighbours to its lowest one."""
     known = _with_lowest(edges, scope, "low")
-    return known.selectExpr(scope, "high", "coalesce(lowest, low) AS low").distinct()
+    return known.selectExpr(*scope, "high", "coalesce(lowest, low) AS low").distinct()
 
 
-def _small_star(edges: DataFrame, scope: str) -> DataFrame:
+def _small_star(edges: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     known = _with_lowest(edges, scope, "high")
-    moved = known.selectExpr(scope, "if(low = lowest, high, low) AS high", "lowest AS low")
+    moved = known.selectExpr(*scope, "if(low = lowest, high, low) AS high", "lowest AS low")
     return moved.distinct()
 
 
-def _only_stars(edges: DataFrame, scope: str) -> bool:
+def _only_stars(edges: DataFrame, scope: tuple[str, ...]) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.selectExpr(scope, "stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy(scope, "node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
+    ends = edges.selectExpr(*scope, "stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy(*scope, "node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
     return nodes.where("unsettled").isEmpty()
-
-
-def _stars_of(edges: pa.Table) -> pa.Table:
-    """One scope's edges, each node attached straight to the smallest of its component."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (above := parent.get(node, node)) != node:
-            parent[node] = parent.get(above, above)
-            node = above
-        return node
-
-    for high, low in zip(edges["high"].to_pylist(), edges["low"].to_pylist(), strict=True):
-        smaller, larger = sorted((root(high), root(low)))
-        if smaller != larger:
-            parent[larger] = smaller
-    nodes = list(parent)
-    columns = [pa.repeat(edges[0][0], len(nodes)), nodes, [root(node) for node in nodes]]
-    return pa.table(columns, schema=edges.schema)

@@ -97,8 +97,7 @@ def smallest_connected(count, links):
     return labels
 
 
-@pytest.mark.parametrize("small_graph_links", [0, 1000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, small_graph_links):
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     nodes = random.Random(0).sample(range(100), 100)
     links = list(zip(nodes[:59], nodes[1:60])) + [(nodes[60], leaf) for leaf in nodes[61:95]]
     links += list(zip(nodes[95:], nodes[96:] + nodes[95:96]))
@@ -106,7 +105,7 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, small_graph_links):
     graph = frame(spark, "scope STRING, id STRING, group_id STRING", rows)
     expected = [("x", name(no), name(low)) for no, low in enumerate(smallest_connected(100, links))]
     expected += [("y", name(98), name(98)), ("y", name(99), name(98))]
-    assert rows_of(connected_components(graph, "scope", small_graph_links)) == expected
+    assert rows_of(connected_components(graph, "scope")) == expected
 
 
 @pytest.mark.parametrize("block_rows", [24, 1000])
