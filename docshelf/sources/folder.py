@@ -41,6 +41,10 @@ class Folder:
         """The number of :meth:`entries`, without fetching each from the JVM."""
         return len(self._listing(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def make(self, name: str) -> None:
         """Create a subfolder if it is absent."""
         self._files.mkdirs(self._child(name))
