@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from docshelf.functions.scalars import all_present
 from docshelf.session import prepare
 
+# The most keys that are broadcast, some tens of megabytes.
+BROADCAST_KEYS = 500_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -53,6 +56,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
+def broadcast_if_counted(keys: DataFrame, count: int) -> DataFrame:
+    """``keys`` marked for a broadcast join if their known ``count`` is small enough."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -7,7 +7,9 @@ matches. Pairs of rows exist only as cells of a matrix product inside one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from docshelf.operators.joins import broadcast_if_small, collect_if_small, join_
 BLOCK_ROWS = 8192
 # The most vectors that are broadcast: 25 MB.
 BROADCAST_ROWS = 4096
-# Rows that meet the broadcast ones at a time.
-SCAN_ROWS = 2048
+# Rows meet the broadcast ones this part of a block at a time, which keeps them in the CPU cache.
+SCANS_PER_BLOCK = 4
 # The most scopes whose block counts are broadcast. Only scopes larger than a block need one.
 BROADCAST_SCOPES = 100_000
 
@@ -37,11 +39,12 @@ def against_small(
     schema: StructType,
     broadcast_rows: int = BROADCAST_ROWS,
     block_rows: int = BLOCK_ROWS,
+    trim: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """Run ``kernel(small block, large block)`` so that every two rows meet exactly once.
 
     If ``small`` really is small it is broadcast and ``large`` isn't shuffled. If not, both are cut
-    into tiles.
+    into tiles. With ``trim``, a scanning task keeps one running result and emits only that.
     """
     table = collect_if_small(small, broadcast_rows)
     if table is None:
@@ -49,12 +52,43 @@ def against_small(
     shared = large.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, min(block_rows, SCAN_ROWS)):
-            yield from kernel(shared.value, pa.table(batch)).to_batches()
+        blocks = chunks(batches, max(block_rows // SCANS_PER_BLOCK, 1))
+        results = (kernel(shared.value, pa.table(block)) for block in blocks)
+        if trim is not None and (first := next(results, None)) is not None:
+            results = [reduce(lambda a, b: trim(pa.concat_tables([a, b])), results, first)]
+        for result in results:
+            yield from result.to_batches()
 
     return large.mapInArrow(scan, schema)
 
 
+def against_few_per_scope(
+    rows: DataFrame, few: DataFrame, scope: str, kernel: Kernel, schema: StructType
+) -> DataFrame:
+    """Run ``kernel(block of one scope's rows, all of that scope's few)``, which must fit a block.
+
+    ``rows`` isn't shuffled as long as the few of all scopes together can be broadcast.
+    """
+    table = collect_if_small(few, BROADCAST_ROWS)
+    if table is None:
+        return across_tiles(rows, few, [scope], kernel, schema)
+    shared = rows.sparkSession.sparkContext.broadcast(dict(_by_value(table, scope)))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, BLOCK_ROWS):
+            for value, block in _by_value(pa.table(batch), scope):
+                if value in shared.value:
+                    yield from kernel(block, shared.value[value]).to_batches()
+
+    return rows.mapInArrow(scan, schema)
+
+
+def _by_value(table: pa.Table, column: str) -> Iterator[tuple[object, pa.Table]]:
+    places = pa.table({"value": table[column], "row": np.arange(table.num_rows)})
+    for value, rows in zip(*places.group_by("value").aggregate([("row", "list")]).columns):
+        yield value.as_py(), table.take(rows.values)
+
+
 def across_tiles(
     left: DataFrame,
     right: DataFrame,

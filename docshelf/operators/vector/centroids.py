@@ -1,10 +1,10 @@
-"""Nearest centroids and k-means for the points that one task holds."""
+"""Nearest centroids of the points that one task holds, and well spread ones to start from."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from docshelf.functions.matrices import CHUNK_ROWS, lengths
+from docshelf.functions.matrices import lengths
 
 
 class Centroids:
@@ -58,18 +58,3 @@ def closeness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     products = points @ centroids.T
     products -= np.einsum("ij,ij->i", centroids, centroids) / 2
     return products
-
-
-def k_means(points: np.ndarray, centroids: np.ndarray, iterations: int) -> np.ndarray:
-    """Move each centroid to the mean of its points, ``iterations`` times, in single precision."""
-    points, centroids = points.astype(np.float32, copy=False), centroids.astype(np.float32)
-    for _ in range(iterations):
-        sums, counts = np.zeros_like(centroids), np.zeros(len(centroids), np.intp)
-        for part in np.split(points, range(CHUNK_ROWS, len(points), CHUNK_ROWS)):
-            labels = closeness(part, centroids).argmax(axis=1)
-            membership = np.zeros((len(centroids), len(part)), np.float32)
-            membership[labels, np.arange(len(part))] = 1
-            sums += membership @ part
-            counts += np.bincount(labels, minlength=len(centroids))
-        centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-    return centroids

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from docshelf.functions.matrices import chunks, float_rows, lengths, to_lists, unit_rows
-from docshelf.operators.vector.centroids import Centroids, k_means, spread_out
-from docshelf.operators.vector.sums import group_means, group_totals, seed_sample, sum_over_rows
+from docshelf.functions.matrices import chunks, lengths, to_lists, unit_rows
+from docshelf.operators.vector.centroids import Centroids, spread_out
+from docshelf.operators.vector.sums import group_means, group_totals, starting_points, sum_over_rows
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
 
-SEED_VECTORS = 8192
-SEED_ITERATIONS = 20
+# The first centres are picked among this many vectors. Every pass after that sees all of them.
+SEED_VECTORS = 512
 MAX_PASSES = 100
 # Below this squared distance a vector lies on a centre, up to the precision of the sums.
 SAME_PLACE = 1e-10
@@ -67,9 +67,10 @@ def cluster(
     Each pass scans all vectors and shuffles only their sums. Passes end when at most
     ``unsettled_share`` of the documents have another centre nearer than their own.
     """
-    centres, anchors = _seeded(documents, count, seed, dimensions, seed_vectors), None
-    if not len(centres):
-        return Clustering(centres, centres)
+    points = starting_points(documents, seed_vectors, seed, dimensions)
+    if not len(points):
+        return Clustering(points, points)
+    centres, anchors = spread_out(points, count, np.random.default_rng(seed)), None
     for _ in range(MAX_PASSES):
         while len(centres) < count and (outlier := _farthest(documents, centres)) is not None:
             centres, anchors = np.vstack([centres, outlier]), None
@@ -81,17 +82,6 @@ def cluster(
     raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
-def _seeded(documents: DataFrame, count: int, seed: int, dimensions: int, size: int) -> np.ndarray:
-    def place(sample: pa.Table) -> pa.Table:
-        _, points = unit_rows(sample.sort_by("draw")["vectors"], dimensions)
-        start = spread_out(points, count, np.random.default_rng(seed))
-        return pa.table({"centre": to_lists(k_means(points, start, SEED_ITERATIONS).astype(float))})
-
-    sample = seed_sample(documents, size, seed, dimensions)
-    placed = sample.groupBy().applyInArrow(place, "centre ARRAY<DOUBLE>").toArrow()
-    return float_rows(placed["centre"], dimensions)[1]
-
-
 def _measure(
     documents: DataFrame, centres: np.ndarray, anchors: np.ndarray | None
 ) -> tuple[np.ndarray, int]:

@@ -7,10 +7,10 @@ ones, so old and new products can be searched together.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,33 @@ from docshelf.operators.vector.sums import FIXED_POINT, fixed_point, sum_over_ro
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import VECTOR, struct_of
 
-# Turns whole texts into a matrix with one row for each. It runs on the executors.
-Embedder = Callable[[Sequence[str]], np.ndarray]
-
 WORD_FEATURES = 1024
-_WORD = re.compile(r"\w+")
+
+
+class Embedder(Protocol):
+    """A model. Its ``name`` is stored with every vector that it makes."""
+
+    name: str
+
+    def prepared(self, text: Column) -> Column:
+        """What the model takes in, computed by Spark."""
+
+    def vectors(self, inputs: pa.Array) -> np.ndarray:
+        """A matrix with one row for each input. This runs on the executors."""
+
+
+@dataclass(frozen=True)
+class TextEmbedder:
+    """Any function from whole texts to their vectors."""
+
+    name: str
+    function: Callable[[Sequence[str]], np.ndarray]
+
+    def prepared(self, text: Column) -> Column:
+        return text
+
+    def vectors(self, inputs: pa.Array) -> np.ndarray:
+        return self.function(inputs.to_pylist())
 
 
 def product_text() -> Column:
@@ -34,22 +56,23 @@ def product_text() -> Column:
 
 
 def embed(products: DataFrame, embedder: Embedder, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Add ``vectors`` of length 1. The job fails if the model returns an invalid vector."""
+    """Add ``vectors`` of length 1, and ``embedded_by``. An invalid vector fails the job."""
 
     def embed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            matrix = np.asarray(embedder(batch["_text"].to_pylist()), np.float64)
+            matrix = np.asarray(embedder.vectors(batch["_input"]), np.float64)
             if matrix.shape != (batch.num_rows, dimensions):
                 raise ValueError(f"expected {dimensions} values per text, got shape {matrix.shape}")
             length = lengths(matrix)[:, None]
             if not (np.isfinite(length) & (length > 0)).all():
                 raise ValueError("the model returned a vector that is zero or not finite")
             vectors = to_lists((matrix / length).astype(np.float32))
-            yield batch.drop_columns(["_text"]).append_column("vectors", vectors)
+            yield batch.drop_columns(["_input"]).append_column("vectors", vectors)
 
     products = products.drop("vectors")
     schema = struct_of(products.schema, vectors=VECTOR)
-    return products.withColumn("_text", product_text()).mapInArrow(embed_batches, schema)
+    inputs = products.withColumn("_input", embedder.prepared(product_text()))
+    return inputs.mapInArrow(embed_batches, schema).withColumn("embedded_by", F.lit(embedder.name))
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,27 +96,39 @@ class LinearEmbedder:
 
         def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
             rows, vectors = unit_rows(batch["vectors"], dimensions)
-            words = _word_matrix(batch["text"].take(rows).to_pylist(), features)
+            words = _word_matrix(batch["words"].take(rows), features)
             return np.hstack([words.T @ words, words.T @ fixed_point(vectors)]).astype(np.int64)
 
-        examples = documents.select(product_text().alias("text"), "vectors")
+        examples = documents.select(_word_hashes(product_text()).alias("words"), "vectors")
         total = sum_over_rows(examples, normal_equations, (features, features + dimensions))
-        gram = total[:, :features] + penalty * np.eye(features)
-        weights = np.linalg.solve(gram, total[:, features:] / FIXED_POINT)
+        # Not np.linalg.solve: its threaded form can hang in a process that has forked.
+        scales, axes = np.linalg.eigh(total[:, :features] + penalty * np.eye(features))
+        weights = (axes / scales) @ (axes.T @ (total[:, features:] / FIXED_POINT))
         # A faint random direction per word keeps vectors valid where nothing could be learned.
         weights += np.random.default_rng(0).uniform(-1e-6, 1e-6, weights.shape)
         return cls(weights.astype(np.float32))
 
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        return _word_matrix(texts, len(self.weights)) @ self.weights
+    @property
+    def name(self) -> str:
+        return f"linear-stand-in-{sha256(self.weights.tobytes()).hexdigest()[:12]}"
+
+    def prepared(self, text: Column) -> Column:
+        return _word_hashes(text)
+
+    def vectors(self, inputs: pa.Array) -> np.ndarray:
+        return _word_matrix(inputs, len(self.weights)) @ self.weights
+
+
+def _word_hashes(text: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
+    return F.transform(words, lambda word: F.crc32(word.cast("binary")))
 
 
-def _word_matrix(texts: Sequence[str], features: int) -> np.ndarray:
+def _word_matrix(hashes: pa.Array, features: int) -> np.ndarray:
     """Column 0 is always set. Each word sets two others, so that few words look alike."""
-    matrix = np.zeros((len(texts), features), np.float32)
+    matrix = np.zeros((len(hashes), features), np.float32)
     matrix[:, 0] = 1
-    for row, text in zip(matrix, texts, strict=True):
-        words = set(_WORD.findall(text.casefold()))
-        halves = np.array([zlib.crc32(word.encode()) for word in words], np.uint32).view(np.uint16)
-        row[1 + halves % (features - 1)] = 1
+    rows = np.repeat(np.arange(len(hashes)), hashes.value_lengths().to_numpy())
+    for half in np.divmod(hashes.flatten().to_numpy(), 2**16):
+        matrix[rows, 1 + half % (features - 1)] = 1
     return matrix

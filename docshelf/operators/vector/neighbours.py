@@ -5,8 +5,8 @@ A document is a *member* of one cell and *probes* every cell that is nearly as c
 near enough is measured at each split, so that it loses only a set share of true neighbours. Then
 each document is compared exactly with the members of the cells that it probes.
 
-Each cell is split by its own task and its centroids reach its rows through a shuffle, so the
-number of cells is not limited by any one machine.
+Centres are fitted by sums over all members. Where there are too many to broadcast they reach their
+rows through a shuffle, so the number of cells is not limited by any one machine.
 """
 
 from __future__ import annotations
@@ -17,42 +17,41 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import DoubleType
 
 from docshelf.functions import matrices as M
 from docshelf.functions.scalars import uniform_draw
 from docshelf.operators.joins import broadcast_if_small, join_lookup, union_all
 from docshelf.operators.ranking import top_per_group
-from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_SCOPES, across_tiles
-from docshelf.operators.vector.centroids import closeness, k_means
+from docshelf.operators.vector import cells
+from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_SCOPES
+from docshelf.operators.vector.centroids import closeness
 from docshelf.operators.vector.search import Search
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
+from docshelf.session import checkpoint
 from docshelf.sources.parquet import stage
 
-MAX_CHILDREN = 256
-# Members from which a split is learned, and how many of them are held back to measure it.
-SPLIT_SAMPLE = 8192
-HELD_BACK = 512
-SPLIT_ITERATIONS = 6
-# A lead over the next centroid that single precision doesn't overturn.
-CLEAR_LEAD = 1e-5
+SPLIT_PASSES = 2
+# A split's loss is measured on this many members, against about so many others.
+TESTED_MEMBERS = 1024
+MEASURED_MEMBERS = 8192
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds about ``recall`` of each document's true ``limit`` nearest neighbours.
 
-    A cell with more than ``crowded_above`` members is split into cells of about ``cell_rows``.
+    The collection is split into cells of about ``cell_rows``, and so again is any cell that comes
+    out with more than ``crowded_above`` members.
     """
 
     limit: int = 5
-    recall: float = 0.86
+    recall: float = 0.9
     crowded_above: int = BLOCK_ROWS
-    cell_rows: int = 2048
+    cell_rows: int = 1024
     dimensions: int = DIMENSIONS
     seed: int = 0
 
@@ -79,10 +78,10 @@ class NeighbourSearch:
         """One row per document and cell that it probes."""
         rows, settled = self._in_one_cell(documents), []
         # Enough levels for even splits, and two to spare. What is still crowded then is tiled.
-        levels = math.ceil(math.log(max(documents.count() / self.cell_rows, 1), MAX_CHILDREN)) + 2
-        for level in range(1, levels + 1):
+        wanted_cells = max(documents.count() / self.cell_rows, 1)
+        for level in range(1, math.ceil(math.log(wanted_cells, cells.MAX_CHILDREN)) + 3):
             sizes = rows.where("member").groupBy("cell").agg(F.count("*").alias("members"))
-            crowded = sizes.where(F.col("members") > self.crowded_above)
+            crowded = sizes.where(f"cell = '' OR members > {self.crowded_above:d}")
             crowded = broadcast_if_small(crowded, BROADCAST_SCOPES)
             if crowded.isEmpty():
                 break
@@ -119,75 +118,58 @@ class NeighbourSearch:
 
     def _split(self, rows: DataFrame, loss: float) -> DataFrame:
         """Move the rows of crowded cells into child cells, losing ``loss`` of the neighbours."""
-        draw = uniform_draw(F.lit(self.seed), "cell", *IDENTITY)
-        sampled = F.col("member") & (draw <= SPLIT_SAMPLE / F.col("members"))
-        children = stage(
-            rows.where(sampled)
-            .select("cell", "members", draw.alias("draw"), "vectors")
+        members = rows.where("member").select("cell", *IDENTITY, "vectors")
+        centres = cells.draw_centres(members, "cell", self.cell_rows, self.seed)
+        for _ in range(SPLIT_PASSES):
+            centres = cells.moved_to_means(members, centres, "cell", self.dimensions)
+        drawn = rows.withColumn("draw", uniform_draw("cell", *IDENTITY, F.lit(self.seed)))
+        sample = drawn.where(f"member AND draw <= {MEASURED_MEMBERS} / members")
+        measured = (
+            union_all([centres, sample.select("cell", "members", "draw", "vectors")])
             .groupBy("cell")
             .applyInArrow(
-                lambda sample: self._learn_split(sample, loss),
-                "cell STRING, child INT, margin DOUBLE, vectors BINARY",
+                lambda both: self._with_margin(both, loss),
+                struct_of(centres.schema, margin=DoubleType()),
             )
         )
-        rows = rows.drop("members")
-        schema = struct_of(rows.schema, home=IntegerType(), probed=ArrayType(IntegerType()))
-        routed = stage(across_tiles(rows, children, ["cell"], self._route, schema))
-        return routed.withColumn("child", F.explode("probed")).selectExpr(
-            *IDENTITY,
-            "concat(cell, '/', child) AS cell",
-            "member AND child = home AS member",
-            "vectors",
-        )
-
-    def _learn_split(self, sample: pa.Table, loss: float) -> pa.Table:
-        """A cell's child centroids, and how much farther than its nearest a document must probe."""
-        _, points = M.float_rows(sample.sort_by("draw")["vectors"], self.dimensions)
-        members, held = sample["members"][0].as_py(), min(HELD_BACK, max(len(points) // 4, 1))
-        children = min(math.ceil(members / self.cell_rows), MAX_CHILDREN)
-        centroids = k_means(points[held:], points[held:][:children], SPLIT_ITERATIONS)
-        centroids = self._well_filled(centroids, points)
-        # A point that shaped a centroid lies unusually close to it. Points of both kinds are
-        # tested, and weighted by how many of the members are of that kind.
-        needed = self._margins_needed(points, 2 * held, centroids, members)
-        shaping = len(points) - held
-        weights = np.repeat([members - shaping, shaping], needed.size // 2)
-        margin = np.quantile(needed.ravel(), 1 - loss, weights=weights, method="inverted_cdf")
-        return pa.table(
-            {
-                "cell": pa.repeat(sample["cell"][0], len(centroids)),
-                "child": np.arange(len(centroids), dtype=np.int32),
-                "margin": np.full(len(centroids), margin, np.float64),
-                "vectors": M.to_binary(centroids),
-            }
+        placed = cells.routed(rows, checkpoint(measured), "cell", self.dimensions, _within_margin)
+        return stage(
+            placed.selectExpr(
+                *IDENTITY,
+                "concat(cell, '/', child) AS cell",
+                "member AND child = home AS member",
+                "vectors",
+            )
         )
 
-    def _margins_needed(
-        self, points: np.ndarray, tested: int, centroids: np.ndarray, members: int
-    ) -> np.ndarray:
-        """For the first ``tested`` points: the margin that would reach each of their neighbours."""
-        similarity = points[:tested] @ points.T
+    def _with_margin(self, both: pa.Table, loss: float) -> pa.Table:
+        """A cell's centres, with how much farther than its nearest one a document must probe."""
+        sample = both.filter(both["child"].is_null()).sort_by("draw")
+        centres = both.filter(both["child"].is_valid()).select(["cell", "child", "vectors"])
+        _, points = M.float_rows(sample["vectors"], self.dimensions)
+        centres = centres.sort_by("child")
+        scores = closeness(points, cells.centre_matrix(centres, self.dimensions))
+        kept = self._well_filled(scores)
+        needed = self._margins_needed(points, scores[:, kept], sample["members"][0].as_py())
+        margin = np.quantile(needed, 1 - loss, method="higher")
+        return centres.take(kept).append_column("margin", pa.array(np.full(len(kept), margin)))
+
+    def _margins_needed(self, points: np.ndarray, scores: np.ndarray, members: int) -> np.ndarray:
+        """For the tested points: the margin that would reach each of their neighbours."""
+        similarity, tested = points[:TESTED_MEMBERS] @ points.T, scores[:TESTED_MEMBERS]
         np.fill_diagonal(similarity, -np.inf)
         # The sample holds only its share of a document's true neighbours.
         wanted = min(math.ceil(self.limit * len(points) / members), len(points) - 1)
         neighbours = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:]
-        scores = closeness(points, centroids)
-        to_their_cells = np.take_along_axis(scores[:tested], scores.argmax(axis=1)[neighbours], 1)
-        return scores[:tested].max(axis=1, keepdims=True) - to_their_cells
-
-    def _well_filled(self, centroids: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """The centroids that are sure to get enough members to give each its full list."""
-        scores = closeness(members, centroids)
-        decided = (scores >= scores.max(axis=1, keepdims=True) - CLEAR_LEAD).sum(axis=1) == 1
-        filled = np.bincount(scores[decided].argmax(axis=1), minlength=len(centroids)) > self.limit
-        return centroids[filled] if filled.any() else centroids[:1]
-
-    def _route(self, rows: pa.Table, children: pa.Table) -> pa.Table:
-        _, centroids = M.float_rows(children.sort_by("child")["vectors"], self.dimensions)
-        scores = closeness(M.float_rows(rows["vectors"], self.dimensions)[1], centroids)
-        margin = pc.max(children["margin"]).as_py()
-        probed = scores >= scores.max(axis=1, keepdims=True) - margin
-        offsets = np.concatenate([[0], probed.sum(axis=1).cumsum()]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, np.nonzero(probed)[1].astype(np.int32))
-        home = pa.array(scores.argmax(axis=1), pa.int32())
-        return rows.append_column("home", home).append_column("probed", lists)
+        to_their_cells = np.take_along_axis(tested, scores.argmax(axis=1)[neighbours], 1)
+        return tested.max(axis=1, keepdims=True) - to_their_cells
+
+    def _well_filled(self, scores: np.ndarray) -> np.ndarray:
+        """The centres that are sure to get enough members to give each its full list."""
+        decided = (scores >= scores.max(axis=1, keepdims=True) - cells.SLACK).sum(axis=1) == 1
+        filled = np.bincount(scores[decided].argmax(axis=1), minlength=scores.shape[1]) > self.limit
+        return np.flatnonzero(filled) if filled.any() else np.zeros(1, int)
+
+
+def _within_margin(scores: np.ndarray, _matrix: np.ndarray, centres: pa.Table) -> np.ndarray:
+    return scores >= scores.max(axis=1, keepdims=True) - centres["margin"][0].as_py()

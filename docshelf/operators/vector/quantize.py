@@ -7,38 +7,35 @@ by the one-byte number of its nearest centroid.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType
 
 from docshelf.functions import matrices as M
-from docshelf.functions.scalars import hash_bucket
 from docshelf.functions.vectors import is_valid_vector
-from docshelf.operators.joins import broadcast_if_small, collect_if_small
-from docshelf.operators.vector.centroids import Centroids, k_means
+from docshelf.operators.joins import BROADCAST_KEYS, broadcast_if_small, collect_if_small
+from docshelf.operators.ranking import top_per_group
+from docshelf.operators.vector.blocks import against_small
+from docshelf.operators.vector.centroids import Centroids
+from docshelf.operators.vector.scoring import best_hits
 from docshelf.operators.vector.search import Search
-from docshelf.operators.vector.sums import group_means, group_totals, seed_sample, sum_over_rows
+from docshelf.operators.vector.sums import group_means, group_totals, starting_points, sum_over_rows
 from docshelf.policies import CODE_BYTES, DIMENSIONS
-from docshelf.schemas import IDENTITY, struct_of
-from docshelf.session import checkpoint
+from docshelf.schemas import IDENTITY, VECTOR, struct_of
 
 CODES_PER_BYTE = 256
-# Vectors on which the centroids are first placed, before passes over all vectors refine them.
-SEED_VECTORS = 8192
-SEED_ITERATIONS = 6
-# Up to this many documents, the shortest shortlist is long enough.
-SMALL_COLLECTION = 1500
-# A shortlist is long enough if this share of the final hits was in its front half.
-ENOUGH_IN_FRONT = 0.93
-# The most shortlisted identities that are broadcast to pick their vectors out of a scan.
-BROADCAST_IDENTITIES = 500_000
+CODEBOOK_FIELDS = struct_of(subspace=IntegerType(), code=IntegerType(), centroid=VECTOR)
+TRAINING_PASSES = 3
+# Documents per query whose full vectors are compared. See :func:`shortlist_recall` to choose it.
+SHORTLIST = 400
+# Queries whose lookup tables are held at a time: 12 MB for codes of 96 bytes.
+TABLE_QUERIES = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,9 +95,13 @@ class Codebook:
         pairs = zip(self._subspaces, _slices(unit_vectors, self.code_bytes), strict=True)
         return np.stack([space.nearest(part) for space, part in pairs], axis=1).astype(np.uint8)
 
-    def vectors_of(self, codes: np.ndarray) -> np.ndarray:
-        joined = self.centroids[np.arange(self.code_bytes), codes]
-        return joined.reshape(len(codes), self.dimensions).astype(np.float64)
+    def scores(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The dot product of each code's centroids (rows) with each query (columns)."""
+        tables = self.centroids @ _slices(queries, self.code_bytes).swapaxes(1, 2)
+        total = np.zeros((len(codes), len(queries)))
+        for table, numbers in zip(tables, codes.T, strict=True):
+            total += table[numbers]
+        return total
 
 
 def _slices(matrix: np.ndarray, code_bytes: int) -> np.ndarray:
@@ -115,48 +116,20 @@ def train_codebook(
     dimensions: int = DIMENSIONS,
     code_bytes: int = CODE_BYTES,
     seed: int = 0,
-    passes: int = 1,
-    seed_vectors: int = SEED_VECTORS,
+    passes: int = TRAINING_PASSES,
 ) -> Codebook:
     """Learn 256 centroids per subspace by k-means. Without a valid vector the codebook is empty.
 
-    All subspaces are seeded in one job, each by its own task. If the collection is larger than the
-    seed, each of the ``passes`` then scans it and moves every centroid to the mean of its slices.
+    The centroids start as the slices of vectors drawn at random. Each of the ``passes`` scans all
+    vectors and moves every centroid to the mean of its slices; only the sums are shuffled.
     """
-    width = _slices(np.empty((0, dimensions)), code_bytes).shape[2]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in M.chunks(batches):
-            _, vectors = M.unit_rows(batch["vectors"], dimensions)
-            slices = _slices(vectors.astype(np.float32), code_bytes).reshape(code_bytes, -1)
-            subspaces = np.arange(code_bytes, dtype=np.int32)
-            yield pa.record_batch({"subspace": subspaces, "slices": M.to_binary(slices)})
-
-    def place(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-        subspace = key[0].as_py()
-        # Sorted, so that the outcome doesn't depend on the order in which the parts arrived.
-        slices = np.sort(M.from_binary(parts["slices"], f"V{4 * width}", 1).ravel())
-        distinct = np.random.default_rng([seed, subspace]).permutation(np.unique(slices))
-        points, start = (part.view(np.float32).reshape(-1, width) for part in (slices, distinct))
-        centroids = k_means(points, start[:CODES_PER_BYTE], SEED_ITERATIONS)
-        return pa.table(
-            {
-                "subspace": np.full(CODES_PER_BYTE, subspace, np.int32),
-                "code": np.arange(CODES_PER_BYTE, dtype=np.int32),
-                "centroid": M.to_lists(np.resize(centroids, (CODES_PER_BYTE, width))),
-            }
-        )
-
-    seeded = (
-        seed_sample(documents, seed_vectors, seed, dimensions)
-        .mapInArrow(cut, "subspace INT, slices BINARY")
-        .groupBy("subspace")
-        .applyInArrow(place, "subspace INT, code INT, centroid ARRAY<FLOAT>")
-    )
-    codebook = Codebook.from_table(seeded, dimensions, code_bytes)
-    if codebook.centroids.size and documents.count() > seed_vectors:
-        for _ in range(passes):
-            codebook = _refined(codebook, documents)
+    points = starting_points(documents, 2 * CODES_PER_BYTE, seed, dimensions).astype(np.float32)
+    if not len(points):
+        return Codebook(_slices(points, code_bytes))
+    distinct = list({point.tobytes(): point for point in points}.values())
+    codebook = Codebook(_slices(np.resize(distinct, (CODES_PER_BYTE, dimensions)), code_bytes))
+    for _ in range(passes):
+        codebook = _refined(codebook, documents)
     return codebook
 
 
@@ -188,22 +161,38 @@ def encode(documents: DataFrame, codebook: Codebook) -> DataFrame:
     return documents.mapInArrow(encode_batches, schema)
 
 
-def search_codes(
-    queries: DataFrame, codes: DataFrame, codebook: Codebook, limit: int, shards: int = 1
-) -> DataFrame:
+def search_codes(queries: DataFrame, codes: DataFrame, codebook: Codebook, limit: int) -> DataFrame:
     """Rank documents by the dot product of each query with their centroids, reading only codes.
 
-    With ``shards``, the documents are dealt into so many groups, and each has its own ranking.
+    A query's products with all centroids form a table, so a code costs one lookup per byte. Each
+    task keeps one running shortlist, and emits at most ``limit`` rows per query.
     """
-
-    def decode(column: M.ArrowColumn, _dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-        numbers = M.from_binary(column, np.uint8, codebook.code_bytes)
-        return np.arange(len(numbers)), codebook.vectors_of(numbers)
-
-    shard = hash_bucket(shards, *IDENTITY).alias("shard")
-    coded = codes.where("code IS NOT NULL").select(*IDENTITY, shard, F.col("code").alias("vectors"))
-    search = Search(limit, dimensions=codebook.dimensions, decode_documents=decode)
-    return search.run(queries, coded, ["query_id", "shard"]).drop("shard")
+    ties = _tie_order(codes)
+    best = partial(best_hits, query_key=["query_id"], ties=ties, limit=limit)
+
+    def shortlisted(asking: pa.Table, block: pa.Table) -> pa.Table:
+        numbers = M.from_binary(block["code"], np.uint8, codebook.code_bytes)
+        valid, vectors = M.unit_rows(asking["vectors"], codebook.dimensions)
+        found = []
+        for start in range(0, max(len(valid), 1), TABLE_QUERIES):
+            scores = M.six_decimals(codebook.scores(vectors[start:][:TABLE_QUERIES], numbers))
+            last = max(len(numbers) - limit, 0)
+            rows, columns = np.nonzero(scores >= np.partition(scores, last, axis=0)[last])
+            query_ids = asking["query_id"].take(valid[start + columns])
+            values = [query_ids, *block.select(ties).take(rows).columns, scores[rows, columns]]
+            found.append(best(pa.table(values, ["query_id", *ties, "similarity"])))
+        return pa.concat_tables(found)
+
+    shaped = queries.where(F.array_size("vectors") == codebook.dimensions)
+    sides = queries.select("query_id").schema, codes.select(*ties).schema
+    schema, coded = struct_of(*sides, similarity=DoubleType()), codes.where("code IS NOT NULL")
+    hits = against_small(shaped, coded, shortlisted, schema, trim=best)
+    return top_per_group(hits, ["query_id"], [F.desc("similarity"), *ties], limit, "hit_rank")
+
+
+def _tie_order(codes: DataFrame) -> list[str]:
+    """The columns that identify a document, with its id first."""
+    return sorted(codes.drop("code").columns, key=lambda name: name != "id")
 
 
 def search_with_reranking(
@@ -212,27 +201,16 @@ def search_with_reranking(
     documents: DataFrame,
     codebook: Codebook,
     limit: int = 10,
-    shortlist_factor: int = 10,
+    shortlist: int = SHORTLIST,
 ) -> DataFrame:
-    """Shortlist documents by their stored codes, then rank those by their full vectors.
-
-    The more documents there are, the more of them overtake a true hit through quantization error.
-    A query's shortlist therefore starts at ``shortlist_factor`` times the limit and grows with the
-    square root of the collection. If many hits then come from its back half, more are likely to
-    lie beyond it, and the search is repeated with a longer one.
+    """Pick each query's ``shortlist`` from the stored codes, then rank those by their full vectors.
 
     Shortlists are pooled, so a vector is fetched once however many queries want it.
     """
-    shards = math.ceil(math.sqrt(max(codes.count(), 1) / SMALL_COLLECTION))
-    exact, depth = Search(limit, dimensions=codebook.dimensions), shortlist_factor * limit
-    while True:
-        shortlisted = checkpoint(search_codes(queries, codes, codebook, depth, shards))
-        pool = broadcast_if_small(shortlisted.select(*IDENTITY), BROADCAST_IDENTITIES)
-        hits = checkpoint(exact.run(queries, documents.join(pool, list(IDENTITY), "left_semi")))
-        in_front = shortlist_recall(hits, shortlisted, [depth // 2]).agg(F.avg("recall")).first()[0]
-        if in_front is None or in_front >= ENOUGH_IN_FRONT:
-            return hits
-        depth *= 3
+    key = _tie_order(codes)
+    picked = search_codes(queries, codes, codebook, max(shortlist, limit)).select(*key)
+    fetched = documents.join(broadcast_if_small(picked, BROADCAST_KEYS), key, "left_semi")
+    return Search(limit, ties=key, dimensions=codebook.dimensions).run(queries, fetched)
 
 
 def shortlist_recall(exact: DataFrame, approximate: DataFrame, sizes: Sequence[int]) -> DataFrame:

@@ -88,6 +88,17 @@ class BlockScorer:
         return kept[scores[kept] >= self.min_similarity]
 
 
+def best_hits(
+    hits: pa.Table, query_key: Sequence[str], ties: Sequence[str], limit: int
+) -> pa.Table:
+    """Each query's first ``limit`` hits, by falling similarity and then by ``ties``."""
+    order = [("similarity", "descending"), *((name, "ascending") for name in ties)]
+    ranked = hits.sort_by(order)
+    places = ranked.select(query_key).append_column("_place", pa.array(np.arange(hits.num_rows)))
+    per_query = places.group_by(query_key, use_threads=False).aggregate([("_place", "list")])
+    return ranked.take(pc.list_flatten(pc.list_slice(per_query["_place_list"], 0, limit)))
+
+
 def _dot_products(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:

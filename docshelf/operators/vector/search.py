@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from docshelf.functions.matrices import Decoder, unit_rows
 from docshelf.functions.vectors import is_valid_vector
 from docshelf.operators.ranking import top_per_group
 from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_ROWS, across_tiles, against_small
-from docshelf.operators.vector.scoring import BlockScorer, Filter
+from docshelf.operators.vector.cells import draw_centres, routed, within_reach
+from docshelf.operators.vector.scoring import BlockScorer, Filter, best_hits
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
+from docshelf.session import checkpoint, together
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ class Search:
         schema, sizes = _hit_schema(queries, documents), (self.broadcast_rows, self.block_rows)
         # With every vector of one size, a count of rows bounds the bytes that are broadcast.
         shaped = queries.where(F.array_size("vectors") == self.dimensions)
-        hits = against_small(shaped, documents, self._scorer(), schema, *sizes)
+        best = partial(best_hits, query_key=list(query_key), ties=self.ties, limit=self.limit)
+        hits = against_small(shaped, documents, self._scorer(), schema, *sizes, self.limit and best)
         return self._ranked(hits, query_key)
 
     def run_on_few(
@@ -94,14 +98,30 @@ class Search:
         return top_per_group(hits, query_key, order, self.limit, "hit_rank")
 
 
-def substitutes(wanted: DataFrame, available: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """For each wanted document, the most similar available one of its category, or nulls."""
-    wanted = wanted.select(*IDENTITY, "vectors")
-    available = available.selectExpr("category_name", "id AS substitute_id", "vectors")
-    search = Search(1, ties=["substitute_id"], dimensions=dimensions)
-    best = search.run_within(["category_name"], wanted, available, IDENTITY)
-    valid = wanted.where(is_valid_vector(dimensions=dimensions))
-    return valid.join(best, list(IDENTITY), "left").select(*IDENTITY, "substitute_id", "similarity")
+def substitutes(
+    wanted: DataFrame,
+    available: DataFrame,
+    dimensions: int = DIMENSIONS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """For each wanted document, the most similar available one of its category, or nulls.
+
+    The cells' centres are available documents, so the answer is at least as near as the nearest of
+    them. A wanted document is sent only to the cells that can hold one that near.
+    """
+    category, valid = "category_name", is_valid_vector(dimensions=dimensions)
+    wanted = wanted.where(valid).select(*IDENTITY, "vectors")
+    available = available.where(valid).selectExpr(category, "id AS substitute_id", "vectors")
+    centres = draw_centres(available, category, block_rows)
+    asking, members = together(
+        wanted.sparkSession,
+        lambda: checkpoint(routed(wanted, centres, category, dimensions, within_reach())),
+        lambda: checkpoint(routed(available, centres, category, dimensions)),
+    )
+    search = Search(1, ties=["substitute_id"], dimensions=dimensions, block_rows=block_rows)
+    best = search.run_within([category, "child"], asking, members.drop("home"), IDENTITY)
+    answered = wanted.join(best, list(IDENTITY), "left")
+    return answered.select(*IDENTITY, "substitute_id", "similarity")
 
 
 def _hit_schema(queries: DataFrame, documents: DataFrame, scope: Sequence[str] = ()) -> StructType:

@@ -1,4 +1,4 @@
-"""Adding up matrices over all rows of a table, and drawing the sample that seeds a model.
+"""Adding up matrices over all rows of a table, and drawing the points that a model starts from.
 
 Sums are kept in fixed point. Whole numbers add up to the same total in any order, so a model
 doesn't depend on how the rows were partitioned or on which tasks were retried.
@@ -14,11 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshelf.functions.matrices import chunks, to_lists
+from docshelf.functions.matrices import chunks, to_lists, unit_rows
 from docshelf.functions.scalars import uniform_draw
 from docshelf.functions.vectors import is_valid_vector
-from docshelf.schemas import IDENTITY
-from docshelf.session import checkpoint
 
 # An entry of a unit vector becomes a multiple of 1 / FIXED_POINT. 2 ** 39 of them fit 64 bits.
 FIXED_POINT = 2**24
@@ -81,19 +79,17 @@ def sum_over_rows(
     return numbers[: math.prod(shape)].reshape(shape)
 
 
-def seed_sample(documents: DataFrame, size: int, seed: int, dimensions: int) -> DataFrame:
-    """About ``size`` valid vectors, or all if there are fewer, with a ``draw`` to order them by.
+def starting_points(documents: DataFrame, count: int, seed: int, dimensions: int) -> np.ndarray:
+    """The ``count`` valid vectors, scaled to length 1, that come first in a random order.
 
-    Rows are cheap to count and valid vectors are not, so the share to draw is corrected only if
-    the sample turns out small.
+    Only a share of the rows takes part in the sort. It is widened if too few of them are valid.
     """
-    drawn = documents.select(uniform_draw(F.lit(seed), *IDENTITY).alias("draw"), "vectors")
-    valid = is_valid_vector(dimensions=dimensions)
-    share = size / max(documents.count(), 1)
-    while share < 1:
-        sample = checkpoint(drawn.where((F.col("draw") <= share) & valid).hint("rebalance", "draw"))
-        found = sample.count()
-        if found >= size / 2:
-            return sample
-        share *= size / max(found, 1)
-    return drawn.where(valid)
+    labels = [name for name in documents.columns if name != "vectors"]
+    drawn = documents.select(uniform_draw(F.lit(seed), *labels).alias("draw"), "vectors")
+    share = 2 * count / max(documents.count(), 1)
+    while True:
+        likely = drawn.where((F.col("draw") <= share) & is_valid_vector(dimensions=dimensions))
+        found = likely.orderBy("draw").limit(count).toArrow()
+        if found.num_rows == count or share >= 1:
+            return unit_rows(found["vectors"], dimensions)[1]
+        share *= 2 * count / max(found.num_rows, 1)

@@ -1,9 +1,9 @@
 """Grouping the documents of a category that are joined by chains of very similar embeddings.
 
-The result is exact. A category that fits one block is settled by one task. A crowded one is
-narrowed down first: equal vectors are collapsed, and the rest are compared through short
-*sketches* whose dot product is never below the true cosine. Groups of sketches therefore contain
-the true groups, and full vectors are compared only inside them.
+The result is exact. Equal vectors are collapsed, and the rest are compared through short *sketches*
+whose dot product is never below the true cosine. A sketch meets only the cells of its category that
+lie within reach. Groups of sketches contain the true groups, and full vectors are compared only
+inside them.
 
 A task never emits the links that it finds, only one link per document to its smallest partner.
 """
@@ -19,22 +19,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from docshelf.functions import matrices as M
 from docshelf.functions.scalars import hash_bucket
 from docshelf.operators.components import connected_components
 from docshelf.operators.joins import broadcast_if_small, join_lookup
 from docshelf.operators.ranking import first_per_group
-from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_SCOPES, within_tiles
-from docshelf.operators.vector.sums import seed_sample
+from docshelf.operators.vector.blocks import (
+    BLOCK_ROWS,
+    BROADCAST_SCOPES,
+    across_tiles,
+    within_tiles,
+)
+from docshelf.operators.vector.cells import draw_centres, routed, within_reach
+from docshelf.operators.vector.sums import fixed_point, sum_over_rows
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, struct_of
-from docshelf.sources.parquet import stage
+from docshelf.session import checkpoint
 
 CATEGORY = "category_name"
 SKETCH_DIRECTIONS = 63
-SKETCH_SAMPLE = 1024
 # Far more than single precision can lose on a sketch, so that no true link is screened out.
 SKETCH_SLACK = 1e-4
 # Sketches are small, so their blocks hold this many times more rows.
@@ -54,43 +59,19 @@ def variant_groups(
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per document: the smallest id in its group, as ``group_id``, and the ``group_size``."""
-
-    def whole_category(block: pa.Table) -> pa.Table:
-        groups = _groups_in_tile(block, block, min_similarity, dimensions, M.unit_rows)
-        labels = groups["group_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        return groups.append_column("group_size", pa.array(np.bincount(labels)[labels]))
-
     rows = documents.select(*IDENTITY, "vectors")
-    sizes = rows.groupBy(CATEGORY).agg(F.count("*").alias("documents"))
-    crowded = broadcast_if_small(sizes.where(F.col("documents") > block_rows), BROADCAST_SCOPES)
-    roomy = join_lookup(rows, crowded, [CATEGORY], "left_anti").groupBy(CATEGORY)
-    groups = roomy.applyInArrow(whole_category, struct_of(_LINK, group_size=LongType()))
-    if crowded.isEmpty():
-        return groups
-    many = join_lookup(rows, crowded, [CATEGORY])
-    return groups.unionByName(_crowded_groups(many, min_similarity, dimensions, block_rows))
-
-
-def _crowded_groups(
-    rows: DataFrame, min_similarity: float, dimensions: int, block_rows: int
-) -> DataFrame:
     basis = _main_directions(rows, dimensions)
-    sketches = stage(_sketches(rows, basis))
-    originals = stage(first_per_group(sketches, [CATEGORY, "digest"], ["id"]))
+    sketches = checkpoint(_sketches(rows, basis))
+    originals = checkpoint(first_per_group(sketches, [CATEGORY, "digest"], ["id"]))
     firsts = originals.selectExpr(CATEGORY, "digest", "id AS group_id")
     copy_links = join_lookup(sketches, firsts, [CATEGORY, "digest"]).select(*_LINK.names)
 
-    screen = partial(
-        _groups_in_tile,
-        min_similarity=min_similarity - SKETCH_SLACK,
-        dimensions=len(basis) + 1,
-        decode=M.float_rows,
-    )
-    sketch_rows = block_rows * SKETCH_BLOCK_FACTOR
-    likely = within_tiles(originals.drop("digest"), [CATEGORY], screen, _LINK, sketch_rows)
-    bins = F.ceil(F.col("documents") / BIN_ROWS)
-    candidates = rows.join(connected_components(likely, CATEGORY), list(IDENTITY))
-    candidates = candidates.select(*IDENTITY, hash_bucket(bins, "group_id").alias("bin"), "vectors")
+    screening = min_similarity - SKETCH_SLACK, len(basis) + 1, block_rows * SKETCH_BLOCK_FACTOR
+    likely = connected_components(_sketch_links(originals.drop("digest"), *screening), CATEGORY)
+    bins = originals.groupBy(CATEGORY).agg(F.ceil(F.count("*") / BIN_ROWS).alias("bins"))
+    binned = join_lookup(likely, broadcast_if_small(bins, BROADCAST_SCOPES), [CATEGORY])
+    binned = binned.select(*IDENTITY, hash_bucket(F.col("bins"), "group_id").alias("bin"))
+    candidates = checkpoint(rows.join(binned, list(IDENTITY)))
 
     verify = partial(
         _groups_in_tile, min_similarity=min_similarity, dimensions=dimensions, decode=M.unit_rows
@@ -104,20 +85,32 @@ def _crowded_groups(
     )
 
 
+def _sketch_links(sketches: DataFrame, floor: float, dimensions: int, block_rows: int) -> DataFrame:
+    """Links that chain all sketches at least ``floor`` similar."""
+    centres = draw_centres(sketches, CATEGORY, block_rows)
+    placed = routed(sketches, centres, CATEGORY, dimensions, within_reach(floor))
+    # Of two linked sketches each can reach the other's cell, so looking upwards is enough.
+    placed = checkpoint(placed.where("child >= home"))
+    screen = partial(
+        _groups_in_tile, min_similarity=floor, dimensions=dimensions, decode=M.float_rows
+    )
+    members = placed.where("child = home")
+    return across_tiles(placed, members, [CATEGORY, "child"], screen, _LINK, block_rows)
+
+
 def _main_directions(rows: DataFrame, dimensions: int) -> np.ndarray:
-    """Orthonormal directions in which a sample varies most. Any others would only be slower."""
-
-    def principal(sample: pa.Table) -> pa.Table:
-        _, points = M.unit_rows(sample.sort_by("draw")["vectors"], dimensions)
-        points -= points.mean(axis=0)
-        basis = np.random.default_rng(0).normal(size=(dimensions, SKETCH_DIRECTIONS))
-        for _ in range(3):
-            basis, _ = np.linalg.qr(points.T @ (points @ basis))
-        return pa.table({"direction": M.to_lists(basis.T)})
-
-    sample = seed_sample(rows, SKETCH_SAMPLE, 0, dimensions)
-    found = sample.groupBy().applyInArrow(principal, "direction ARRAY<DOUBLE>").toArrow()
-    return M.float_rows(found["direction"], dimensions)[1]
+    """Orthonormal directions that hold much of the vectors, by one step of power iteration.
+
+    Any others would only be slower.
+    """
+    start = np.random.default_rng(0).normal(size=(dimensions, min(SKETCH_DIRECTIONS, dimensions)))
+
+    def stretched(batch: pa.RecordBatch) -> np.ndarray:
+        _, points = M.unit_rows(batch["vectors"], dimensions)
+        return fixed_point(points.T @ (points @ start))
+
+    total = sum_over_rows(rows.select("vectors"), stretched, start.shape)
+    return np.linalg.qr(total + start)[0].T
 
 
 def _sketches(rows: DataFrame, basis: np.ndarray) -> DataFrame:

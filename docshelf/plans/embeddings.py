@@ -58,19 +58,21 @@ def embed_products(
 ) -> DataFrame:
     """Embed the products whose vector is missing, invalid or out of date, and store the vectors.
 
-    Without an ``embedder``, one is fitted to the collection's own texts and vectors.
+    Without an ``embedder``, one is fitted to the collection's own texts and vectors. New vectors
+    are stored with their model's name in ``embedded_by``, which is null for the others.
     """
     catalog = read_input(spark, data_dir, "catalog_docs")
     embedded = read_input(spark, data_dir, "vector_docs")
     database = Database(spark, out or work_folder(spark, "embedding"))
+    unmarked = embedded.withColumn("embedded_by", F.lit(None).cast("string"))
     collection, model = together(
         spark,
-        lambda: database.store(VECTOR_CATALOG, embedded),
+        lambda: database.store(VECTOR_CATALOG, unmarked),
         lambda: embedder or LinearEmbedder.fit(embedded),
     )
     fresh = upkeep.fresh_embeddings(catalog, collection.read(), model)
-    written = collection.read_segment(collection.upsert(fresh), fresh.schema)
-    return written.select(*IDENTITY, "finding", "name", "_ts", "vectors")
+    written = collection.read_write(collection.upsert(fresh), fresh.schema)
+    return written.select(*IDENTITY, "finding", "name", "_ts", "embedded_by", "vectors")
 
 
 def similar_products(
@@ -78,8 +80,7 @@ def similar_products(
 ) -> DataFrame:
     """Write every product's most similar products in the whole collection, found approximately.
 
-    Nearly nine in ten neighbours are true ones, and all are in a small collection. Similarities
-    are true cosines.
+    At least about nine in ten neighbours are true ones. Similarities are true cosines.
     """
     neighbours = NeighbourSearch(limit).run(read_input(spark, data_dir, "vector_docs"))
     return save(neighbours, out or work_folder(spark, "neighbours"))

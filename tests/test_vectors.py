@@ -1,7 +1,11 @@
 """Vector operations against brute force, with sizes forced down so that the tiled paths run."""
 
+import os
 import random
+import subprocess
+import sys
 from math import inf, nan
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,12 +15,12 @@ from hypothesis.extra.numpy import arrays
 
 from docshelf.functions.vectors import cosine
 from docshelf.operators.components import connected_components
-from docshelf.operators.vector import classify, quantize, upkeep
+from docshelf.operators.vector import cells, classify, quantize, upkeep
 from docshelf.operators.vector.centroids import Centroids
 from docshelf.operators.vector.clustering import cluster
-from docshelf.operators.vector.embedding import LinearEmbedder, embed
+from docshelf.operators.vector.embedding import LinearEmbedder, TextEmbedder, embed
 from docshelf.operators.vector.neighbours import NeighbourSearch
-from docshelf.operators.vector.search import Search
+from docshelf.operators.vector.search import Search, substitutes
 from docshelf.operators.vector.variants import variant_groups
 from docshelf.plans.embeddings import embed_products
 from docshelf.policies import VECTOR_CATALOG, VectorPolicy
@@ -89,6 +93,31 @@ def test_a_hot_scope_is_searched_in_tiles(spark):
     assert rows_of(hits, "query_id", "id") == expected
 
 
+def test_substitutes_stay_exact_while_distant_cells_are_skipped(spark):
+    themes = normal(6, 16)
+    vectors = themes[np.arange(600) % 6] + 0.1 * normal(600, 16, seed=1)
+    asked = np.vstack([themes.repeat(10, axis=0) + 0.1 * normal(60, 16, seed=2), -themes])
+    available, wanted = table(spark, vectors), table(spark, asked)
+    scores = np.round(unit(asked) @ unit(vectors).T, 6)
+    found = substitutes(wanted, available, dimensions=16, block_rows=20)
+    expected = [(name(query), name(best)) for query, best in enumerate(scores.argmax(axis=1))]
+    assert rows_of(found, "id", "substitute_id") == expected
+
+    centres = cells.draw_centres(available.where("size(vectors) = 16"), "category_name", 20)
+    for reach in (cells.within_reach(), cells.within_reach(0.95)):
+        visits = cells.routed(wanted, centres, "category_name", 16, reach).count()
+        assert visits < 0.3 * len(asked) * centres.count()
+
+
+def test_centres_are_the_same_when_broadcast_and_when_shuffled(spark, monkeypatch):
+    rows = table(spark, normal(200, 16), ["a", "b"] * 100).where("size(vectors) = 16")
+    start = cells.draw_centres(rows, "category_name", 25)
+    broadcast = rows_of(cells.moved_to_means(rows, start, "category_name", 16))
+    monkeypatch.setattr("docshelf.operators.vector.blocks.BROADCAST_ROWS", 1)
+    assert rows_of(cells.moved_to_means(rows, start, "category_name", 16)) == broadcast
+    assert len(broadcast) == 8
+
+
 def smallest_connected(count, links):
     labels = list(range(count))
     for a, b in links:
@@ -169,10 +198,10 @@ def test_training_sees_all_vectors_and_ignores_partitioning(spark):
     documents = table(spark, vectors)
 
     def trained(rows, passes):
-        return quantize.train_codebook(rows, 8, code_bytes=2, passes=passes, seed_vectors=400)
+        return quantize.train_codebook(rows, 8, code_bytes=2, passes=passes)
 
     def error(codebook):
-        restored = codebook.vectors_of(codebook.codes_of(unit(vectors)))
+        restored = codebook.centroids[[0, 1], codebook.codes_of(unit(vectors))].reshape(-1, 8)
         return np.square(restored - unit(vectors)).sum()
 
     refined = trained(documents, 1)
@@ -187,21 +216,19 @@ def test_a_shortlist_of_everything_gives_the_exact_result(spark):
     queries = table(spark, normal(5, 8, seed=1)).selectExpr("id AS query_id", "vectors")
     codebook = quantize.Codebook.from_vectors(table(spark, normal(2, 8)), "id", 8, code_bytes=2)
     codes = quantize.encode(documents, codebook)
-    found = quantize.search_with_reranking(queries, codes, documents, codebook, 4, 20)
+    found = quantize.search_with_reranking(queries, codes, documents, codebook, 4, 80)
     exact = Search(4, dimensions=8).run(queries, documents)
     assert rows_of(found, *exact.columns) == rows_of(exact)
 
 
-def test_a_shortlist_grows_until_poor_codes_find_the_true_hits(spark):
-    documents = table(spark, normal(400, 8))
-    queries = table(spark, normal(3, 8, seed=1)).selectExpr("id AS query_id", "vectors")
-    codebook = quantize.Codebook.from_vectors(table(spark, normal(2, 8)), "id", 8, code_bytes=2)
-    codes = quantize.encode(documents, codebook)
-    found = quantize.search_with_reranking(queries, codes, documents, codebook, 10, 3)
-    exact = set(rows_of(Search(10, dimensions=8).run(queries, documents), "query_id", "id"))
-    first_try = rows_of(quantize.search_codes(queries, codes, codebook, 30), "query_id", "id")
-    assert len(exact.intersection(first_try)) < 15
-    assert len(exact.intersection(rows_of(found, "query_id", "id"))) >= 29
+def test_a_task_emits_one_shortlist_per_query(spark, monkeypatch):
+    queries = table(spark, normal(70, 8, seed=1)).selectExpr("id AS query_id", "vectors")
+    codebook = quantize.Codebook.from_vectors(table(spark, normal(9, 8)), "id", 8, code_bytes=2)
+    codes = quantize.encode(table(spark, normal(7000, 8)), codebook).coalesce(1)
+    ranked = rows_of(quantize.search_codes(queries, codes, codebook, 30), "query_id", "id")
+    monkeypatch.setattr(quantize, "top_per_group", lambda hits, *_: hits)
+    assert rows_of(quantize.search_codes(queries, codes, codebook, 30), "query_id", "id") == ranked
+    assert len(ranked) == 70 * 30
 
 
 def test_one_byte_limits_the_codebook(spark):
@@ -245,10 +272,10 @@ def test_fitted_embeddings_of_unseen_products_land_in_their_category(spark, larg
     assert np.mean([a["category_name"] == b["category_name"] for a, b in zip(new, nearest)]) >= 0.85
 
 
-@pytest.mark.parametrize(
-    ("source", "embedder"),
-    [("data_dir", None), ("odd_dir", lambda texts: [[len(text)] + [1] * 1535 for text in texts])],
-)
+BY_LENGTH = TextEmbedder("by length", lambda texts: [[len(text)] + [1] * 1535 for text in texts])
+
+
+@pytest.mark.parametrize(("source", "embedder"), [("data_dir", None), ("odd_dir", BY_LENGTH)])
 def test_embedding_leaves_nothing_to_embed(spark, request, tmp_path, source, embedder):
     tables = request.getfixturevalue(source)
     catalog, before = (read_input(spark, tables, name) for name in ("catalog_docs", "vector_docs"))
@@ -257,4 +284,18 @@ def test_embedding_leaves_nothing_to_embed(spark, request, tmp_path, source, emb
     after = Database(spark, str(tmp_path)).open(VECTOR_CATALOG.name).read()
     assert written.count() == upkeep.reconcile(catalog, before).where(due).count() > 0
     assert upkeep.reconcile(catalog, after).where(due).isEmpty()
+    assert after.where("embedded_by IS NOT NULL").count() == written.count()
     assert embed_products(spark, tables, str(tmp_path), embedder).isEmpty()
+
+
+def test_embedding_finishes_as_the_first_job_of_a_new_process(data_dir):
+    unlimited = {name: value for name, value in os.environ.items() if "NUM_THREADS" not in name}
+    settings = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=8 pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "docshelf", "run", "embed_products", data_dir],
+        cwd=Path(__file__).parents[1],
+        env=unlimited | {"PYSPARK_SUBMIT_ARGS": settings},
+        capture_output=True,
+        check=True,
+        timeout=240,
+    )
