@@ -14,41 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshelf.functions.scalars import text_literal
+from docshelf.functions.json_text import over_limit, parsed
+from docshelf.functions.scalars import quoted, text_literal
 from docshelf.naming import PLAIN_NAME, path_names, property_name
 from docshelf.schemas import VECTOR
 from docshelf.session import prepare
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_TYPES = "(BIGINT|DECIMAL|DOUBLE)"
 
 
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``text`` as the variant ``name``, null unless it is one complete JSON value."""
-    return _parse_sealed(rows, text, name, "VARIANT")
+    """Add column ``text`` as the variant ``name``, null unless it is one complete JSON value.
+
+    The job fails on a text that may be sound, but is over the parser's limits.
+    """
+    column = quoted(text)
+    refusal = f"raise_error('JSON over the limits of name length or size: ' || left({column}, 80))"
+    checked = f"coalesce({parsed(column)}, if({over_limit(column)}, {refusal}, NULL))"
+    return with_once(rows, name, checked)
 
 
 def with_parsed_array(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``text`` as an array of variants, null unless it is one complete JSON array.
 
-    Spark's size limit for a variant then applies to each element, not to the whole text.
+    It is also null over the parser's limits. That of size applies to each element.
     """
-    return _parse_sealed(rows, text, name, "ARRAY<VARIANT>")
+    return with_once(rows, name, parsed(quoted(text), "ARRAY<VARIANT>"))
 
 
-def _parse_sealed(rows: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
-    """Parse ``[<text>,[<hash of text>]]``: the seal comes second only if the text is one value."""
+def with_once(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly column. A generator keeps later filters from being pushed down as a copy."""
     prepare(rows.sparkSession)
-    seal = f"concat('[', xxhash64(`{text}`), ']')"
-    sealed = F.expr(f"concat('[', `{text}`, ',', {seal}, ']')")
-    pair = F.from_json(sealed, f"ARRAY<{data_type}>", _STANDARD_JSON)
-    intact = f"array_size(_pair) = 2 AND to_json(get(_pair, 1)) = {seal}"
-    # Going through a generator keeps later filters from being pushed down as a second parse.
-    return (
-        rows.withColumn("_pair", F.explode(F.array(pair)))
-        .withColumn(name, F.expr(f"CASE WHEN {intact} THEN get(_pair, 0) END"))
-        .drop("_pair")
-    )
+    return rows.withColumn(name, F.expr(f"explode(array({value}))"))
 
 
 def member(value: str, name: str) -> str:
@@ -86,32 +83,39 @@ def is_absent_or_null(value: str) -> str:
     return f"({value} IS NULL OR is_variant_null({value}))"
 
 
+def _scalar_type(value: str) -> str:
+    """Spark's name for a scalar's type. Asked about a container, it would recurse through it."""
+    is_scalar = f"{elements(value)} IS NULL AND NOT {is_object(value)}"
+    return f"CASE WHEN {is_scalar} THEN schema_of_variant({value}) END"
+
+
 def json_type(value: str) -> str:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null if absent."""
-    return f"""CASE WHEN {is_object(value)} THEN 'object' ELSE decode(
-        regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0),
-        'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
-        NULL, NULL, 'number') END"""
+    return f"""CASE
+        WHEN {is_object(value)} THEN 'object'
+        WHEN {elements(value)} IS NOT NULL THEN 'array'
+        ELSE decode(schema_of_variant({value}),
+            'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', NULL, NULL, 'number') END"""
 
 
 def as_string(value: str) -> str:
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS STRING) END"
+    return f"CASE WHEN {_scalar_type(value)} = 'STRING' THEN CAST({value} AS STRING) END"
 
 
 def as_boolean(value: str) -> str:
-    return f"CASE WHEN schema_of_variant({value}) = 'BOOLEAN' THEN try_cast({value} AS BOOLEAN) END"
+    return f"CASE WHEN {_scalar_type(value)} = 'BOOLEAN' THEN try_cast({value} AS BOOLEAN) END"
 
 
 def as_double(value: str) -> str:
-    return f"""CASE WHEN schema_of_variant({value}) RLIKE '^{_NUMBER_TYPES}'
+    return f"""CASE WHEN {_scalar_type(value)} RLIKE '^{_NUMBER_TYPES}'
         THEN try_cast({value} AS DOUBLE) END"""
 
 
 def as_long(value: str) -> str:
     """A whole number that fits 64 bits, however it is spelled: 5, 5.0 and 5e0, but not 2.5."""
     double = f"try_cast({value} AS DOUBLE)"
-    return f"""CASE WHEN schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL.[0-9]+,0.)$'
-        OR (schema_of_variant({value}) = 'DOUBLE' AND {double} % 1 = 0 AND {double} < pow(2, 63))
+    return f"""CASE WHEN {_scalar_type(value)} RLIKE '^(BIGINT|DECIMAL.[0-9]+,0.)$'
+        OR ({_scalar_type(value)} = 'DOUBLE' AND {double} % 1 = 0 AND {double} < pow(2, 63))
         THEN try_cast({value} AS BIGINT) END"""
 
 
@@ -128,8 +132,8 @@ def as_date(value: str) -> str:
 def as_vector(value: str) -> str:
     """An array of numbers, and perhaps nulls, as 32-bit floats; null for anything else."""
     # Printing and parsing is twice as fast as a cast, which is interpreted for each entry.
-    return f"""CASE WHEN schema_of_variant({value}) RLIKE '^ARRAY<(VOID|{_NUMBER_TYPES})'
-        THEN from_json(to_json({value}), 'ARRAY<FLOAT>') END"""
+    flat = rf"regexp_substr(to_json({value}), r'^\[(?:[-+.\dE,]++|null|\"-?Infinity\")*+\]$')"
+    return f"from_json({flat}, 'ARRAY<FLOAT>')"
 
 
 _CONVERSIONS = {

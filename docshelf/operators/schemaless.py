@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docshelf.functions import json_text
 from docshelf.functions import json_values as J
 from docshelf.functions.scalars import quoted
 from docshelf.operators.documents import require_values
@@ -69,16 +70,17 @@ def without_system_properties(documents: DataFrame) -> DataFrame:
     Adds ``kept_names`` and ``removed_count``. A body that isn't a JSON object gives no row.
     """
     others = [quoted(name) for name in documents.columns if name != "body"]
+    as_written = f"coalesce({json_text.verbatim('body')}, _document)"
     return (
         J.with_parsed(documents, "body", "_document")
         .where(J.is_object("_document"))
-        .withColumn("_all", F.expr(J.members("_document")))
+        .withColumn("_all", F.expr(J.members(as_written)))
         .withColumn("_kept", F.expr("map_filter(_all, (name, value) -> NOT startswith(name, '_'))"))
         .selectExpr(
             *others,
             "sort_array(map_keys(_kept)) AS kept_names",
             "size(_all) - size(_kept) AS removed_count",
-            "to_json(_kept) AS body",
+            f"{json_text.to_text('_kept')} AS body",
         )
     )
 

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docshelf.functions import json_text
 from docshelf.functions import json_values as J
 from docshelf.functions.scalars import quoted
+from docshelf.operators.joins import broadcast_if_counted
 from docshelf.sources.folder import Folder
 
 # The most input that a stream takes into one micro-batch.
 BATCH_BYTES = 16 * 2**30
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_NUMBER = "(?<=/)-?[0-9]+(?=[.]json$)|(?<=/file_id=)-?[0-9]+(?=/[^/]+$)"
+_FILE_NUMBER = "(?<=/)-?[0-9]+(?=[.]jsonl?$)|(?<=/file_id=)-?[0-9]+(?=/[^/]+$)"
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,25 +42,37 @@ def stream_json_files(
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON Lines files in the shape of :func:`read_json_files`, each line as an array of its own.
+    """Like :func:`read_json_files`, with a row for each line that isn't blank, and its ``line_no``.
 
     An array has to be parsed by one task; these files are split over as many as their size needs.
-    A line's id is a hash of its text, so it doesn't depend on where the splits fall.
+    Lines are counted per split first, so that their numbers don't depend on where the splits fall.
     """
-    return spark.read.text(folder).selectExpr(
-        "xxhash64(value) AS file_id",
+    lines = spark.read.text(folder).selectExpr(
+        "value AS payload",
         "_metadata.file_path AS file_name",
-        "concat('[', value, ']') AS payload",
+        "struct(xxhash64(_metadata.file_path) AS file, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS scanned",
     )
+    splits = lines.groupBy("split").agg(F.min("scanned").alias("first"), F.count("*").alias("n"))
+    earlier = "sum(n) OVER (PARTITION BY split.file ORDER BY split.file_block_start) - n"
+    shifts = splits.selectExpr("split", f"{earlier} - first AS shift")
+    numbered = lines.join(broadcast_if_counted(shifts, splits.count()), "split")
+    return numbered.where(F.col("payload").rlike(r"\S")).selectExpr(
+        _file_id("file_name"),
+        "file_name",
+        "int(scanned + shift) AS line_no",
+        "try_validate_utf8(payload) AS payload",
+    )
+
+
+def _file_id(path: str) -> str:
+    number = f"try_cast(regexp_substr({path}, '{_FILE_NUMBER}') AS BIGINT)"
+    return f"coalesce({number}, xxhash64({path})) AS file_id"
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    number = f"try_cast(regexp_substr(path, '{_FILE_NUMBER}') AS BIGINT)"
-    return files.selectExpr(
-        f"coalesce({number}, xxhash64(path)) AS file_id",
-        "path AS file_name",
-        "try_validate_utf8(CAST(content AS STRING)) AS payload",
-    )
+    payload = "try_validate_utf8(CAST(content AS STRING)) AS payload"
+    return files.selectExpr(_file_id("path"), "path AS file_name", payload)
 
 
 def write_json_files(uploads: DataFrame, folder: str) -> None:
@@ -91,25 +105,44 @@ def write_json_files(uploads: DataFrame, folder: str) -> None:
 def array_elements(files: DataFrame) -> DataFrame:
     """One row per array element of each ``payload``: ``element_no`` and the variant ``element``.
 
-    An empty array gives one row without an element, with ``element_count`` 0. So does a payload
-    that isn't one complete array; its count is null and its text is kept in ``unreadable_text``.
+    ``verbatim`` is the same for turning back into text. An empty array gives one row without an
+    element, with ``element_count`` 0. So does a payload that isn't one complete array; its count
+    is null, its text is kept in ``unreadable_text``, and ``over_limit`` says if it may be sound
+    JSON that is too much for the parser. A payload with a ``line_no`` is one element, not an array.
     """
     others = [quoted(name) for name in files.columns if name != "payload"]
-    parsed = J.with_parsed_array(files, "payload", "_items").selectExpr(
+    if "line_no" in files.columns:
+        items = F.expr("CASE WHEN _line IS NOT NULL THEN array(_line) END")
+        parsed = J.with_once(files, "_line", json_text.parsed("payload"))
+        parsed, number = parsed.withColumn("_items", items), "line_no"
+        exact = f"array({json_text.verbatim('payload')})"
+    else:
+        parsed, number = J.with_parsed_array(files, "payload", "_items"), "pos"
+        exact = f"coalesce({json_text.verbatim('payload', 'ARRAY<VARIANT>')}, array())"
+    facts = {
+        "element_count": "CAST(array_size(_items) AS BIGINT)",
+        "unreadable_text": "CASE WHEN _items IS NULL THEN payload END",
+        "over_limit": f"coalesce(_items IS NULL AND {json_text.over_limit('payload')}, false)",
+    }
+    described = parsed.selectExpr(
+        *others,
+        *(f"{value} AS {name}" for name, value in facts.items()),
+        f"zip_with(_items, {exact}, (element, exact) -> struct(element, exact)) AS _pairs",
+    )
+    return described.selectExpr(*others, *facts, "posexplode_outer(_pairs)").selectExpr(
         *others,
-        "_items",
-        "CAST(array_size(_items) AS BIGINT) AS element_count",
-        "CASE WHEN _items IS NULL THEN payload END AS unreadable_text",
+        *facts,
+        f"{number} AS element_no",
+        "col.element",
+        "coalesce(col.exact, col.element) AS verbatim",
     )
-    elements = F.posexplode_outer("_items").alias("element_no", "element")
-    return parsed.select("*", elements).drop("_items")
 
 
 def documents_in(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     """The objects in the files' arrays: in the columns of ``schema``, or as text in ``body``."""
     objects = array_elements(files).where(J.is_object("element"))
     if schema is None:
-        return objects.selectExpr("to_json(element) AS body")
+        return objects.selectExpr(f"{json_text.to_text('verbatim')} AS body")
     return objects.selectExpr(*(f"{J.as_field('element', f)} AS {quoted(f.name)}" for f in schema))
 
 
