@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshelf.functions.scalars import all_present
-from docshelf.naming import column_name
+from docshelf.operators.indexes import update_indexes
 from docshelf.operators.joins import join_lookup
 from docshelf.operators.ranking import first_per_group
+from docshelf.operators.shaping import shaped_for
 from docshelf.operators.versions import winning_changes
 from docshelf.schemas import IDENTITY
 from docshelf.session import together
@@ -23,6 +24,7 @@ from docshelf.sources.table import Table
 log = logging.getLogger(__name__)
 
 KEYLESS_CHANGES = "keyless_changes"
+REJECTED_DOCUMENTS = "rejected_documents"
 
 
 @dataclass(frozen=True)
@@ -79,21 +81,45 @@ def insert_all_or_nothing(
         log.info("%d changes block the batch; %s is unchanged", blocking, collection.spec.name)
     else:
         once = first_per_group(changes, collection.key, ["change_id"])
-        written = collection.append(once.select(*collection.schema.names))
+        written = collection.append(shaped_for(collection, once))
+        update_indexes(collection)
         log.info("inserted %d documents into %s", written.rows, collection.spec.name)
     return conflicts
 
 
+def insert_documents(collection: Collection, documents: DataFrame) -> int:
+    """Insert those of ``documents``, one row per identity, that aren't stored, and count them.
+
+    A row without a key, or whose ``body`` isn't a JSON object, is quarantined.
+    """
+    shaped = shaped_for(collection, documents)
+    fault = F.when(~all_present(collection.key), "missing_key")
+    if "is_object" in shaped.columns:
+        fault = fault.when(~F.col("is_object"), "not_object")
+    digest = F.xxhash64(F.to_json(F.struct(*documents.columns))).alias("digest")
+    judged = shaped.select(*documents.columns, fault.alias("reason"), digest)
+    rejected = judged.where("reason IS NOT NULL")
+    written, _ = together(
+        collection.spark,
+        lambda: collection.insert_new(shaped.where(fault.isNull())),
+        lambda: collection.quarantine(REJECTED_DOCUMENTS, rejected, ["digest"]),
+    )
+    update_indexes(collection)
+    log.info("inserted %d documents into %s", written.rows, collection.spec.name)
+    return written.rows
+
+
 def insert_if_absent(collection: Collection, changes: DataFrame) -> InsertReport:
     """Insert the first change to arrive for each identity that isn't stored; skip the others."""
     keyed = changes.where(all_present(collection.key))
     firsts = first_per_group(keyed, collection.key, ["received_at", "change_id"])
     written, offered, quarantined = together(
         collection.spark,
-        lambda: collection.insert_new(firsts.select(*collection.schema.names)),
+        lambda: collection.insert_new(shaped_for(collection, firsts)),
         keyed.select("change_id").distinct().count,
         lambda: _quarantine_keyless(collection, changes),
     )
+    update_indexes(collection)
     report = InsertReport(written.rows, offered - written.rows, quarantined)
     log.info("insert into %s: %s", collection.spec.name, report)
     return report
@@ -104,12 +130,13 @@ def merge(
 ) -> MergeReport:
     """Upsert the changes that beat the stored version on the collection's conflict path.
 
-    Only they are written, and readers see all of them or none. With the ``tag`` of the previous
-    merge, nothing is written and that merge's changes are reported again.
+    Readers see all of them or none. With the ``tag`` of the previous merge, nothing is written and
+    that merge's changes are reported again.
     """
-    version = [column_name(collection.spec.conflict_path or "/_ts"), "_etag"]
+    version = [collection.spec.conflict_column, "_etag"]
     stored = collection.read_matching(changes.select(*collection.key))
-    winners = winning_changes(stored, changes, collection.key, version, remember)
+    offered = shaped_for(collection, changes)
+    winners = winning_changes(stored, offered, collection.key, version, remember)
     extras = ["merge_action", "previous"] if remember else ["merge_action"]
     winners = winners.select(*collection.schema.names, *extras)
     counts = {"inserted": F.expr("merge_action = 'inserted'")}
@@ -118,10 +145,11 @@ def merge(
         lambda: collection.upsert(winners, counts=counts, tag=tag),
         lambda: _quarantine_keyless(collection, changes),
     )
+    update_indexes(collection)
     inserted = written.counts["inserted"]
     updated = written.rows - inserted
     log.info("merge into %s: %d inserted, %d updated", collection.spec.name, inserted, updated)
-    applied = collection.read_segment(written, winners.schema)
+    applied = collection.read_write(written, winners.schema)
     return MergeReport(inserted, updated, quarantined, applied)
 
 
@@ -141,4 +169,5 @@ def refresh_derived(
 def _quarantine_keyless(collection: Collection, changes: DataFrame) -> int:
     keyless = changes.where(~all_present(collection.key))
     once = first_per_group(keyless, ["change_id"], ["change_id"])
-    return collection.quarantine(KEYLESS_CHANGES, once, ["change_id"])
+    explained = once.withColumn("reason", F.lit("missing_key"))
+    return collection.quarantine(KEYLESS_CHANGES, explained, ["change_id"])

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from docshelf.operators import versions, writes
-from docshelf.operators.paths import flatten_columns
+from docshelf.operators.paths import by_column_names, flatten_columns
 from docshelf.policies import CATALOG
 from docshelf.schemas import CATALOG_DOCUMENT, IDENTITY
 from docshelf.session import checkpoint, work_folder
 from docshelf.sources.collection import Database
 from docshelf.sources.parquet import read_input, save
-from docshelf.sources.table import Table
+from docshelf.sources.table import Layout, Table
 
 
 def _stored_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -119,8 +119,9 @@ def path_index_refresh(spark: SparkSession, data_dir: str, out: str | None = Non
     stored, changes = _stored_and_changes(spark, data_dir)
     derive = partial(flatten_columns, policy=CATALOG.paths)
     paths = derive(stored)
-    index = Table.create(spark, out or work_folder(spark, "path-index"), paths.schema, IDENTITY)
+    out = out or work_folder(spark, "path-index")
+    index = Table.create(spark, out, paths.schema, IDENTITY, Layout("category_name"))
     index.insert_new(paths)
     changed = checkpoint(versions.effective_changes(stored, changes).select(*stored.columns))
     writes.refresh_derived(index, changed, derive)
-    return index.read()
+    return by_column_names(index.read())

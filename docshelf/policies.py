@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from docshelf.naming import canonical_path, column_name
+from docshelf.naming import PLAIN_NAME, canonical_path, column_name
 
 SUBTREE = "/*"
 SCALAR = "/?"
@@ -53,6 +53,11 @@ class VectorPolicy:
     def column(self) -> str:
         return column_name(self.path)
 
+    @property
+    def is_top_level(self) -> bool:
+        """Such an embedding is kept in its column alone, and left out of a document's JSON text."""
+        return bool(PLAIN_NAME.fullmatch(self.path[1:]))
+
     def require_supported(self) -> None:
         """A manifest may declare any policy, but only complete ones of one kind can be applied."""
         usable = self.path and self.dimensions
@@ -79,6 +84,10 @@ class CollectionSpec:
     vectors: VectorPolicy | None = None
     vector_index: VectorIndexPolicy | None = None
 
+    @property
+    def conflict_column(self) -> str:
+        return column_name(self.conflict_path or "/_ts")
+
     @classmethod
     def from_dict(cls, stored: dict[str, Any]) -> CollectionSpec:
         """The inverse of ``dataclasses.asdict``."""

@@ -49,6 +49,8 @@ SYSTEM_FIELDS = struct_of(_ts=LongType(), _etag=StringType())
 BODY = struct_of(body=StringType())
 # Where a loaded document came from: its file and its position in that file's array.
 SOURCE = struct_of(file_id=LongType(), element_no=IntegerType())
+# The same, or the change that wrote it. These are not properties of the document.
+LINEAGE = struct_of(SOURCE, change_id=LongType())
 # The envelope of one write sent to a collection.
 DELIVERY = struct_of(
     change_id=LongType(), received_at=TimestampNTZType(), writer_region=StringType()

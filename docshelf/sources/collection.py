@@ -8,14 +8,21 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from docshelf.naming import column_name
 from docshelf.policies import CollectionSpec
-from docshelf.schemas import BODY, SOURCE, struct_of
+from docshelf.schemas import BODY, LINEAGE, SYSTEM_FIELDS, VECTOR, struct_of
 from docshelf.sources.folder import Folder
 from docshelf.sources.parquet import no_rows
-from docshelf.sources.table import DEFAULT_BUCKETS, DEFINITION_FILE, RESERVED_COLUMNS, Table
+from docshelf.sources.table import (
+    DEFAULT_BUCKETS,
+    DEFAULT_SLICES,
+    DEFINITION_FILE,
+    RESERVED_COLUMNS,
+    Layout,
+    Table,
+)
 
 # The fields of CollectionSpec, as they are stored with a collection.
 SPEC_SCHEMA = """STRUCT<
@@ -32,6 +39,11 @@ class Collection(Table):
     def spec(self) -> CollectionSpec:
         return CollectionSpec.from_dict(self.properties)
 
+    @property
+    def indexed(self) -> bool:
+        """Whether inserts, loads and merges also keep the indexes that the policies declare."""
+        return self.properties["indexed"]
+
     def scan(self, key: str | None = None, cross_partition: bool = False) -> DataFrame:
         """The documents with one partition key value.
 
@@ -43,12 +55,10 @@ class Collection(Table):
             raise ValueError(f"give a partition key, or cross_partition=True: {self.spec.name!r}")
         return self.read()
 
-    def quarantine(
-        self, kind: str, rows: DataFrame, key: Sequence[str], among: DataFrame | None = None
-    ) -> int:
+    def quarantine(self, kind: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Keep rows that were turned away, once per ``key``, and return how many are new."""
         table = Table.create(self.spark, self._quarantine_path(kind), rows.schema, key)
-        return table.insert_new(rows, among).rows
+        return 0 if rows.isEmpty() else table.insert_new(rows).rows
 
     def quarantined(self, kind: str) -> DataFrame:
         """Everything of one kind that has been turned away so far."""
@@ -66,19 +76,23 @@ class Database:
         self.path = path.rstrip("/")
 
     def create(
-        self, spec: CollectionSpec, schema: StructType | None = None, buckets: int = DEFAULT_BUCKETS
+        self,
+        spec: CollectionSpec,
+        schema: StructType | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+        slices: int = DEFAULT_SLICES,
+        indexed: bool = False,
     ) -> Collection:
         """Create a collection if it is absent. An existing one keeps its policies and documents.
 
-        Without a schema it is schemaless: documents are kept as JSON text in ``body``.
+        Without a schema it is schemaless: documents are kept as JSON text in ``body``, beside a
+        column for each property that a policy names.
         """
-        partition_key = partition_column(spec)
-        key = list(dict.fromkeys([partition_key, "id"]))
-        if schema is None:
-            schema = struct_of(struct_of(**dict.fromkeys(key, StringType())), BODY, SOURCE)
-        return Collection.create(
-            self.spark, self._path_of(spec.name), schema, key, partition_key, buckets, asdict(spec)
-        )
+        layout = Layout(partition_column(spec), buckets, slices)
+        key = list(dict.fromkeys([layout.partition_key, "id"]))
+        schema, properties = schema or _schemaless(spec, key), asdict(spec) | {"indexed": indexed}
+        path = self._path_of(spec.name)
+        return Collection.create(self.spark, path, schema, key, layout, properties)
 
     def store(
         self, spec: CollectionSpec, documents: DataFrame, buckets: int = DEFAULT_BUCKETS
@@ -122,5 +136,18 @@ class Database:
 def partition_column(spec: CollectionSpec) -> str:
     """The column for the partition key: named after its path, unless that name is unusable."""
     name = column_name(spec.partition_key_path)
-    taken = RESERVED_COLUMNS | {*BODY.names, *SOURCE.names}
-    return name if name.isidentifier() and name not in taken else "partition_key"
+    return name if _is_free(name) else "partition_key"
+
+
+def _is_free(name: str) -> bool:
+    taken = RESERVED_COLUMNS | {*BODY.names, *SYSTEM_FIELDS.names, *LINEAGE.names}
+    return name.isidentifier() and name not in taken
+
+
+def _schemaless(spec: CollectionSpec, key: Sequence[str]) -> StructType:
+    declared = {spec.conflict_column: DoubleType()}
+    if spec.vectors and spec.vectors.path:
+        declared[spec.vectors.column] = VECTOR
+    columns = {name: kind for name, kind in declared.items() if _is_free(name) and name not in key}
+    identity = struct_of(**dict.fromkeys(key, StringType()))
+    return struct_of(identity, BODY, SYSTEM_FIELDS, struct_of(**columns), LINEAGE)

@@ -1,32 +1,32 @@
 """A keyed Parquet table whose writes become visible all at once.
 
 Plain Parquet can't be updated, and a job that stops halfway leaves half its files behind. So each
-write is an ordinary Spark write into a new folder, a *segment*, followed by a small commit file
-that lists the segments to read::
+write is an ordinary partitioned Spark write into a new folder, followed by a small commit file that
+lists the folders to read::
 
-    table.json                                  schema, key, partition key, bucket count
-    commits/0000000002.json                     the segments of version 2
-    data/segment=<version>-<id>/key_bucket=7/   Parquet files
+    table.json                                  schema, key and layout
+    commits/0000000002.json                     the current folders of version 2
+    data/write_id=<id>/key_bucket=7/key_slice=1 Parquet files
+    changes/<id>                                the rows that an upsert brought
 
-An upsert writes only the rows that change, as a *patch* that hides older rows with the same key.
-Patches are small, so they aren't cut into bucket folders. Nothing is overwritten or deleted, and
-running queries keep their version. A table has one writer at a time.
+A row's bucket follows from its partition key and its slice from its whole key, so a hot partition
+key is spread over several *cells*. An upsert writes the cells that it touches anew, and a read is a
+plain scan. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any, Self
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
 from docshelf.functions.scalars import hash_bucket, quoted
-from docshelf.operators.joins import with_keys_of
+from docshelf.operators.joins import broadcast_if_counted, with_keys_of
 from docshelf.schemas import struct_of
 from docshelf.session import prepare
 from docshelf.sources.folder import Folder
@@ -34,55 +34,43 @@ from docshelf.sources.parquet import no_rows
 
 DEFINITION_FILE = "table.json"
 DEFAULT_BUCKETS = 16
-BUCKET = "key_bucket"
-SEGMENT = "segment"
-CLEARED = "key_cleared"
-RESERVED_COLUMNS = frozenset({BUCKET, SEGMENT, CLEARED})
+DEFAULT_SLICES = 2
+WRITE_ID, BUCKET, SLICE, CLEARED = "write_id", "key_bucket", "key_slice", "key_cleared"
+RESERVED_COLUMNS = frozenset({WRITE_ID, BUCKET, SLICE, CLEARED})
 
-# With this many patches, an upsert folds them into one, or into the rest of the table once they
-# hold this share of its rows. A full rewrite is thereby spread over many small writes.
-MAX_PATCHES = 16
-REWRITE_SHARE = 0.1
-# Finding the buckets of a batch takes a job of its own, which a smaller table doesn't repay.
-PRUNE_FROM_ROWS = 5_000_000
 
+class Layout(NamedTuple):
+    """Choose ``buckets`` times ``slices`` so that a cell is quick to write, a few gigabytes.
 
-@dataclass(frozen=True)
-class Segment:
-    """One write: its folder, whether it hides older rows, and what was counted on the way."""
+    Without a partition key there is one bucket. Files are sorted by ``order``, then by the key.
+    """
 
-    name: str
-    patch: bool
+    partition_key: str | None = None
+    buckets: int = DEFAULT_BUCKETS
+    slices: int = DEFAULT_SLICES
+    order: Sequence[str] = ()
+
+
+class Write(NamedTuple):
+    """Where the rows that one write brought are kept, and what was counted among them."""
+
+    folder: str
     counts: Mapping[str, int]
+    replaces: bool = False
 
     @property
     def rows(self) -> int:
         return self.counts["rows"]
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table, and the latest write that came with a tag."""
+class _Commit(NamedTuple):
+    """One version: each folder's current cells, the write that made it, and the last tagged one."""
 
-    version: int = 0
-    segments: tuple[Segment, ...] = ()
+    version: int
+    cells: Mapping[str, list[int]]
+    write: Sequence | None = None
     tag: str | None = None
-    tagged: Segment | None = None
-
-    @classmethod
-    def from_json(cls, text: str) -> Commit:
-        stored = json.loads(text)
-        segments = tuple(Segment(**segment) for segment in stored["segments"])
-        tagged = Segment(**stored["tagged"]) if stored["tagged"] else None
-        return cls(stored["version"], segments, stored["tag"], tagged)
-
-    @property
-    def base(self) -> tuple[Segment, ...]:
-        return tuple(segment for segment in self.segments if not segment.patch)
-
-    @property
-    def patches(self) -> tuple[Segment, ...]:
-        return tuple(segment for segment in self.segments if segment.patch)
+    tagged: Sequence | None = None
 
 
 class Table:
@@ -97,8 +85,8 @@ class Table:
         definition = json.loads(self._folder.read(DEFINITION_FILE))
         self.schema = StructType.fromJson(definition["schema"])
         self.key: list[str] = definition["key"]
-        self.partition_key: str | None = definition["partition_key"]
-        self.buckets: int = definition["buckets"]
+        self.layout = Layout(**definition["layout"])
+        self.partition_key = self.layout.partition_key
         self.properties: dict[str, Any] = definition["properties"]
 
     @classmethod
@@ -108,8 +96,7 @@ class Table:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        partition_key: str | None = None,
-        buckets: int = DEFAULT_BUCKETS,
+        layout: Layout = Layout(),
         properties: Mapping[str, Any] | None = None,
     ) -> Self:
         """Create an empty table, or open the one at ``path`` without changing it."""
@@ -117,17 +104,16 @@ class Table:
             raise ValueError(f"the schema lacks the key columns {sorted(missing)}")
         if reserved := RESERVED_COLUMNS & set(schema.names):
             raise ValueError(f"the column names {sorted(reserved)} are reserved")
-        if partition_key is not None and partition_key not in key:
-            raise ValueError(f"the partition key {partition_key!r} must be part of the key")
-        if buckets < 1:
-            raise ValueError("a table needs at least one bucket")
+        if layout.partition_key not in (None, *key):
+            raise ValueError(f"the partition key {layout.partition_key!r} must be part of the key")
+        if min(layout.buckets, layout.slices) < 1:
+            raise ValueError("a table needs at least one bucket and one slice")
         folder = Folder(spark, path)
         if not folder.exists(DEFINITION_FILE):
             definition = {
                 "schema": schema.toNullable().jsonValue(),
                 "key": list(key),
-                "partition_key": partition_key,
-                "buckets": buckets,
+                "layout": layout._asdict(),
                 "properties": properties or {},
             }
             folder.make("commits")
@@ -142,67 +128,72 @@ class Table:
     @property
     def tag(self) -> str | None:
         """The tag of the latest write that had one."""
-        return self._head().tag
+        return self._commit_of(self.version).tag
 
     @property
     def is_empty(self) -> bool:
-        """Whether the table has no data files. Answered without a job."""
-        return not self._head().segments
+        """Whether the table has no rows. Answered without a job."""
+        return not self._commit_of(self.version).cells
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self.read_with_buckets().drop(BUCKET)
+        return self.read_with_buckets().drop(BUCKET, SLICE)
+
+    def read_with_buckets(self) -> DataFrame:
+        """All current rows, each with its bucket and slice."""
+        return self._scan(self._commit_of(self.version).cells)
 
     def read_partition(self, value: Any) -> DataFrame:
         """The rows with one value of the partition key. Only that value's bucket is opened."""
-        in_bucket = F.col(BUCKET) == self._bucket_of(F.lit(value))
+        in_bucket = F.col(BUCKET) == self._bucket(F.lit(value))
         has_value = F.col(self.partition_key) == value
-        return self.read_with_buckets().where(in_bucket & has_value).drop(BUCKET)
+        return self.read_with_buckets().where(in_bucket & has_value).drop(BUCKET, SLICE)
 
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """The rows that equal a row of ``batch`` in all of its columns.
 
-        If those include the partition key, only the buckets that the batch touches are opened.
+        Only the cells, or else the buckets, that those columns lead to are opened.
         """
-        head, in_buckets = self._head(), F.lit(True)
-        large = sum(segment.rows for segment in head.segments) >= PRUNE_FROM_ROWS
-        if large and self.partition_key in batch.columns:
-            touched = batch.agg(F.collect_set(self._bucket_of(F.col(self.partition_key))))
-            in_buckets = F.array_contains(touched.scalar(), F.col(BUCKET))
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return with_keys_of(rows.where(in_buckets), batch, batch.columns)
-
-        return self._current(head, narrowed).drop(BUCKET)
-
-    def read_with_buckets(self) -> DataFrame:
-        """All current rows, each with its bucket. That is null without a partition key."""
-        return self._current(self._head(), lambda rows: rows)
-
-    def read_segment(self, segment: Segment, schema: StructType) -> DataFrame:
-        """The rows of one write, which may have columns beyond the table's own."""
-        return self._scan([segment], schema).where(f"{CLEARED} IS NULL").drop(*RESERVED_COLUMNS)
+        rows = self.read_with_buckets()
+        if set(self.key) <= set(batch.columns):
+            touched = self._placed(batch).agg(F.collect_set(self._cell()))
+            rows = rows.where(F.array_contains(touched.scalar(), self._cell()))
+        elif self.partition_key in batch.columns:
+            touched = batch.agg(F.collect_set(self._bucket(F.col(self.partition_key))))
+            rows = rows.where(F.array_contains(touched.scalar(), F.col(BUCKET)))
+        return with_keys_of(rows.drop(BUCKET, SLICE), batch, batch.columns)
+
+    def write_of(self, version: int) -> Write | None:
+        """What that version brought; None if it only rearranged the rows."""
+        write = self._commit_of(version).write
+        return write and Write(*write)
+
+    def read_write(self, write: Write, schema: StructType | None = None) -> DataFrame:
+        """The rows of one write. Those of an upsert may have columns beyond the table's own."""
+        schema = schema or self.schema
+        if not write.rows:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(struct_of(schema, **{CLEARED: BooleanType()}))
+        rows = reader.parquet(f"{self.path}/{write.folder}")
+        return rows.where(f"{CLEARED} IS NULL").drop(*RESERVED_COLUMNS)
 
-    def append(self, rows: DataFrame, counts: Mapping[str, Column] | None = None) -> Segment:
+    def append(
+        self, rows: DataFrame, counts: Mapping[str, Column] | None = None, tag: str | None = None
+    ) -> Write:
         """Add rows whose keys the table doesn't hold.
 
         ``counts`` names conditions; the result says how many rows met each.
         """
-        head = self._head()
-        segment = self._write(head, rows, patch=bool(head.patches), counts=counts)
-        self._commit(head, (*head.segments, segment))
-        return segment
-
-    def insert_new(self, rows: DataFrame, among: DataFrame | None = None) -> Segment:
-        """Add those of ``rows`` whose keys the table doesn't hold. Safe to repeat.
-
-        If ``rows`` is costly to compute twice, pass ``among``: any cheaper frame that covers the
-        same values in some or all of the key columns.
-        """
+        head = self._commit_of(self.version)
+        name, cells, counted = self._write(rows, counts)
+        write = Write(f"data/{WRITE_ID}={name}", counted)
+        self._commit(head, {**head.cells, name: cells}, write, tag)
+        return write
+
+    def insert_new(self, rows: DataFrame) -> Write:
+        """Add those of ``rows`` whose keys the table doesn't hold. Safe to repeat."""
         if not self.is_empty:
-            among = rows if among is None else among
-            held = self.read_matching(among.select(*(c for c in self.key if c in among.columns)))
-            rows = rows.join(held, self.key, "left_anti")
+            rows = rows.join(self.read_matching(rows.select(*self.key)), self.key, "left_anti")
         return self.append(rows)
 
     def upsert(
@@ -211,85 +202,84 @@ class Table:
         clear: DataFrame | None = None,
         counts: Mapping[str, Column] | None = None,
         tag: str | None = None,
-    ) -> Segment:
+    ) -> Write:
         """Replace all stored rows of the keys in ``rows`` or ``clear`` by ``rows``.
 
         A write with the same ``tag`` as the last tagged one is not done again, and returns what
         was written then. That makes a replayed micro-batch harmless.
         """
-        head = self._head()
+        head = self._commit_of(self.version)
         if tag is not None and tag == head.tag:
-            return head.tagged
+            return Write(*head.tagged)
+        self._check_columns(rows.schema)
         if clear is not None:
-            markers = clear.select(*self.key, F.lit(True).alias(CLEARED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        patch = bool(head.segments) or clear is not None
-        segment = self._write(head, rows, patch=patch, counts=counts)
-        if tag is not None:
-            head = replace(head, tag=tag, tagged=segment)
-        head = self._commit(head, (*head.segments, segment))
-        if len(head.patches) >= MAX_PATCHES:
-            self._fold_patches(head)
-        return segment
+            keys = clear.select(*self.key, F.lit(True).alias(CLEARED))
+            rows = rows.unionByName(keys, allowMissingColumns=True)
+        folder, seen = f"changes/{uuid.uuid4().hex}", Observation()
+        self._observed(self._placed(rows), seen, counts).write.parquet(f"{self.path}/{folder}")
+        touched, counted = _cells_and_counts(seen)
+        write = Write(folder, counted, replaces=True)
+
+        current = {name: sorted(set(own) - set(touched)) for name, own in head.cells.items()}
+        if touched:
+            old = self._scan({name: set(own) & set(touched) for name, own in head.cells.items()})
+            changed = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+            keys = broadcast_if_counted(changed.select(*self.key), write.rows)
+            merged = old.join(keys, self.key, "left_anti").drop(BUCKET, SLICE)
+            name, cells, _ = self._write(merged.unionByName(self.read_write(write)))
+            current[name] = cells
+        self._commit(head, current, write, tag)
+        return write
 
     def compact(self) -> None:
-        """Rewrite the current rows as one segment, so that reading them needs no join."""
-        head = self._head()
-        self._commit(head, [self._write(head, self.read(), patch=False)])
-
-    def _bucket_of(self, value: Column) -> Column:
-        return hash_bucket(self.buckets, value.cast(self.schema[self.partition_key].dataType))
-
-    def _current(self, head: Commit, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that no patch hides. Narrowing them first keeps the rest out of the join."""
-        rows = narrowed(self._scan(head.base, self.schema))
-        if head.patches:
-            patches = self._scan(head.patches, self.schema)
-            newest = self._newest(patches) if len(head.patches) > 1 else patches
-            rows = rows.join(patches, self.key, "left_anti")
-            rows = rows.unionByName(narrowed(newest.where(f"{CLEARED} IS NULL")))
-        return rows.selectExpr(*map(quoted, self.schema.names), BUCKET)
-
-    def _fold_patches(self, head: Commit) -> None:
-        patched = sum(segment.rows for segment in head.patches)
-        if patched >= REWRITE_SHARE * sum(segment.rows for segment in head.base):
-            self.compact()
-        else:
-            newest = self._newest(self._scan(head.patches, self.schema))
-            self._commit(head, (*head.base, self._write(head, newest.drop(SEGMENT), patch=True)))
-
-    def _newest(self, patches: DataFrame) -> DataFrame:
-        """For each key, the rows of the last patch that names it."""
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(SEGMENT)))
-        return patches.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _scan(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
-        layout = {CLEARED: BooleanType(), SEGMENT: StringType(), BUCKET: IntegerType()}
-        schema = struct_of(schema, **layout)
-        paths = [self._segment_path(segment.name) for segment in segments if segment.rows]
-        if not paths:
-            return no_rows(self.spark, schema)
+        """Write all rows anew, so that a cell that many appends went to has one folder again."""
+        head = self._commit_of(self.version)
+        name, cells, _ = self._write(self._scan(head.cells))
+        self._commit(head, {name: cells})
+
+    def _bucket(self, value: Column) -> Column:
+        typed = value.cast(self.schema[self.partition_key].dataType)
+        return hash_bucket(self.layout.buckets, typed)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        bucket = self._bucket(F.col(self.partition_key)) if self.partition_key else F.lit(0)
+        key = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return rows.withColumns({BUCKET: bucket, SLICE: hash_bucket(self.layout.slices, *key)})
+
+    def _cell(self) -> Column:
+        return F.expr(f"{BUCKET} * {self.layout.slices:d} + {SLICE}")
+
+    def _observed(
+        self, placed: DataFrame, seen: Observation, counts: Mapping[str, Column] | None
+    ) -> DataFrame:
+        asked = (F.count_if(test).alias(label) for label, test in (counts or {}).items())
+        cells = F.to_json(F.collect_set(self._cell())).alias("cells")
+        return placed.observe(seen, cells, F.expr("count(*) AS rows"), *asked)
+
+    def _scan(self, cells: Mapping[str, Sequence[int] | set[int]]) -> DataFrame:
+        places = {WRITE_ID: StringType(), BUCKET: IntegerType(), SLICE: IntegerType()}
+        schema = struct_of(self.schema, **places)
+        listed = {name: ", ".join(map(str, own)) for name, own in cells.items() if own}
+        if not listed:
+            return no_rows(self.spark, schema).drop(WRITE_ID)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths)
+        rows = reader.parquet(*(f"{self.path}/data/{WRITE_ID}={name}" for name in listed))
+        cases = " ".join(f"WHEN '{name}' THEN array({own})" for name, own in listed.items())
+        current = F.array_contains(F.expr(f"CASE {WRITE_ID} {cases} END"), self._cell())
+        return rows.where(current).drop(WRITE_ID)
 
     def _write(
-        self, head: Commit, rows: DataFrame, patch: bool, counts: Mapping[str, Column] | None = None
-    ) -> Segment:
+        self, rows: DataFrame, counts: Mapping[str, Column] | None = None
+    ) -> tuple[str, list[int], dict[str, int]]:
+        """Write a new data folder, and return its name, its cells and the counts."""
         self._check_columns(rows.schema)
-        name = f"{head.version + 1:010d}-{uuid.uuid4().hex}"
-        seen = Observation()
-        measures = [F.expr("count(*) AS rows")]
-        measures += [F.count_if(test).alias(label) for label, test in (counts or {}).items()]
-        if self.partition_key is not None:
-            rows = rows.withColumn(BUCKET, self._bucket_of(F.col(self.partition_key)))
-        if self.partition_key is None or patch:
-            writer = rows.observe(seen, *measures).write
-        else:
-            # Unlike a repartition, a rebalance lets Spark split a hot bucket over many tasks.
-            balanced = rows.hint("rebalance", BUCKET).observe(seen, *measures)
-            writer = balanced.sortWithinPartitions(BUCKET, *self.key).write.partitionBy(BUCKET)
-        writer.parquet(self._segment_path(name))
-        return Segment(name, patch, seen.get)
+        name, seen = uuid.uuid4().hex, Observation()
+        placed = self._placed(rows.selectExpr(*map(quoted, self.schema.names)))
+        # Unlike a repartition, a rebalance lets Spark split a large cell over many tasks.
+        balanced = self._observed(placed.hint("rebalance", BUCKET, SLICE), seen, counts)
+        ordered = balanced.sortWithinPartitions(BUCKET, SLICE, *self.layout.order, *self.key)
+        ordered.write.partitionBy(BUCKET, SLICE).parquet(f"{self.path}/data/{WRITE_ID}={name}")
+        return name, *_cells_and_counts(seen)
 
     def _check_columns(self, offered: StructType) -> None:
         types = {field.name: field.dataType.simpleString() for field in offered}
@@ -297,20 +287,21 @@ class Table:
             if types.get(field.name) != field.dataType.simpleString():
                 raise ValueError(f"{self.path} needs the column {field.simpleString()}")
 
-    def _segment_path(self, name: str) -> str:
-        return f"{self.path}/data/{SEGMENT}={name}"
-
-    def _head(self) -> Commit:
-        version = self.version
-        return Commit.from_json(self._folder.read(_commit_file(version))) if version else Commit()
+    def _commit_of(self, version: int) -> _Commit:
+        if not version:
+            return _Commit(0, {})
+        return _Commit(**json.loads(self._folder.read(f"commits/{version:010d}.json")))
 
-    def _commit(self, head: Commit, segments: Sequence[Segment]) -> Commit:
+    def _commit(
+        self, head: _Commit, cells: Mapping, write: Write | None = None, tag: str | None = None
+    ) -> None:
         """Publish the version after ``head``. Fails if another writer has published it first."""
-        kept = tuple(segment for segment in segments if segment.rows)
-        commit = replace(head, version=head.version + 1, segments=kept)
-        self._folder.publish(_commit_file(commit.version), json.dumps(asdict(commit)))
-        return commit
+        tagged = (head.tag, head.tagged) if tag is None else (tag, write)
+        current = {name: own for name, own in cells.items() if own}
+        commit = _Commit(head.version + 1, current, write, *tagged)
+        self._folder.publish(f"commits/{commit.version:010d}.json", json.dumps(commit._asdict()))
 
 
-def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
+def _cells_and_counts(seen: Observation) -> tuple[list[int], dict[str, int]]:
+    counts = dict(seen.get)
+    return sorted(json.loads(counts.pop("cells"))), counts

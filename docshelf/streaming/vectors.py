@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType
 
@@ -42,7 +43,7 @@ def keep_encoding(changes: DataFrame, codes: Table, codebook: Codebook) -> DataS
 def match_table(spark: SparkSession, path: str) -> Table:
     """The table for :func:`keep_matching`: one row per saved search and matching write."""
     schema = struct_of(struct_of(query_id=LongType()), _WRITE, similarity=DoubleType())
-    return Table.create(spark, path, schema, ["query_id", "change_id"])
+    return Table.create(spark, path, schema, ["change_id", "query_id"])
 
 
 def keep_matching(
@@ -56,6 +57,7 @@ def keep_matching(
 
     A search with a ``category_name`` sees only that category. A write that is delivered again
     finds its matches in the table, so the stream needn't remember every write that it has seen.
+    Only the files that overlap a batch's range of change ids are read for that.
     """
     searches = searches.selectExpr("query_id", "category_name AS wanted_category", "vectors")
     in_category = equal_if_given("wanted_category", "category_name")
@@ -63,7 +65,10 @@ def keep_matching(
 
     def handle(batch: DataFrame, _tag: str) -> None:
         with cached(search.run(searches, batch).select(*matches.schema.names)) as found:
-            matches.insert_new(found.distinct())
+            first, last = found.agg(F.min("change_id"), F.max("change_id")).first()
+            if first is not None:
+                emitted = matches.read().where(F.col("change_id").between(first, last))
+                matches.append(found.distinct().join(emitted, matches.key, "left_anti"))
 
     keyed = changes.where(all_present(IDENTITY))
     return for_each_batch(keyed.select(*_WRITE.names, "vectors"), handle)

@@ -1,4 +1,4 @@
-"""Stored summaries and indexes of a collection that are updated from the changes alone."""
+"""Stored summaries of a collection that are updated from the changes alone."""
 
 from __future__ import annotations
 
@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from docshelf.functions.products import rating, sort_price
 from docshelf.operators.catalog import DEFAULT_LIMIT, linked_reviews, top_products_by_category
 from docshelf.operators.joins import broadcast_if_small, join_lookup, union_all
-from docshelf.operators.paths import flatten_columns
-from docshelf.operators.writes import refresh_derived
-from docshelf.schemas import IDENTITY, PRODUCT, PRODUCT_LINK, SOURCE
+from docshelf.schemas import IDENTITY, PRODUCT, PRODUCT_LINK
 from docshelf.sources.collection import Collection
-from docshelf.sources.table import Table
+from docshelf.sources.table import Layout, Table
 
 CATEGORY = ["category_name"]
 # The most fallen leaders whose categories are broadcast.
 BROADCAST_SETBACKS = 100_000
-# Columns that say where a stored document came from. They are not properties of it.
-LINEAGE = ("change_id", *SOURCE.names)
 
 
 def _started(collection: Collection, path: str, initial: DataFrame, key: list[str]) -> Table:
@@ -26,32 +22,13 @@ def _started(collection: Collection, path: str, initial: DataFrame, key: list[st
 
     It takes over the collection's tag, since it already reflects that batch if it is replayed.
     """
-    table = Table.create(collection.spark, path, initial.schema, key)
+    layout = Layout(slices=collection.layout.slices)
+    table = Table.create(collection.spark, path, initial.schema, key, layout)
     if table.version == 0:
-        table.upsert(initial, tag=collection.tag)
+        table.append(initial, tag=collection.tag)
     return table
 
 
-class PathIndex:
-    """The table of paths and values that a typed collection's indexing policy asks for."""
-
-    remembers = ()
-
-    def __init__(self, collection: Collection, path: str) -> None:
-        self._collection = collection
-        self._table = _started(collection, path, self._flattened(collection.read()), collection.key)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def update(self, applied: DataFrame, tag: str | None = None) -> None:
-        refresh_derived(self._table, applied, self._flattened, tag)
-
-    def _flattened(self, documents: DataFrame) -> DataFrame:
-        properties = documents.select(*self._collection.schema.names).drop(*LINEAGE)
-        return flatten_columns(properties, self._collection.spec.paths, self._collection.key)
-
-
 class TopProducts:
     """Every category's dearest products.
 

@@ -1,4 +1,4 @@
-"""Stored tables and collections: commits, patches, pruning and manifests."""
+"""Stored tables and collections: commits, upserts, pruning and manifests."""
 
 import json
 import random
@@ -8,12 +8,11 @@ import pytest
 
 from docshelf.policies import CATALOG, VECTOR_CATALOG, CollectionSpec
 from docshelf.schemas import IDENTITY
-from docshelf.sources import table as table_module
 from docshelf.sources.collection import Database
 from docshelf.sources.folder import Folder
 from docshelf.sources.manifest import check_declarations, provision, read_manifest
-from docshelf.sources.table import Table
-from tests.helpers import frame, plan_of, rows_of
+from docshelf.sources.table import Layout, Table
+from tests.helpers import frame, plan_of, rows_of, settings
 
 COLUMNS = "category_name STRING, id STRING, stars INT"
 
@@ -31,14 +30,17 @@ def database(spark, tmp_path):
 def test_a_new_collection_is_empty_and_keeps_its_policies(database):
     database.create(VECTOR_CATALOG, buckets=4)
     opened = database.open(VECTOR_CATALOG.name)
-    assert (opened.spec, opened.buckets, opened.key) == (VECTOR_CATALOG, 4, ["category_name", "id"])
+    assert (opened.spec, opened.layout.buckets) == (VECTOR_CATALOG, 4)
+    assert opened.key == ["category_name", "id"]
+    assert {"body", "vectors", "_ts", "_etag"} <= set(opened.schema.names)
     assert opened.read().count() == 0
 
 
 def test_creating_again_changes_nothing(database, rows):
     database.store(CATALOG, rows(("a", "1", 5)))
     again = database.create(replace(CATALOG, partition_key_path="/id"), buckets=2)
-    assert (again.spec, again.buckets, rows_of(again.read())) == (CATALOG, 16, [("a", "1", 5)])
+    assert (again.spec, again.layout.buckets) == (CATALOG, 16)
+    assert rows_of(again.read()) == [("a", "1", 5)]
 
 
 def test_names_compare_exactly_and_stay_inside_the_database(database, tmp_path):
@@ -51,18 +53,33 @@ def test_names_compare_exactly_and_stay_inside_the_database(database, tmp_path):
         database.open("b")
 
 
-def test_keyed_reads_and_inserts_open_only_their_bucket(database, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "PRUNE_FROM_ROWS", 0)
+def test_keyed_reads_and_inserts_open_only_their_bucket(database, rows, tmp_path):
     collection = database.store(CATALOG, rows(*((str(no), "1", no) for no in range(40))))
     own = collection.read_with_buckets().where("category_name = '7'").first().key_bucket
     for file in tmp_path.rglob("*.parquet"):
-        if file.parent.name != f"key_bucket={own}":
+        if file.parents[1].name != f"key_bucket={own}":
             file.write_bytes(b"spoiled on purpose, so that opening this file would fail")
     collection.upsert(rows(("7", "2", 0)))
     assert collection.insert_new(rows(("7", "1", 0), ("7", "2", 1), ("7", "3", 0))).rows == 1
     assert rows_of(collection.scan("7")) == [("7", "1", 7), ("7", "2", 0), ("7", "3", 0)]
 
 
+def test_an_upsert_rewrites_one_cell_and_reads_stay_plain_scans(spark, database, rows, tmp_path):
+    collection = database.create(CATALOG, rows().schema, slices=4)
+    collection.append(rows(*(("hot", str(no), 0) for no in range(100)), ("cold", "1", 0)))
+    before = set(tmp_path.rglob("data/**/*.parquet"))
+    collection.upsert(rows(("hot", "7", 1)))
+    (rewritten,) = set(tmp_path.rglob("data/**/*.parquet")) - before
+    assert 10 < spark.read.parquet(str(rewritten)).count() < 50
+    collection.insert_new(rows(("new", "1", 0)))
+    files = tmp_path.rglob("data/**/*.parquet")
+    assert all(file.parents[1].name.startswith("key_bucket=") for file in files)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        current = collection.read()
+        assert sorted(row.stars for row in current.collect()) == [0] * 101 + [1]
+        assert "Join" not in plan_of(current) and "Exchange" not in plan_of(current)
+
+
 def test_a_scan_without_a_key_must_be_asked_for(database, rows):
     collection = database.store(CATALOG, rows(("", "1", 5), ("a", "1", 4)))
     with pytest.raises(ValueError, match="partition key"):
@@ -118,14 +135,10 @@ def test_rows_must_have_the_declared_columns(spark, database, rows):
         collection.append(frame(spark, "category_name STRING, id STRING, stars STRING", []))
 
 
-@pytest.mark.parametrize(("partition_key", "rewrite_share"), [("category_name", 99), (None, 0.1)])
-def test_random_writes_behave_like_a_dict(
-    spark, rows, tmp_path, monkeypatch, partition_key, rewrite_share
-):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
-    monkeypatch.setattr(table_module, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("partition_key", ["category_name", None])
+def test_random_writes_behave_like_a_dict(spark, rows, tmp_path, partition_key):
     keys = [(category, id_) for category in "ab" for id_ in "1234"]
-    table = Table.create(spark, str(tmp_path), rows().schema, IDENTITY, partition_key)
+    table = Table.create(spark, str(tmp_path), rows().schema, IDENTITY, Layout(partition_key))
     draw, model = random.Random(3), {}
     for step in range(9):
         chosen, cleared = draw.sample(keys, 3), draw.sample(keys, 2)

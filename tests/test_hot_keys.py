@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docshelf.operators.joins import broadcast_if_small, join_lookup
 from docshelf.operators.ranking import rank_within_groups, top_per_group
-from docshelf.sources.table import Table
+from docshelf.sources.table import Layout, Table
 from tests.helpers import frame, plan_of, rows_of, settings
 
 # Thresholds scaled down until a few thousand rows count as large.
@@ -64,22 +64,22 @@ def test_ranks_are_right_across_many_ranges(spark, skewed):
     assert ranked == rows_of(skewed.selectExpr("id", in_one_task))
 
 
-def test_a_small_batch_does_not_shuffle_a_table_with_large_patches(spark, skewed, tmp_path):
-    table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], "key")
+def test_a_small_batch_does_not_shuffle_a_table_after_a_large_upsert(spark, skewed, tmp_path):
+    table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], Layout("key"))
     table.append(skewed)
     table.upsert(skewed)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         found = table.read_matching(frame(spark, "key STRING, id BIGINT", [("hot", 3)]))
-        above_the_base = plan_of(found).split("FileScan")[0]
+        above_the_scan = plan_of(found).split("FileScan")[0]
         assert found.collect() == [(3, "hot")]
-    assert above_the_base.rindex("BroadcastHashJoin") > above_the_base.rindex("Exchange")
+    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
 
 
 def test_a_hot_bucket_is_written_by_several_tasks(spark, skewed, tmp_path):
-    table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], "key")
+    table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], Layout("key"))
     with settings(spark, AS_IF_LARGE):
         table.append(skewed)
     files = table.read_partition("hot").groupBy(F.input_file_name()).count().collect()
     assert sum(count for _, count in files) == 10_000
     assert max(count for _, count in files) <= 2500
-    assert len({path.rsplit("/", 1)[0] for path, _ in files}) == 1
+    assert len({path.rsplit("/", 2)[0] for path, _ in files}) == 1

@@ -120,6 +120,36 @@ def test_json_lines_load_line_by_line(spark, database, tmp_path):
     assert loading.load(database.create(CATALOG), files) == LoadReport(2, 1)
 
 
+def test_the_first_line_wins_wherever_the_splits_fall(spark, database, tmp_path):
+    versions = [json.dumps(document(str(no % 7), version=no)) for no in range(200)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_text("\n".join([*versions, versions[0]]))
+    (tmp_path / "in" / "b.jsonl").write_text(f"{versions[9]}\n{versions[1]},{versions[2]}")
+    collection, reports = database.create(CATALOG), []
+    for split_bytes in (1000, 10**6):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            reports.append(loading.load(collection, read_json_lines(spark, str(tmp_path / "in"))))
+    assert reports == [LoadReport(7, 196), LoadReport(0, 0)]
+    stored = [(json.loads(r.body)["version"], r.element_no) for r in collection.read().collect()]
+    assert sorted(stored) == [(no, no) for no in range(7)]
+    reasons = collection.quarantined(REJECTED_ELEMENTS).groupBy("reason").count()
+    assert rows_of(reasons) == [("duplicate", 195), ("unreadable_file", 1)]
+
+
+def test_a_load_opens_no_unrelated_bucket(spark, database, tmp_path):
+    def files(file_id, *categories):
+        payload = json.dumps([{"categoryName": name, "id": "a"} for name in categories])
+        return frame(spark, "file_id BIGINT, payload STRING", [(file_id, payload)])
+
+    collection = database.create(CATALOG)
+    loading.load(collection, files(1, *map(str, range(40))))
+    own = collection.read_with_buckets().where("category_name = '7'").first().key_bucket
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parents[1].name != f"key_bucket={own}":
+            file.write_bytes(b"spoiled on purpose, so that opening this file would fail")
+    assert loading.load(collection, files(2, "7")) == LoadReport(0, 1)
+
+
 def test_documents_can_be_read_without_loading(spark, folder):
     files = read_json_files(spark, folder)
     assert documents_in(files).count() == 6
