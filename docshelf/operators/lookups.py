@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshelf.operators.joins import join_lookup, union_all, with_keys_of
+from docshelf.operators.joins import collect_if_small, join_lookup, union_all, with_keys_of
 from docshelf.operators.paths import is_indexed
 from docshelf.operators.ranking import first_per_group
 from docshelf.policies import PathPolicy
@@ -23,6 +23,8 @@ from docshelf.session import checkpoint
 
 # A condition is broad if more lookups than this use it and more documents than this meet it.
 BROAD_ABOVE = 64
+# Up to this many distinct paths are handed to the scan as a filter. More would rule out little.
+PUSHED_PATHS = 1000
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
@@ -107,7 +109,13 @@ def _conditions(probes: DataFrame) -> DataFrame:
 
 
 def _postings(paths: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each document's distinct terms that some probe asks for, from one scan of the paths."""
+    """Each document's distinct terms that some probe asks for, from one scan of the paths.
+
+    In a stored table that is sorted by path, the scan skips the paths that no probe names.
+    """
+    asked = collect_if_small(probes.select("property_path").dropna().distinct(), PUSHED_PATHS)
+    if asked is not None:
+        paths = paths.where(F.col("property_path").isin(asked["property_path"].to_pylist()))
     term = _term("string_value", "number_value", "CAST(boolean_value AS STRING)")
     wanted = with_keys_of(paths.selectExpr(*IDENTITY, term), _probe_terms(probes), ["term"])
     return checkpoint(wanted.distinct())

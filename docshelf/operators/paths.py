@@ -8,22 +8,22 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docshelf.functions.matrices import chunks
-from docshelf.functions.scalars import is_finite, quoted, text_literal
-from docshelf.naming import ANY_ELEMENT, path_step
+from docshelf.functions.scalars import quoted, text_literal
+from docshelf.naming import ANY_ELEMENT, canonical_path, path_step, property_name
 from docshelf.operators.joins import union_all
-from docshelf.operators.schemaless import extract_properties
 from docshelf.policies import SCALAR, SUBTREE, PathPolicy
 from docshelf.schemas import IDENTITY, struct_of
 
 # A value inside a typed document: the SQL that reads it, its type, and its path.
 _Value = tuple[str, T.DataType, str]
 
-_VALUE_FIELDS = struct_of(
+VALUE_FIELDS = struct_of(
     property_path=T.StringType(),
     value_type=T.StringType(),
     string_value=T.StringType(),
@@ -54,14 +54,18 @@ def is_indexed(path: Column, policy: PathPolicy) -> Column:
 
 
 def flatten_columns(
-    documents: DataFrame, policy: PathPolicy, key: Sequence[str] = IDENTITY
+    documents: DataFrame,
+    policy: PathPolicy,
+    key: Sequence[str] = IDENTITY,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per indexed, non-null scalar of typed documents, with paths made of column names.
+    """One row per indexed scalar of typed documents, as :func:`flatten_bodies` gives for JSON.
 
-    Finite numbers go to ``number_value``; text, dates and the rest go to ``string_value``. A column
-    that the policy excludes, such as an embedding, is not even read.
+    Paths and policies name properties, so ``current_price`` is ``/currentPrice``. Dates are text,
+    and nulls and non-finite numbers are left out. A column that the policy excludes, such as an
+    embedding, is not even read.
     """
-    names = "property_path, string_value, number_value"
+    names = ", ".join(VALUE_FIELDS.names)
 
     def unpivoted(rows: DataFrame, values: Iterable[_Value]) -> Iterator[DataFrame]:
         cells = []
@@ -70,13 +74,25 @@ def flatten_columns(
                 items = rows.selectExpr(*key, f"explode({value}) AS _item")
                 yield from unpivoted(items, _values("_item", kind.elementType, path + ANY_ELEMENT))
             elif policy.covers(path):
-                cells.append(f"{text_literal(path)}, {_string_and_number(value, kind)}")
+                cells.append(f"{text_literal(path)}, {_typed_value(value, kind)}")
         if cells:
             yield rows.selectExpr(*key, f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
 
-    nothing = documents.limit(0).selectExpr(*key, f"stack(1, '', '', 0D) AS ({names})")
-    leaves = union_all([nothing, *unpivoted(documents, _values("", documents.schema, ""))])
-    return leaves.where(F.col("string_value").isNotNull() | is_finite(F.col("number_value")))
+    nothing = documents.limit(0).selectExpr(*key, f"stack(1, '', '', '', 0D, true) AS ({names})")
+    schema = documents.select(*columns or "*").schema
+    leaves = union_all([nothing, *unpivoted(documents, _values("", schema, ""))])
+    return leaves.where("""string_value IS NOT NULL OR boolean_value IS NOT NULL
+        OR abs(number_value) < double('Infinity')""")
+
+
+def by_column_names(paths: DataFrame) -> DataFrame:
+    """A typed path table for readers who know the columns: ``/current_price``, text or number."""
+    return paths.selectExpr(
+        *(quoted(name) for name in paths.columns if name not in VALUE_FIELDS.names),
+        "lower(regexp_replace(property_path, '[A-Z]', '_$0')) AS property_path",
+        "coalesce(string_value, string(boolean_value)) AS string_value",
+        "number_value",
+    )
 
 
 def _values(value: str, kind: T.DataType, path: str) -> Iterator[_Value]:
@@ -86,15 +102,17 @@ def _values(value: str, kind: T.DataType, path: str) -> Iterator[_Value]:
         return
     for field in kind:
         inner = f"{value}.{quoted(field.name)}".removeprefix(".")
-        yield from _values(inner, field.dataType, path + path_step(field.name))
+        yield from _values(inner, field.dataType, path + path_step(property_name(field.name)))
 
 
-def _string_and_number(value: str, kind: T.DataType) -> str:
+def _typed_value(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.MapType | T.VariantType | T.BinaryType):
         raise TypeError(f"{value} has no fixed JSON shape; flatten the JSON text instead")
     if isinstance(kind, T.NumericType):
-        return f"string(NULL), double({value})"
-    return f"string({value}), double(NULL)"
+        return f"'number', string(NULL), double({value}), boolean(NULL)"
+    if isinstance(kind, T.BooleanType):
+        return f"'boolean', string(NULL), double(NULL), {value}"
+    return f"'string', string({value}), double(NULL), boolean(NULL)"
 
 
 def flatten_bodies(
@@ -114,9 +132,9 @@ def flatten_bodies(
                 pa.array([v if type(v) is bool else None for v in values], pa.bool_()),
             ]
             keys = batch.select(key).take(rows).columns
-            yield pa.record_batch([*keys, *columns], [*key, *_VALUE_FIELDS.names])
+            yield pa.record_batch([*keys, *columns], [*key, *VALUE_FIELDS.names])
 
-    schema = struct_of(documents.select(*key).schema, _VALUE_FIELDS)
+    schema = struct_of(documents.select(*key).schema, VALUE_FIELDS)
     return documents.select(*key, "body").mapInArrow(scalar_rows, schema)
 
 
@@ -125,7 +143,7 @@ def observed_schema(documents: DataFrame, type_path: str = "/docType") -> DataFr
 
     Values are counted within each document first, so that documents are counted by a plain sum.
     """
-    walker = _Walker(PathPolicy())
+    walker, type_path = _Walker(PathPolicy()), canonical_path(type_path)
 
     def shape_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -133,12 +151,15 @@ def observed_schema(documents: DataFrame, type_path: str = "/docType") -> DataFr
             found = pa.table({"row": rows, "path": _strings(paths), "type": _type_names(values)})
             shapes = found.group_by(found.column_names, use_threads=False)
             shapes = shapes.aggregate([("row", "count")])
-            doc_types = batch["doc_type"].take(shapes["row"].combine_chunks())
+            named = [None] * batch.num_rows
+            for no in pc.indices_nonzero(pc.equal(_strings(paths), type_path)).to_pylist():
+                named[rows[no].as_py()] = values[no] if type(values[no]) is str else None
+            doc_types = _strings(named).take(shapes["row"].combine_chunks())
             columns = [doc_types, shapes["path"], shapes["type"], shapes["row_count"]]
             yield from pa.table(columns, ["doc_type", *_SHAPE_FIELDS.names]).to_batches()
 
     return (
-        extract_properties(documents.select("body"), {"doc_type": (type_path, T.StringType())})
+        documents.select("body")
         .mapInArrow(shape_rows, struct_of(struct_of(doc_type=T.StringType()), _SHAPE_FIELDS))
         .groupBy("doc_type", "property_path", "json_type")
         .agg(F.count("*").alias("documents"), F.sum("occurrences").alias("occurrences"))
@@ -186,7 +207,9 @@ class _Walker:
 def _parse_object(decoder: json.JSONDecoder, body: str | None) -> dict[str, Any]:
     try:
         document = decoder.decode(body or "")
-    except (ValueError, RecursionError):
+    except RecursionError:
+        raise ValueError(f"JSON nested too deeply to be indexed: {body[:80]}") from None
+    except ValueError:
         return {}
     return document if type(document) is dict else {}
 

@@ -10,7 +10,7 @@ from docshelf.operators.documents import find
 from docshelf.plans.catalog import FEATURED_CATEGORY
 from docshelf.policies import VECTOR_CATALOG, PathPolicy
 from docshelf.schemas import PRODUCT
-from docshelf.session import work_folder
+from docshelf.session import together, work_folder
 from docshelf.sources.parquet import read_input, report, save
 
 # Any of these documents may carry an embedding, so they are indexed like the vector collection.
@@ -99,34 +99,49 @@ def path_index_build(
     """Write the table of paths and values that the indexing policy asks for.
 
     One row per scalar, with its value in the column for its type. Array elements share a path.
+    Each file is sorted by path and value, so that lookups can skip most of it.
     """
     index = paths.flatten_bodies(read_input(spark, data_dir, "open_docs"), policy)
+    index = index.sortWithinPartitions(*paths.VALUE_FIELDS.names)
     return save(index, out or work_folder(spark, "path-index"))
 
 
-def lookup_any_probe(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def lookup_any_probe(
+    spark: SparkSession, data_dir: str, out: str | None = None, index: str | None = None
+) -> DataFrame:
     """The documents that meet any probe, each with the number of lookups that found it.
 
     Numbers compare by value, so 5 equals 5.0. Probes on unindexed paths are listed under
-    ``refused``.
+    ``refused``. ``index`` is what :func:`path_index_build` wrote; without it, that runs first.
     """
-    return lookups.match_any(*_paths_and_probes(spark, data_dir, out))
+    return lookups.match_any(*_paths_and_probes(spark, data_dir, out, index))
 
 
-def lookup_all_conditions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def lookup_all_conditions(
+    spark: SparkSession, data_dir: str, out: str | None = None, index: str | None = None
+) -> DataFrame:
     """For each lookup, how many documents meet all of its probes.
 
     ``first_id`` is the smallest id among them. One incomplete or refused probe leaves a lookup
-    with no documents.
+    with no documents. ``index`` is as for :func:`lookup_any_probe`.
     """
-    return lookups.match_all(*_paths_and_probes(spark, data_dir, out))
+    return lookups.match_all(*_paths_and_probes(spark, data_dir, out, index))
 
 
 def _paths_and_probes(
-    spark: SparkSession, data_dir: str, out: str | None
+    spark: SparkSession, data_dir: str, out: str | None, index: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The indexed values and the probes, after reporting the probes on unindexed paths."""
+    """The stored path table and the probes, after reporting the probes on unindexed paths."""
     probes = read_input(spark, data_dir, "path_probes")
     out = out or work_folder(spark, "lookups")
-    report(lookups.refused_probes(probes, INDEXING), f"{out}/refused", "probes were refused")
-    return paths.flatten_bodies(read_input(spark, data_dir, "open_docs"), INDEXING), probes
+    refused = lookups.refused_probes(probes, INDEXING)
+
+    def stored_paths() -> DataFrame:
+        if index is not None:
+            return spark.read.parquet(index)
+        return path_index_build(spark, data_dir, f"{out}/index")
+
+    table, _ = together(
+        spark, stored_paths, lambda: report(refused, f"{out}/refused", "probes were refused")
+    )
+    return table, probes

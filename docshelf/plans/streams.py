@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshelf.functions.vectors import code_numbers
+from docshelf.operators.indexes import PathIndex
 from docshelf.operators.loading import loaded_documents, rejected_elements
+from docshelf.operators.paths import by_column_names
 from docshelf.operators.vector.quantize import Codebook
 from docshelf.operators.versions import VERSION
-from docshelf.operators.writes import tracking_changes
+from docshelf.operators.writes import insert_documents, tracking_changes
 from docshelf.policies import CATALOG
 from docshelf.schemas import IDENTITY
 from docshelf.session import work_folder
@@ -24,7 +26,7 @@ from docshelf.sources.parquet import read_input
 from docshelf.streaming.batches import Job, replay
 from docshelf.streaming.ingest import keep_loading_uploads, keep_merging
 from docshelf.streaming.vectors import code_table, keep_encoding, keep_matching, match_table
-from docshelf.streaming.views import PathIndex, ProductRatings, TopProducts
+from docshelf.streaming.views import ProductRatings, TopProducts
 from docshelf.streaming.write_rates import keep_counting, rate_table
 
 
@@ -73,14 +75,15 @@ def stream_merge_changes(spark: SparkSession, data_dir: str, out: str | None = N
 def stream_path_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Index every write by its property paths as it is merged into the catalog.
 
-    The index follows the policy that is stored with the collection. Returns it at the end.
+    The index follows the policy that is stored with the collection, and lookups can use it at any
+    time. Returns it at the end, with its paths spelled as the catalog's columns.
     """
-    out = out or work_folder(spark, "stream-path-index")
-    collection = _stored_catalog(spark, data_dir, out)
-    index = PathIndex(collection, f"{out}/path_index")
-    job = partial(keep_merging, collection=collection, views=[index])
-    _replay_writes(spark, data_dir, "catalog_changes", job)
-    return index.read()
+    database = Database(spark, out or work_folder(spark, "stream-path-index"))
+    documents = tracking_changes(read_input(spark, data_dir, "catalog_docs"))
+    collection = database.create(CATALOG, documents.schema, indexed=True)
+    insert_documents(collection, documents)
+    _replay_writes(spark, data_dir, "catalog_changes", partial(keep_merging, collection=collection))
+    return by_column_names(PathIndex(collection).read())
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -70,7 +70,10 @@ def check_declarations(declarations: DataFrame) -> DataFrame:
 
 
 def provision(database: Database, checked: DataFrame) -> None:
-    """Create each name's first usable declaration as an empty collection, if it is absent."""
+    """Create each name's first usable declaration as an empty collection, if it is absent.
+
+    Such a collection is schemaless, and indexes every write as its policies declare.
+    """
     usable = checked.where("problem IS NULL").select("spec_id", "spec.*")
     for declared in first_per_group(usable, ["name"], ["spec_id"]).toLocalIterator():
-        database.create(CollectionSpec.from_dict(declared.asDict(recursive=True)))
+        database.create(CollectionSpec.from_dict(declared.asDict(recursive=True)), indexed=True)

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docshelf.operators.indexes import PathIndex
 from docshelf.operators.loading import REJECTED_ELEMENTS
+from docshelf.operators.lookups import match_any
 from docshelf.operators.vector.quantize import Codebook
 from docshelf.operators.writes import KEYLESS_CHANGES, tracking_changes
 from docshelf.policies import CATALOG
@@ -61,7 +63,6 @@ def failing_once(monkeypatch, owner, method, after):
 
 @pytest.mark.parametrize("after", [False, True])
 def test_views_survive_a_stop_around_their_update(spark, tmp_path, deliver, monkeypatch, after):
-    monkeypatch.setattr("docshelf.sources.table.PRUNE_FROM_ROWS", 0)
     stored = [write(None, id_, 1, doc_type="product", current_price=ord(id_)) for id_ in "abcd"]
     stored += [write(None, id_, 1, doc_type="review", product_id="a", stars=1) for id_ in "rs"]
     documents = tracking_changes(frame(spark, CATALOG_DOCUMENT, stored))
@@ -84,6 +85,22 @@ def test_views_survive_a_stop_around_their_update(spark, tmp_path, deliver, monk
     assert rows_of(collection.quarantined(KEYLESS_CHANGES), "change_id") == [(3,)]
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_a_lookup_finds_what_a_stopped_stream_indexed(spark, tmp_path, deliver, monkeypatch, after):
+    collection = Database(spark, str(tmp_path)).create(CATALOG, CATALOG_DOCUMENT, indexed=True)
+
+    def job(stream):
+        return keep_merging(stream, collection)
+
+    with failing_once(monkeypatch, PathIndex, "update", after):
+        deliver(job, write(1, "a", 1, current_price=5), write(2, "b", 1, current_price=5))
+    deliver(job, write(3, "b", 2, current_price=6))
+    paths = PathIndex(collection).read()
+    probes = frame(spark, TABLES["path_probes"], [(1, "/currentPrice", "number", "5")])
+    assert rows_of(match_any(paths, probes)) == [("c", "a", 1)]
+    assert paths.where("property_path = '/currentPrice'").count() == 2
+
+
 def test_a_view_added_during_a_stop_does_not_count_the_replayed_batch_twice(
     spark, tmp_path, deliver, monkeypatch
 ):
@@ -134,7 +151,7 @@ def test_each_match_is_emitted_once(spark, tmp_path, deliver, monkeypatch):
         return keep_matching(stream, searches, matches, 0.6, dimensions=2)
 
     on_the_line = write(7, "a", 1, vectors=[3, 4])
-    with failing_once(monkeypatch, matches, "insert_new", after=True):
+    with failing_once(monkeypatch, matches, "append", after=True):
         deliver(job, on_the_line, on_the_line, write(8, "b", 1, vectors=[1, 2]))
     deliver(job, on_the_line, write(9, "a", 0, vectors=[1, 0]))
     found = rows_of(matches.read(), "query_id", "change_id", "similarity")
