@@ -1,8 +1,9 @@
 """Sending documents to an outside target that limits how fast it can be written to.
 
-Outcomes are stored as they are produced. Reading them sends nothing, and a later run sends only
-the documents that have none. A task that is lost takes its outcomes with it and is run again, so
-delivery is at least once: a writer must treat a key that it has already stored as accepted.
+Documents are sent in slices of the key space, and each slice's outcomes are committed when it ends.
+Reading them sends nothing, and a later run sends only the documents that have none. A task or slice
+that is lost takes its outcomes with it and is run again, so delivery is at least once: a writer
+must treat a key that it has already stored as accepted.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -22,7 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from docshelf.functions.matrices import chunks
+from docshelf.functions.scalars import hash_bucket
 from docshelf.schemas import IDENTITY, struct_of
+from docshelf.session import work_folder
 from docshelf.sources.folder import Folder
 from docshelf.sources.table import Table
 from docshelf.sources.task_files import TaskFolder
@@ -33,6 +37,7 @@ log = logging.getLogger(__name__)
 TOO_MANY_REQUESTS = 429
 MAX_RETRIES = 5
 DEFAULT_WAIT_MS = 1000
+DEFAULT_SLICES = 4
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
@@ -111,12 +116,14 @@ def send(
     retry: RetryPolicy = RetryPolicy(),
     key: Sequence[str] = IDENTITY,
     connections: int | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> SendReport:
     """Send the documents that have no outcome at ``outcomes_path`` yet.
 
     ``connections`` is the number of writers; documents are spread over them by their whole key,
     so a hot partition key slows none in particular. After a hard error every task stops at its
-    next chunk, all outcomes are stored, and :class:`WriteAborted` is raised.
+    next chunk, all outcomes are stored, and :class:`WriteAborted` is raised. A run that is stopped
+    in any other way has to repeat at most one of its ``slices``.
     """
     key = list(key)
     columns = struct_of(documents.select(*key).schema, _OUTCOME_FIELDS)
@@ -124,17 +131,31 @@ def send(
     table = Table.create(documents.sparkSession, outcomes_path, schema, [*key, "run_no"])
     status = F.col("status")
     pending = documents.join(table.read().where(status != FAILED), key, "left_anti")
-    if connections is not None:
-        pending = pending.repartition(connections, *key)
+    run_no = 1 if table.is_empty else table.read().agg(F.max("run_no")).first()[0] + 1
     stops = Folder(table.spark, f"{table.path}/stops").for_tasks()
-    task = _send_task(open_writer, retry, key, stops)
-    sent = pending.mapInArrow(task, columns).withColumn("run_no", F.lit(table.version + 1))
-    run = table.append(sent, counts={name: status == name for name in (LOADED, SKIPPED, FAILED)})
-    log.info("sent documents, with outcomes in %s: %s", table.path, dict(run.counts))
-    if run.counts[FAILED]:
-        failure = table.read_segment(run, schema).where(status == FAILED).orderBy(*key).first()
-        raise WriteAborted({name: failure[name] for name in key}, failure.error)
-    return SendReport(run.counts[LOADED], run.counts[SKIPPED], table.read().where(status != FAILED))
+    task, totals = _send_task(open_writer, retry, key, stops), Counter()
+    for part in _in_slices(pending, key, slices):
+        if connections is not None:
+            part = part.repartition(connections, *key)
+        sent = part.mapInArrow(task, columns).withColumn("run_no", F.lit(run_no))
+        written = table.append(sent, {name: status == name for name in (LOADED, SKIPPED, FAILED)})
+        totals.update(written.counts)
+        log.info("sent documents, with outcomes in %s: %s", table.path, dict(totals))
+        if totals[FAILED]:
+            failure = table.read_write(written).where(status == FAILED).orderBy(*key).first()
+            raise WriteAborted({name: failure[name] for name in key}, failure.error)
+    return SendReport(totals[LOADED], totals[SKIPPED], table.read().where(status != FAILED))
+
+
+def _in_slices(rows: DataFrame, key: Sequence[str], slices: int) -> list[DataFrame]:
+    """The rows, dealt by key. They are saved first, so that each slice reads only its own."""
+    if slices == 1:
+        return [rows]
+    dealt = rows.withColumn("send_slice", hash_bucket(slices, *key))
+    folder = work_folder(rows.sparkSession, "to-send")
+    dealt.write.partitionBy("send_slice").parquet(folder)
+    saved = rows.sparkSession.read.schema(dealt.schema).parquet(folder)
+    return [saved.where(F.col("send_slice") == no).drop("send_slice") for no in range(slices)]
 
 
 def _send_task(

@@ -66,8 +66,9 @@ def test_reading_outcomes_and_running_again_send_nothing(spark, tmp_path):
 
 def test_a_hard_error_stops_the_run_and_the_next_one_finishes(spark, tmp_path):
     log, outcomes, count = tmp_path / "log", str(tmp_path / "outcomes"), 3 * CHUNK_ROWS
+    failing = logging_target(log, {"4": Refusal(500)})
     with pytest.raises(WriteAborted, match="status 500") as aborted:
-        send(documents(spark, count), logging_target(log, {"4": Refusal(500)}), outcomes)
+        send(documents(spark, count), failing, outcomes, slices=1)
     assert aborted.value.key == {"category_name": "c", "id": "4"}
     assert log.read_text().split() == list("0123")
 
@@ -76,6 +77,23 @@ def test_a_hard_error_stops_the_run_and_the_next_one_finishes(spark, tmp_path):
     assert rows_of(report.outcomes.groupBy("run_no").count()) == [(1, 4), (2, count - 4)]
 
 
+def test_a_stopped_run_keeps_its_finished_slices(spark, tmp_path, monkeypatch):
+    outcomes, append = str(tmp_path / "outcomes"), Table.append
+    target = logging_target(tmp_path / "log", {})
+
+    def stopping_after_two(table, *arguments):
+        return append(table, *arguments) if table.version < 2 else 1 / 0
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Table, "append", stopping_after_two)
+        send(documents(spark, 100), target, outcomes)
+    report = send(documents(spark, 100), target, outcomes)
+    assert 30 < report.loaded < 70
+    assert sorted(map(int, (tmp_path / "log").read_text().split())) == list(range(100))
+    per_run = rows_of(report.outcomes.groupBy("run_no").count())
+    assert per_run == [(1, 100 - report.loaded), (2, report.loaded)]
+
+
 def test_a_hard_error_stops_the_other_tasks_too(spark, tmp_path):
     stops = tmp_path / "stops"
 
@@ -89,6 +107,7 @@ def test_a_hard_error_stops_the_other_tasks_too(spark, tmp_path):
             time.sleep(0.05)
         return None
 
+    many = documents(spark, 8 * CHUNK_ROWS, tasks=2)
     with pytest.raises(WriteAborted, match="status 500"):
-        send(documents(spark, 8 * CHUNK_ROWS, tasks=2), lambda: nullcontext(write), str(tmp_path))
+        send(many, lambda: nullcontext(write), str(tmp_path), slices=1)
     assert Table(spark, str(tmp_path)).read().where("status = 'loaded'").count() <= CHUNK_ROWS
