@@ -38,16 +38,13 @@ DEFAULT_SETTINGS = {
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session, leaving alone whatever its owner has set."""
-    settings = dict(DEFAULT_SETTINGS)
-    if _on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in settings.items():
+    for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def _on_one_machine(spark: SparkSession) -> bool:
+def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
@@ -60,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _on_one_machine(spark):
+    if not on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="docshelf-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ from py4j.java_gateway import JavaObject
 from pyarrow import ArrowException
 from pyspark.sql import SparkSession
 
+from docshelf.session import on_one_machine, shared_folder
 from docshelf.sources.task_files import TaskFolder
 
 
@@ -17,13 +18,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
     def for_tasks(self) -> TaskFolder | None:
-        """The same folder for use on the executors, or None if PyArrow can't reach its storage."""
+        """The same folder for use on the executors, or None if they can't all reach it by PyArrow.
+
+        On a cluster, a ``file:`` folder is taken to be mounted everywhere only if it lies inside
+        the shared folder.
+        """
         folder = TaskFolder(self._files.makeQualified(self._hadoop_path(self.path)).toString())
+        if folder.uri.startswith("file:") and not on_one_machine(self._spark):
+            if not self.path.startswith(f"{shared_folder(self._spark)}/"):
+                return None
         try:
             folder.exists("anything")
         except (OSError, ArrowException):

@@ -10,6 +10,7 @@ import pytest
 
 from docshelf import cli
 from docshelf.session import prepare, shared_folder, together, work_folder
+from docshelf.sources.folder import Folder
 from tests.helpers import settings
 
 
@@ -57,6 +58,12 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
         shared_folder(session_of("yarn"))
 
 
+def test_on_a_cluster_tasks_get_no_local_folder_but_the_shared_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("docshelf.sources.folder.on_one_machine", lambda _: False)
+    assert Folder(spark, str(tmp_path)).for_tasks() is None
+    assert Folder(spark, work_folder(spark, "job")).for_tasks() is not None
+
+
 def test_the_owners_settings_are_left_alone(spark):
     name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     with settings(spark, {name: "false"}):
