@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docshelf.functions.scalars import all_present
 from docshelf.operators.catalog import DEFAULT_LIMIT, top_products_by_category
 from docshelf.operators.joins import join_lookup
+from docshelf.operators.ranking import GROUP_LIMIT_SETTING
 from docshelf.schemas import PRODUCT_LINK
 
 TOP_PRODUCTS_CALL = "top_products"
@@ -34,12 +35,20 @@ def top_product_calls(requests: DataFrame) -> DataFrame:
 def answer_top_product_calls(calls: DataFrame, documents: DataFrame) -> DataFrame:
     """The ranked products that each of :func:`top_product_calls` asks for.
 
-    Every category is ranked once, as deep as the largest limit. Calls meet the ranks in tiers
-    that double in size, so a call for 5 products is compared with 7 however deep the ranking is.
+    Every category is ranked once. Only those that a call asks a long list of are sorted in full;
+    the others are cut down before the shuffle. Calls meet the ranks in tiers that double in size,
+    so a call for 5 products is compared with 7 however deep the ranking is.
     """
     calls = calls.where("refusal IS NULL AND row_limit > 0").drop("refusal")
-    deepest = calls.agg(F.max("row_limit")).first()[0] or 0
-    ranked = top_products_by_category(documents, deepest)
+    is_long = F.col("row_limit") >= int(calls.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+    depths = F.max(F.when(~is_long, F.col("row_limit"))), F.max(F.when(is_long, F.col("row_limit")))
+    short, long = calls.agg(*depths).first()
+    ranked = top_products_by_category(documents, short or 0)
+    if long:
+        deep = calls.where(is_long).select("category_name").distinct()
+        in_full = join_lookup(documents, deep, ["category_name"], "left_semi")
+        ranked = join_lookup(ranked, deep, ["category_name"], "left_anti")
+        ranked = ranked.unionByName(top_products_by_category(in_full, long))
     ranked = ranked.withColumn("_tier", F.expr("length(bin(price_rank))"))
     calls = calls.withColumn("_tier", F.expr("explode(sequence(1, length(bin(row_limit))))"))
     answers = join_lookup(calls, ranked, ["category_name", "_tier"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,13 @@ def provision_collections(spark: SparkSession, data_dir: str, out: str | None =
     """Create the collections that the manifest declares, and report the unusable declarations.
 
     A name's first usable declaration counts, and existing collections stay as they are. Returns
-    the policies of each collection as storage holds them.
+    the policies of each collection as storage holds them. Each run adds a list under ``unusable``.
     """
     database = Database(spark, out or work_folder(spark, "provision"))
     with cached(check_declarations(read_input(spark, data_dir, "collection_specs"))) as checked:
         unusable = checked.where("problem IS NOT NULL").drop("spec")
-        report(unusable, work_folder(spark, "unusable-declarations"), "declarations are unusable")
+        listing = f"{database.path}/unusable/{uuid.uuid4().hex}"
+        report(unusable, listing, "declarations are unusable")
         provision(database, checked)
     return database.describe().selectExpr(
         "name AS collection_name",
