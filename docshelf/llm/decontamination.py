@@ -44,14 +44,10 @@ def find_contamination(
     distinct ids of the items that occur; an item without an id hits, but is not listed).
     A null or empty document has no words, and repeated rows get the same answer.
     """
-    found = attach(docs, _hits(docs, benchmark, window, max_broadcast_hashes))
-    filled = found.withColumns(
-        {
-            "n_words": F.regexp_count(whole_text(), F.lit(WORD)).cast("long"),
-            "hits": F.coalesce("hits", F.array()),
-            "items": F.coalesce("items", F.array()),
-        }
-    )
+    # Counted before the join, so that a caller who drops the text doesn't shuffle it.
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("long"))
+    found = attach(counted, _hits(docs, benchmark, window, max_broadcast_hashes))
+    filled = found.withColumns({name: F.coalesce(name, F.array()) for name in ("hits", "items")})
     return filled.withColumn("n_hit", covered_length(F.col("hits"), F.col("n_words")))
 
 
