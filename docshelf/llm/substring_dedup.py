@@ -13,11 +13,11 @@ a seed has too many passages for either, its windows are counted one by one.
 
 from __future__ import annotations
 
-import functools
 import math
 import pickle
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -58,6 +58,8 @@ BROADCAST_WORDS = 100_000
 # The most passages with one seed that are sent to a single task.
 SEED_PASSAGES = 500
 _MAX_BROADCAST_SEEDS = 1_000_000
+# Passages overlap, and a periodic text has one for each word, so they are spelled out in batches.
+_PASSAGES_AT_A_TIME = 10_000
 _SPANS = "node BIGINT, start INT, end INT"
 
 
@@ -147,30 +149,32 @@ def _passages(docs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_extracted(batch[rows], window) for rows in slice_ranges(batch["text"]))
+            for rows in slice_ranges(batch["text"]):
+                yield from _extracted(batch[rows], window)
 
     shape = "node BIGINT, copies BIGINT, offset BIGINT, length BIGINT, seed BIGINT, passage STRING"
     return texts_of(docs, described).drop("document").mapInArrow(extract, shape)
 
 
-def _extracted(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _extracted(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     words = split_words(batch["text"])
-    firsts, ends, seeds = _cut(words, window)
-    wanted = np.isin(seeds, batch["seeds"].flatten().to_numpy())
-    firsts, lengths = firsts[wanted], (ends - firsts)[wanted]
-    rows = np.searchsorted(words.bounds, firsts, side="right") - 1
-    bounds = bounds_of(lengths)
-    taken = words.strings.take(np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths))
-    return pa.record_batch(
-        {
-            "node": batch["node"].take(rows),
-            "copies": batch["copies"].take(rows),
-            "offset": firsts - words.bounds[rows],
-            "length": lengths,
-            "seed": seeds[wanted],
-            "passage": pc.binary_join(lists_of(taken, bounds), pa.scalar(" ", taken.type)),
-        }
-    )
+    cuts = np.stack(_cut(words, window))
+    wanted = cuts[:, np.isin(cuts[2], batch["seeds"].flatten().to_numpy())]
+    for start in range(0, wanted.shape[1], _PASSAGES_AT_A_TIME):
+        firsts, ends, seeds = wanted[:, start : start + _PASSAGES_AT_A_TIME]
+        rows, lengths = np.searchsorted(words.bounds, firsts, side="right") - 1, ends - firsts
+        bounds = bounds_of(lengths)
+        taken = words.strings.take(np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], lengths))
+        yield pa.record_batch(
+            {
+                "node": batch["node"].take(rows),
+                "copies": batch["copies"].take(rows),
+                "offset": firsts - words.bounds[rows],
+                "length": lengths,
+                "seed": seeds,
+                "passage": pc.binary_join(lists_of(taken, bounds), pa.scalar(" ", taken.type)),
+            }
+        )
 
 
 def _repeated_spans(
@@ -197,7 +201,7 @@ def _repeated_spans(
         rest = rest.join(crowded, "seed", "left_anti")
     if words:
         found.append(_match_in_shards(rest, _shard(words), window))
-    return union_all(found)
+    return union_all(map(stage, found))
 
 
 def _shard(reference_words: int) -> Column:
@@ -216,7 +220,7 @@ def _streamed(
 ) -> pa.RecordBatch:
     """The repeated spans of the passages, as word numbers of their texts."""
 
-    @functools.cache
+    @cache
     def spans_in(shard: int, passage: str) -> list[tuple[int, int]]:
         return automaton_of(shard).repeated_spans(passage, window)
 
@@ -241,7 +245,7 @@ def _match_by_broadcast(passages: DataFrame, shard: Column, window: int) -> Data
     automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacked = functools.cache(lambda n: SuffixAutomaton(*pickle.loads(automata.value[n])))
+        unpacked = cache(lambda n: SuffixAutomaton(*pickle.loads(automata.value[n])))
         return (_streamed(batch, unpacked, window) for batch in batches)
 
     return placed.mapInArrow(stream, _SPANS)
