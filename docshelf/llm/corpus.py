@@ -81,8 +81,10 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``document``, or nulls."""
     added = [name for name in findings.columns if name != "document"]
     key = free_name(docs, "document")
-    keyed = docs.withColumn(key, document_key()).drop(*added)
-    return keyed.join(findings.withColumnRenamed("document", key), key, "left").drop(key)
+    # Wrapped, the key needs a shuffle on both sides, which lets Spark split a much repeated row.
+    keyed = docs.withColumn(key, F.struct(document_key())).drop(*added)
+    filed = findings.select(F.struct("document").alias(key), *added)
+    return keyed.join(filed, key, "left").drop(key)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
