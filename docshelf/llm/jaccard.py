@@ -281,18 +281,29 @@ def _links(queries: pa.StructArray | None, members: pa.StructArray, rule: _Rule)
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """How many tokens each set on the left shares with each on the right."""
-    tokens = [side.flatten().to_numpy() for side in (left, right)]
-    distinct, columns = np.unique(np.concatenate(tokens), return_inverse=True)
-    cells = [
-        (len(side), np.repeat(np.arange(len(side)), side.value_lengths().to_numpy()), own)
-        for side, own in zip((left, right), np.split(columns, [len(tokens[0])]), strict=True)
-    ]
+    (left_rows, left_tokens), (right_rows, right_tokens) = _by_token(left), _by_token(right)
+    common = np.intersect1d(left_tokens, right_tokens)
     overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(distinct), _PRODUCT_COLUMNS):
-        width, blocks = min(_PRODUCT_COLUMNS, len(distinct) - first), []
-        for height, rows, own in cells:
-            inside = (own >= first) & (own < first + width)
-            blocks.append(np.zeros((height, width), np.float32))
-            blocks[-1][rows[inside], own[inside] - first] = 1
-        overlaps += (blocks[0] @ blocks[1].T).astype(np.int64)
+    for first in range(0, len(common), _PRODUCT_COLUMNS):
+        columns = common[first : first + _PRODUCT_COLUMNS]
+        a = _incidence(left_rows, left_tokens, len(left), columns)
+        b = _incidence(right_rows, right_tokens, len(right), columns)
+        overlaps += (a @ b.T).astype(np.int64)
     return overlaps
+
+
+def _by_token(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Which set holds which token, in the order of the tokens."""
+    tokens = sets.flatten().to_numpy()
+    order = np.argsort(tokens)
+    return np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())[order], tokens[order]
+
+
+def _incidence(rows: np.ndarray, tokens: np.ndarray, sets: int, columns: np.ndarray) -> np.ndarray:
+    """A matrix with a 1 where a set holds the token of a column."""
+    near = slice(np.searchsorted(tokens, columns[0]), np.searchsorted(tokens, columns[-1], "right"))
+    places = np.searchsorted(columns, tokens[near])
+    held = columns[places] == tokens[near]
+    matrix = np.zeros((sets, len(columns)), np.float32)
+    matrix[rows[near][held], places[held]] = 1
+    return matrix
