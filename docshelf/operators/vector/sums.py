@@ -35,9 +35,8 @@ def group_totals(labels: np.ndarray, points: np.ndarray, groups: int) -> np.ndar
     """Per label from 0 to ``groups - 1``: the fixed-point sum of its points, then their count."""
     totals = np.zeros((groups, points.shape[1] + 1), np.int64)
     totals[:, -1] = counts = np.bincount(labels, minlength=groups)
-    by_label = np.split(fixed_point(points[np.argsort(labels)]), np.cumsum(counts))
-    for label in np.flatnonzero(counts):
-        by_label[label].sum(axis=0, out=totals[label, :-1])
+    filled, by_label = np.flatnonzero(counts), fixed_point(points[np.argsort(labels)])
+    totals[filled, :-1] = np.add.reduceat(by_label, (np.cumsum(counts) - counts)[filled])
     return totals
 
 

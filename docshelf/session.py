@@ -26,8 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Uploads are many small files. By default Spark would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
-    # Hand vectors to Python in pieces, so that the scan and NumPy work at the same time.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Hand rows to Python in pieces: both sides work at the same time, and hold little off the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state that is never dropped belongs on disk, not in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
