@@ -43,7 +43,7 @@ _IPV4, _IPV6 = r"(?:\d{1,3}\[?\.\]?){3}\d{1,3}", r"(?:\p{XDigit}{0,4}:){2,7}\p{X
 _GENERATORS = {
     "email": rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+(?i:{_AT}{_DOMAIN})",
     "ip": rf"(?<![\w:.])(?:{_IPV6}|{_IPV4})(?!\w)",
-    "card": r"(?<!\d)\d(?:[\x20.-]?\d){12,18}(?!\d)",
+    "card": r"(?<!\d)\d{4}(?:[\x20.-]?\d){9,15}(?!\d)",
     "phone": r"(?<![\d+(])[+(]{0,2}\d(?:[\x20()./-]{0,2}\d){6,14}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}[\x20-]?\d{2}[\x20-]?\d{4}(?![\d-])",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?\d{1,3})?(?!\w)",
@@ -98,7 +98,7 @@ def train_pii_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> P
 
 
 def find_pii(docs: DataFrame, model: PiiModel, into: str = "pii") -> DataFrame:
-    """Add ``pii``: spans in code points, in the order of ``KINDS`` and then by start.
+    """Add the column ``into``: spans in code points, in the order of ``KINDS`` and then by start.
 
     Each has its ``kind``, whether it is a ``base`` match, and its ``score`` (1 for those). A
     candidate that lies within another reported span is left out. Null and empty texts get an empty

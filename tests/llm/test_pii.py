@@ -53,6 +53,11 @@ def test_the_model_adds_what_the_base_patterns_miss(spark, model):
     assert found_values(spark, model, texts) == [[span] for span in cases.values()]
 
 
+def test_a_card_does_not_swallow_the_number_before_it(spark, model):
+    found = found_values(spark, model, ["from 10.0.0.18 4111111111111112 again"])
+    assert found == [[("ip", "10.0.0.18"), ("card", "4111111111111112")]]
+
+
 def test_context_and_format_spare_harmless_numbers(spark, model):
     texts = [
         "My mobile: 2025550147",
