@@ -28,11 +28,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Hand rows to Python in pieces: both sides work at the same time, and hold little off the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # Streaming state that is never dropped belongs on disk, not in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

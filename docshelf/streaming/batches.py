@@ -12,6 +12,7 @@ from docshelf.functions.scalars import epoch_seconds
 from docshelf.session import cached
 from docshelf.sources.folder import Folder
 from docshelf.sources.json_files import BATCH_BYTES
+from docshelf.sources.table import Table
 
 # Spark sets this on the thread that runs a micro-batch. It lasts as long as the checkpoint.
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -32,6 +33,15 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(run)
 
 
+def not_yet_in(table: Table, rows: DataFrame, number: str) -> DataFrame:
+    """The ``rows`` whose keys the table lacks, for a key that starts with a rising ``number``.
+
+    Only the files that overlap the range of the rows' numbers are read.
+    """
+    first, last = rows.agg(F.min(number), F.max(number)).first()
+    return rows.join(table.read().where(F.col(number).between(first, last)), table.key, "left_anti")
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start a stream from its checkpoint, process all that has arrived, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

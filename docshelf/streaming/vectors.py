@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType
 
@@ -16,7 +15,7 @@ from docshelf.policies import DIMENSIONS
 from docshelf.schemas import IDENTITY, SYSTEM_FIELDS, struct_of
 from docshelf.session import cached
 from docshelf.sources.table import Table
-from docshelf.streaming.batches import for_each_batch
+from docshelf.streaming.batches import for_each_batch, not_yet_in
 
 _WRITE = struct_of(change_id=LongType(), category_name=StringType(), id=StringType())
 
@@ -57,7 +56,6 @@ def keep_matching(
 
     A search with a ``category_name`` sees only that category. A write that is delivered again
     finds its matches in the table, so the stream needn't remember every write that it has seen.
-    Only the files that overlap a batch's range of change ids are read for that.
     """
     searches = searches.selectExpr("query_id", "category_name AS wanted_category", "vectors")
     in_category = equal_if_given("wanted_category", "category_name")
@@ -65,10 +63,7 @@ def keep_matching(
 
     def handle(batch: DataFrame, _tag: str) -> None:
         with cached(search.run(searches, batch).select(*matches.schema.names)) as found:
-            first, last = found.agg(F.min("change_id"), F.max("change_id")).first()
-            if first is not None:
-                emitted = matches.read().where(F.col("change_id").between(first, last))
-                matches.append(found.distinct().join(emitted, matches.key, "left_anti"))
+            matches.append(not_yet_in(matches, found, "change_id").distinct())
 
     keyed = changes.where(all_present(IDENTITY))
     return for_each_batch(keyed.select(*_WRITE.names, "vectors"), handle)

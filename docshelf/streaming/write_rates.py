@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType
 from docshelf.functions.scalars import all_present, epoch_seconds
 from docshelf.schemas import struct_of
 from docshelf.sources.table import Table
+from docshelf.streaming.batches import for_each_batch, not_yet_in
 
 WINDOW_SECONDS = 3600
 LATE_AFTER_SECONDS = 3600
@@ -18,26 +19,26 @@ _WINDOW = struct_of(category_name=StringType(), window_start=LongType())
 
 
 def write_rates(changes: DataFrame) -> DataFrame:
-    """Per category and hour of ``_ts``: distinct ``writes``, and how many of them arrived late.
+    """Per category and hour of ``_ts``: distinct ``writes``, and how many of them arrived late."""
+    return _summed(_tallies(changes).distinct())
 
-    Works on a table and on a stream. A write counts in its own hour however late it comes, so a
-    stream has no watermark and keeps one small state row per write and per window.
-    """
+
+def _tallies(changes: DataFrame) -> DataFrame:
     delay = epoch_seconds("received_at") - F.col("_ts")
-    return (
-        changes.where(all_present(["category_name", "_ts"]))
-        .select(
-            "change_id",
-            "category_name",
-            F.expr(f"_ts - pmod(_ts, {WINDOW_SECONDS}) AS window_start"),
-            (delay > LATE_AFTER_SECONDS).alias("late"),
-        )
-        .dropDuplicates(["change_id"])
-        .groupBy(*_WINDOW.names)
-        .agg(F.count("*").alias("writes"), F.count_if("late").alias("late_writes"))
+    return changes.where(all_present(["category_name", "_ts"])).select(
+        "change_id",
+        "category_name",
+        F.expr(f"_ts - pmod(_ts, {WINDOW_SECONDS}) AS window_start"),
+        F.expr("1L AS writes"),
+        F.when(delay > LATE_AFTER_SECONDS, 1).otherwise(0).cast("long").alias("late_writes"),
     )
 
 
+def _summed(tallies: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("writes", "late_writes"))
+    return tallies.groupBy(*_WINDOW.names).agg(*sums)
+
+
 def rate_table(spark: SparkSession, path: str) -> Table:
     """The table for :func:`keep_counting`."""
     schema = struct_of(_WINDOW, writes=LongType(), late_writes=LongType())
@@ -45,9 +46,19 @@ def rate_table(spark: SparkSession, path: str) -> Table:
 
 
 def keep_counting(changes: DataFrame, rates: Table) -> DataStreamWriter:
-    """Store the new totals of the windows that each micro-batch touches."""
+    """Keep :func:`write_rates` current. A write counts once, in its own hour, however late it is.
+
+    No watermark could bound such a stream's state, so it holds none: the writes that were counted
+    are logged in a table, of which a batch reads only its own range of change ids.
+    """
+    tallies = _tallies(changes)
+    counted = Table.create(rates.spark, f"{rates.path}/counted", tallies.schema, ["change_id"])
 
-    def store(totals: DataFrame, _batch_id: int) -> None:
-        rates.upsert(totals)
+    def handle(batch: DataFrame, tag: str) -> None:
+        if counted.tag != tag:
+            counted.append(not_yet_in(counted, batch, "change_id").distinct(), tag=tag)
+        new = _summed(counted.read_write(counted.write_of(counted.version)))
+        before = rates.read_matching(new.select(*_WINDOW.names))
+        rates.upsert(_summed(before.unionByName(new)), tag=tag)
 
-    return write_rates(changes).writeStream.outputMode("update").foreachBatch(store)
+    return for_each_batch(tallies, handle)

@@ -21,7 +21,7 @@ from docshelf.streaming.batches import catch_up, for_each_batch, replay
 from docshelf.streaming.ingest import keep_loading, keep_merging
 from docshelf.streaming.vectors import code_table, keep_encoding, keep_matching, match_table
 from docshelf.streaming.views import ProductRatings, TopProducts
-from docshelf.streaming.write_rates import keep_counting, rate_table
+from docshelf.streaming.write_rates import keep_counting, rate_table, write_rates
 from tests.helpers import frame, rows_of
 
 CHANGE = struct_of(TABLES["catalog_changes"], TABLES["vector_changes"])
@@ -170,6 +170,7 @@ def test_late_and_repeated_writes_count_once_in_their_hour(spark, tmp_path, deli
     deliver(job)
     counted = sorted(rows_of(rates.read(), "window_start", "writes", "late_writes"))
     assert counted == [(0, 1, 1), (3600, 2, 0), (999_997_200, 1, 0)]
+    assert rows_of(write_rates(spark.read.parquet(f"{tmp_path}/inbox"))) == rows_of(rates.read())
 
 
 def test_files_are_loaded_as_they_land(spark, tmp_path):
