@@ -70,15 +70,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, "secrets", ("assign", "access", "hex"))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Train on the labelled documents, apart from the fifth that is held out for evaluation."""
-    return train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_toxicity(read_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether its label was held out."""
-    docs = read_documents(spark, data_dir)
-    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = F.expr("int(score >= 0.5) AS predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 

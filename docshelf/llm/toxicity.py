@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from docshelf.llm.calibration import fit_logistic
 from docshelf.llm.corpus import stage, whole_text
 from docshelf.llm.words import bounds_of, in_slices, lists_of
+from docshelf.operators.ranking import first_per_group
 from docshelf.session import together
 
 # The most labelled documents that a model is fitted to.
 MAX_EXAMPLES = 10_000
-WINDOW_BYTES = 192
-WINDOW_OVERLAP = 16
+WINDOW_BYTES = 384
+WINDOW_OVERLAP = 24
 # Gains in bytes. The share of a text's windows that reach each is evidence for the calibration.
-GAIN_THRESHOLDS = (2, 3, 5)
+GAIN_THRESHOLDS = (2, 4, 7)
 
 BACKGROUND_BYTES = 8192
 # Bounds on what a dictionary is made from: stems, words, and words for the background.
@@ -42,15 +43,17 @@ MAX_ORDINARY_WORDS = 50_000
 MAX_WORD_LENGTH = 32
 # A stem is typical if it is this many times as common in toxic examples as in ordinary ones.
 MIN_LIFT = 25
-# An example that holds this many chosen stems is explained, and argues for no further stem.
-EXPLAINED = 3
+# An example that holds this many chosen stems is explained, and argues for no further stem...
+EXPLAINED = 2
+# ...unless that stem is in this share of all toxic examples.
+WIDESPREAD = 0.1
 
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _OTHER_PUNCTUATION = r"[\xA0-\xBF\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-# Keeps a window's block compressible and its last bytes searchable, so that every match counts.
-_PADDING = bytes(32)
-_LARGEST_GAIN = 8
+# Keeps a window's block compressible and both its ends searchable, so that every match counts.
+_PADDED = bytes(1) + b"%b" + bytes(32)
+_LARGEST_GAIN = 12
 
 
 @dataclass(frozen=True)
@@ -67,12 +70,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to at most ``max_examples`` documents with ``labels`` (doc_id, toxic 0 or 1).
 
-    Null ids and labels are ignored, and an id or text with both labels counts as toxic. If the
+    Null ids and labels are ignored, and an id with both labels counts as toxic. If the
     examples lack a class, or nothing sets the toxic ones apart, the model scores every text 0.
     """
     examples = stage(_examples(docs, labels, max_examples))
-    distinct_words = F.array_distinct(F.regexp_extract_all(_lowered(), F.lit(_WORD), 0))
-    uses = examples.select("example", "toxic", F.explode(distinct_words).alias("word"))
+    uses = examples.select("example", "toxic", F.explode("words").alias("word"))
     uses = uses.where(F.length("word") <= MAX_WORD_LENGTH)
     counts = F.sum("toxic").alias("toxic"), F.expr("sum(1 - toxic) AS ordinary")
     words = stage(uses.groupBy("word").agg(*counts))
@@ -110,14 +112,20 @@ def _lowered() -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Distinct labelled texts, drawn by a hash of their ids."""
+    """Labelled texts with their distinct ``words``, drawn by a hash of their ids.
+
+    Texts whose three-word runs have the same smallest hash, as near copies do, are one example.
+    """
     usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     per_id = usable.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_each = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    distinct = one_each.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return distinct.withColumn("example", F.xxhash64("text"))
+    runs = "transform(words, (w, i) -> xxhash64(toxic, w, get(words, i + 1), get(words, i + 2)))"
+    tokenized = texts.withColumn("words", F.regexp_extract_all(_lowered(), F.lit(_WORD), 0))
+    named = tokenized.withColumn("example", F.expr(f"coalesce(array_min({runs}), toxic)"))
+    distinct = named.withColumn("words", F.array_distinct("words"))
+    unlike = first_per_group(distinct, ["example"], ["doc_id", "text"])
+    return first_per_group(unlike, ["doc_id"], ["example"])
 
 
 def _stems() -> Column:
@@ -155,12 +163,14 @@ def _covering(candidates: Sequence[Row]) -> list[str]:
     """
     chosen: list[str] = []
     held: Counter[int] = Counter()
+    widespread = WIDESPREAD * len({example for row in candidates for example in row.examples})
     for stem, _, examples in candidates:
         if len(examples) < 2 or stem.startswith(tuple(chosen)):
             continue
         if any(other.startswith(stem) for other in chosen):
             continue
-        if sum(uses for example, uses in examples.items() if held[example] < EXPLAINED) >= 2:
+        news = sum(uses for example, uses in examples.items() if held[example] < EXPLAINED)
+        if news >= 2 or len(examples) >= widespread:
             chosen.append(stem)
             held.update(examples)
     return chosen
@@ -192,20 +202,27 @@ def _dictionaries(
 def _anchored(texts: Sequence[bytes]) -> list[bytes]:
     """Respell texts so that the compressor matches words only from their beginnings.
 
-    Each byte of a word becomes a running checksum of the word so far, and all others a space.
+    Each byte of a word becomes a two-byte checksum of the word so far, and each gap two spaces.
+    The doubling makes even a short word save more than a match costs.
     """
     data = np.frombuffer(b"".join(b" %b " % text for text in texts), np.uint8)
-    in_word, places = _IS_WORD_BYTE[data], np.arange(len(data), dtype=np.int32)
+    bounds, in_word = bounds_of([len(text) + 2 for text in texts]), _IS_WORD_BYTE[data]
+    kept = in_word | np.roll(in_word, 1)
+    kept[bounds[:-1]] = True
+    data, in_word = data[kept], in_word[kept]
+    places = np.arange(len(data), dtype=np.int32)
     word_starts = np.maximum.accumulate(np.where(in_word, 0, places))
-    sums = np.cumsum(data * (74 * (places - word_starts).astype(np.uint8) + 1), dtype=np.uint8)
-    spelled = (sums - sums[word_starts] + ord(" ")).tobytes()
-    return [spelled[a:b] for a, b in pairwise(bounds_of([len(text) + 2 for text in texts]))]
+    weights = (places - word_starts).astype(np.uint16) ** 3 * 40_502 + 12_345
+    sums = np.cumsum(data * weights, dtype="<u2")
+    spelled = (sums - sums[word_starts] + 0x2020).tobytes()
+    sizes = 2 * np.add.reduceat(kept, bounds[:-1], dtype=np.int32)
+    return [spelled[first:end] for first, end in pairwise(bounds_of(sizes))]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
-        min_match=5,
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=6,
         window_log=19,
         hash_log=17,
         chain_log=16,
@@ -233,7 +250,7 @@ def _evidence(model: ToxicityModel) -> Column:
 
 def _windows(text: bytes) -> list[bytes]:
     reach = WINDOW_BYTES + WINDOW_OVERLAP
-    return [text[first : first + reach] + _PADDING for first in range(0, len(text), WINDOW_BYTES)]
+    return [_PADDED % text[first : first + reach] for first in range(0, len(text), WINDOW_BYTES)]
 
 
 def _summary(gains: np.ndarray, windows: np.ndarray) -> np.ndarray:

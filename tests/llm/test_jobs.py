@@ -14,6 +14,7 @@ from docshelf.llm import jobs, jobs_sql
 from tests.helpers import assert_same_rows, plan_of, read_rows
 from tests.llm import brute_force
 from tests.llm.texts import bag
+from tests.test_lost_executors import lose_shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,7 @@ def test_toxicity_on_held_out_labels(spark, large_data_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(large_data_dir, "labels")}
     outcomes = bag((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
-    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
@@ -80,6 +81,15 @@ def test_near_duplicate_classes(spark, data_dir, texts):
     assert bag(rows) == bag(brute_force.near_duplicates(list(texts.items()), 4, 85))
 
 
+@pytest.mark.parametrize("job", [jobs.near_duplicate_classes, jobs.repeated_passages])
+def test_a_result_survives_the_loss_of_all_that_executors_held(spark, data_dir, job):
+    result = job(spark, data_dir)
+    before = bag(result.collect())
+    lose_shuffle_files(spark)
+    assert not spark._jsc.getPersistentRDDs()
+    assert bag(result.collect()) == before
+
+
 def test_the_url_model_blocks_abusive_hosts_that_no_rule_covers(spark, large_data_dir):
     rows = jobs.url_verdicts(spark, large_data_dir).collect()
     assert len(rows) == len(read_rows(large_data_dir, "pages"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docshelf.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import frame
-from tests.llm.texts import bag, collected, documents, prose, with_odd_rows
+from tests.llm.texts import bag, collected, documents, edited, prose, with_odd_rows
 
 INSULTS = ["blockhead", "nincompoop", "dunderhead", "Dummkopf", "crétin"]
 
@@ -55,6 +55,16 @@ def test_odd_rows_are_scored_by_their_text_and_kept(spark, model):
     assert kept == bag((*row, "old") for row in rows)
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    harmless = "quixotic zeppelin marmalade"
+    copies = [(n, edited(f"{abusive(1, 200)} {harmless}", n, 2)) for n in range(400, 1200, 4)]
+    rows = corpus(range(400)) + copies
+    known = labels(spark, [(n, int(n % 4 == 0)) for n, _ in rows])
+    model = train_toxicity(documents(spark, rows), known)
+    unseen = documents(spark, [(1, f"{prose(-1, 30)} {harmless}"), (2, abusive(-2, 30))])
+    assert collected(drop_toxic(unseen, model), "doc_id") == bag([(1,)])
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 0)], [(0, 1), (4, 1)]])
 def test_without_both_classes_every_score_is_zero(spark, known):
     docs = documents(spark, corpus(range(8)))
