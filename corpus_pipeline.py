@@ -22,8 +22,8 @@ from docshelf.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic. Without labels, all rows stay."""
-    return drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
+    """Drop what a model of the folder's labels finds toxic. Without labels, all rows stay."""
+    return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
