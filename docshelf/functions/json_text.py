@@ -26,9 +26,7 @@ _MARK = "6f1c0d9e4b7a42d3~"
 
 def parsed(text: str, data_type: str = "VARIANT") -> str:
     """The text as ``data_type``, null unless it is one complete JSON value of that shape."""
-    # An object's unknown fields are checked and skipped without recursion, at any depth.
-    skipped = _from_json(f"""concat('{{"v":', {text}, ',"ok":true}}')""", "ok BOOLEAN", _UNLIMITED)
-    deep = f"length({text}) > {PARSED_DEPTH} AND {skipped}.ok"
+    deep = f"length({text}) > {PARSED_DEPTH} AND {_is_sound(text)}"
     retried = _sealed(_shallow(text), data_type)
     return f"coalesce({_sealed(text, data_type)}, CASE WHEN {deep} THEN {retried} END)"
 
@@ -54,11 +52,20 @@ def to_text(value: str) -> str:
 
 
 def over_limit(text: str) -> str:
-    """For a text that didn't parse: whether a name's length or its own size may be the cause."""
+    """For a text that didn't parse: whether it is sound, but too large or with too long a name."""
     strings = rf"regexp_extract_all({text}, r'{_STRING}?\s*+:?', 0)"
-    return f"""(octet_length({text}) > {MAX_NAME_LENGTH} AND (
-        octet_length({text}) > {MAX_VALUE_BYTES // 4}
-        OR exists({strings}, s -> endswith(s, ':') AND octet_length(s) > {MAX_NAME_LENGTH})))"""
+    long_name = f"exists({strings}, s -> endswith(s, ':') AND octet_length(s) > {MAX_NAME_LENGTH})"
+    # A variant can be several times the size of its text.
+    large = f"octet_length({text}) > {MAX_VALUE_BYTES // 4}"
+    skeleton = f"""regexp_replace({text}, r'{_STRING}?', '""')"""
+    suspect = f"octet_length({text}) > {MAX_NAME_LENGTH} AND ({large} OR {long_name})"
+    return f"coalesce({suspect} AND {_is_sound(skeleton)}, false)"
+
+
+def _is_sound(text: str) -> str:
+    """An object's unknown fields are checked and skipped without recursion, at any depth."""
+    wrapped = f"""concat('{{"v":', {text}, ',"ok":true}}')"""
+    return f"{_from_json(wrapped, 'ok BOOLEAN', _UNLIMITED)}.ok"
 
 
 def _from_json(text: str, data_type: str, depth: int) -> str:

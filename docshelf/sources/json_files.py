@@ -107,7 +107,7 @@ def array_elements(files: DataFrame) -> DataFrame:
 
     ``verbatim`` is the same for turning back into text. An empty array gives one row without an
     element, with ``element_count`` 0. So does a payload that isn't one complete array; its count
-    is null, its text is kept in ``unreadable_text``, and ``over_limit`` says if it may be sound
+    is null, its text is kept in ``unreadable_text``, and ``over_limit`` says if it is sound
     JSON that is too much for the parser. A payload with a ``line_no`` is one element, not an array.
     """
     others = [quoted(name) for name in files.columns if name != "payload"]
@@ -115,14 +115,15 @@ def array_elements(files: DataFrame) -> DataFrame:
         items = F.expr("CASE WHEN _line IS NOT NULL THEN array(_line) END")
         parsed = J.with_once(files, "_line", json_text.parsed("payload"))
         parsed, number = parsed.withColumn("_items", items), "line_no"
-        exact = f"array({json_text.verbatim('payload')})"
+        exact, refused = f"array({json_text.verbatim('payload')})", "_items IS NULL"
     else:
         parsed, number = J.with_parsed_array(files, "payload", "_items"), "pos"
         exact = f"coalesce({json_text.verbatim('payload', 'ARRAY<VARIANT>')}, array())"
+        refused = r"_items IS NULL AND payload RLIKE r'^\s*\['"
     facts = {
         "element_count": "CAST(array_size(_items) AS BIGINT)",
         "unreadable_text": "CASE WHEN _items IS NULL THEN payload END",
-        "over_limit": f"coalesce(_items IS NULL AND {json_text.over_limit('payload')}, false)",
+        "over_limit": f"{refused} AND {json_text.over_limit('payload')}",
     }
     described = parsed.selectExpr(
         *others,

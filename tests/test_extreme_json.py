@@ -73,6 +73,13 @@ def test_what_the_parser_cannot_take_is_reported_or_raised(spark, tmp_path):
         without_system_properties(frame(spark, "body STRING", [(body,)])).collect()
 
 
+def test_a_broken_file_is_unreadable_however_large_it_is(spark):
+    cut_off = [f"[{holding('a', 1, 'n' * (MAX_NAME_LENGTH + 1))}", f'["{"x" * 34_000_000}"']
+    lone_object = holding("a", 1, "n" * (MAX_NAME_LENGTH + 1))
+    outcomes = loading.strict_load_outcomes(files(spark, *cut_off, lone_object), CATALOG)
+    assert rows_of(outcomes, "outcome") == [("unreadable",)] * 3
+
+
 def test_a_document_too_deep_to_walk_fails_the_job(spark):
     documents = frame(spark, OPEN_DOCUMENT, [("c", "a", holding("a", nested(200_000)))])
     with pytest.raises(PySparkException, match="nested too deeply"):
