@@ -11,7 +11,8 @@ The matrix follows Li, Yu and Koudas, "LES3", PVLDB 2021. A token is the 64-bit
 4. Qualifying groups are opened, and all their overlaps are counted by a matrix product. Only a
    count and one link per text leave the task, never the pairs.
 
-Nothing is sampled or capped, so the arithmetic grows with the square of a family of near copies.
+Nothing is sampled or capped. Counting every link takes arithmetic that grows with the square of a
+family of near copies. The classes alone don't: groups that are known to be joined are never opened.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from docshelf.llm.corpus import (
 )
 from docshelf.llm.words import bounds_of, gram_hashes, in_slices, lists_of, split_words
 from docshelf.operators.components import connected_components
-from docshelf.operators.joins import join_lookup
+from docshelf.operators.joins import join_lookup, union_all
 from docshelf.session import checkpoint
 
 SHINGLE_WORDS = 5
@@ -61,6 +62,12 @@ class _Rule:
     words: int
     similarity: Fraction
 
+    @classmethod
+    def of(cls, words: int, similarity: float) -> _Rule:
+        if words < 1 or not 0 < similarity <= 1:
+            raise ValueError("a shingle needs a word, and a similarity is over 0 and at most 1")
+        return cls(words, Fraction(similarity).limit_denominator(10**6))
+
     @property
     def margin(self) -> Fraction:
         return min(_SKETCH_MARGIN, self.similarity)
@@ -94,28 +101,54 @@ def find_near_duplicates(
     ``similarity``, so copies and repeated rows link too. ``component_id`` is the smallest id that
     links lead to, null if none of those rows has one. A null or wordless text links with nothing.
     """
-    classes = _classes(docs, shingle_words, similarity, group_texts)
+    rule = _Rule.of(shingle_words, similarity)
+    texts = _distinct_texts(docs, rule)
+    classes = _classes(docs, texts, _all_links(_candidates(docs, texts, rule), rule, group_texts))
     named = classes.withColumn("component_id", F.col("leader.doc_id"))
     return attach(docs, named.drop("leader"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    group_texts: int = GROUP_TEXTS,
 ) -> DataFrame:
     """One unchanged row, that with the smallest id, of each :func:`find_near_duplicates` class."""
-    classes = _classes(docs, shingle_words, similarity, GROUP_TEXTS)
-    return keep_documents(docs, classes.where("document = leader"))
+    rule = _Rule.of(shingle_words, similarity)
+    texts = _distinct_texts(docs, rule)
+    links = _joining_links(_candidates(docs, texts, rule), rule, group_texts)
+    return keep_documents(docs, _classes(docs, texts, links).where("document = leader"))
 
 
-def _classes(docs: DataFrame, words: int, similarity: float, group_texts: int) -> DataFrame:
-    """Each ``document`` with ``n_shingles``, ``n_links`` and the ``leader`` of its class."""
-    if words < 1 or not 0 < similarity <= 1:
-        raise ValueError("a shingle needs a word, and the similarity must be over 0 and at most 1")
-    rule = _Rule(words, Fraction(similarity).limit_denominator(10**6))
-    texts = _distinct_texts(docs, rule)
-    groups = checkpoint(_groups(_candidates(docs, texts, rule), group_texts))
-    links = stage(_opened(_qualifying(groups, rule), rule))
+def _all_links(candidates: DataFrame, rule: _Rule, group_texts: int) -> DataFrame:
+    groups = checkpoint(_groups(_dealt(candidates, group_texts)))
+    return stage(_opened(_qualifying(groups, _touching(groups), rule), rule))
+
 
+def _joining_links(candidates: DataFrame, rule: _Rule, group_texts: int) -> DataFrame:
+    """Links that give the same classes as all of them would, without counting every one.
+
+    The groups of a split family are first opened along a tree, which joins most of its texts in
+    linear work. The large classes so found are regrouped, and meet only the texts outside them.
+    """
+    split = _dealt(candidates, group_texts).where("parts > 1")
+    if split.isEmpty():
+        return _all_links(candidates, rule, group_texts)
+    parts = checkpoint(_groups(split))
+    joined = stage(connected_components(_opened(_qualifying(parts, _tree(parts), rule), rule)))
+
+    nodes = candidates.selectExpr("node", "member.document AS id", "member.size").join(joined, "id")
+    sized = nodes.groupBy("group_id").agg(F.min("node").alias("known"), _parts("size", group_texts))
+    known = join_lookup(nodes, sized.where("parts > 1"), ["group_id"]).select("node", "known")
+    marked = candidates.drop("known").join(stage(known), "node", "left")
+    groups = checkpoint(_groups(_dealt(marked, group_texts)))
+    pairs = _touching(groups).unionByName(_across_classes(groups))
+    return union_all([joined, stage(_opened(_qualifying(groups, pairs, rule), rule))])
+
+
+def _classes(docs: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``document`` with ``n_shingles``, ``n_links`` and the ``leader`` of its class."""
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     linked = counts.join(connected_components(links), "id")
     nodes = texts.withColumnRenamed("document", "id").drop("sketch").join(linked, "id", "left")
@@ -172,6 +205,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
 
     Two nodes that link have a common token among their ``probes``. The ``anchor`` is the first
     probe that is about as common as the last, which passes over what a few copies share by chance.
+    ``known`` names a large class once the node is found to be in one, and starts as null.
     """
     holders = texts.select("node", F.explode("sketch").alias("token")).groupBy("token")
     alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
@@ -196,18 +230,29 @@ def _candidates(docs: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
             "struct(document, copies, size, ranked.token AS tokens) AS member",
             "rarest.token AS probes",
             "filter(rarest, r -> 2 * r.count > element_at(rarest, -1).count)[0].token AS anchor",
+            "CAST(NULL AS BIGINT) AS known",
         )
     )
 
 
-def _groups(candidates: DataFrame, group_texts: int) -> DataFrame:
+def _parts(size: str, group_texts: int) -> Column:
+    """An aggregate: how many groups these texts fill."""
+    filled = f"greatest(count(*) / {group_texts}, sum({size}) / {GROUP_TOKENS})"
+    return F.expr(f"ceil({filled}) AS parts")
+
+
+def _dealt(candidates: DataFrame, group_texts: int) -> DataFrame:
+    """Add each node's ``group``, which is one of the ``parts`` of its family."""
+    related = candidates.withColumn("family", F.struct("known", "anchor"))
+    families = related.groupBy("family").agg(_parts("member.size", group_texts))
+    group = F.struct("known", "anchor", hash_bucket(F.col("parts"), "node").alias("part"))
+    return join_lookup(related, families, ["family"]).withColumn("group", group)
+
+
+def _groups(dealt: DataFrame) -> DataFrame:
     """The matrix by column: each ``group`` with its ``members`` and their ``token_union``."""
-    parts = f"ceil(greatest(count(*) / {group_texts}, sum(member.size) / {GROUP_TOKENS})) AS parts"
-    families = candidates.groupBy("anchor").agg(F.expr(parts))
-    group = F.struct("anchor", hash_bucket(F.col("parts"), "node").alias("part")).alias("group")
     return (
-        join_lookup(candidates, families, ["anchor"])
-        .groupBy(group)
+        dealt.groupBy("group")
         .agg(F.collect_list("member").alias("members"), F.collect_set("probes").alias("probes"))
         .selectExpr(
             "group",
@@ -218,16 +263,36 @@ def _groups(candidates: DataFrame, group_texts: int) -> DataFrame:
     )
 
 
-def _qualifying(groups: DataFrame, rule: _Rule) -> DataFrame:
-    """The ``members`` of a group, once for each group that has ``queries`` passing its bound.
+def _touching(groups: DataFrame) -> DataFrame:
+    """The pairs (``asking``, ``group``) with a common probe, unless both are of known classes."""
+    cells = groups.select("group", F.explode("probes").alias("token"))
+    asking = cells.where("group.known IS NULL").withColumnRenamed("group", "asking")
+    return asking.join(cells, "token").where("asking < group").drop("token").distinct()
+
+
+def _across_classes(groups: DataFrame) -> DataFrame:
+    """The pairs with a common probe from two known classes. None within a class is ever formed."""
+    settled = groups.where("group.known IS NOT NULL")
+    cells = settled.select("group", "group.known", F.explode("probes").alias("token"))
+    asking, classes = cells.selectExpr("token", "group AS asking"), cells.drop("group").distinct()
+    facing = join_lookup(asking, classes, ["token"]).where("asking.known < known")
+    return facing.join(cells, ["token", "known"]).select("asking", "group").distinct()
+
+
+def _tree(groups: DataFrame) -> DataFrame:
+    """Pairs that lead from each part of a family to its first, and between those first parts."""
+    parent = F.expr("struct(group.known, group.anchor, int(group.part DIV 2) AS part) AS asking")
+    branches = groups.where("group.part > 0").select(parent, "group")
+    return branches.unionByName(_touching(groups.where("group.part = 0")))
+
+
+def _qualifying(groups: DataFrame, pairs: DataFrame, rule: _Rule) -> DataFrame:
+    """The ``members`` of a group, once for each of its pairs that has ``queries`` within its bound.
 
     ``queries`` is null where the members are compared among themselves.
     """
-    cells = groups.select("group", F.explode("probes").alias("token"))
-    asking = cells.withColumnRenamed("group", "asking")
-    touched = asking.join(cells, "token").where("asking < group").drop("token").distinct()
     offered = join_lookup(
-        touched, groups.selectExpr("group AS asking", "members AS queries"), ["asking"]
+        pairs, groups.selectExpr("group AS asking", "members AS queries"), ["asking"]
     )
     bound = f"size(array_intersect(token_union, q.tokens)) >= {rule.overlap('q.size')}"
     bounded = join_lookup(offered, groups.select("group", "token_union"), ["group"]).selectExpr(
@@ -236,7 +301,7 @@ def _qualifying(groups: DataFrame, rule: _Rule) -> DataFrame:
     others = join_lookup(
         bounded.where("size(queries) > 0"), groups.select("group", "members"), ["group"]
     )
-    own = groups.where("size(members) > 1").select("members")
+    own = groups.where("size(members) > 1 AND group.known IS NULL").select("members")
     return others.select("queries", "members").unionByName(own, allowMissingColumns=True)
 
 

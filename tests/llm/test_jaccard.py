@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from docshelf.llm import jaccard
 from docshelf.llm.jaccard import drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
 from tests.llm.texts import bag, collected, documents, edited, prose, with_odd_rows
@@ -56,6 +57,41 @@ def test_one_row_of_each_class_stays_and_so_do_wordless_ones(spark):
     assert collected(kept, "doc_id", "text") == bag([(5, text), (7, ""), (8, None)])
 
 
+def survivors(spark, texts, *options):
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))), *options)
+    return sorted(row.doc_id for row in kept.collect())
+
+
+@pytest.mark.parametrize(("words", "percent", "group"), [(4, 85, 4), (2, 50, 8)])
+def test_the_survivors_of_split_families_equal_brute_force(spark, words, percent, group):
+    texts = varied_texts()
+    leaders = {row[-1] for row in brute_force.near_duplicates([*enumerate(texts)], words, percent)}
+    assert survivors(spark, texts, words, percent / 100, group) == sorted(leaders)
+
+
+def test_two_large_classes_are_joined_by_their_only_link(spark):
+    # Texts of the two families share 80 of 102 words, but the two that end alike 81 of 101.
+    first, second = (" ".join(f"w{n}" for n in range(start, start + 90)) for start in (0, 10))
+    texts = [*(f"{first} a{n}" for n in range(80)), *(f"{second} b{n}" for n in range(80))]
+    assert survivors(spark, texts, 1, 0.8, 8) == [0, 80]
+    assert survivors(spark, [*texts, f"{second} a41"], 1, 0.8, 8) == [0]
+
+
+def test_dropping_compares_each_text_of_a_family_only_a_few_times(spark, monkeypatch):
+    opened, asked = jaccard._opened, []
+
+    def counting(qualifying, rule):
+        asked.append(qualifying.select(F.explode("queries")).count())
+        return opened(qualifying, rule)
+
+    monkeypatch.setattr(jaccard, "_opened", counting)
+    base = prose("base", 120)
+    texts = [edited(base, n, 1) for n in range(1000)]
+    assert survivors(spark, texts, 5, 0.8, 10) == [0]
+    # Opening every pair of the hundred groups would ask about each text fifty times.
+    assert sum(asked) < 5 * len(texts)
+
+
 def test_tables_without_rows_or_without_links(spark):
     assert not classes(spark, [])
     assert classes(spark, [(1, None), (2, "word")]) == bag([(1, 0, 0, 1), (2, 1, 0, 2)])
