@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARACTERS = 32
+# Spark finds a code point by counting from the start, so long texts are cut into pages first.
+_PAGE_CHARACTERS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -106,9 +108,10 @@ def redacted(text: Column, spans: Column, mark: str) -> Column:
     """``text`` with one ``mark`` in place of each run of code points that spans cover."""
 
     def rebuild(spans: Column) -> Column:
-        kept = F.transform(
-            uncovered(spans, F.length(text)),
-            lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]),
+        gaps = uncovered(spans, F.length(text))
+        kept = let(
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}+"), 0),
+            lambda pages: F.transform(gaps, lambda gap: _text_in(pages, gap)),
         )
         at_start = F.array(F.when(F.array_min(spans["start"]) == 0, ""))
         at_end = F.array(F.when(F.array_max(spans["end"]) == F.length(text), ""))
@@ -116,3 +119,9 @@ def redacted(text: Column, spans: Column, mark: str) -> Column:
         return F.when(F.size(spans) > 0, joined).otherwise(text)
 
     return let(spans, rebuild)
+
+
+def _text_in(pages: Column, span: Column) -> Column:
+    first, last = ((span[side] / _PAGE_CHARACTERS).cast("int") for side in ("start", "end"))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(pages, n)), "")
+    return around.substr(span["start"] % _PAGE_CHARACTERS + 1, span["end"] - span["start"])

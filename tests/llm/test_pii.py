@@ -89,6 +89,14 @@ def test_redaction(spark, model):
     )
 
 
+def test_a_long_list_of_addresses_is_redacted_whole(spark, model):
+    gaps = [" 😀\n" + "é" * (n * 7 % 600) + " " for n in range(3000)]
+    rows = [(1, "a@example.test".join(gaps)), (2, "a@example.test" + " " * 498)]
+    assert collected(redact_pii(documents(spark, rows), model, "#"), "text") == bag(
+        [("#".join(gaps),), ("#" + " " * 498,)]
+    )
+
+
 def test_empty_tables(spark, model):
     untrained = train_pii_model(starter_annotations(spark, 0))
     assert found_values(spark, untrained, ["10.0.0.1, (202) 555-0147"]) == [[("ip", "10.0.0.1")]]
