@@ -14,17 +14,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docshelf.functions.scalars import all_present, epoch_seconds
+from docshelf.functions.scalars import all_present
 from docshelf.operators.joins import union_all, with_keys_of
-from docshelf.operators.ranking import first_per_group
+from docshelf.operators.ranking import first_per_group, rank_all
 from docshelf.schemas import DELIVERY, IDENTITY
 
 VERSION = ("_ts", "_etag")
 
-# A document's timeline is cut into slices of this many seconds. Each slice is handled on its own
-# and then corrected from a summary of the others, so a hot document never sits in one task.
+# A document's timeline is cut into slices of this many seconds or writes. Each is handled on its
+# own and then corrected from a summary of the others, so a hot document never sits in one task.
 HISTORY_SLICE_SECONDS = 86_400
-ARRIVAL_SLICE_SECONDS = 60
+ARRIVAL_SLICE_WRITES = 10_000
 
 
 def latest_versions(
@@ -139,16 +139,19 @@ def _dated_versions(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     return untouched, union_all([with_keys_of(stored, changes, IDENTITY), changes])
 
 
-def audit_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def audit_writes(
+    stored: DataFrame, changes: DataFrame, slice_writes: int = ARRIVAL_SLICE_WRITES
+) -> DataFrame:
     """What became of each write, taken in order of arrival.
 
     The ``outcome`` is 'rejected' without a key, and otherwise 'created', 'replaced', 'repeat' or
     'lost' against the highest version before it. ``seconds_behind`` says by how much it lost.
+    At most ``slice_writes`` are judged together, even if they all arrive in the same instant.
     """
     version = F.struct(*VERSION).alias("version")
-    arrival_slice = F.floor(epoch_seconds("received_at") / ARRIVAL_SLICE_SECONDS).cast("bigint")
-    keyed = changes.where(all_present(IDENTITY))
-    writes = keyed.select(*IDENTITY, *DELIVERY.names, version, arrival_slice.alias("slice"))
+    keyed = changes.where(all_present(IDENTITY)).select(*IDENTITY, *DELIVERY.names, version)
+    in_order = rank_all(keyed.distinct(), [*IDENTITY, "received_at", "change_id"], "place")
+    writes = in_order.withColumn("slice", F.expr(f"place DIV {slice_writes:d}"))
 
     def highest_before(window: WindowSpec) -> Column:
         return F.max("version").over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -163,10 +166,9 @@ def audit_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .where("carried IS NOT NULL")
         .drop("version")
     )
-    in_slice = Window.partitionBy(*IDENTITY, "slice").orderBy("received_at", "change_id")
+    in_slice = Window.partitionBy(*IDENTITY, "slice").orderBy("place")
     judged = (
-        writes.distinct()
-        .join(carried, [*IDENTITY, "slice"], "left")
+        writes.join(carried, [*IDENTITY, "slice"], "left")
         .withColumn("met", F.greatest("carried", highest_before(in_slice)))
         .selectExpr(
             "change_id",

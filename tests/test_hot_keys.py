@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docshelf.operators.joins import broadcast_if_small, join_lookup
 from docshelf.operators.ranking import rank_within_groups, top_per_group
+from docshelf.operators.versions import audit_writes
 from docshelf.sources.table import Layout, Table
 from tests.helpers import frame, plan_of, rows_of, settings
 
@@ -64,6 +65,27 @@ def test_ranks_are_right_across_many_ranges(spark, skewed):
     assert ranked == rows_of(skewed.selectExpr("id", in_one_task))
 
 
+def test_a_burst_of_writes_in_one_instant_is_audited_in_slices(spark, skewed):
+    changes = skewed.selectExpr(
+        "id AS change_id",
+        "timestamp_ntz'2025-07-01' AS received_at",
+        "'north' AS writer_region",
+        "'saws' AS category_name",
+        "key AS id",
+        "pmod(hash(id), 50) + id DIV 1000 AS _ts",
+        "'tag' AS _etag",
+    )
+    highest, expected = {}, {}
+    for change_id, key, second in sorted(rows_of(changes, "change_id", "id", "_ts")):
+        met = highest.get(key, second)
+        outcome = "replaced" if second > met else "lost" if second < met else "repeat"
+        expected[change_id] = outcome if key in highest else "created"
+        highest[key] = max(met, second)
+    with settings(spark, AS_IF_LARGE):
+        audit = audit_writes(changes.limit(0), changes, slice_writes=100)
+        assert sorted(rows_of(audit, "change_id", "outcome")) == list(expected.items())
+
+
 def test_a_small_batch_does_not_shuffle_a_table_after_a_large_upsert(spark, skewed, tmp_path):
     table = Table.create(spark, str(tmp_path), skewed.schema, ["key", "id"], Layout("key"))
     table.append(skewed)
