@@ -1,8 +1,8 @@
 """Computing embeddings for products from their name and description.
 
-Any model can be plugged in. Where the one that made the stored vectors is out of reach, a linear
-stand-in can be fitted to the collection itself. Its vectors lie in the same space as the stored
-ones, so old and new products can be searched together.
+Any model can be plugged in, such as a table of word vectors. Where there is none, a linear stand-in
+can be fitted to the collection itself. Its vectors lie in the same space as the stored ones, so old
+and new products can be searched together.
 """
 
 from __future__ import annotations
@@ -14,15 +14,21 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshelf.functions.matrices import chunks, lengths, to_lists, unit_rows
+from docshelf.functions.matrices import chunks, float_rows, lengths, to_lists, unit_rows
+from docshelf.functions.vectors import is_valid_vector
+from docshelf.operators.joins import collect_if_small
+from docshelf.operators.ranking import first_per_group
 from docshelf.operators.vector.sums import FIXED_POINT, fixed_point, sum_over_rows
 from docshelf.policies import DIMENSIONS
 from docshelf.schemas import VECTOR, struct_of
 
 WORD_FEATURES = 1024
+# Every task holds the word vectors, so a vocabulary has a bound: 200 MB at 1536 values a word.
+MAX_VOCABULARY = 32_768
 
 
 class Embedder(Protocol):
@@ -75,6 +81,57 @@ def embed(products: DataFrame, embedder: Embedder, dimensions: int = DIMENSIONS)
     return inputs.mapInArrow(embed_batches, schema).withColumn("embedded_by", F.lit(embedder.name))
 
 
+@dataclass(frozen=True, eq=False)
+class WordVectorEmbedder:
+    """The sum of the vectors of a text's words, so a long vector is a weighty word.
+
+    Words are lower-cased runs of letters, marks and digits. Each counts once in the first line and
+    once in the rest, so that a wordy description can't drown a product's name. Unknown words are
+    skipped, and a text that is left with no direction gets that of the whole vocabulary.
+    """
+
+    words: pa.Array
+    weights: np.ndarray
+
+    @classmethod
+    def load(
+        cls, vocabulary: DataFrame, dimensions: int = DIMENSIONS, max_words: int = MAX_VOCABULARY
+    ) -> WordVectorEmbedder | None:
+        """Read (token_id, token, vectors), or give None if no entry has a valid vector.
+
+        Of a token's valid entries, the one with the smallest id counts.
+        """
+        usable = vocabulary.where(F.isnotnull("token") & is_valid_vector(dimensions=dimensions))
+        entries = collect_if_small(first_per_group(usable, ["token"], ["token_id"]), max_words)
+        if entries is None:
+            raise ValueError(f"the vocabulary has more than max_words = {max_words} words")
+        if not entries.num_rows:
+            return None
+        entries = entries.sort_by("token")
+        return cls(entries["token"].combine_chunks(), float_rows(entries["vectors"], dimensions)[1])
+
+    @property
+    def name(self) -> str:
+        content = repr(self.words.to_pylist()).encode() + self.weights.tobytes()
+        return f"word-vectors-{sha256(content).hexdigest()[:12]}"
+
+    def prepared(self, text: Column) -> Column:
+        def words(part: Column) -> Column:
+            return F.array_distinct(F.regexp_extract_all(part, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+        return F.flatten(F.transform(F.split(F.lower(text), "\n", 2), words))
+
+    def vectors(self, inputs: pa.Array) -> np.ndarray:
+        entries = pc.index_in(inputs.flatten(), self.words).fill_null(-1).to_numpy()
+        texts = np.repeat(np.arange(len(inputs)), inputs.value_lengths().to_numpy())
+        used, columns = np.unique(entries[entries >= 0], return_inverse=True)
+        counts = np.zeros((len(inputs), len(used)), np.float32)
+        np.add.at(counts, (texts[entries >= 0], columns), 1)
+        sums = counts @ self.weights[used]
+        sums[~sums.any(axis=1)] = self.weights.mean(axis=0)
+        return sums
+
+
 @dataclass(frozen=True, eq=False)
 class LinearEmbedder:
     """A ridge regression from the hashed words of a text to its embedding."""

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from docshelf.operators.vector import classify, upkeep
 from docshelf.operators.vector.clustering import cluster
-from docshelf.operators.vector.embedding import Embedder, LinearEmbedder
+from docshelf.operators.vector.embedding import Embedder, LinearEmbedder, WordVectorEmbedder
 from docshelf.operators.vector.neighbours import NeighbourSearch
 from docshelf.operators.vector.variants import variant_groups
 from docshelf.policies import VECTOR_CATALOG
 from docshelf.schemas import IDENTITY
 from docshelf.session import together, work_folder
 from docshelf.sources.collection import Database
+from docshelf.sources.folder import Folder
 from docshelf.sources.parquet import read_input, report, save
 
 log = logging.getLogger(__name__)
@@ -58,8 +59,9 @@ def embed_products(
 ) -> DataFrame:
     """Embed the products whose vector is missing, invalid or out of date, and store the vectors.
 
-    Without an ``embedder``, one is fitted to the collection's own texts and vectors. New vectors
-    are stored with their model's name in ``embedded_by``, which is null for the others.
+    The ``embedder`` is by default the word vectors in ``embedding_model``, or if there are none, a
+    stand-in fitted to the collection's own texts and vectors. New vectors are stored with their
+    model's name in ``embedded_by``, which is null for the others.
     """
     catalog = read_input(spark, data_dir, "catalog_docs")
     embedded = read_input(spark, data_dir, "vector_docs")
@@ -68,13 +70,20 @@ def embed_products(
     collection, model = together(
         spark,
         lambda: database.store(VECTOR_CATALOG, unmarked),
-        lambda: embedder or LinearEmbedder.fit(embedded),
+        lambda: embedder or _default_embedder(spark, data_dir),
     )
     fresh = upkeep.fresh_embeddings(catalog, collection.read(), model)
     written = collection.read_write(collection.upsert(fresh), fresh.schema)
     return written.select(*IDENTITY, "finding", "name", "_ts", "embedded_by", "vectors")
 
 
+def _default_embedder(spark: SparkSession, data_dir: str) -> Embedder:
+    if Folder(spark, data_dir).exists("embedding_model.parquet"):
+        if model := WordVectorEmbedder.load(read_input(spark, data_dir, "embedding_model")):
+            return model
+    return LinearEmbedder.fit(read_input(spark, data_dir, "vector_docs"))
+
+
 def similar_products(
     spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 5
 ) -> DataFrame:

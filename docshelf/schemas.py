@@ -108,4 +108,5 @@ TABLES = {
         query_id=LongType(), category_name=StringType(), max_price=DoubleType(), vectors=VECTOR
     ),
     "starter_centroids": struct_of(centroid_id=LongType(), vectors=VECTOR),
+    "embedding_model": struct_of(token_id=LongType(), token=StringType(), vectors=VECTOR),
 }

@@ -18,7 +18,12 @@ from docshelf.operators.components import connected_components
 from docshelf.operators.vector import cells, classify, quantize, upkeep
 from docshelf.operators.vector.centroids import Centroids
 from docshelf.operators.vector.clustering import cluster
-from docshelf.operators.vector.embedding import LinearEmbedder, TextEmbedder, embed
+from docshelf.operators.vector.embedding import (
+    LinearEmbedder,
+    TextEmbedder,
+    WordVectorEmbedder,
+    embed,
+)
 from docshelf.operators.vector.neighbours import NeighbourSearch
 from docshelf.operators.vector.search import Search, substitutes
 from docshelf.operators.vector.variants import variant_groups
@@ -272,6 +277,42 @@ def test_fitted_embeddings_of_unseen_products_land_in_their_category(spark, larg
     assert np.mean([a["category_name"] == b["category_name"] for a, b in zip(new, nearest)]) >= 0.85
 
 
+VOCABULARY = "token_id BIGINT, token STRING, vectors ARRAY<FLOAT>"
+
+
+def test_word_vectors_count_once_in_the_name_and_once_in_the_description(spark):
+    entries = [(1, "saw", None), (2, "saw", [3, 0]), (3, "saw", [1, 1]), (4, "ko\u0308ln", [0, 4])]
+    entries += [(5, "Saw", [-3, 2]), (6, "dull", [nan, 1]), (7, "short", [1]), (8, None, [1, 1])]
+    model = WordVectorEmbedder.load(frame(spark, VOCABULARY, entries), 2)
+    texts = [("a", "SAW, saw", "Ko\u0308ln"), ("b", None, "a short, dull saw"), ("c", None, None)]
+    texts += [("d", "saw", "saw saw ko\u0308ln")]
+    products = frame(spark, "id STRING, name STRING, description STRING", texts)
+    found = [vector for _, vector in rows_of(embed(products, model, 2), "id", "vectors")]
+    assert np.allclose(found, unit([[3, 4], [3, 0], [0, 6], [6, 4]]))
+
+
+def test_a_vocabulary_must_be_usable_and_of_bounded_size(spark):
+    vocabulary = frame(spark, VOCABULARY, [(1, "saw", [3, 0]), (2, "axe", [0, 1])])
+    assert WordVectorEmbedder.load(vocabulary, dimensions=3) is None
+    with pytest.raises(ValueError, match="max_words"):
+        WordVectorEmbedder.load(vocabulary, dimensions=2, max_words=1)
+
+
+def test_products_embedded_by_word_vectors_land_in_their_category(spark, large_data_dir):
+    written = embed_products(spark, large_data_dir).toArrow().to_pylist()
+    documents = read_input(spark, large_data_dir, "vector_docs").toArrow().to_pylist()
+    (new, computed), (known, stored) = valid_vectors(written), valid_vectors(documents)
+    nearest = [known[no] for no in (computed @ stored.T).argmax(axis=1)]
+    assert len(new) == len(written) > 100
+    assert all(row["embedded_by"].startswith("word-vectors-") for row in written)
+    assert np.mean([a["category_name"] == b["category_name"] for a, b in zip(new, nearest)]) >= 0.85
+
+
+def test_without_word_vectors_a_stand_in_is_fitted(spark, odd_dir):
+    ((name,),) = rows_of(embed_products(spark, odd_dir).select("embedded_by").distinct())
+    assert name.startswith("linear-stand-in-")
+
+
 BY_LENGTH = TextEmbedder("by length", lambda texts: [[len(text)] + [1] * 1535 for text in texts])
 
 
@@ -288,7 +329,9 @@ def test_embedding_leaves_nothing_to_embed(spark, request, tmp_path, source, emb
     assert embed_products(spark, tables, str(tmp_path), embedder).isEmpty()
 
 
-def test_embedding_finishes_as_the_first_job_of_a_new_process(data_dir):
+@pytest.mark.parametrize("source", ["data_dir", "odd_dir"], ids=["word vectors", "stand-in"])
+def test_embedding_finishes_as_the_first_job_of_a_new_process(request, source):
+    data_dir = request.getfixturevalue(source)
     unlimited = {name: value for name, value in os.environ.items() if "NUM_THREADS" not in name}
     settings = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=8 pyspark-shell"
     subprocess.run(
