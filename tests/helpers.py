@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import duckdb
@@ -46,6 +47,21 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {no for job in jobs for no in job.stageIds if tracker.getStageInfo(no)}
+    return sum(core.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

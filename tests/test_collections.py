@@ -3,6 +3,7 @@
 import json
 import random
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -12,7 +13,7 @@ from docshelf.sources.collection import Database
 from docshelf.sources.folder import Folder
 from docshelf.sources.manifest import check_declarations, provision, read_manifest
 from docshelf.sources.table import Layout, Table
-from tests.helpers import frame, plan_of, rows_of, settings
+from tests.helpers import frame, plan_of, rows_of, rows_shuffled, settings
 
 COLUMNS = "category_name STRING, id STRING, stars INT"
 
@@ -80,6 +81,29 @@ def test_an_upsert_rewrites_one_cell_and_reads_stay_plain_scans(spark, database,
         assert "Join" not in plan_of(current) and "Exchange" not in plan_of(current)
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 1000])
+def test_a_scattered_upsert_does_not_shuffle_the_rows_that_stay(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("docshelf.operators.joins.BROADCAST_KEYS", broadcast_keys)
+    stored = spark.range(100_000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS text")
+    table = Table.create(spark, str(tmp_path), stored.schema, ["id"], Layout(slices=1))
+    table.append(stored)
+    for text in ("first", "second"):
+        changes = spark.range(0, 110_000, 500).selectExpr("id", f"'{text}' AS text")
+        assert 220 <= rows_shuffled(spark, partial(table.upsert, changes)) < 10_000
+    assert rows_of(table.read()) == rows_of(stored.where("id % 500 > 0").union(changes))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_file_sorted_by_other_columns_spells_each_key_once(spark, tmp_path):
+    keys = spark.range(40_000, numPartitions=1).selectExpr("md5(string(id)) AS id")
+    paths = keys.selectExpr("id", "explode(sequence(1, 10)) AS path")
+    layout = Layout(slices=1, order=["path"])
+    Table.create(spark, str(tmp_path), paths.schema, ["id"], layout).append(paths)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 400_000 * 6
+
+
 def test_a_scan_without_a_key_must_be_asked_for(database, rows):
     collection = database.store(CATALOG, rows(("", "1", 5), ("a", "1", 4)))
     with pytest.raises(ValueError, match="partition key"):
