@@ -3,7 +3,8 @@
 The collection is split into cells by k-means, and cells that are still crowded are split again.
 A document is a *member* of one cell and *probes* every cell that is nearly as close. How near is
 near enough is measured at each split, so that it loses only a set share of true neighbours. Then
-each document is compared exactly with the members of the cells that it probes.
+each document is compared exactly with the members of the cells that it probes. Its vector is stored
+and shuffled once per region of cells, not once per cell.
 
 Centres are fitted by sums over all members. Where there are too many to broadcast they reach their
 rows through a shuffle, so the number of cells is not limited by any one machine.
@@ -17,16 +18,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from docshelf.functions import matrices as M
 from docshelf.functions.scalars import uniform_draw
 from docshelf.operators.joins import broadcast_if_small, join_lookup, union_all
 from docshelf.operators.ranking import top_per_group
-from docshelf.operators.vector import cells
-from docshelf.operators.vector.blocks import BLOCK_ROWS, BROADCAST_SCOPES
+from docshelf.operators.vector import cells, regions
+from docshelf.operators.vector.blocks import (
+    BLOCK_ROWS,
+    BROADCAST_SCOPES,
+    against_few_per_scope,
+    by_value,
+)
 from docshelf.operators.vector.centroids import closeness
 from docshelf.operators.vector.search import Search
 from docshelf.policies import DIMENSIONS
@@ -38,6 +45,8 @@ SPLIT_PASSES = 2
 # A split's loss is measured on this many members, against about so many others.
 TESTED_MEMBERS = 1024
 MEASURED_MEMBERS = 8192
+# A region has room for this many of the largest cells: by default 200 MB of vectors.
+FULL_CELLS_PER_REGION = 4
 
 
 @dataclass(frozen=True)
@@ -57,10 +66,12 @@ class NeighbourSearch:
 
     def run(self, documents: DataFrame) -> DataFrame:
         """Per document and neighbour: ``hit_rank``, who the neighbour is, and the true cosine."""
-        placed = self._placed(documents)
-        members = placed.where("member").selectExpr(
-            "cell", "category_name AS neighbour_category", "id AS neighbour_id", "vectors"
-        )
+        count = documents.count()
+        # Smaller regions keep all cores busy on a small collection. No result depends on them.
+        share = count // (2 * documents.sparkSession.sparkContext.defaultParallelism)
+        most = FULL_CELLS_PER_REGION * self.crowded_above
+        region_rows = min(max(share, self.crowded_above), most)
+        placed = self._placed(documents, count, region_rows)
         # One hit more than wanted, since one of them may be the document itself.
         search = Search(
             self.limit + 1,
@@ -68,27 +79,28 @@ class NeighbourSearch:
             dimensions=self.dimensions,
             decode_documents=M.float_rows,
         )
-        hits = search.run_within(["cell"], placed.drop("member"), members, IDENTITY)
+        as_neighbour = {"category_name": "neighbour_category", "id": "neighbour_id"}
+        hits = search.run_in_regions(placed, as_neighbour, region_rows)
         others = hits.where("neighbour_id != id OR neighbour_category != category_name")
         return top_per_group(others, IDENTITY, ["hit_rank"], self.limit, "hit_rank").select(
             *IDENTITY, "hit_rank", "neighbour_category", "neighbour_id", "similarity"
         )
 
-    def _placed(self, documents: DataFrame) -> DataFrame:
-        """One row per document and cell that it probes."""
+    def _placed(self, documents: DataFrame, count: int, region_rows: int) -> DataFrame:
+        """One row per document and region in which it probes cells."""
         rows, settled = self._in_one_cell(documents), []
         # Enough levels for even splits, and two to spare. What is still crowded then is tiled.
-        wanted_cells = max(documents.count() / self.cell_rows, 1)
+        wanted_cells = max(count / self.cell_rows, 1)
         for level in range(1, math.ceil(math.log(wanted_cells, cells.MAX_CHILDREN)) + 3):
-            sizes = rows.where("member").groupBy("cell").agg(F.count("*").alias("members"))
+            sizes = _members(rows).groupBy("region", "cell").agg(F.count("*").alias("members"))
             crowded = sizes.where(f"cell = '' OR members > {self.crowded_above:d}")
             crowded = broadcast_if_small(crowded, BROADCAST_SCOPES)
             if crowded.isEmpty():
                 break
-            settled.append(join_lookup(rows, crowded, ["cell"], "left_anti"))
+            settled.append(join_lookup(rows, crowded, ["region"], "left_anti"))
             # The levels' shares of what may be lost, 2/3, 2/9 and so on, add up to less than 1.
             loss = (1 - self.recall) * 2 / 3**level
-            rows = self._split(join_lookup(rows, crowded, ["cell"]), loss)
+            rows = self._split(rows, crowded, loss, region_rows)
         return union_all([*settled, rows])
 
     def _in_one_cell(self, documents: DataFrame) -> DataFrame:
@@ -106,53 +118,83 @@ class NeighbourSearch:
 
         schema = "category_name STRING, id STRING, vectors BINARY"
         packed = documents.select(*IDENTITY, "vectors").mapInArrow(pack, schema)
-        packed = stage(packed.withColumn("digest", F.xxhash64("vectors")))
+        packed = stage(packed.withColumn("digest", F.xxhash64("vectors")), regions.CODEC)
         copies = packed.select(*IDENTITY, "digest")
         cut = top_per_group(copies, ["digest"], IDENTITY, self.limit + 2, "copy_no")
         cut = cut.where(F.col("copy_no") == self.limit + 2)
         surplus = cut.select("digest", F.struct(*IDENTITY).alias("first_surplus"))
         surplus = broadcast_if_small(surplus, BROADCAST_SCOPES)
-        member = "coalesce(struct(category_name, id) < first_surplus, true) AS member"
+        member = "coalesce(struct(category_name, id) < first_surplus, true)"
         marked = join_lookup(packed, surplus, ["digest"], "left")
-        return marked.selectExpr(*IDENTITY, "'' AS cell", member, "vectors")
-
-    def _split(self, rows: DataFrame, loss: float) -> DataFrame:
-        """Move the rows of crowded cells into child cells, losing ``loss`` of the neighbours."""
-        members = rows.where("member").select("cell", *IDENTITY, "vectors")
+        place = "'' AS region", "array('') AS cells", f"if({member}, '', NULL) AS home"
+        return marked.selectExpr(*IDENTITY, "vectors", *place)
+
+    def _split(
+        self, rows: DataFrame, crowded: DataFrame, loss: float, region_rows: int
+    ) -> DataFrame:
+        """The regions with ``crowded`` cells once those are split, losing ``loss`` of the hits."""
+        sized = join_lookup(_members(rows), crowded.drop("region"), ["cell"])
+        members = sized.select("cell", *IDENTITY, "vectors")
         centres = cells.draw_centres(members, "cell", self.cell_rows, self.seed)
         for _ in range(SPLIT_PASSES):
             centres = cells.moved_to_means(members, centres, "cell", self.dimensions)
-        drawn = rows.withColumn("draw", uniform_draw("cell", *IDENTITY, F.lit(self.seed)))
-        sample = drawn.where(f"member AND draw <= {MEASURED_MEMBERS} / members")
+        drawn = sized.withColumn("draw", uniform_draw("cell", *IDENTITY, F.lit(self.seed)))
+        sample = drawn.where(f"draw <= {MEASURED_MEMBERS} / members").drop(*IDENTITY)
+        added = {"margin": DoubleType(), "region": StringType(), "child_region": StringType()}
         measured = (
-            union_all([centres, sample.select("cell", "members", "draw", "vectors")])
+            union_all([centres, sample])
             .groupBy("cell")
             .applyInArrow(
-                lambda both: self._with_margin(both, loss),
-                struct_of(centres.schema, margin=DoubleType()),
-            )
-        )
-        placed = cells.routed(rows, checkpoint(measured), "cell", self.dimensions, _within_margin)
-        return stage(
-            placed.selectExpr(
-                *IDENTITY,
-                "concat(cell, '/', child) AS cell",
-                "member AND child = home AS member",
-                "vectors",
+                lambda both: self._with_margin(both, loss, region_rows),
+                struct_of(centres.schema, **added),
             )
         )
-
-    def _with_margin(self, both: pa.Table, loss: float) -> pa.Table:
-        """A cell's centres, with how much farther than its nearest one a document must probe."""
+        moving = join_lookup(rows, crowded, ["region"], "left_semi")
+        known = rows.select(*IDENTITY, "vectors").schema
+        schema = struct_of(known, places=ArrayType(regions.PLACE))
+        placed = against_few_per_scope(moving, checkpoint(measured), "region", self._routed, schema)
+        return stage(placed.select(*known.names, F.inline("places")), regions.CODEC)
+
+    def _routed(self, block: pa.Table, centres: pa.Table) -> pa.Table:
+        """Rows of one region, with their ``places`` among the children of its split cells."""
+        _, points = M.unit_rows(block["vectors"], self.dimensions)
+        probes = regions.probes_of(block)
+        parts = [probes.filter(pc.invert(pc.is_in(probes["cell"], centres["cell"].unique())))]
+        for cell, own in by_value(centres, "cell"):
+            own, here = own.sort_by("child"), probes.filter(pc.equal(probes["cell"], cell))
+            rows, member = here["row"].to_numpy(), here["member"].to_numpy()
+            scores = closeness(points[rows], cells.centre_matrix(own, self.dimensions))
+            floor = scores.max(axis=1, keepdims=True) - own["margin"][0].as_py()
+            who, child = np.nonzero(scores >= floor)
+            names = pa.array([f"{cell}/{number}" for number in own["child"].to_pylist()])
+            at_home = member[who] & (scores.argmax(axis=1)[who] == child)
+            columns = [rows[who], own["child_region"].take(child), names.take(child), at_home]
+            parts.append(pa.table(columns, schema=probes.schema))
+        places = regions.places_of(pa.concat_tables(parts), block.num_rows)
+        return block.select([*IDENTITY, "vectors"]).append_column("places", places)
+
+    def _with_margin(self, both: pa.Table, loss: float, region_rows: int) -> pa.Table:
+        """A cell's centres, with how much farther than its nearest one a document must probe.
+
+        The children stay in the cell's region if the cell fits one, and else form new regions.
+        """
         sample = both.filter(both["child"].is_null()).sort_by("draw")
         centres = both.filter(both["child"].is_valid()).select(["cell", "child", "vectors"])
         _, points = M.float_rows(sample["vectors"], self.dimensions)
         centres = centres.sort_by("child")
         scores = closeness(points, cells.centre_matrix(centres, self.dimensions))
         kept = self._well_filled(scores)
-        needed = self._margins_needed(points, scores[:, kept], sample["members"][0].as_py())
+        cell, region, members = (sample[name][0].as_py() for name in ("cell", "region", "members"))
+        centres, scores = centres.take(kept), scores[:, kept]
+        needed = self._margins_needed(points, scores, members)
         margin = np.quantile(needed, 1 - loss, method="higher")
-        return centres.take(kept).append_column("margin", pa.array(np.full(len(kept), margin)))
+        before = after = [region] * len(kept)
+        if members > region_rows:
+            probed = scores >= scores.max(axis=1, keepdims=True) - margin
+            sizes = np.bincount(scores.argmax(axis=1), minlength=len(kept)) * members / len(points)
+            after = [f"{cell}/{no}" for no in regions.gathered(probed, sizes, region_rows)]
+        added = {"margin": [margin] * len(kept), "region": before, "child_region": after}
+        return pa.table(dict(zip(centres.column_names, centres.columns)) | added)
 
     def _margins_needed(self, points: np.ndarray, scores: np.ndarray, members: int) -> np.ndarray:
         """For the tested points: the margin that would reach each of their neighbours."""
@@ -171,5 +213,5 @@ class NeighbourSearch:
         return np.flatnonzero(filled) if filled.any() else np.zeros(1, int)
 
 
-def _within_margin(scores: np.ndarray, _matrix: np.ndarray, centres: pa.Table) -> np.ndarray:
-    return scores >= scores.max(axis=1, keepdims=True) - centres["margin"][0].as_py()
+def _members(rows: DataFrame) -> DataFrame:
+    return rows.where("home IS NOT NULL").withColumnRenamed("home", "cell").drop("cells")
