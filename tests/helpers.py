@@ -49,6 +49,15 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -59,7 +68,7 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {no for job in jobs for no in job.stageIds if tracker.getStageInfo(no)}
-    return sum(core.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+    return [core.statusStore().lastStageAttempt(no) for no in stages]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -17,7 +17,7 @@ from docshelf.sources.json_files import (
     write_json_files,
 )
 from docshelf.sources.parquet import read_input
-from tests.helpers import frame, rows_of, settings
+from tests.helpers import frame, rows_of, rows_scanned, settings
 
 SPEC = CollectionSpec("small", vectors=VectorPolicy(dimensions=2))
 
@@ -26,6 +26,11 @@ def document(id_, **properties):
     return {"categoryName": "c", "id": id_} | properties
 
 
+def files_of(spark, *files):
+    rows = [(no, None if content is None else json.dumps(content)) for no, content in files]
+    return frame(spark, "file_id BIGINT, payload STRING", rows)
+
+
 @pytest.fixture
 def folder(tmp_path):
     faulty = [document("a", vectors=[1]), 7, document(5), {"id": "x"}]
@@ -66,6 +71,38 @@ def test_every_element_is_stored_or_quarantined_once(spark, database, folder):
     ]
 
 
+def test_a_load_reads_its_parsed_elements_at_most_five_times(spark, database):
+    collection = database.create(CATALOG)
+    loading.load(collection, files_of(spark, (1, [document("0"), 7])))
+    files = files_of(spark, (2, [*(document(str(no)) for no in range(1000)), 7]))
+    assert rows_scanned(spark, lambda: loading.load(collection, files)) < 5100
+    assert collection.read().count() == 1000
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_faults_and_repeats_of_one_identity_keep_their_reasons(spark, database, broadcast_bytes):
+    collection = database.create(SPEC)
+    keyless = [document(None), document(None), {"id": "a", "categoryName": None}, None]
+    rivals = (2, [document("a", vectors=[1]), document("a"), *keyless])
+    twice = (3, [document("b")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        reports = [
+            loading.load(collection, files_of(spark, *files))
+            for files in ([(1, [document("a")])], [rivals, twice, twice, (4, None)], [(5, [])])
+        ]
+    assert reports == [LoadReport(1, 0), LoadReport(1, 7), LoadReport(0, 0)]
+    assert rows_of(collection.read(), "id", "file_id") == [("a", 1), ("b", 3)]
+    assert rows_of(collection.quarantined(REJECTED_ELEMENTS), "element_no", "reason") == [
+        (loading.WHOLE_FILE, "unreadable_file"),
+        (0, "bad_vector"),
+        (1, "duplicate"),
+        (2, "bad_id"),
+        (3, "bad_id"),
+        (4, "bad_partition_key"),
+        (5, "not_object"),
+    ]
+
+
 def test_documents_stay_whole_and_get_system_properties(spark, database, folder):
     collection = database.create(SPEC, LOADED_VECTOR_CATALOG)
     loading.load(collection, read_json_files(spark, folder))
