Count a batch once before merging it in stream_merge_changes

Symptom: stream_merge_changes read a micro-batch from its source more than once, and shuffled the key and version of every stored document to find the few that the batch names.
Evidence: The event log shows the upsert and the quarantine filling the batch's cache at the same time, and 38 to 40 MB shuffled per batch to pick winners, since Spark did not know that the batch's keys were few.
Fix: A merge first finds the batch's cells and row count in one pass, which also fills the cache. With at most 500,000 rows, the bound that upserts already use, its distinct keys are broadcast and filter the collection during the scan; larger batches are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 660 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2350 -> 2071 s, shuffle 13.00 -> 13.00 GB, spill 0.00 -> 0.00 GB, read 34.10 -> 23.11 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 598 -> 584 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docshelf.functions.scalars import all_present
 from docshelf.operators.indexes import update_indexes
-from docshelf.operators.joins import join_lookup
+from docshelf.operators.joins import broadcast_if_counted, join_lookup
 from docshelf.operators.ranking import first_per_group
 from docshelf.operators.shaping import shaped_for
 from docshelf.operators.versions import winning_changes
@@ -134,7 +134,10 @@ def merge(
     that merge's changes are reported again.
     """
     version = [collection.spec.conflict_column, "_etag"]
-    stored = collection.read_matching(changes.select(*collection.key))
+    keys = changes.select(*collection.key)
+    # This also fills a cached batch, so that the two writes below don't each read its source.
+    cells, count = collection.locate(keys)
+    stored = collection.read_matching(broadcast_if_counted(keys, count), cells)
     offered = shaped_for(collection, changes)
     winners = winning_changes(stored, offered, collection.key, version, remember)
     extras = ["merge_action", "previous"] if remember else ["merge_action"]

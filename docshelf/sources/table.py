@@ -155,6 +155,11 @@ class Table:
         has_value = F.col(self.partition_key) == value
         return self.read_with_buckets().where(in_bucket & has_value).drop(BUCKET, SLICE)
 
+    def locate(self, batch: DataFrame) -> tuple[list[int], int]:
+        """The cells that a batch's keys lead to and its number of rows, from one pass over it."""
+        cells, count = self._placed(batch).agg(F.collect_set(self._cell()), F.count("*")).first()
+        return cells, count
+
     def stage_batch(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
         """Save a batch for several reads, and note on the way which cells its keys lead to."""
         seen = Observation()

@@ -4,13 +4,13 @@ from datetime import UTC, datetime
 
 import pytest
 
-from docshelf.operators import writes
+from docshelf.operators import joins, writes
 from docshelf.operators.partitioning import NOT_MIGRATED, migrate
 from docshelf.operators.versions import as_of, latest_versions, version_history
 from docshelf.policies import CATALOG, CollectionSpec
 from docshelf.sources.collection import Database
 from docshelf.sources.parquet import read_input
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, rows_shuffled, settings
 from tests.odd_tables import START_SECOND
 
 DOCUMENT = "category_name STRING, id STRING, _ts BIGINT, _etag STRING, stars INT"
@@ -71,6 +71,30 @@ def test_merging_again_changes_nothing(collection, changes):
     assert rows_of(collection.read()) == [("c", "a", 3, "a", None), ("c", "b", None, None, 4)]
 
 
+def test_a_merge_finds_its_rivals_without_shuffling_the_collection(spark, changes, tmp_path):
+    stored = frame(spark, DOCUMENT, [("c", str(no), 2, "m", 1) for no in range(2000)])
+    collection = Database(spark, str(tmp_path)).store(CATALOG, stored)
+    stale = changes(*((no, "c", str(no % 5), 1, "m", 5) for no in range(500)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_shuffled(spark, lambda: writes.merge(collection, stale)) < 2000
+    assert rows_of(collection.read()) == rows_of(stored)
+
+
+@pytest.mark.parametrize("broadcast_keys", [joins.BROADCAST_KEYS, 1])
+def test_a_merge_takes_keyless_repeated_and_no_changes(
+    collection, changes, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    keyless = [(1, None, "a", 9, "x", 2), (2, "c", None, 9, "x", 2), (3, None, None)]
+    keyed = [(4, "c", "a", 3, None, 4), (5, "c", "a", 3, None, 5), (6, "", "")]
+    batches = ([], keyless * 2, (keyless + keyed) * 2)
+    reports = [writes.merge(collection, changes(*batch)) for batch in batches]
+    counts = [(report.inserted, report.updated, report.quarantined) for report in reports]
+    assert counts == [(0, 0, 0), (0, 0, 3), (1, 1, 0)]
+    assert rows_of(collection.read()) == [("", "", None, None, None), ("c", "a", 3, None, 5)]
+    assert collection.quarantined(writes.KEYLESS_CHANGES).count() == 3
+
+
 def test_the_stored_row_wins_a_tie(collection, changes):
     assert writes.merge(collection, changes((1, "c", "a", 2, "m", 5))).applied.isEmpty()
 
