Work out rating changes once per batch in stream_product_ratings

Symptom: stream_product_ratings scanned the applied changes of each batch six times.
Evidence: In the event log, new and replaced reviews were two branches of a union, and that union ran three times: to find the cells, to find the keys and to sum the totals.
Fix: One pass takes both versions of each change and saves one step per product. The lookup and the new totals read those steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 701 -> 692 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.81 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2294 -> 2128 s, shuffle 15.05 -> 15.06 GB, spill 0.00 -> 0.00 GB, read 31.41 -> 21.70 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 714 -> 666 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.75 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -77,7 +77,7 @@ class ProductRatings:
     _totals = ("review_count", "rating_count", "star_total")
 
     def __init__(self, collection: Collection, path: str) -> None:
-        initial = self._summed([self._contributions(collection.read(), 1)])
+        initial = self._summed([self._contributions(collection.read(), "1L")])
         self._table = _started(collection, path, initial, list(PRODUCT_LINK))
 
     def read(self) -> DataFrame:
@@ -86,18 +86,22 @@ class ProductRatings:
         return reviewed.withColumn("mean_stars", mean).drop("star_total")
 
     def update(self, applied: DataFrame, tag: str | None = None) -> None:
-        replaced = applied.select(*CATEGORY, "previous.*")
-        steps = union_all([self._contributions(applied, 1), self._contributions(replaced, -1)])
-        before = self._table.read_matching(steps.select(*PRODUCT_LINK))
+        new = ", ".join(self.remembers)
+        old = ", ".join(f"previous.{name}" for name in self.remembers)
+        signed = applied.selectExpr(*CATEGORY, f"stack(2, 1L, {new}, -1L, {old}) AS (sign, {new})")
+        # One step per product is saved, since both the lookup and the new totals read it.
+        steps, cells = self._table.stage_batch(self._summed([self._contributions(signed, "sign")]))
+        before = self._table.read_matching(steps.select(*PRODUCT_LINK), cells)
         self._table.upsert(self._summed([before, steps]), tag=tag)
 
-    def _contributions(self, documents: DataFrame, sign: int) -> DataFrame:
+    def _contributions(self, documents: DataFrame, sign: str) -> DataFrame:
+        """What each review adds to its product's totals, times the SQL expression ``sign``."""
         reviews = linked_reviews(documents).withColumn("rating", rating())
         return reviews.selectExpr(
             *PRODUCT_LINK,
-            f"{sign}L AS review_count",
-            f"if(rating IS NULL, 0, {sign}L) AS rating_count",
-            f"coalesce(rating, 0) * {sign}L AS star_total",
+            f"{sign} AS review_count",
+            f"if(rating IS NULL, 0, {sign}) AS rating_count",
+            f"coalesce(rating, 0) * {sign} AS star_total",
         )
 
     def _summed(self, parts: list[DataFrame]) -> DataFrame:

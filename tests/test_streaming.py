@@ -12,7 +12,7 @@ from docshelf.operators.indexes import PathIndex
 from docshelf.operators.loading import REJECTED_ELEMENTS
 from docshelf.operators.lookups import match_any
 from docshelf.operators.vector.quantize import Codebook
-from docshelf.operators.writes import KEYLESS_CHANGES, tracking_changes
+from docshelf.operators.writes import KEYLESS_CHANGES, merge, tracking_changes
 from docshelf.policies import CATALOG
 from docshelf.schemas import CATALOG_DOCUMENT, TABLES, struct_of
 from docshelf.sources.collection import Database
@@ -22,7 +22,7 @@ from docshelf.streaming.ingest import keep_loading, keep_merging
 from docshelf.streaming.vectors import code_table, keep_encoding, keep_matching, match_table
 from docshelf.streaming.views import ProductRatings, TopProducts
 from docshelf.streaming.write_rates import keep_counting, rate_table, write_rates
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, rows_scanned
 
 CHANGE = struct_of(TABLES["catalog_changes"], TABLES["vector_changes"])
 
@@ -130,6 +130,38 @@ def test_a_group_that_empties_leaves_the_views(spark, tmp_path, deliver):
     assert [view.read().count() for view in views()] == [0, 0]
 
 
+def test_ratings_read_the_applied_changes_once(spark, tmp_path):
+    stored = [write(None, "r", 1, doc_type="review", product_id="a", stars=4)]
+    documents = tracking_changes(frame(spark, CATALOG_DOCUMENT, stored))
+    collection = Database(spark, str(tmp_path)).store(CATALOG, documents)
+    ratings = ProductRatings(collection, str(tmp_path / "ratings"))
+    reviews = [write(no, str(no), 2, doc_type="review", product_id="a") for no in range(1000)]
+    applied = merge(collection, frame(spark, CHANGE, reviews), ratings.remembers).applied
+    assert rows_scanned(spark, lambda: ratings.update(applied)) < 1100
+    assert rows_of(ratings.read()) == [("c", "a", 1001, 1, 4.0)]
+
+
+def test_ratings_take_unlinked_unrated_repeated_and_stale_reviews(spark, tmp_path, deliver):
+    def review(change_id, id_, ts, product_id, stars):
+        return write(change_id, id_, ts, doc_type="review", product_id=product_id, stars=stars)
+
+    stored = [review(None, "r", 1, "a", 2), review(None, "s", 1, None, 5)]
+    documents = tracking_changes(frame(spark, CATALOG_DOCUMENT, stored))
+    collection = Database(spark, str(tmp_path)).store(CATALOG, documents)
+    ratings = ProductRatings(collection, str(tmp_path / "ratings"))
+
+    def job(stream):
+        return keep_merging(stream, collection, [ratings])
+
+    deliver(job, review(1, "r", 0, "a", 5), review(2, None, 9, "a", 5))
+    deliver(job, write(3, "a", 2, doc_type="product"))
+    assert rows_of(ratings.read()) == [("c", "a", 1, 1, 2.0)]
+    edits = [review(4, "r", 2, None, 2), review(5, "s", 2, "a", 5)]
+    unrated = [review(6, "t", None, "a", None), review(7, "u", 2, "", 6)]
+    deliver(job, *(edits + unrated) * 2)
+    assert rows_of(ratings.read()) == [("c", "", 1, 0, None), ("c", "a", 2, 1, 5.0)]
+
+
 def test_an_old_vector_cannot_revive_a_spoiled_one(spark, tmp_path, deliver, monkeypatch):
     codes = code_table(spark, str(tmp_path / "codes"))
 
